@@ -46,10 +46,9 @@ def add(spark: SparkSession, location: str, version: int, record: dict) -> None:
 
 @contextmanager
 def replacing(spark: SparkSession, location: str) -> Iterator[str]:
-    """Give a new folder to write to, which replaces the location's earlier output when the block succeeds."""
+    """Name a new folder to write to, which replaces the location's earlier output when the block succeeds."""
     version = latest(spark, location)[0] + 1
     folder = f"run-{version:04d}-{uuid.uuid4().hex[:8]}"
-    paths.make_folder(spark, f"{location}/{folder}")
     yield f"{location}/{folder}"
     add(spark, location, version, {"folder": folder})
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,7 +32,7 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder of a new name that goes away when this application ends."""
     system, path = _open(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
     system.mkdirs(path)
@@ -38,6 +40,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return system.makeQualified(path).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder of a new name that goes away at the end of the block."""
+    system, path = _open(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+    system.mkdirs(path)
+    try:
+        yield system.makeQualified(path).toString()
+    finally:
+        system.delete(path, True)
+
+
 def file_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names of a folder's files that match a glob pattern."""
     system, path = _open(spark, folder)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +17,7 @@ from claimstar.storage import paths
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str], str] = {}
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,13 +29,28 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 
-def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused location on shared storage. What is written there lasts as long as the application."""
+def _root(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _roots:
-        _roots[key] = paths.make_temporary_folder(spark, shared, "claimstar")
-    return f"{_roots[key]}/{label}-{uuid.uuid4().hex}"
+        _roots[key] = paths.application_folder(spark, shared, "claimstar")
+    return _roots[key]
+
+
+def scratch_location(spark: SparkSession, label: str) -> str:
+    """An unused location on shared storage. What is written there lasts as long as the application."""
+    return f"{_temporary_root.get() or _root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables that this thread makes in a block last only as long as the block, as a stream needs."""
+    with paths.temporary_folder(spark, _root(spark), "batch") as folder:
+        token = _temporary_root.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

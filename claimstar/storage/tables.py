@@ -99,17 +99,18 @@ class KeyedTable:
         self.keys = list(keys)
         self.precedence = precedence
 
-    def merge(self, changes: DataFrame, batch: str | None = None) -> None:
-        """Insert new keys and update existing ones. A batch that was merged before is skipped."""
+    def merge(self, changes: DataFrame, batch: str | None = None) -> bool:
+        """Insert new keys and update existing ones. Returns False, having done nothing, for a batch merged before."""
         tables = TableSet(self.spark, self.location)
         if batch in tables.batches:
-            return
+            return False
         merged_rows, *pending = list(tables.folders(self.name).values()) or [0]
         if pending and (sum(pending) >= merged_rows or len(pending) >= MAX_UNMERGED_FOLDERS):
             tables.replace(self.name, self._current(tables.read(self.name).unionByName(changes)))
         else:
             tables.append(self.name, self._current(changes))
         tables.commit(batch)
+        return True
 
     def read(self) -> DataFrame:
         """The current row of every key."""
