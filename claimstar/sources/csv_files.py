@@ -24,7 +24,7 @@ from claimstar.functions import csv_text
 from claimstar.functions.text import loaded_name_expr
 from claimstar.functions.values import MISSING_TOKENS, literals
 from claimstar.operators.lookup import lookup, measured
-from claimstar.sources.named_files import unescaped_name_expr
+from claimstar.sources.named_files import percent_decoded_expr, unescaped_path_expr
 from claimstar.storage import commits, paths
 from claimstar.storage.scratch import materialize
 
@@ -64,7 +64,7 @@ def read_csv_folder(
 ) -> DataFrame:
     """The data records of a folder's ``.csv`` files, with trimmed upper-case header names.
 
-    ``escaped_names`` undoes the percent escapes of folders that this library wrote. Raises
+    ``escaped_names`` undoes the escapes in the names of folders that this library wrote. Raises
     FileNotFoundError if there is no CSV file, and ValueError if one has a name that Spark cannot read.
     """
     folder = paths.qualified(spark, commits.current_folder(spark, folder))
@@ -74,8 +74,8 @@ def read_csv_folder(
         raise ValueError(f"Spark skips files whose names begin with an underscore; rename {hidden[0]} in {folder}")
 
     depth = len(re.findall(r"/[^/]+", re.sub(r"^[^/]*(//[^/]*)?", "", folder)))
-    name = unescaped_name_expr(f"regexp_replace(_metadata.file_path, '^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/', '')")
-    name = unescaped_name_expr(name) if escaped_names else name
+    name = percent_decoded_expr(f"regexp_replace(_metadata.file_path, '^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/', '')")
+    name = unescaped_path_expr(name) if escaped_names else name
 
     def scan(source: str) -> DataFrame:
         reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter=CSV_GLOB, lineSep="\n")
@@ -97,7 +97,7 @@ def read_csv_file(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_
 
     def scan(source: str) -> DataFrame:
         file = spark.read.load(_without_globbing(path), source, lineSep="\n")
-        return file.withColumn("file_path", F.expr(unescaped_name_expr("_metadata.file_name")))
+        return file.withColumn("file_path", F.expr(percent_decoded_expr("_metadata.file_name")))
 
     listing = scan("binaryFile")
     is_large = not listing.where(F.col("length") > whole_file_bytes).select("length").isEmpty()

@@ -19,17 +19,20 @@ from claimstar.storage import paths
 
 
 def escaped_name_expr(name: str) -> str:
-    """SQL for any text as one path segment that Spark will list: ``_a/b`` gives ``%5Fa%2Fb``."""
+    """SQL for any text as one path segment that Spark will list: ``_a/b`` gives ``~_a%2Fb``."""
     for character in "%/:\\":
         name = f"replace({name}, chr({ord(character)}), '%{ord(character):02X}')"
-    for character in "._":
-        name = f"regexp_replace({name}, '^[{character}]', '%{ord(character):02X}')"
-    return f"coalesce(nullif({name}, ''), '%')"
+    return rf"IF({name} RLIKE r'^([._~]|\z)', '~', '') || {name}"
 
 
-def unescaped_name_expr(name: str) -> str:
-    """SQL that undoes percent escapes."""
-    return f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
+def percent_decoded_expr(text: str) -> str:
+    """SQL that undoes percent escapes, such as those in the paths that Spark reports."""
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+
+
+def unescaped_path_expr(path: str) -> str:
+    """SQL that undoes :func:`escaped_name_expr` in every segment of a path."""
+    return percent_decoded_expr(f"regexp_replace({path}, '(^|/)~', '$1')")
 
 
 def write_files(pieces: DataFrame, folder: str) -> int:
@@ -63,7 +66,7 @@ def write_files(pieces: DataFrame, folder: str) -> int:
 def restore_folder(archive: DataFrame, folder: str) -> int:
     """Put an archived drop folder, one row of (``file_path``, ``file_text``) per file, back on storage.
 
-    Names are percent-escaped, so none can leave the folder or be hidden from Spark.
+    Names are escaped, so none can leave the folder or be hidden from Spark.
     """
     path = f"array_join(transform(split(file_path, '/'), segment -> {escaped_name_expr('segment')}), '/')"
     return write_files(archive.selectExpr(f"{path} AS file_path", "file_text AS content"), folder)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.sources.layouts import SCHEMAS
-from claimstar.sources.named_files import unescaped_name_expr
+from claimstar.sources.named_files import percent_decoded_expr
 
 _ROW_SCHEMA = pa.schema(
     {"workbook": pa.string(), "sheet_name": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())}
@@ -33,7 +33,7 @@ _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 def read_workbooks(spark: SparkSession, location: str) -> DataFrame:
     """The sheet rows of one ``.xlsx`` file or of all those in a folder, leaving out editors' lock files."""
     files = spark.read.load(location, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xXmM]")
-    named = files.selectExpr(f"{unescaped_name_expr('_metadata.file_name')} AS workbook", "content")
+    named = files.selectExpr(f"{percent_decoded_expr('_metadata.file_name')} AS workbook", "content")
     return decode_workbooks(named.where("NOT startswith(workbook, '~$')"))
 
 

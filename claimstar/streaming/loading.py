@@ -12,7 +12,7 @@ from claimstar.operators.lookup import lookup, measured
 from claimstar.plans.loading.extracts import EXTRACT_LINEAGE
 from claimstar.sources.csv_files import CSV_GLOB, cells, is_drop_file, parse_files
 from claimstar.sources.extracts import read_extracts, read_table
-from claimstar.sources.named_files import unescaped_name_expr
+from claimstar.sources.named_files import percent_decoded_expr
 from claimstar.storage.scratch import materialize, temporary_scratch
 from claimstar.storage.tables import TableSet
 from claimstar.streaming.replay import replay
@@ -50,7 +50,7 @@ def watch_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The CSV files that land in a folder, as the stream that :func:`start_folder_ingest` takes."""
     schema = "path string, modificationTime timestamp, length long, content binary"
     files = spark.readStream.load(folder, "binaryFile", schema, pathGlobFilter=CSV_GLOB).selectExpr(
-        f"{unescaped_name_expr('_metadata.file_name')} AS file_path",
+        f"{percent_decoded_expr('_metadata.file_name')} AS file_path",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
         "CAST(content AS STRING) AS file_text",
     )
