@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterable
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -21,46 +24,45 @@ CALENDAR_COLUMNS = ("annee", "trimestre", "mois", "jour", "jour_semaine")
 
 
 class Spelling(NamedTuple):
-    """One way to write a day: the pattern that recognises it, and how its groups make year-month-day."""
+    """One way to write a day: the pattern of the whole text, and SQL that rearranges it for Spark's cast."""
 
     pattern: str
-    as_iso: str | None = None
-
-    def day_expr(self, text: str) -> str:
-        """SQL for the day that ``text`` spells this way, null if it does not."""
-        iso = f"regexp_replace({text}, r'{self.pattern}', '{self.as_iso}')" if self.as_iso else text
-        return f"CASE WHEN {text} RLIKE r'{self.pattern}' THEN try_cast({iso} AS DATE) END"
+    as_iso: str = "{0}"
 
 
 ISO = "YYYY-MM-DD"
 
 # In order of preference: a slashed day is read day first only if it cannot be read month first.
 SPELLINGS = {
-    ISO: Spelling(r"^\d{4}-\d\d?-\d\d?\z"),
-    "padded YYYY-MM-DD": Spelling(r"^ *+(\d{4}-\d\d?-\d\d?) *+\z", "$1"),
-    "YYYY-MM-DD hh:mm:ss": Spelling(r"^(\d{4}-\d\d-\d\d) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z", "$1"),
-    "YYYYMMDD": Spelling(r"^(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"),
-    "YYYY-MM": Spelling(r"^(\d{4}-\d\d)\z", "$1-01"),
-    "MM/DD/YYYY": Spelling(r"^(\d\d)/(\d\d)/(\d{4})\z", "$3-$1-$2"),
-    "DD/MM/YYYY": Spelling(r"^(\d\d)/(\d\d)/(\d{4})\z", "$3-$2-$1"),
+    ISO: Spelling(r"\d{4}-\d\d?-\d\d?"),
+    "padded YYYY-MM-DD": Spelling(r" *+\d{4}-\d\d?-\d\d? *+"),
+    "YYYY-MM-DD hh:mm:ss": Spelling(r"\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"),
+    "YYYY-MM": Spelling(r"\d{4}-\d\d"),
+    "YYYYMMDD": Spelling(r"\d{8}", "concat_ws('-', substr({0}, 1, 4), substr({0}, 5, 2), substr({0}, 7))"),
+    "MM/DD/YYYY": Spelling(
+        r"(?:0\d|1[0-2])/\d\d/\d{4}", "concat_ws('-', substr({0}, 7), substr({0}, 1, 2), substr({0}, 4, 2))"
+    ),
+    "DD/MM/YYYY": Spelling(r"\d\d/\d\d/\d{4}", "concat_ws('-', substr({0}, 7), substr({0}, 4, 2), substr({0}, 1, 2))"),
 }
 
 _IN_RANGE = f"BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}'"
 
 
-def _within_range(day: str) -> str:
-    return f"CASE WHEN ({day}) {_IN_RANGE} THEN {day} END"
+def _matches(text: str, *spellings: Spelling) -> str:
+    return rf"{text} RLIKE r'^(?:{'|'.join(spelling.pattern for spelling in spellings)})\z'"
 
 
-def _any_spelling(text: str) -> str:
-    return f"coalesce({', '.join(spelling.day_expr(text) for spelling in SPELLINGS.values())})"
+def _first_reading(readings: Iterable[tuple[str, str]]) -> Column:
+    """The day from the first of some (condition, year-month-day text) pairs that holds, if it is in range."""
+    day = f"try_cast(CASE {' '.join(f'WHEN {condition} THEN {iso}' for condition, iso in readings)} END AS DATE)"
+    return F.expr(f"CASE WHEN {day} {_IN_RANGE} THEN {day} END")
 
 
 def _iso_day(column: str, *tests: str) -> Column:
     text = quoted(column)
     day = f"try_cast({text} AS DATE)"
     passes = " AND ".join(f"{day} {test}" for test in (_IN_RANGE, *tests))
-    return F.expr(f"CASE WHEN {text} RLIKE r'{SPELLINGS[ISO].pattern}' AND {passes} THEN {day} END")
+    return F.expr(f"CASE WHEN {_matches(text, SPELLINGS[ISO])} AND {passes} THEN {day} END")
 
 
 def iso_day(column: str) -> Column:
@@ -75,21 +77,28 @@ def known_day(column: str) -> Column:
 
 def any_day(column: str) -> Column:
     """The day if the text has any of the :data:`SPELLINGS`, else null."""
-    return F.expr(_within_range(_any_spelling(quoted(column))))
+    text = quoted(column)
+    read_alike = groupby(SPELLINGS.values(), attrgetter("as_iso"))
+    return _first_reading((_matches(text, *spellings), as_iso.format(text)) for as_iso, spellings in read_alike)
 
 
 def spelling_of(column: str) -> Column:
     """The name of the first of the :data:`SPELLINGS` that reads the text, null if none does."""
     text = quoted(column)
-    cases = " ".join(f"WHEN {spelling.day_expr(text)} IS NOT NULL THEN '{name}'" for name, spelling in SPELLINGS.items())
-    return F.expr(f"CASE {cases} END")
+    cases = (
+        f"WHEN {_matches(text, spelling)} AND try_cast({spelling.as_iso.format(text)} AS DATE) IS NOT NULL THEN '{name}'"
+        for name, spelling in SPELLINGS.items()
+    )
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def day_spelled(column: str, spelling_column: str) -> Column:
     """The day if the text has the spelling named in another column; any spelling will do where that is null."""
-    text = quoted(column)
-    cases = " ".join(f"WHEN '{name}' THEN {spelling.day_expr(text)}" for name, spelling in SPELLINGS.items())
-    return F.expr(_within_range(f"CASE {quoted(spelling_column)} {cases} ELSE {_any_spelling(text)} END"))
+    text, wanted = quoted(column), quoted(spelling_column)
+    return _first_reading(
+        (f"({wanted} = '{name}') IS NOT FALSE AND {_matches(text, spelling)}", spelling.as_iso.format(text))
+        for name, spelling in SPELLINGS.items()
+    )
 
 
 def iso_weekday(day: Column | str) -> Column:

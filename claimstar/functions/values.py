@@ -86,5 +86,5 @@ def digest(columns: Sequence[str]) -> Column:
     Values are joined by one byte and nulls written as another, neither of which occurs in UTF-8,
     so different rows never give the same input to the hash.
     """
-    values = ", ".join(f"coalesce(CAST({quoted(name)} AS STRING), CAST(x'FE' AS STRING))" for name in columns)
-    return F.expr(f"unhex(sha2(concat_ws(CAST(x'FF' AS STRING), {values}), 256))")
+    values = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in columns)
+    return F.expr(f"unhex(sha2(array_join(array({values}), CAST(x'FF' AS STRING), CAST(x'FE' AS STRING)), 256))")

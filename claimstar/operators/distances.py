@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimstar.operators.components import connected_pieces
 from claimstar.operators.lookup import lookup, measured
+from claimstar.session import shuffle_partitions
 from claimstar.storage.scratch import materialize, materialize_with
 
 LINKS_PER_PIECE = 200_000
@@ -36,7 +37,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame, links_per_piece: int =
     crossings = placed.where("piece != other_piece").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
     # Small pieces share a task. There are enough groups for each to hold about one full piece's links.
-    groups = max(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), all_links // links_per_piece)
+    groups = max(shuffle_partitions(links.sparkSession), all_links // links_per_piece)
 
     def spread(offers: DataFrame, within: DataFrame) -> DataFrame:
         group = F.pmod(F.xxhash64("piece"), F.lit(groups))

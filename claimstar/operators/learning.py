@@ -1,7 +1,8 @@
 """Small models from Spark ML that take dirty, missing and unseen values as they come.
 
 Features are hashed, so there is no vocabulary to collect: a text feature is a category, a number is
-used as it is, and a null contributes nothing.
+used as it is, and a null contributes nothing. Training rows with equal features are counted first, so
+the data is read once and the optimizer's passes run over the distinct combinations only.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimstar.session import side_by_side
@@ -30,9 +31,9 @@ PRIOR_WEIGHT = 4.0
 _NO_SPREAD = 1e-9
 
 
-def band(value: Column, edges: Sequence[float]) -> Column:
+def band(column: str, edges: Sequence[float]) -> Column:
     """A number as a category: how many of the ascending ``edges`` it has reached."""
-    return sum((value >= edge).cast("int") for edge in edges).cast("string")
+    return F.expr(f"string({' + '.join(f'int({column} >= {edge})' for edge in edges)})")
 
 
 def with_probability(rows: DataFrame, features: Sequence[str], label: str, is_training: Column) -> DataFrame:
@@ -40,13 +41,15 @@ def with_probability(rows: DataFrame, features: Sequence[str], label: str, is_tr
 
     Where these do not show both labels, every score is one half.
     """
-    rows, training, size, (lowest, highest) = _prepare(rows, features, F.col(label), is_training)
+    rows, (size, lowest, highest) = _labelled(rows, F.col(label), is_training)
     if lowest == highest:
         return rows.withColumn("score", F.lit(0.5))
+    training = rows.where("label IS NOT NULL").groupBy(*features, "label").count()
     # A fresh model holds on to its session, which cannot always be sent to tasks. A saved one does not.
     location = scratch_location(rows.sparkSession, "model")
-    LogisticRegression(**_settings(size)).fit(training).save(location)
-    return LogisticRegressionModel.load(location).transform(rows).withColumn("score", vector_to_array("probability")[1])
+    LogisticRegression(**_settings(size)).fit(_hashed(training, features)).save(location)
+    scored = LogisticRegressionModel.load(location).transform(_hashed(rows, features))
+    return scored.withColumn("score", vector_to_array("probability")[1])
 
 
 def with_estimate(rows: DataFrame, features: Sequence[str], target: Column, is_training: Column) -> DataFrame:
@@ -54,11 +57,14 @@ def with_estimate(rows: DataFrame, features: Sequence[str], target: Column, is_t
 
     Estimates stay within the range seen in training, however odd a row's features are.
     """
-    rows, training, size, (lowest, highest) = _prepare(rows, features, target, is_training)
+    rows, (size, lowest, highest) = _labelled(rows, target, is_training)
     if lowest == highest:
         return rows.withColumn("estimate", F.lit(lowest or 0.0))
-    model = LinearRegression(solver="l-bfgs", **_settings(size)).fit(training)
-    return model.transform(rows).withColumn("estimate", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
+    combinations = rows.where("label IS NOT NULL").groupBy(*features)
+    training = combinations.agg(F.avg("label").alias("label"), F.count("*").alias("count"))
+    model = LinearRegression(solver="l-bfgs", **_settings(size)).fit(_hashed(training, features))
+    in_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    return model.transform(_hashed(rows, features)).withColumn("estimate", in_range)
 
 
 def with_segments(rows: DataFrame, measures: Sequence[str], segments: int, seed: int, starts: int = 3) -> DataFrame:
@@ -78,13 +84,22 @@ def with_segments(rows: DataFrame, measures: Sequence[str], segments: int, seed:
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
-def _prepare(rows: DataFrame, features: Sequence[str], label: Column, is_training: Column):
+def _labelled(rows: DataFrame, label: Column, is_training: Column) -> tuple[DataFrame, Row]:
+    """The rows with a ``label``, and the number, the least and the greatest of the labels."""
     # Only training rows get a label, so nothing about the others can reach the model.
     labelled = rows.withColumn("label", F.when(is_training, label.cast("double")))
-    labelled, (size, *extremes) = materialize_with(labelled, "examples", F.expr("struct(count(label), min(label), max(label))"))
-    hashed = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features").transform(labelled)
-    return hashed, hashed.where("label IS NOT NULL").select("features", "label"), size, extremes
+    return materialize_with(labelled, "examples", F.expr("struct(count(label), min(label), max(label))"))
+
+
+def _hashed(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features").transform(rows)
 
 
 def _settings(training_rows: int) -> dict:
-    return {"regParam": PRIOR_WEIGHT / training_rows, "standardization": False, "maxIter": MAX_ITERATIONS, "tol": TOLERANCE}
+    return {
+        "weightCol": "count",
+        "regParam": PRIOR_WEIGHT / training_rows,
+        "standardization": False,
+        "maxIter": MAX_ITERATIONS,
+        "tol": TOLERANCE,
+    }

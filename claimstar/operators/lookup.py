@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions.values import quoted
+from claimstar.session import shuffle_partitions
 from claimstar.storage.scratch import materialize
 
 # A key outside the most frequent thousand holds under a thousandth of the rows, and needs no salt.
@@ -46,7 +47,7 @@ def lookup(
     is_hot = None if is_small(table) or is_small(sample_from) else _hot_key_test(sample_from, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     # Unlike a random number, the partition's number is the same when a lost task runs again.
     dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.operators.lookup import lookup
+from claimstar.session import shuffle_partitions
 from claimstar.storage.scratch import materialize, materialize_with
 
 # A node's links are dealt into shares of about this many, each joined in a task of its own.
@@ -32,8 +33,7 @@ def two_sided_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float
     nodes, node_count = materialize_with(nodes, "nodes", F.count("*"))
     floor = (1 - damping) / max(node_count, 1)
 
-    most_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most_partitions, link_count // LINKS_PER_SHARE + 1)
+    partitions = min(shuffle_partitions(links.sparkSession), link_count // LINKS_PER_SHARE + 1)
     rightwards = _arcs(links, nodes, "left", "right", partitions)
     leftwards = _arcs(links, nodes, "right", "left", partitions)
 

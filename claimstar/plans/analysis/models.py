@@ -42,10 +42,15 @@ def fraud_score_model(spark: SparkSession, data_dir: str, held_out_from: int = F
     features = {
         "nature": known("codnatsi"),
         "cause": known("fait_generateur"),
-        "policy_age": band(_days_between("date_effet_police", "date_survenance"), [0, 15, 30, 45, 60, 90, 180]),
-        "declaration_delay": band(_days_between("date_survenance", "datedecl"), [0, 5, 10, 15, 30, 60, 180]),
+        "policy_age": _days_between("date_effet_police", "date_survenance"),
+        "declaration_delay": _days_between("date_survenance", "datedecl"),
     }
-    scored = with_probability(claims.withColumns(features).drop(*raw), list(features), "is_fraud", ~F.col("held_out"))
+    bands = {
+        "policy_age": band("policy_age", [0, 15, 30, 45, 60, 90, 180]),
+        "declaration_delay": band("declaration_delay", [0, 5, 10, 15, 30, 60, 180]),
+    }
+    examples = claims.withColumns(features).withColumns(bands).drop(*raw)
+    scored = with_probability(examples, list(features), "is_fraud", ~F.col("held_out"))
     return scored.select("claim", "held_out", "is_fraud", "score")
 
 
@@ -58,7 +63,8 @@ def claim_cost_model(spark: SparkSession, data_dir: str, held_out_from: int = FI
     costs = costs.groupBy(*COVER).agg(F.max("cost").alias("actual_cost"))
 
     # Costs spread over orders of magnitude, so the model works in logarithms, counted from a typical reserve.
-    log_reserve = F.log(amount("montant_reserve_debut_p") / 1000)
+    # Steps of a tenth lose nothing that matters, and leave few distinct examples to train on.
+    log_reserve = F.round(F.log(amount("montant_reserve_debut_p") / 1000), 1)
     features = {
         **{name: known(name) for name in categories},
         "log_reserve": log_reserve,
@@ -90,7 +96,7 @@ def reopening_risk_model(
         {
             "reopened": F.expr("(day >= closed_on) IS TRUE"),
             "held_out": F.year("closed_on") >= held_out_from,
-            "days_open": band(F.col("days_open"), [0, 30, 90, 180, 365]),
+            "days_open": band("days_open", [0, 30, 90, 180, 365]),
         }
     )
     scored = with_probability(examples, ["codegara", *features], "reopened", ~F.col("held_out"))

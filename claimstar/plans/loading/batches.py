@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from claimstar.functions.values import amount, present, total_or_zero
 from claimstar.operators.lookup import lookup
+from claimstar.plans.loading.extracts import load_extracts
 from claimstar.sources.extracts import read_extracts
+from claimstar.storage import paths
 from claimstar.storage.scratch import materialize, scratch_location
 from claimstar.warehouse.conform import conform, extract_rows, is_unknown
-from claimstar.warehouse.model import DATE, FACT_TABLE, INSURED, MEASURES, POLICY
+from claimstar.warehouse.model import DATE, INSURED, MEASURES, POLICY
 from claimstar.warehouse.star import LoadReport, Warehouse
 
 # The table in the warehouse that records every delivery submitted, and whether it was committed.
@@ -77,26 +79,30 @@ def split_by_year(rows: DataFrame, skip: Collection[str] = ()) -> dict[str, Data
     """
     spark = rows.sparkSession
     dated = rows.withColumn("year", F.year("received_at").cast("string")).drop("received_at")
-    years = sorted({row.year for row in dated.select("year").distinct().collect()} - set(skip), key=int)
     staging = scratch_location(spark, "years")
-    if years:
-        dated.where(F.col("year").isin(years)).write.partitionBy("year").parquet(staging)
+    dated.where(~F.col("year").isin(*skip)).write.partitionBy("year").parquet(staging)
+    years = sorted((name.removeprefix("year=") for name in paths.names_in(spark, staging, "year=*")), key=int)
     return {year: spark.read.schema(dated.drop("year").schema).parquet(f"{staging}/year={year}") for year in years}
 
 
-def backfill_by_year(
-    extracts: Mapping[str, DataFrame], warehouse: Warehouse, after_members: Callable[[str], None] | None = None
+def yearly_batches(extracts: Mapping[str, DataFrame], skip: Collection[str] = ()) -> dict[str, DataFrame]:
+    """The extracts as conformed facts, in one batch per year of ``received_at`` that is named after the year."""
+    return split_by_year(conform(extract_rows(extracts), keep=["received_at"]), skip)
+
+
+def load_batches(
+    batches: Mapping[str, DataFrame], warehouse: Warehouse, after_members: Callable[[str], None] | None = None
 ) -> list[LoadReport]:
-    """Load one batch per year of ``received_at``, oldest first, named after the year.
+    """Load named batches of conformed facts in order, skipping those that are complete.
 
-    Years that are complete are skipped, so after a stop the same call carries on. ``after_members`` is
-    told each batch whose members are in, before its facts are written.
+    ``after_members`` is told each batch whose members are in, before its facts are written.
     """
-    facts = conform(extract_rows(extracts), keep=["received_at"])
-    pending = split_by_year(facts, skip=warehouse.tables().batches)
-    if not pending and FACT_TABLE not in warehouse.tables():
-        warehouse.load(facts)
-    return [warehouse.load_in_two_steps(batch, year, after_members) for year, batch in pending.items()]
+    return [warehouse.load_in_two_steps(facts, name, after_members) for name, facts in batches.items()]
+
+
+def backfill_by_year(extracts: Mapping[str, DataFrame], warehouse: Warehouse) -> list[LoadReport]:
+    """Load one batch per year of ``received_at``, oldest first. After a stop, the same call carries on."""
+    return load_batches(yearly_batches(extracts, skip=warehouse.tables().batches), warehouse)
 
 
 class _PlannedStop(Exception):
@@ -111,16 +117,19 @@ def star_load_restart(spark: SparkSession, data_dir: str, location: str | None =
     """
     extracts = read_extracts(spark, data_dir)
     warehouse = Warehouse(spark, location)
+    batches = yearly_batches(extracts)
+    years = list(batches)
+    if not years:
+        load_extracts(extracts, warehouse)
 
-    def stop_in_second_batch(batch: str) -> None:
-        if warehouse.tables().batches:
-            raise _PlannedStop(batch)
+    def stop_halfway(year: str) -> None:
+        if year == years[len(years) // 2]:
+            raise _PlannedStop(year)
 
     with suppress(_PlannedStop):
-        backfill_by_year(extracts, warehouse, stop_in_second_batch)
-    for resumed in backfill_by_year(extracts, warehouse)[-1:]:
-        again = extract_rows(extracts).where(F.year("received_at").cast("string") == resumed.batch)
-        warehouse.load(conform(again), resumed.batch)
+        load_batches(batches, warehouse, stop_halfway)
+    load_batches(batches, warehouse)
+    load_batches({year: batches[year] for year in years[-1:]}, warehouse)
     return batch_summary(warehouse).selectExpr("try_cast(batch AS INT) AS batch_year", "* EXCEPT (batch)")
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.values import amount, present
@@ -34,33 +34,41 @@ def restored_drop_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def load_folder(
-    spark: SparkSession,
-    folder: str,
-    location: str,
-    batch: str | None = None,
-    aliases: Mapping[str, str] | None = None,
-    guess_dates: bool = False,
-    ignore_conflicts: bool = False,
-    **reading,
-) -> LoadReport:
-    """Load a folder's CSV files, each under its own header, into the warehouse at ``location``.
+def folder_facts(
+    spark: SparkSession, folder: str, aliases: Mapping[str, str] | None = None, guess_dates: bool = False, **reading
+) -> tuple[DataFrame, DataFrame]:
+    """The conformed facts of a folder's CSV files, each read under its own header, and the files left out.
 
     A bad date points at the unknown day and a bad amount becomes null. A file with an overlong record or
-    broken quoting is left out whole and listed in the warehouse's table ``rejected_files``. With
-    ``guess_dates`` each file's date columns are read the way their first value is written. ``reading``
-    goes to :func:`~claimstar.sources.csv_files.read_csv_folder`.
+    broken quoting is left out whole. With ``guess_dates`` each file's date columns are read the way their
+    first value is written. ``reading`` goes to :func:`~claimstar.sources.csv_files.read_csv_folder`.
     """
 
-    def value(column: str):
-        names = [header_name(name) for name in (column, *(alias for alias, to in (aliases or {}).items() if to == column))]
-        return cell(*names).alias(column)
+    def value(column: str) -> Column:
+        stand_ins = [alias for alias, expected in (aliases or {}).items() if expected == column]
+        return cell(*map(header_name, [column, *stand_ins])).alias(column)
+
+    rows, rejected = _sound_rows(read_csv_folder(spark, folder, **reading), map(value, SOURCE_COLUMNS))
+    if guess_dates:
+        return conform(with_guessed_spellings(rows, DATE_SOURCES), GUESSING), rejected
+    return conform(rows, LENIENT), rejected
+
+
+def _sound_rows(records: DataFrame, values: Iterable[Column]) -> tuple[DataFrame, DataFrame]:
+    accepted, rejected = reject_faulty_files(records.select("file_path", "record_no", "problem", *values))
+    return accepted.withColumnsRenamed({"file_path": "source", "record_no": "row_no"}), rejected
+
 
-    records = read_csv_folder(spark, folder, **reading)
-    accepted, rejected = reject_faulty_files(records.select("file_path", "record_no", "problem", *map(value, SOURCE_COLUMNS)))
-    rows = accepted.withColumnsRenamed({"file_path": "source", "record_no": "row_no"})
-    facts = conform(with_guessed_spellings(rows, DATE_SOURCES), GUESSING) if guess_dates else conform(rows, LENIENT)
-    return Warehouse(spark, location).load(facts, batch, ignore_conflicts=ignore_conflicts, reports={REJECTED_FILES: rejected})
+def load_folder(
+    spark: SparkSession, folder: str, location: str, batch: str | None = None, ignore_conflicts: bool = False, **reading
+) -> LoadReport:
+    """Load a folder's CSV files into the warehouse at ``location``. ``reading`` goes to :func:`folder_facts`.
+
+    The files that were left out are listed in the warehouse's table ``rejected_files``.
+    """
+    facts, rejected = folder_facts(spark, folder, **reading)
+    reports = {REJECTED_FILES: rejected}
+    return Warehouse(spark, location).load(facts, batch, ignore_conflicts=ignore_conflicts, reports=reports)
 
 
 def star_load_folder(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -71,20 +79,23 @@ def star_load_folder(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def unreadable_files(rows: DataFrame) -> DataFrame:
-    """The ``source`` files that hold a date or amount which the strict rules refuse, each with one such value."""
-    readers = {**dict.fromkeys(DATE_SOURCES, STRICT.day), **dict.fromkeys(MEASURES.values(), amount)}
-    offence = F.coalesce(
-        *(
-            F.when(
-                present(name, STRICT.missing).isNotNull() & read(name).isNull(),
-                F.expr(f"struct('{name}' AS column_name, {name} AS raw_text)"),
-            )
-            for name, read in readers.items()
-        )
-    )
-    offences = rows.select("source", offence.alias("offence")).where("offence IS NOT NULL")
-    per_file = offences.groupBy("source").agg(F.min("offence").alias("offence"), F.count("*").alias("bad_rows"))
-    return per_file.select("source", "offence.*", "bad_rows")
+    """The ``source`` files with dates or amounts that the strict rules refuse: one such value, and their number."""
+    values = rows.unpivot("source", [*DATE_SOURCES, *MEASURES.values()], "column_name", "raw_text")
+    is_day = F.col("column_name").isin(DATE_SOURCES)
+    is_refused = F.when(is_day, STRICT.day("raw_text").isNull()).otherwise(amount("raw_text").isNull())
+    refused = values.where(present("raw_text", STRICT.missing).isNotNull() & is_refused)
+    example = F.min(F.struct("column_name", "raw_text")).alias("example")
+    per_file = refused.groupBy("source").agg(example, F.count("*").alias("bad_values"))
+    return per_file.select("source", "example.*", "bad_values")
+
+
+def flat_file_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell beforehand which flat files the strict load would refuse, each with a value to take back to its sender."""
+    return unreadable_files(_flat_rows(spark, data_dir)).withColumnRenamed("source", "file_name")
+
+
+def _flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "claim_flat").withColumnRenamed("file_name", "source")
 
 
 def load_flat_rows(rows: DataFrame, warehouse: Warehouse, batch: str | None = None) -> LoadReport:
@@ -97,18 +108,22 @@ def load_flat_rows(rows: DataFrame, warehouse: Warehouse, batch: str | None = No
     return warehouse.load(conform(sound, STRICT), batch, reports={FAILED_FILES: failed})
 
 
-def load_flat_file(
-    spark: SparkSession, path: str, location: str, batch: str | None = None, ignore_conflicts: bool = False
-) -> LoadReport:
-    """Load one CSV file strictly into the warehouse at ``location``, or raise StrictLoadError and load nothing."""
+def flat_file_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The conformed facts of one CSV file under the strict rules. Raises StrictLoadError if any of it is unreadable."""
     values = (cell(header_name(column), missing=STRICT.missing).alias(column) for column in SOURCE_COLUMNS)
-    accepted, rejected = reject_faulty_files(read_csv_file(spark, path).select("file_path", "record_no", "problem", *values))
+    rows, rejected = _sound_rows(read_csv_file(spark, path), values)
     if fault := rejected.first():
         raise StrictLoadError(f"{path}: record {fault.record_no} has {fault.problem}")
-    rows = accepted.withColumnsRenamed({"file_path": "source", "record_no": "row_no"})
     if fault := unreadable_files(rows).first():
         raise StrictLoadError(f"{path}: cannot read {fault.raw_text!r} in column {fault.column_name}")
-    return Warehouse(spark, location).load(conform(rows, STRICT), batch, ignore_conflicts=ignore_conflicts)
+    return conform(rows, STRICT)
+
+
+def load_flat_file(
+    spark: SparkSession, path: str, location: str, batch: str | None = None, ignore_conflicts: bool = False
+) -> LoadReport:
+    """Load one CSV file strictly into the warehouse at ``location``, or raise StrictLoadError and load nothing."""
+    return Warehouse(spark, location).load(flat_file_facts(spark, path), batch, ignore_conflicts=ignore_conflicts)
 
 
 def star_load_strict(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -118,5 +133,5 @@ def star_load_strict(spark: SparkSession, data_dir: str, location: str | None =
     cannot be read keeps its whole file out.
     """
     warehouse = Warehouse(spark, location)
-    load_flat_rows(read_table(spark, data_dir, "claim_flat").withColumnRenamed("file_name", "source"), warehouse)
+    load_flat_rows(_flat_rows(spark, data_dir), warehouse)
     return warehouse.view(NATURAL_COLUMNS, file_name="source")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,23 +23,20 @@ def extract_deduplicate(spark: SparkSession, data_dir: str, location: str | None
     return stack(TableSet(spark, location).publish(kept), ["row_id", "repeats", "first_day", "last_day"])
 
 
-def offences(extract: DataFrame) -> Column:
-    """A row's values that the lenient load would lose without a word, as an array of (column, text, reason)."""
-
-    def offence(condition: Column, name: str, reason: str) -> Column:
-        return F.when(condition, F.expr(f"struct('{name}' AS column_name, {name} AS raw_text, '{reason}' AS reason)"))
-
-    checks = [(name, iso_day, "bad_date") for name in CHECKED_DATES] + [(name, amount, "bad_amount") for name in MEASURES.values()]
-    found = [
-        offence(present(name).isNotNull() & read(name).isNull(), name, reason)
-        for name, read, reason in checks
+def _checks(extract: DataFrame) -> list[tuple[str, str, Column]]:
+    """The values that the lenient load would lose without a word: each one's column, reason and condition."""
+    readers = {"bad_date": (CHECKED_DATES, iso_day), "bad_amount": (MEASURES.values(), amount)}
+    checks = [
+        (name, reason, present(name).isNotNull() & read(name).isNull())
+        for reason, (names, read) in readers.items()
+        for name in names
         if name in extract.columns
     ]
     halves = ["assure", "immatriculation_assure"]
     if set(halves) <= set(extract.columns):
         for name, other in (halves, reversed(halves)):
-            found.append(offence(present(name).isNull() & present(other).isNotNull(), name, "half_key"))
-    return F.array_compact(F.array(*found))
+            checks.append((name, "half_key", present(name).isNull() & present(other).isNotNull()))
+    return checks
 
 
 def quarantine(extracts: Mapping[str, DataFrame], tables: TableSet) -> dict[str, DataFrame]:
@@ -47,9 +46,14 @@ def quarantine(extracts: Mapping[str, DataFrame], tables: TableSet) -> dict[str,
     """
     outputs = {}
     for name, extract in extracts.items():
-        judged = extract.withColumn("offences", offences(extract))
-        outputs[f"accepted/{name}"] = judged.where("size(offences) = 0").drop("offences")
-        outputs[f"quarantine/{name}"] = judged.where("size(offences) > 0")
+        checks = _checks(extract)
+        offends = reduce(or_, (condition for _, _, condition in checks), F.lit(False))
+        offences = (
+            F.when(condition, F.expr(f"struct('{column}' AS column_name, {column} AS raw_text, '{reason}' AS reason)"))
+            for column, reason, condition in checks
+        )
+        outputs[f"accepted/{name}"] = extract.where(~offends)
+        outputs[f"quarantine/{name}"] = extract.where(offends).withColumn("offences", F.array_compact(F.array(*offences)))
     written = tables.publish(outputs)
     return {name: written[f"quarantine/{name}"] for name in extracts}
 

@@ -13,15 +13,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Without this, every stream gets a class loader of its own and compiles the same plans again.
+REUSE_COMPILED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Past 2,000 shuffle partitions Spark averages block sizes, which would hide skew from the optimizer.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Batches and iterations run the same plans again. These two let Spark reuse the code it compiled for them.
+    # Batches and iterations run the same plans again, more of them than Spark remembers by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
+    **REUSE_COMPILED_CODE,
 }
 
 
@@ -35,6 +38,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle, which is how a deployment states its size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

@@ -70,7 +70,7 @@ def read_csv_folder(
     folder = paths.qualified(spark, commits.current_folder(spark, folder))
     if not paths.exists(spark, folder):
         raise FileNotFoundError(f"no folder {folder}")
-    if hidden := paths.file_names(spark, folder, f"_{CSV_GLOB}"):
+    if hidden := paths.names_in(spark, folder, f"_{CSV_GLOB}", files_only=True):
         raise ValueError(f"Spark skips files whose names begin with an underscore; rename {hidden[0]} in {folder}")
 
     depth = len(re.findall(r"/[^/]+", re.sub(r"^[^/]*(//[^/]*)?", "", folder)))
@@ -82,11 +82,14 @@ def read_csv_folder(
         files = reader.load(_without_globbing(folder)).withColumn("file_path", F.expr(name))
         return files if subfolders else files.where(is_drop_file())
 
-    listing = scan("binaryFile")
-    largest = listing.agg(F.max("length")).first()[0]
-    if largest is None and not paths.file_names(spark, folder, CSV_GLOB):
+    listing, cores = scan("binaryFile"), spark.sparkContext.defaultParallelism
+    files, largest = listing.coalesce(cores).selectExpr("count(*)", "coalesce(max(length), 0)").first()
+    if not files and not paths.names_in(spark, folder, CSV_GLOB, files_only=True):
         raise FileNotFoundError(f"no CSV file in {folder}")
-    return _read(listing, scan("text") if (largest or 0) > whole_file_bytes else None, whole_file_bytes, loaded_name_expr)
+    # Spark gives a task only a few dozen files however small they are, and each task would write a file of its own.
+    listing = listing.coalesce(max(cores, min(files, files * largest // WHOLE_FILE_BYTES)))
+    lines = scan("text") if largest > whole_file_bytes else None
+    return _read(listing, lines, whole_file_bytes, loaded_name_expr)
 
 
 def read_csv_file(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:

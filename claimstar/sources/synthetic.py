@@ -50,7 +50,7 @@ class _Dice:
         return f"CAST({low} + pmod(xxhash64(xxhash64({self._identity}, {self._throws}), original), {high - low + 1}) AS INT)"
 
     def text(self, *choices: Sequence[str]) -> str:
-        return " || ".join(f"elt({self.number(1, len(options))}, {literals(options)})" for options in choices)
+        return " || ".join(f"array({literals(each)})[{self.number(0, len(each) - 1)}]" for each in choices)
 
     def word(self, endings: Sequence[str]) -> str:
         return self.text(_STEMS, _MIDDLES, endings)
@@ -59,7 +59,9 @@ class _Dice:
         return self.text([stem.capitalize() for stem in _STEMS], _MIDDLES, endings)
 
     def letters(self) -> str:
-        return self.text(_PLATE_LETTERS, _PLATE_LETTERS)
+        places = ", ".join(self.number(1, len(_PLATE_LETTERS)) for _ in range(2))
+        # The lambda also stops Spark from compiling all columns into one method, which would be too long for the JVM.
+        return f"array_join(transform(array({places}), place -> substr('{_PLATE_LETTERS}', place, 1)), '')"
 
 
 # What a column holds is told by its name. The first pattern that matches decides.

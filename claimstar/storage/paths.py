@@ -51,11 +51,11 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         system.delete(path, True)
 
 
-def file_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names of a folder's files that match a glob pattern."""
+def names_in(spark: SparkSession, folder: str, pattern: str = "*", files_only: bool = False) -> list[str]:
+    """The sorted names in a folder that match a glob pattern."""
     system, path = _open(spark, folder)
     matches = system.listStatus(path, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
-    return sorted(match.getPath().getName() for match in matches if match.isFile())
+    return sorted(match.getPath().getName() for match in matches if not files_only or match.isFile())
 
 
 def read_text(spark: SparkSession, location: str) -> str:

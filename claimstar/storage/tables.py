@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimstar.session import side_by_side
-from claimstar.storage import commits
+from claimstar.storage import commits, paths
 from claimstar.storage.scratch import scratch_location, write_and_measure
 
-# A keyed table is rewritten before its readers have to merge more folders than this.
+# A table's small folders are written again as one before its readers have to open more than this.
 MAX_UNMERGED_FOLDERS = 16
+SMALL_FOLDER_ROWS = 1_000_000
 
 
 class TableSet:
@@ -34,6 +35,9 @@ class TableSet:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
     def folders(self, table: str) -> dict[str, int]:
         """The names of a table's data folders, oldest first, with their numbers of rows."""
         return dict(self._tables[table]["folders"]) if table in self else {}
@@ -72,6 +76,22 @@ class TableSet:
             del self._tables[table]["folders"][folder]
         return written
 
+    def merge_small_folders(self) -> None:
+        """Keep many small batches from leaving as many folders. Each call rewrites a bounded number of rows."""
+        for table in self:
+            small = [name for name, rows in self.folders(table).items() if rows < SMALL_FOLDER_ROWS]
+            if len(small) > MAX_UNMERGED_FOLDERS:
+                self.replace(table, self.read(table, small).hint("rebalance"), small)
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that were replaced or never committed. They may be removed while no job is running."""
+        return [
+            f"{self.location}/{table}/{name}"
+            for table in self
+            for name in paths.names_in(self.spark, f"{self.location}/{table}")
+            if name not in self._tables[table]["folders"]
+        ]
+
     def commit(self, batch: str | None = None) -> None:
         """Show all writes at once, and record ``batch`` as complete in the same step."""
         batches = self.batches if batch is None else [*self.batches, batch]

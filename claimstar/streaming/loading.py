@@ -65,6 +65,7 @@ def start_folder_ingest(streams: Mapping[str, DataFrame], location: str, every:
         if batch_name(number) not in tables.batches:
             with temporary_scratch(files.sparkSession):
                 tables.append_all(_ingested(files, tables.read(CONTENTS) if CONTENTS in tables else None))
+            tables.merge_small_folders()
             tables.commit(batch_name(number))
 
     files = streams[LANDING_FILES].where(is_drop_file()).withColumn("content_id", F.sha2("file_text", 256))

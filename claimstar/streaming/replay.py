@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimstar.session import side_by_side
+from claimstar.session import REUSE_COMPILED_CODE, configured, shuffle_partitions, side_by_side
 from claimstar.sources.extracts import stack
 from claimstar.storage import paths
 from claimstar.storage.scratch import scratch_location
 
 PERIODS = 3
 
+# Every state partition is a store to open and to save in each batch, so a small archive gets few.
+ROWS_PER_STATE_PARTITION = 25_000
+
 StreamJob = Callable[[Mapping[str, DataFrame], str], StreamingQuery]
 
 
@@ -29,16 +32,20 @@ def replay(archive: Mapping[str, DataFrame], job: StreamJob, periods: int = PERI
     inbox, location = scratch_location(spark, "inbox"), scratch_location(spark, "stream")
     for name in archive:
         paths.make_folder(spark, f"{inbox}/{name}")
-    streams = {name: spark.readStream.schema(table.schema).parquet(f"{inbox}/{name}") for name, table in archive.items()}
+    streams = {name: spark.readStream.schema(rows.schema).parquet(f"{inbox}/{name}") for name, rows in archive.items()}
 
     day = F.unix_date(F.to_date("received_at"))
-    first, last = (value or 0 for value in stack(archive, ["received_at"]).agg(F.min(day), F.max(day)).first())
+    extent = stack(archive, ["received_at"]).agg(F.min(day), F.max(day), F.count("*")).first()
+    first, last, size = (value or 0 for value in extent)
     period_of_row = F.floor((day - first) * periods / (last - first + 1))
+    partitions = min(shuffle_partitions(spark), size // ROWS_PER_STATE_PARTITION + 1)
 
     def deliver(name: str, period: int) -> None:
         archive[name].where(period_of_row == period).write.mode("append").parquet(f"{inbox}/{name}")
 
     for period in range(periods):
         side_by_side(spark, partial(deliver, period=period), archive)
-        job(streams, location).awaitTermination()
+        with configured(spark, {**REUSE_COMPILED_CODE, "spark.sql.shuffle.partitions": str(partitions)}):
+            query = job(streams, location)
+        query.awaitTermination()
     return location

@@ -11,9 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from claimstar.session import configured
 from claimstar.storage.tables import KeyedTable, TableSet
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # The copies of one row are first removed in this many places. Part of the saved state: never change it for a running job.
@@ -44,6 +50,7 @@ def append_to(location: str, table: str) -> BatchWriter:
             _advance_state(rows)
         else:
             tables.append(table, rows)
+            tables.merge_small_folders()
             tables.commit(batch_name(number))
 
     return write

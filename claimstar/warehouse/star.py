@@ -159,6 +159,7 @@ def _of_batch(rows: DataFrame, batch: str | None) -> DataFrame:
 
 
 def _commit(tables: TableSet, report: LoadReport) -> LoadReport:
+    tables.merge_small_folders()
     tables.commit(report.batch)
     log.info("%s: %s", tables.location, report)
     return report
