@@ -86,8 +86,8 @@ def spelling_of(column: str) -> Column:
     """The name of the first of the :data:`SPELLINGS` that reads the text, null if none does."""
     text = quoted(column)
     cases = (
-        f"WHEN {_matches(text, spelling)} AND try_cast({spelling.as_iso.format(text)} AS DATE) IS NOT NULL THEN '{name}'"
-        for name, spelling in SPELLINGS.items()
+        f"WHEN {_matches(text, each)} AND try_cast({each.as_iso.format(text)} AS DATE) IS NOT NULL THEN '{name}'"
+        for name, each in SPELLINGS.items()
     )
     return F.expr(f"CASE {' '.join(cases)} END")
 

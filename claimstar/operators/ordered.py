@@ -49,7 +49,9 @@ def _running_totals(
         .where("_earlier > 0")
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sums = {name: F.sum(value).over(so_far) + F.coalesce(f"_carried.{name}", F.lit(0)) for name, value in totals.items()}
+    sums = {
+        name: F.sum(value).over(so_far) + F.coalesce(f"_carried.{name}", F.lit(0)) for name, value in totals.items()
+    }
     return sliced.join(F.broadcast(carried), piece, "left").withColumns(sums).drop("_slice", "_earlier", "_carried")
 
 

@@ -28,7 +28,9 @@ def two_sided_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float
     ``tolerance`` of the exact one, and the exact scores sum to 1.
     """
     links, link_count = materialize_with(links, "weighted-links", F.count("*"))
-    ends = links.selectExpr("stack(2, 'left', left, 'right', right) AS (side, node)", "CAST(weight AS DOUBLE) AS weight")
+    ends = links.selectExpr(
+        "stack(2, 'left', left, 'right', right) AS (side, node)", "CAST(weight AS DOUBLE) AS weight"
+    )
     nodes = ends.groupBy("side", "node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
     nodes, node_count = materialize_with(nodes, "nodes", F.count("*"))
     floor = (1 - damping) / max(node_count, 1)
@@ -86,5 +88,7 @@ def _arcs(links: DataFrame, nodes: DataFrame, origin: str, target: str, partitio
 
 
 def _flows(scores: DataFrame, arcs: DataFrame) -> DataFrame:
-    offered = scores.selectExpr("node AS origin", f"explode(sequence(0, {_shares('neighbours')} - 1)) AS share", "score")
+    offered = scores.selectExpr(
+        "node AS origin", f"explode(sequence(0, {_shares('neighbours')} - 1)) AS share", "score"
+    )
     return arcs.join(offered, ["origin", "share"]).selectExpr("node", "neighbours", "score * part AS flow")

@@ -66,9 +66,13 @@ def _remainders(texts: DataFrame, segments: int, growths: list[tuple[int, int]])
     tail = f"substr(form, {cut('second + 1')} + growth + 1)"
     return (
         texts.selectExpr("*", f"inline(array({ways}))")
-        .selectExpr("*", "CAST(length(form) AS BIGINT) - growth AS size", f"explode(sequence(0, {segments - 2})) AS first")
+        .selectExpr(
+            "*", "CAST(length(form) AS BIGINT) - growth AS size", f"explode(sequence(0, {segments - 2})) AS first"
+        )
         .selectExpr("*", f"explode(sequence(first + 1, {segments - 1})) AS second")
-        .selectExpr("block", "text", "form", f"xxhash64(block, size, first, second, {head}, {middle}, {tail}) AS bucket")
+        .selectExpr(
+            "block", "text", "form", f"xxhash64(block, size, first, second, {head}, {middle}, {tail}) AS bucket"
+        )
     )
 
 

@@ -38,13 +38,16 @@ def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many members each year's rows, and all of them, would give the four large dimensions."""
     roles = [dimension.roles[0] for dimension in (INSURED, POLICY, AGENT, PLACE)]
     rows = extract_rows(read_extracts(spark, data_dir))
-    keys = rows.select("received_at", *(value.alias(name) for role in roles for name, value in key_values(role).items()))
+    keys = rows.select(
+        "received_at", *(value.alias(name) for role in roles for name, value in key_values(role).items())
+    )
     hashes = (
         f"IF({' AND '.join(f'{part} IS NOT NULL' for part in role.columns)}, xxhash64({', '.join(role.columns)}), NULL)"
         f" AS {role.dimension.table}"
         for role in roles
     )
-    keyed = keys.selectExpr("year(received_at) AS year", *hashes).unpivot("year", None, "dimension", "key").where("key IS NOT NULL")
+    hashed = keys.selectExpr("year(received_at) AS year", *hashes)
+    keyed = hashed.unpivot("year", None, "dimension", "key").where("key IS NOT NULL")
     sketches = _in_lanes(keyed).groupBy("dimension", "year", "lane").agg(
         F.count("*").alias("rows"), F.hll_sketch_agg("key", DISTINCT_SKETCH_BITS).alias("sketch")
     )
@@ -62,12 +65,15 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Sketching whole cents keeps every digit, which a floating-point sketch would not.
     sketches = _in_lanes(payments).groupBy("codegara", "annee", "lane").agg(
-        F.count("*").alias("rows"), F.expr(f"kll_sketch_agg_bigint(bigint(amount * 100), {QUANTILE_SKETCH_SIZE}) AS sketch")
+        F.count("*").alias("rows"),
+        F.expr(f"kll_sketch_agg_bigint(bigint(amount * 100), {QUANTILE_SKETCH_SIZE}) AS sketch"),
     )
     merged = sketches.groupBy("codegara", "annee").agg(
         F.sum("rows").alias("payments"), F.expr(f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch")
     )
-    quantiles = (f"CAST(kll_sketch_get_quantile_bigint(sketch, 0.{rank}D) * 0.01 AS {MONEY}) AS p{rank}" for rank in (50, 90, 99))
+    quantiles = (
+        f"CAST(kll_sketch_get_quantile_bigint(sketch, 0.{rank}D) * 0.01 AS {MONEY}) AS p{rank}" for rank in (50, 90, 99)
+    )
     return merged.selectExpr("codegara", "annee", "payments", *quantiles)
 
 
@@ -84,6 +90,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.007
     most_values = int(1 / min_share) + 1
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_VALUES}), {most_values}) AS leaders")
     merged = sketches.unpivot("rows", HOT_KEY_COLUMNS, "column_name", "sketch").groupBy("column_name")
-    values = merged.agg(F.sum("rows").alias("rows"), leaders).selectExpr("*", "inline(leaders) AS (key_value, estimated_rows)")
+    values = merged.agg(F.sum("rows").alias("rows"), leaders).selectExpr(
+        "*", "inline(leaders) AS (key_value, estimated_rows)"
+    )
     hot = values.where(f"key_value IS NOT NULL AND estimated_rows >= {min_share} * rows")
     return hot.select("column_name", "key_value", "estimated_rows")

@@ -27,7 +27,7 @@ def _days_between(earlier: str, later: str) -> Column:
 def _first_openings(
     openings: DataFrame, keys: Mapping[str, Column], raw: Sequence[str], held_out_from: int, *over_all_rows: Column
 ) -> DataFrame:
-    """Per key: some raw columns of its first opening, whether that is ``held_out``, and aggregates over all its rows."""
+    """Per key: raw columns of its first opening, whether that is ``held_out``, and aggregates over all its rows."""
     keyed = having(openings, keys, *(name for name in openings.columns if name not in keys))
     first = F.min_by(F.struct((F.year("received_at") >= held_out_from).alias("held_out"), *raw), "row_id")
     return keyed.groupBy(*keys).agg(first.alias("first"), *over_all_rows).select("*", "first.*").drop("first")

@@ -78,4 +78,6 @@ def payee_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     links = payments.where("amount > 0").groupBy("left", "right").agg(total("amount").alias("weight"))
     ranks = two_sided_pagerank(links)
-    return ranks.selectExpr("IF(side = 'left', 'agent', 'payee') AS node_kind", "node AS node_name", "neighbours", "score")
+    return ranks.selectExpr(
+        "IF(side = 'left', 'agent', 'payee') AS node_kind", "node AS node_name", "neighbours", "score"
+    )

@@ -9,7 +9,9 @@ _CARRIED = " UNION ".join(
 
 _LINKS = f"""
 carried AS ({_CARRIED}),
-links AS MATERIALIZED (SELECT DISTINCT x.police AS a, y.police AS b FROM carried AS x JOIN carried AS y USING (kind, shared))
+links AS MATERIALIZED (
+    SELECT DISTINCT x.police AS a, y.police AS b FROM carried AS x JOIN carried AS y USING (kind, shared)
+)
 """
 
 POLICY_LINK_CLUSTERS_SQL = f"""

@@ -22,9 +22,14 @@ def double_payments(spark: SparkSession, data_dir: str, within_days: int = 7) ->
     """Flag payments that follow one of the same cover, payee and amount within a week, yet are no mere repeat of it."""
     payments = read_table(spark, data_dir, PAYMENTS)
     alike = {**cover_of(payments), "nom_bene": known("nom_bene"), "amount": amount("mnt_reglement")}
-    usable = first_arrivals(payments, {**alike, "paid_on": known_day("datesais")}).where("amount > 0").drop("received_at")
+    usable = first_arrivals(payments, {**alike, "paid_on": known_day("datesais")})
+    usable = usable.where("amount > 0").drop("received_at")
     paired = with_previous(usable, list(alike), ["paid_on", "row_id"]).selectExpr(
-        "row_id", *alike, "paid_on", "previous.row_id AS earlier_row_id", "datediff(paid_on, previous.paid_on) AS days_apart"
+        "row_id",
+        *alike,
+        "paid_on",
+        "previous.row_id AS earlier_row_id",
+        "datediff(paid_on, previous.paid_on) AS days_apart",
     )
     return paired.where(F.col("days_apart") <= within_days)
 
@@ -41,6 +46,8 @@ def payment_outliers(spark: SparkSession, data_dir: str, spreads: int = 3) -> Da
 
 def payment_audit_sample(spark: SparkSession, data_dir: str, one_in: int = 50, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of two percent of each agent's payments, at least one per agent."""
-    payments = first_arrivals(read_table(spark, data_dir, PAYMENTS), optional={"codeinte": known_or_unknown("codeinte")})
+    payments = first_arrivals(
+        read_table(spark, data_dir, PAYMENTS), optional={"codeinte": known_or_unknown("codeinte")}
+    )
     drawn = stratified_sample(payments.select("codeinte", "row_id"), ["codeinte"], "row_id", one_in, seed)
     return drawn.select("codeinte", "draw_no", "group_size", "row_id")

@@ -72,7 +72,9 @@ def chain_ladder_ultimates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("max(paid_to_date) FILTER (WHERE next IS NULL) AS paid"),
     )
     factor = F.expr("IF(after > 0 AND before > 0, double(after) / double(before), 1D)")
-    developed = ages.withColumn("development", F.product(factor).over(Window.partitionBy("codegara").orderBy(F.desc("age"))))
+    developed = ages.withColumn(
+        "development", F.product(factor).over(Window.partitionBy("codegara").orderBy(F.desc("age")))
+    )
     return developed.where("loss_year IS NOT NULL").selectExpr(
         "codegara", "loss_year", "paid", "development", "paid * development AS ultimate"
     )

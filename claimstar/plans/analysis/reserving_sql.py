@@ -25,7 +25,9 @@ FROM cells
 """
 
 CHAIN_LADDER_ULTIMATES_SQL = f"""
-WITH used AS (SELECT codegara, year(lost_on) AS y, year(paid_on) AS p, max(year(paid_on)) OVER () AS v, amount FROM {_DEVELOPING}),
+WITH used AS (
+    SELECT codegara, year(lost_on) AS y, year(paid_on) AS p, max(year(paid_on)) OVER () AS v, amount FROM {_DEVELOPING}
+),
 sums AS (
     SELECT codegara, d, sum(amount) FILTER (p <= y + d + 1) AS later, sum(amount) FILTER (p <= y + d) AS earlier
     FROM (SELECT *, unnest(range(v - y)) AS d FROM used) GROUP BY ALL

@@ -21,7 +21,9 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each extract's facts by month, quarter, year and overall, for the days of loss, opening and closure."""
     facts = conform(extract_rows(read_extracts(spark, data_dir)))
     days = [column for role in DATE.roles for column in role.columns]
-    roles = ", ".join(f"struct('{day.removeprefix('date_')}' AS date_role, trunc({day}, 'month') AS month)" for day in days)
+    roles = ", ".join(
+        f"struct('{day.removeprefix('date_')}' AS date_role, trunc({day}, 'month') AS month)" for day in days
+    )
     money = [total(name).alias(name) for name in MEASURES]
     monthly = (
         facts.selectExpr("source AS source_table", f"inline(array({roles}))", *MEASURES)
@@ -64,9 +66,8 @@ def top_agents_by_year(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     return (
         leaders.join(sums.groupBy("annee").agg(F.sum("paid").alias("all_paid")), "annee")
         .join(sums.selectExpr("annee + 1 AS annee", "codeinte", "paid AS paid_before"), ["annee", "codeinte"], "left")
-        .selectExpr(
-            "annee", "codeinte", "agent_rank", "payments", "paid", "try_divide(double(paid), all_paid) AS share", "paid_before"
-        )
+        .withColumn("share", F.expr("try_divide(double(paid), all_paid)"))
+        .select("annee", "codeinte", "agent_rank", "payments", "paid", "share", "paid_before")
     )
 
 
@@ -81,12 +82,19 @@ def place_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all policies by what was paid on them, with the running share of the total cost."""
-    payments = first_arrivals(read_table(spark, data_dir, PAYMENTS), {"police": known("police"), "amount": amount("mnt_reglement")})
+    payments = first_arrivals(
+        read_table(spark, data_dir, PAYMENTS), {"police": known("police"), "amount": amount("mnt_reglement")}
+    )
     costs = payments.groupBy("police").agg(total("amount").alias("paid")).where("paid > 0")
     costs, all_paid = materialize_with(costs, "policy-costs", F.sum("paid").cast("double"))
-    ranked = running_totals(costs, [], [F.desc("paid"), "police"], {"cost_rank": F.lit(1), "running_paid": F.col("paid")})
+    ranked = running_totals(
+        costs, [], [F.desc("paid"), "police"], {"cost_rank": F.lit(1), "running_paid": F.col("paid")}
+    )
     return ranked.withColumns(
-        {"running_paid": F.col("running_paid").cast(MONEY_TOTAL), "running_share": F.col("running_paid") / (all_paid or 1.0)}
+        {
+            "running_paid": F.col("running_paid").cast(MONEY_TOTAL),
+            "running_share": F.col("running_paid") / (all_paid or 1.0),
+        }
     )
 
 

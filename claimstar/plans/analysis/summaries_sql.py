@@ -1,6 +1,14 @@
 """What the summaries return, in DuckDB SQL."""
 
-from claimstar.functions.rules_sql import ALL_EXTRACTS, amount, complete, known, known_day, natural_fact, without_repeats
+from claimstar.functions.rules_sql import (
+    ALL_EXTRACTS,
+    amount,
+    complete,
+    known,
+    known_day,
+    natural_fact,
+    without_repeats,
+)
 from claimstar.plans.covers_sql import PAID_ON, payments_with
 
 _MONEY_SUMS = """

@@ -52,7 +52,11 @@ def policy_claim_history(spark: SparkSession, data_dir: str, look_back_days: int
     Windows run over a policy's days of loss, not its claims, so a fleet's policy costs no more than others.
     """
     openings = read_table(spark, data_dir, OPENINGS)
-    rows = having(openings, {"claim": claim_of(openings), "police": known("police"), "loss_date": known_day("date_survenance")}, "row_id")
+    rows = having(
+        openings,
+        {"claim": claim_of(openings), "police": known("police"), "loss_date": known_day("date_survenance")},
+        "row_id",
+    )
     claims = rows.groupBy("claim").agg(F.min_by(F.struct("police", "loss_date"), "row_id").alias("first"))
     claims = measured(claims.select("claim", "first.*"), "claims")
 
@@ -71,12 +75,17 @@ def claim_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the four extracts together into one row per claim, with its counts, its payments and its milestones."""
 
     def entries(name: str, extract: DataFrame) -> DataFrame:
-        values = {"codegara": known("codegara"), "day": known_day("datesais" if name == PAYMENTS else EVENT_SOURCES[name][1])}
+        values = {
+            "codegara": known("codegara"),
+            "day": known_day("datesais" if name == PAYMENTS else EVENT_SOURCES[name][1]),
+        }
         if name == PAYMENTS:
             values["amount"] = amount("mnt_reglement")
         if name == OPENINGS:
             # Openings are not counted, so their repeats do no harm and their other columns need not be read.
-            rows = having(extract, {"claim": claim_of(extract)}, *(value.alias(column) for column, value in values.items()))
+            rows = having(
+                extract, {"claim": claim_of(extract)}, *(value.alias(column) for column, value in values.items())
+            )
         else:
             rows = first_arrivals(extract, {"claim": claim_of(extract)}, values)
         return rows.withColumn("source", F.lit(name))
@@ -133,7 +142,9 @@ def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = cover_events(read_extracts(spark, data_dir, EVENT_SOURCES))
     states = events.groupBy(*COVER, "day").agg(F.max("event").alias("state"))
-    states = states.withColumn("before", F.lag("state", 1, Event.CLOSED.value).over(Window.partitionBy(*COVER).orderBy("day")))
+    states = states.withColumn(
+        "before", F.lag("state", 1, Event.CLOSED.value).over(Window.partitionBy(*COVER).orderBy("day"))
+    )
     tests = {"open_covers": f"!= {Event.CLOSED}", "reopened_covers": f"= {Event.REOPENED}"}
     changes = states.groupBy("codegara", "day").agg(
         *(F.expr(f"sum(int(state {test}) - int(before {test})) AS {name}") for name, test in tests.items())

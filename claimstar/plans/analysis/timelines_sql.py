@@ -72,7 +72,8 @@ QUALIFY row_number() OVER (PARTITION BY r.row_id ORDER BY closed_on DESC, closur
 OPEN_BACKLOG_DAILY_SQL = f"""
 WITH spans AS (
     SELECT codegara, kind, on_day AS since,
-           coalesce(lead(on_day) OVER (PARTITION BY claim, codegara ORDER BY on_day, kind), max(on_day) OVER () + 1) AS upto
+           coalesce(lead(on_day) OVER (PARTITION BY claim, codegara ORDER BY on_day, kind), max(on_day) OVER () + 1)
+               AS upto
     FROM {COVER_EVENTS}
 )
 SELECT codegara, on_day, count(*) AS open_covers, count(*) FILTER (kind = 3) AS reopened_covers
@@ -87,10 +88,12 @@ spans AS (
     FROM starts AS s LEFT JOIN {CLOSED} AS c ON c.claim = s.claim AND c.codegara = s.codegara AND on_day >= started
     GROUP BY ALL
 ), durations AS (
-    SELECT codegara, ended, (coalesce(ended, max(greatest(started, ended)) OVER ()) - started)::INT AS days_open FROM spans
+    SELECT codegara, ended, (coalesce(ended, max(greatest(started, ended)) OVER ()) - started)::INT AS days_open
+    FROM spans
 ), steps AS (
     SELECT codegara, days_open,
-           (SELECT count(*) FROM durations AS o WHERE o.codegara = d.codegara AND o.days_open >= d.days_open) AS at_risk,
+           (SELECT count(*) FROM durations AS o WHERE o.codegara = d.codegara AND o.days_open >= d.days_open)
+               AS at_risk,
            count(*) AS closed
     FROM durations AS d WHERE ended IS NOT NULL GROUP BY codegara, days_open
 )

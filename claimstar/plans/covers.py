@@ -47,5 +47,7 @@ def daily_payments(payments: DataFrame) -> DataFrame:
 
     The calendar bounds a cover's rows here, so they can be joined and sorted however many payments it has.
     """
-    usable = first_arrivals(payments, {**cover_of(payments), "paid_on": known_day("datesais"), "amount": amount("mnt_reglement")})
+    usable = first_arrivals(
+        payments, {**cover_of(payments), "paid_on": known_day("datesais"), "amount": amount("mnt_reglement")}
+    )
     return usable.groupBy(*COVER, "paid_on").agg(F.count("*").alias("payments"), total("amount").alias("paid"))

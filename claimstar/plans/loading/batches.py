@@ -28,16 +28,24 @@ def load_deliveries(extracts: Mapping[str, DataFrame], warehouse: Warehouse, bat
     """Load each delivery, an extract's rows of one day, unless it has a bad amount or is in the star already.
 
     Deliveries are judged before anything is written, and the sound ones go in together, in one commit.
+    Raises ValueError if a committed delivery comes again with another number of rows.
     """
     rows = extract_rows(extracts).withColumn("section", F.to_date("received_at").cast("string"))
     is_bad = F.greatest(*(present(name).isNotNull() & amount(name).isNull() for name in MEASURES.values()))
     deliveries = rows.groupBy(*_DELIVERY).agg(F.count("*").alias("rows_read"), F.count_if(is_bad).alias("bad_rows"))
+    verdicts = {"committed": F.col("bad_rows") == 0, "submitted_at": F.current_timestamp()}
+    deliveries = materialize(deliveries.withColumns(verdicts), "deliveries")
+
     tables = warehouse.tables()
     if DELIVERIES in tables:
-        deliveries = deliveries.join(tables.read(DELIVERIES).where("committed"), _DELIVERY, "left_anti")
-    deliveries = materialize(deliveries.withColumn("committed", F.col("bad_rows") == 0), "deliveries")
+        committed = tables.read(DELIVERIES).where("committed").selectExpr(*_DELIVERY, "rows_read AS rows_loaded")
+        if changed := deliveries.join(committed, _DELIVERY).where("rows_read != rows_loaded").first():
+            raise ValueError(f"the delivery of {changed.source} on {changed.section} has changed since it was loaded")
+        deliveries = deliveries.join(committed, _DELIVERY, "left_anti")
     sound = lookup(rows, deliveries.where("committed").select(*_DELIVERY), _DELIVERY, "left_semi")
-    return warehouse.load(conform(sound), batch, order=("section", "source", "row_no"), reports={DELIVERIES: deliveries})
+    return warehouse.load(
+        conform(sound), batch, order=("section", "source", "row_no"), reports={DELIVERIES: deliveries}
+    )
 
 
 def star_load_atomic(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -55,9 +63,13 @@ def star_load_atomic(spark: SparkSession, data_dir: str, location: str | None =
         .groupBy("first.source", "first.section")
         .agg(F.count("*").alias("new_policies"))
     )
+    last_try = F.max(F.struct("committed", "submitted_at", "rows_read", "bad_rows")).alias("last")
     return (
         warehouse.tables()
         .read(DELIVERIES)
+        .groupBy(*_DELIVERY)
+        .agg(last_try)
+        .select(*_DELIVERY, "last.*")
         .join(written, _DELIVERY, "left")
         .join(new_policies, _DELIVERY, "left")
         .selectExpr(

@@ -30,7 +30,9 @@ def workbook_to_csv(spark: SparkSession, data_dir: str, location: str | None = N
     return convert_workbooks(sheet_rows, location or scratch_location(spark, "converted")).rows()
 
 
-def load_workbooks(sheet_rows: DataFrame, csv_location: str, warehouse: Warehouse, batch: str | None = None) -> LoadReport:
+def load_workbooks(
+    sheet_rows: DataFrame, csv_location: str, warehouse: Warehouse, batch: str | None = None
+) -> LoadReport:
     """Convert workbooks to CSV and load the converted rows, without parsing the files just written."""
     rows = convert_workbooks(sheet_rows, csv_location).columns(SOURCE_COLUMNS)
     staged = materialize(rows.withColumnsRenamed({"workbook": "source", "sheet_name": "section"}), "sheet-rows")
@@ -58,7 +60,7 @@ def synthetic_extracts(spark: SparkSession, data_dir: str, location: str | None
     write_fake_extracts(spark, location or scratch_location(spark, "fake-extracts"), sizes, seed)
     return union_by_name(
         fake_extract(spark, extract, size, seed).selectExpr(
-            f"'{extract}' AS source_table", "row_no", "is_copy", f"array({', '.join(EXTRACT_COLUMNS[extract])}) AS cells"
+            f"'{extract}' AS source_table", "row_no", "is_copy", "array(* EXCEPT (row_no, is_copy)) AS cells"
         )
         for extract, size in sizes.items()
     )

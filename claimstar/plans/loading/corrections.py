@@ -11,7 +11,7 @@ from claimstar.functions.dates import known_day
 from claimstar.functions.values import amount, known, present
 from claimstar.operators.lookup import lookup, measured
 from claimstar.plans.loading.batches import split_by_year
-from claimstar.plans.loading.extracts import EXTRACT_LINEAGE, load_extracts
+from claimstar.plans.loading.extracts import EXTRACT_LINEAGE, loaded_warehouse
 from claimstar.sources.extracts import cover_of, having, read_extracts, read_table, stack
 from claimstar.sources.layouts import OPENINGS
 from claimstar.storage.scratch import materialize_with
@@ -66,11 +66,8 @@ def unknown_policy_backfill(spark: SparkSession, data_dir: str, location: str |
 
     An empty warehouse is loaded with the extracts first.
     """
-    extracts = read_extracts(spark, data_dir)
-    warehouse = Warehouse(spark, location)
-    if FACT_TABLE not in warehouse.tables():
-        load_extracts(extracts, warehouse)
-    repaired = repair_unknown_policies(extracts, warehouse).toDF(*EXTRACT_LINEAGE, "claim")
+    warehouse = loaded_warehouse(spark, data_dir, location)
+    repaired = repair_unknown_policies(read_extracts(spark, data_dir), warehouse).toDF(*EXTRACT_LINEAGE, "claim")
     return repaired.join(warehouse.view(POLICY.keys, **EXTRACT_LINEAGE), list(EXTRACT_LINEAGE))
 
 

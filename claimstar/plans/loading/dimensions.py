@@ -23,7 +23,7 @@ AGENT_HISTORY = "dim_intermediaire_historique"
 
 
 def dim_date_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Write the date dimension: every day of loss, opening or closure, and the unknown day, with calendar attributes."""
+    """Write the date dimension: each day of loss, opening or closure and the unknown day, with its calendar."""
     warehouse = Warehouse(spark, location)
     warehouse.add_members(conform(extract_rows(read_extracts(spark, data_dir))), dimensions=[DATE])
     return warehouse.dimension(DATE).drop("batch")
@@ -54,11 +54,14 @@ def resolve_read_only(rows: DataFrame, stored: Mapping[Dimension, DataFrame], *k
     A failed lookup gives the id of the unknown member, or null if even that is not stored.
     """
     members = {
-        dimension: measured(table.groupBy(*dimension.keys).agg(F.min(dimension.id).alias(dimension.id)), dimension.table)
+        dimension: measured(
+            table.groupBy(*dimension.keys).agg(F.min(dimension.id).alias(dimension.id)), dimension.table
+        )
         for dimension, table in stored.items()
     }
     unknown_ids = {
-        dimension: table.where(is_unknown(dimension)).agg(F.min(dimension.id)).scalar() for dimension, table in stored.items()
+        dimension: table.where(is_unknown(dimension)).agg(F.min(dimension.id)).scalar()
+        for dimension, table in stored.items()
     }
     roles = [role for dimension in stored for role in dimension.roles]
     keys = rows.select(*keep, *(value.alias(name) for role in roles for name, value in key_values(role).items()))
@@ -80,9 +83,8 @@ def agent_name_history(spark: SparkSession, data_dir: str, location: str | None
     A month's name is its most frequent one, so that a typing error does not start a version.
     """
     rows = stack(read_extracts(spark, data_dir, [CLOSURES, REOPENINGS]), ["received_at", "codeinte", "intermediaire"])
-    named = having(
-        rows, {"codeinte": known("codeinte"), "name": known("intermediaire")}, F.trunc("received_at", "month").alias("month")
-    )
+    month = F.trunc("received_at", "month").alias("month")
+    named = having(rows, {"codeinte": known("codeinte"), "name": known("intermediaire")}, month)
     counted = named.groupBy("codeinte", "month", "name").count()
     monthly = counted.groupBy("codeinte", "month").agg(most_frequent("name").alias("name"))
 

@@ -9,7 +9,8 @@ WITH found AS (
            (SELECT min(date_id) FROM stored_date WHERE date_valeur = {day("date_ouverture")}) AS opened,
            (SELECT min(date_id) FROM stored_date WHERE date_valeur = {day("date_cloture")}) AS closed,
            (SELECT min(id) FROM stored_assure
-            WHERE nom_assure = {present("assure")} AND immatriculation = {present("immatriculation_assure")}) AS insured,
+            WHERE nom_assure = {present("assure")} AND immatriculation = {present("immatriculation_assure")})
+               AS insured,
            (SELECT min(id) FROM stored_intermediaire WHERE code_intermediaire = {present("codeinte")}) AS agent,
            (SELECT min(id) FROM stored_police WHERE numero_police = {present("numpolice")}) AS policy
     FROM claim_closures
@@ -28,7 +29,8 @@ FROM found
 """
 
 _AGENT_NAMES = complete(
-    f"{known('codeinte')} AS codeinte, {known('intermediaire')} AS agent, date_trunc('month', received_at)::DATE AS mois",
+    f"{known('codeinte')} AS codeinte, {known('intermediaire')} AS agent,"
+    " date_trunc('month', received_at)::DATE AS mois",
     ALL_EXTRACTS,
 )
 

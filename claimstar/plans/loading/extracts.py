@@ -11,7 +11,7 @@ from claimstar.sources.layouts import ALIASES
 from claimstar.warehouse import members
 from claimstar.warehouse.conform import conform, extract_rows
 from claimstar.warehouse.facts import key_usage
-from claimstar.warehouse.model import AGENT, DATE, INSURED, NATURAL_COLUMNS, PLACE, POLICY, Dimension
+from claimstar.warehouse.model import AGENT, DATE, FACT_TABLE, INSURED, NATURAL_COLUMNS, PLACE, POLICY, Dimension
 from claimstar.warehouse.star import LoadReport, Warehouse
 
 # The input tables that hold dimensions left by an earlier system.
@@ -65,6 +65,19 @@ def fact_conflict_dedup(spark: SparkSession, data_dir: str, location: str | None
     return warehouse.view([*NATURAL_COLUMNS, "attempts"])
 
 
+def loaded_warehouse(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
+    """The warehouse at a location, loaded with the extracts first if it has no facts yet."""
+    warehouse = Warehouse(spark, location)
+    if FACT_TABLE not in warehouse.tables():
+        load_extracts(read_extracts(spark, data_dir), warehouse)
+    return warehouse
+
+
+def star_key_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Check a written star as a database's constraints would: every foreign key must find exactly one member."""
+    return loaded_warehouse(spark, data_dir, location).key_audit()
+
+
 def star_load_incremental(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the extracts on top of the stored dimensions, adding only absent members.
 

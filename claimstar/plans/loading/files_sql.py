@@ -28,3 +28,14 @@ WHERE file_name NOT IN (
        OR mnt_reglement != '' AND {amount("mnt_reglement")} IS NULL
 )
 """
+
+FLAT_FILE_FAILURES_SQL = f"""
+SELECT file_name, min(column_name) AS column_name, first(raw_text ORDER BY cells.column_name, raw_text) AS raw_text,
+       count(*) AS bad_values
+FROM (
+    UNPIVOT claim_flat ON datesurv, date_ouverture, date_cloture, mnt_reserve, mnt_reglement
+    INTO NAME column_name VALUE raw_text
+) AS cells
+WHERE raw_text != '' AND if(column_name LIKE 'date%', {any_day("raw_text")} IS NULL, {amount("raw_text")} IS NULL)
+GROUP BY file_name
+"""

@@ -1,4 +1,4 @@
-"""Jobs that write cleaner copies of the extracts, to be run before a load."""
+"""Jobs that make cleaner copies of the extracts, to be run before a load."""
 
 from __future__ import annotations
 
@@ -10,13 +10,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import iso_day
+from claimstar.functions.text import fold_text_columns
 from claimstar.functions.values import amount, present
 from claimstar.operators.repeats import collapse_repeats
-from claimstar.sources.extracts import read_extracts, stack
+from claimstar.sources.extracts import read_extracts, read_table, stack, union_by_name
+from claimstar.sources.layouts import CLOSURES
 from claimstar.storage.tables import TableSet
 from claimstar.warehouse.model import CHECKED_DATES, MEASURES
 
 
+def combine(extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """Extracts as one table under all their columns, read by the lenient rules and named in ``source_table``."""
+
+    def cleaned(name: str, extract: DataFrame) -> DataFrame:
+        texts = (column for column, kind in extract.dtypes if kind == "string")
+        values = {column: iso_day(column) if column in CHECKED_DATES else present(column) for column in texts}
+        return extract.withColumns(values).select(F.lit(name).alias("source_table"), "*")
+
+    return union_by_name(cleaned(name, extract) for name, extract in extracts.items())
+
+
+def combined_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the four extracts as the lenient load sees them: one table, with nulls for tokens and typed dates."""
+    return combine(read_extracts(spark, data_dir)).drop("received_at")
+
+
+def extract_accent_folding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the accents in every text of the closures, so that they give the same members as converted workbooks."""
+    return fold_text_columns(read_table(spark, data_dir, CLOSURES)).drop("received_at")
+
+
 def extract_deduplicate(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write each extract without its repeats, and show how often and when each kept row was delivered."""
     kept = {name: collapse_repeats(extract) for name, extract in read_extracts(spark, data_dir).items()}
@@ -53,7 +76,9 @@ def quarantine(extracts: Mapping[str, DataFrame], tables: TableSet) -> dict[str,
             for column, reason, condition in checks
         )
         outputs[f"accepted/{name}"] = extract.where(~offends)
-        outputs[f"quarantine/{name}"] = extract.where(offends).withColumn("offences", F.array_compact(F.array(*offences)))
+        outputs[f"quarantine/{name}"] = extract.where(offends).withColumn(
+            "offences", F.array_compact(F.array(*offences))
+        )
     written = tables.publish(outputs)
     return {name: written[f"quarantine/{name}"] for name in extracts}
 

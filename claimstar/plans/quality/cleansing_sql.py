@@ -1,7 +1,20 @@
 """What the cleansing jobs return, in DuckDB SQL."""
 
-from claimstar.functions.rules_sql import ALL_EXTRACTS, amount, day, present
-from claimstar.sources.layouts import EXTRACT_COLUMNS
+from claimstar.functions.rules_sql import ALL_EXTRACTS, amount, day, folded, present
+from claimstar.sources.layouts import CLOSURES, EXTRACT_COLUMNS
+from claimstar.warehouse.model import CHECKED_DATES
+
+_ALL_COLUMNS = dict.fromkeys(column for columns in EXTRACT_COLUMNS.values() for column in columns)
+
+COMBINED_EXTRACTS_SQL = f"""
+SELECT source_table, row_id,
+       {", ".join(f"{day(name) if name in CHECKED_DATES else present(name)} AS {name}" for name in _ALL_COLUMNS)}
+FROM {ALL_EXTRACTS}
+"""
+
+EXTRACT_ACCENT_FOLDING_SQL = f"""
+SELECT row_id, {", ".join(f"{folded(name)} AS {name}" for name in EXTRACT_COLUMNS[CLOSURES])} FROM claim_closures
+"""
 
 EXTRACT_DEDUPLICATE_SQL = " UNION ALL ".join(
     f"""
@@ -25,5 +38,6 @@ UNION ALL
 SELECT source_table, row_id, if({present("assure")} IS NULL, 'assure', 'immatriculation_assure'),
        if({present("assure")} IS NULL, assure, immatriculation_assure), 'half_key'
 FROM raw
-WHERE source_table != 'claim_payments' AND ({present("assure")} IS NULL) != ({present("immatriculation_assure")} IS NULL)
+WHERE source_table != 'claim_payments'
+  AND ({present("assure")} IS NULL) != ({present("immatriculation_assure")} IS NULL)
 """

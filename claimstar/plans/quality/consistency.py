@@ -87,8 +87,11 @@ def claim_date_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what each cover's last closure says was paid with the payments entered up to that day."""
     closures = read_table(spark, data_dir, CLOSURES)
-    stated = first_arrivals(closures, {**cover_of(closures), "closed_on": known_day("date_cloture"), "stated": amount("mnt_reglement")})
-    last = stated.groupBy(*COVER).agg(F.max(F.struct("closed_on", "row_id", "stated")).alias("last")).select(*COVER, "last.*")
+    stated = first_arrivals(
+        closures, {**cover_of(closures), "closed_on": known_day("date_cloture"), "stated": amount("mnt_reglement")}
+    )
+    latest = F.max(F.struct("closed_on", "row_id", "stated")).alias("last")
+    last = stated.groupBy(*COVER).agg(latest).select(*COVER, "last.*")
 
     in_time = F.col("paid_on") <= F.col("closed_on")
     return (

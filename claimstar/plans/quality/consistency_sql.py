@@ -50,7 +50,9 @@ CLAIM_DATE_CHECKS_SQL = " UNION ALL ".join(
     )
 )
 
-_STATED = closures_with(f"{cover('numesini')}, {known_day('date_cloture')} AS closed_on, {amount('mnt_reglement')} AS stated")
+_STATED = closures_with(
+    f"{cover('numesini')}, {known_day('date_cloture')} AS closed_on, {amount('mnt_reglement')} AS stated"
+)
 
 PAYMENT_RECONCILIATION_SQL = f"""
 WITH latest AS (

@@ -25,8 +25,12 @@ MAX_WIDE_COLUMNS = 5000
 def check_files(files: DataFrame, preview: int = PREVIEW_RECORDS) -> DataFrame:
     """For each row of (``file_path``, ``file_text``): its header, its counts of records, and its first few."""
     values = f"transform({csv_text.fields_expr('record')}, field -> IF(field = '', NULL, field))"
-    parsed = files.selectExpr("file_path", f"transform({csv_text.records_expr('file_text')}, record -> {values}) AS parsed")
-    split = parsed.selectExpr("file_path", "coalesce(get(parsed, 0), array()) AS header", "slice(parsed, 2, size(parsed)) AS data")
+    parsed = files.selectExpr(
+        "file_path", f"transform({csv_text.records_expr('file_text')}, record -> {values}) AS parsed"
+    )
+    split = parsed.selectExpr(
+        "file_path", "coalesce(get(parsed, 0), array()) AS header", "slice(parsed, 2, size(parsed)) AS data"
+    )
     return split.selectExpr(
         "file_path",
         "header",
@@ -42,14 +46,12 @@ def extract_read_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_files(read_table(spark, data_dir, "landing_files"))
 
 
-class FolderScan:
-    """A folder's CSV files combined by column name, all as text, and the files that were ``rejected``."""
+class CombinedFiles:
+    """The records of CSV files combined by column name, all as text, and the files that were ``rejected``."""
 
-    def __init__(self, spark: SparkSession, folder: str, **reading):
-        records = read_csv_folder(spark, folder, **reading)
-        self._records, self.rejected = reject_faulty_files(
-            records.select("file_path", "record_no", "problem", F.map_keys("layout").alias("names"), cells().alias("cells"))
-        )
+    def __init__(self, records: DataFrame):
+        values = [F.map_keys("layout").alias("names"), cells().alias("cells")]
+        self._records, self.rejected = reject_faulty_files(records.select("file_path", "record_no", "problem", *values))
 
     def long(self) -> DataFrame:
         """One row per record and column that has a value."""
@@ -62,7 +64,9 @@ class FolderScan:
         found = [row.name for row in first_seen.orderBy("seen").take(MAX_WIDE_COLUMNS + 1)]
         if len(found) > MAX_WIDE_COLUMNS:
             raise ValueError(f"the files have more than {MAX_WIDE_COLUMNS} different column names")
-        return self._records.select("file_path", "record_no", *(F.expr(f"cells[{literals([name])}]").alias(name) for name in found))
+        return self._records.select(
+            "file_path", "record_no", *(F.expr(f"cells[{literals([name])}]").alias(name) for name in found)
+        )
 
 
 def csv_folder_scan(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -70,7 +74,7 @@ def csv_folder_scan(spark: SparkSession, data_dir: str, location: str | None = N
 
     The files that had to be left out are written to the table ``rejected_files``.
     """
-    scan = FolderScan(spark, restored_drop_folder(spark, data_dir), escaped_names=True)
+    scan = CombinedFiles(read_csv_folder(spark, restored_drop_folder(spark, data_dir), escaped_names=True))
     TableSet(spark, location).publish({REJECTED_FILES: scan.rejected})
     return scan.long()
 
@@ -78,7 +82,7 @@ def csv_folder_scan(spark: SparkSession, data_dir: str, location: str | None = N
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the header layouts in the drop folder, with the load's columns that each lacks or names twice."""
     files = read_table(spark, data_dir, "landing_files").where(is_drop_file())
-    headers = files.selectExpr("received_at", f"{csv_text.header_record_expr('file_text')} AS record").where("record != ''")
+    headers = files.withColumn("record", F.expr(csv_text.header_record_expr("file_text"))).where("record != ''")
     names = f"transform({csv_text.fields_expr('record')}, title -> {loaded_name_expr('title')}) AS header"
     layouts = headers.selectExpr("to_date(received_at) AS day", names).groupBy("header")
     counted = layouts.agg(F.count("*").alias("files"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))

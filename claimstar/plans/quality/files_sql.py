@@ -1,6 +1,13 @@
 """What the checks on files and workbooks return, in DuckDB SQL."""
 
-from claimstar.functions.rules_sql import FOLDER_RECORDS, IS_DROP_FILE, PARSED_FILES, converted_name, loaded_name, present
+from claimstar.functions.rules_sql import (
+    FOLDER_RECORDS,
+    IS_DROP_FILE,
+    PARSED_FILES,
+    converted_name,
+    loaded_name,
+    present,
+)
 from claimstar.warehouse.model import SOURCE_COLUMNS
 
 EXTRACT_READ_CHECK_SQL = f"""
@@ -35,7 +42,8 @@ FROM layouts
 
 HEADER_RULE_COMPARISON_SQL = f"""
 WITH titles AS (
-    SELECT workbook, sheet_name, generate_subscripts(cells, 1)::INT AS column_no, coalesce(unnest(cells), '') AS raw_name
+    SELECT workbook, sheet_name, generate_subscripts(cells, 1)::INT AS column_no,
+           coalesce(unnest(cells), '') AS raw_name
     FROM (FROM workbook_rows QUALIFY row_number() OVER (PARTITION BY workbook, sheet_name ORDER BY row_no) = 1)
 )
 SELECT *, {converted_name("raw_name")} AS converted_name, {loaded_name("raw_name")} AS loaded_name,

@@ -18,7 +18,9 @@ def _insured_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accent_fold_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find insured members that are separate in a direct load but become one after the converter's accent folding."""
-    pairs = having(_insured_rows(spark, data_dir), {"name": present("assure"), "plate": present("immatriculation_assure")})
+    pairs = having(
+        _insured_rows(spark, data_dir), {"name": present("assure"), "plate": present("immatriculation_assure")}
+    )
     members = pairs.groupBy("name", "plate").count()
     merged = members.groupBy(folded("name").alias("nom_assure"), folded("plate").alias("immatriculation")).agg(
         F.count("*").alias("members"),
@@ -30,5 +32,7 @@ def accent_fold_merges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insured_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find names on the same plate that are at most two typing errors apart, ignoring case and common accents."""
-    names = having(_insured_rows(spark, data_dir), {"immatriculation": known("immatriculation_assure"), "name": known("assure")})
+    names = having(
+        _insured_rows(spark, data_dir), {"immatriculation": known("immatriculation_assure"), "name": known("assure")}
+    )
     return similar_pairs(names, "immatriculation", "name", comparable_name("name"))

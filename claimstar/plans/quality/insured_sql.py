@@ -5,7 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from claimstar.functions.rules_sql import ALL_EXTRACTS, complete, folded, known, present
 
 ACCENT_FOLD_MERGES_SQL = f"""
-SELECT {folded("person")} AS nom_assure, {folded("plate")} AS immatriculation, count(DISTINCT (person, plate)) AS members,
+SELECT {folded("person")} AS nom_assure, {folded("plate")} AS immatriculation,
+       count(DISTINCT (person, plate)) AS members,
        count(*) AS source_rows, list_sort(list(DISTINCT person)) AS spellings
 FROM {complete(f"{present('assure')} AS person, {present('immatriculation_assure')} AS plate", ALL_EXTRACTS)}
 GROUP BY ALL HAVING members > 1
@@ -14,7 +15,8 @@ GROUP BY ALL HAVING members > 1
 # DuckDB counts edits in bytes, so each pair is first rewritten in a one-byte alphabet of its own.
 INSURED_NEAR_DUPLICATES_SQL = f"""
 WITH people AS (
-    SELECT DISTINCT *, string_split({folded(f"translate(person, '{ascii_lowercase}', '{ascii_uppercase}')")}, '') AS letters
+    SELECT DISTINCT *,
+           string_split({folded(f"translate(person, '{ascii_lowercase}', '{ascii_uppercase}')")}, '') AS letters
     FROM {complete(f"{known('assure')} AS person, {known('immatriculation_assure')} AS plate", ALL_EXTRACTS)}
 ), pairs AS MATERIALIZED (
     SELECT a.plate, a.person AS name_a, b.person AS name_b, a.letters AS x, b.letters AS y,

@@ -17,7 +17,12 @@ from claimstar.warehouse.conform import conform, extract_rows, is_unknown, with_
 from claimstar.warehouse.model import CHECKED_DATES, ROLES
 
 # The day on which the event that a row reports took place.
-EVENT_DAYS = {OPENINGS: "date_dernier_acte", PAYMENTS: "datesais", CLOSURES: "date_cloture", REOPENINGS: "date_reouverture"}
+EVENT_DAYS = {
+    OPENINGS: "date_dernier_acte",
+    PAYMENTS: "datesais",
+    CLOSURES: "date_cloture",
+    REOPENINGS: "date_reouverture",
+}
 
 _UNKNOWN_COUNTS = {
     "fk_date_survenance": "unknown_survenance",
@@ -33,7 +38,7 @@ _UNKNOWN_COUNTS = {
 
 
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of every extract in one pass: nulls, missing tokens, distinct, longest and commonest value."""
+    """Profile all columns of all extracts in one pass: nulls, missing tokens, distinct, longest and commonest value."""
     # While values are counted, a column is known by its number among the columns of all extracts.
     names: list[tuple[str, str]] = []
     cells = []
@@ -70,7 +75,9 @@ def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the lenient and the strict load each read every distinct text in the date columns."""
-    dates = stack(read_extracts(spark, data_dir), CHECKED_DATES).unpivot("source_table", CHECKED_DATES, "column_name", "raw_text")
+    dates = stack(read_extracts(spark, data_dir), CHECKED_DATES).unpivot(
+        "source_table", CHECKED_DATES, "column_name", "raw_text"
+    )
     texts = dates.where("raw_text != ''").groupBy(*dates.columns).agg(F.count("*").alias("occurrences"))
     return texts.withColumns({"lenient_date": iso_day("raw_text"), "strict_date": any_day("raw_text")})
 
@@ -84,17 +91,25 @@ def date_format_guessing(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stack(read_extracts(spark, data_dir), ["row_id", *CHECKED_DATES]).toDF("source", "row_no", *CHECKED_DATES)
     values = ", ".join(f"'{name}', {name}, {name}_spelling" for name in CHECKED_DATES)
     dates = with_guessed_spellings(rows, CHECKED_DATES).selectExpr(
-        "source AS source_table", "row_no AS row_id", f"stack({len(CHECKED_DATES)}, {values}) AS (column_name, raw_text, date_format)"
+        "source AS source_table",
+        "row_no AS row_id",
+        f"stack({len(CHECKED_DATES)}, {values}) AS (column_name, raw_text, date_format)",
+    )
+    return dates.where(present("raw_text").isNotNull()).withColumn(
+        "parsed_date", day_spelled("raw_text", "date_format")
     )
-    return dates.where(present("raw_text").isNotNull()).withColumn("parsed_date", day_spelled("raw_text", "date_format"))
 
 
 def load_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per extract and month of arrival, the rows that the lenient load sends to unknown members or leaves without a measure."""
+    """Count, per extract and month of arrival, the facts that get an unknown member or no measure."""
     facts = conform(extract_rows(read_extracts(spark, data_dir)), keep=["received_at"])
-    return facts.groupBy(F.col("source").alias("source_table"), F.trunc("received_at", "month").alias("received_month")).agg(
+    month = F.trunc("received_at", "month").alias("received_month")
+    return facts.groupBy(F.col("source").alias("source_table"), month).agg(
         F.count("*").alias("rows_read"),
-        *(F.count_if(is_unknown(role.dimension, role.columns)).alias(_UNKNOWN_COUNTS[role.foreign_key]) for role in ROLES),
+        *(
+            F.count_if(is_unknown(role.dimension, role.columns)).alias(_UNKNOWN_COUNTS[role.foreign_key])
+            for role in ROLES
+        ),
         F.expr("count_if(montant_reserve IS NULL) AS null_reserve"),
         F.expr("count_if(montant_reglement IS NULL) AS null_reglement"),
     )

@@ -19,7 +19,8 @@ _COLUMNS = " UNION ALL ".join(
 )
 
 _CELLS = " UNION ALL ".join(
-    f"SELECT '{name}' AS source_table, unnest({columns}) AS column_name, unnest([{', '.join(columns)}]) AS cell FROM {name}"
+    f"SELECT '{name}' AS source_table, unnest({columns}) AS column_name,"
+    f" unnest([{', '.join(columns)}]) AS cell FROM {name}"
     for name, columns in EXTRACT_COLUMNS.items()
 )
 

@@ -64,17 +64,22 @@ def read_csv_folder(
 ) -> DataFrame:
     """The data records of a folder's ``.csv`` files, with trimmed upper-case header names.
 
-    ``escaped_names`` undoes the escapes in the names of folders that this library wrote. Raises
+    ``escaped_names`` undoes the escapes in the names of files that this library wrote. Where the converter
+    or the generator keeps its output, the latest one is read with all its subfolders. Raises
     FileNotFoundError if there is no CSV file, and ValueError if one has a name that Spark cannot read.
     """
-    folder = paths.qualified(spark, commits.current_folder(spark, folder))
+    if (latest_output := commits.current_folder(spark, folder)) != folder:
+        folder, subfolders, escaped_names = latest_output, True, True
+    folder = paths.qualified(spark, folder)
     if not paths.exists(spark, folder):
         raise FileNotFoundError(f"no folder {folder}")
     if hidden := paths.names_in(spark, folder, f"_{CSV_GLOB}", files_only=True):
         raise ValueError(f"Spark skips files whose names begin with an underscore; rename {hidden[0]} in {folder}")
 
     depth = len(re.findall(r"/[^/]+", re.sub(r"^[^/]*(//[^/]*)?", "", folder)))
-    name = percent_decoded_expr(f"regexp_replace(_metadata.file_path, '^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/', '')")
+    name = percent_decoded_expr(
+        f"regexp_replace(_metadata.file_path, '^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/', '')"
+    )
     name = unescaped_path_expr(name) if escaped_names else name
 
     def scan(source: str) -> DataFrame:
@@ -222,6 +227,8 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         counted.join(measured(blocks, "csv-blocks"), block)
-        .withColumns({"record_no": F.expr(f"earlier_records + {starts} - 1"), "continues": F.expr("parity != opening_parity")})
+        .withColumns(
+            {"record_no": F.expr(f"earlier_records + {starts} - 1"), "continues": F.expr("parity != opening_parity")}
+        )
         .where("filled OR continues")
     )

@@ -47,7 +47,8 @@ class _Dice:
     def number(self, low: int, high: int) -> str:
         self._throws += 1
         # The inner hash is a constant that the optimizer computes once.
-        return f"CAST({low} + pmod(xxhash64(xxhash64({self._identity}, {self._throws}), original), {high - low + 1}) AS INT)"
+        draw = f"xxhash64(xxhash64({self._identity}, {self._throws}), original)"
+        return f"CAST({low} + pmod({draw}, {high - low + 1}) AS INT)"
 
     def text(self, *choices: Sequence[str]) -> str:
         return " || ".join(f"array({literals(each)})[{self.number(0, len(each) - 1)}]" for each in choices)

@@ -56,7 +56,9 @@ class ConvertedSheets:
         Every file begins with the header, and rows keep their order. Returns the folder with the files.
         """
         part = f"(row_no - header_row - 1) div {rows_per_file} AS part"
-        lines = self._data_rows(self.headers).selectExpr(*SHEET, part, "row_no", f"{csv_text.line_expr('cells')} AS content")
+        lines = self._data_rows(self.headers).selectExpr(
+            *SHEET, part, "row_no", f"{csv_text.line_expr('cells')} AS content"
+        )
         # The header's own row falls into part 0, which gives a sheet without data its file too.
         parts = lookup(self._sheet_rows, self.headers, SHEET).selectExpr(*SHEET, part, "header_row", "header")
         header_lines = (
@@ -64,8 +66,9 @@ class ConvertedSheets:
             .distinct()
             .selectExpr(*SHEET, "part", "header_row AS row_no", f"{csv_text.line_expr('header')} AS content")
         )
-        name = f"format_string('%s/%s.%06d.csv', {escaped_name_expr('workbook')}, {escaped_name_expr('sheet_name')}, part)"
-        ordered = lines.unionByName(header_lines).repartition(*SHEET, "part").sortWithinPartitions(*SHEET, "part", "row_no")
+        name = f"format_string('%s/%s.%06d.csv', {', '.join(map(escaped_name_expr, SHEET))}, part)"
+        file = [*SHEET, "part"]
+        ordered = lines.unionByName(header_lines).repartition(*file).sortWithinPartitions(*file, "row_no")
         with commits.replacing(lines.sparkSession, location) as folder:
             write_files(ordered.withColumn("file_path", F.expr(name)), folder)
         return folder

@@ -47,7 +47,9 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 
 def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for name, data in zip(*batch.columns) for row in _decode(name.as_py(), data.as_py()))
+    rows = (
+        row for batch in batches for name, data in zip(*batch.columns) for row in _decode(name.as_py(), data.as_py())
+    )
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_ROW_SCHEMA)
 
@@ -105,7 +107,8 @@ class _Workbook:
             return str(value == "1")
         if kind != "n":
             return _unescaped(value)
-        if cell.get("s", "0") in self._date_styles and 0 <= float(value) <= (datetime.datetime.max - self._day_zero).days:
+        last_day = (datetime.datetime.max - self._day_zero).days
+        if cell.get("s", "0") in self._date_styles and 0 <= float(value) <= last_day:
             moment = self._day_zero + datetime.timedelta(seconds=int(float(value) * 86400 + 0.5))
             return str(moment).removesuffix(" 00:00:00")
         return value if value.lstrip("-").isdigit() else repr(float(value)).removesuffix(".0")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimstar.functions.dates import known_day
-from claimstar.functions.values import amount, literals
+from claimstar.functions.values import amount
 from claimstar.plans.covers import COVER, EVENT_SOURCES, Event, cover_events
 from claimstar.sources.extracts import cover_of, having, read_extracts
 from claimstar.sources.layouts import CLOSURES, PAYMENTS
@@ -31,8 +31,9 @@ def start_cover_status(streams: Mapping[str, DataFrame], location: str, every: s
     events = distinct_rows(cover_events(streams, "row_id"), [*COVER, "day", "event"])
     # Day and kind as one number keep the aggregate's state of fixed width, which spares a sort.
     moment = F.unix_date("day") * len(Event) + F.col("event")
+    names = F.array(*(F.lit(event.name.lower()) for event in Event))
     status = events.groupBy(*COVER).agg(
-        F.element_at(F.expr(f"array({literals(event.name.lower() for event in Event)})"), F.max_by("event", moment)).alias("status"),
+        F.element_at(names, F.max_by("event", moment)).alias("status"),
         F.max("day").alias("since"),
         F.expr(f"count_if(event = {Event.CLOSED}) AS times_closed"),
         F.expr(f"count_if(event = {Event.REOPENED}) AS times_reopened"),
@@ -67,10 +68,16 @@ def start_closure_alerts(streams: Mapping[str, DataFrame], location: str, every:
     )
     closures = (
         distinct_rows(cover_events({CLOSURES: streams[CLOSURES]}, "row_id"), [*COVER, "day"])
-        .selectExpr(*COVER, "day AS closed_on", f"explode(sequence({period('day + 1')}, {period(f'day + {ALERT_DAYS}')})) AS period")
+        .selectExpr(
+            *COVER,
+            "day AS closed_on",
+            f"explode(sequence({period('day + 1')}, {period(f'day + {ALERT_DAYS}')})) AS period",
+        )
         .selectExpr("*", f"explode(sequence(0, {ALERT_LANES - 1})) AS lane")
     )
-    matches = payments.join(closures, [*COVER, "period", "lane"]).where(f"datediff(paid_on, closed_on) BETWEEN 1 AND {ALERT_DAYS}")
+    matches = payments.join(closures, [*COVER, "period", "lane"]).where(
+        f"datediff(paid_on, closed_on) BETWEEN 1 AND {ALERT_DAYS}"
+    )
     return start(matches.select(*COVER, "closed_on", "paid_on", "amount"), append_to(location, ALERTS), location, every)
 
 

@@ -3,8 +3,8 @@
 from claimstar.plans.covers_sql import CLOSED, COVER_EVENTS, COVER_PAYMENTS
 
 STREAM_COVER_STATUS_SQL = f"""
-SELECT claim, codegara, ['open', 'closed', 'reopened'][last(kind ORDER BY on_day, kind)] AS status, max(on_day) AS since,
-       count(*) FILTER (kind = 2) AS times_closed, count(*) FILTER (kind = 3) AS times_reopened
+SELECT claim, codegara, ['open', 'closed', 'reopened'][last(kind ORDER BY on_day, kind)] AS status,
+       max(on_day) AS since, count(*) FILTER (kind = 2) AS times_closed, count(*) FILTER (kind = 3) AS times_reopened
 FROM {COVER_EVENTS} GROUP BY claim, codegara
 """
 

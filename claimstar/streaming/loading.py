@@ -58,7 +58,7 @@ def watch_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def start_folder_ingest(streams: Mapping[str, DataFrame], location: str, every: str | None = None) -> StreamingQuery:
-    """Stage the records of arriving CSV files, each distinct text once, and quarantine the files that cannot be read."""
+    """Stage the records of arriving CSV files, each distinct text once, and quarantine unreadable files."""
 
     def ingest(files: DataFrame, number: int) -> None:
         tables = TableSet(files.sparkSession, location)
@@ -80,14 +80,18 @@ def _ingested(files: DataFrame, seen: DataFrame | None) -> dict[str, DataFrame]:
         chosen = chosen.join(seen, "content_id", "left_anti")
     new = files.join(materialize(chosen.select("file_path"), "new-files"), "file_path", "left_semi")
 
-    records = parse_files(new.select("content_id", "file_text")).select("content_id", "record_no", "problem", cells().alias("cells"))
+    records = parse_files(new.select("content_id", "file_text")).select(
+        "content_id", "record_no", "problem", cells().alias("cells")
+    )
     records = materialize(records, "csv-records")
     verdicts = records.groupBy("content_id").agg(F.count("*").alias("records"), F.min("problem").alias("problem"))
     rejected = measured(verdicts.where("problem IS NOT NULL").select("content_id", "problem"), "rejected-files")
     outcome = "CASE WHEN records IS NULL THEN 'empty' WHEN problem IS NULL THEN 'staged' ELSE 'rejected' END AS outcome"
     return {
         LEDGER: files.drop("file_text"),
-        CONTENTS: new.join(verdicts, "content_id", "left").selectExpr("content_id", "coalesce(records, 0) AS records", outcome),
+        CONTENTS: new.join(verdicts, "content_id", "left").selectExpr(
+            "content_id", "coalesce(records, 0) AS records", outcome
+        ),
         STAGING: lookup(records.drop("problem"), rejected, ["content_id"], "left_anti"),
         QUARANTINE: new.join(rejected, "content_id"),
     }
@@ -97,7 +101,9 @@ def ingest_summary(spark: SparkSession, location: str) -> DataFrame:
     """Each distinct text that the folder ingest has seen: how often it came, what became of it, and what is staged."""
     tables = TableSet(spark, location)
     deliveries = tables.read(LEDGER).groupBy("content_id").agg(
-        F.min("file_path").alias("file_path"), F.count("*").alias("deliveries"), F.to_date(F.min("received_at")).alias("first_day")
+        F.min("file_path").alias("file_path"),
+        F.count("*").alias("deliveries"),
+        F.to_date(F.min("received_at")).alias("first_day"),
     )
     staged = tables.read(STAGING).groupBy("content_id").agg(F.count("*").alias("staged_records"))
     summary = deliveries.join(tables.read(CONTENTS), "content_id").join(staged, "content_id", "left")
@@ -105,5 +111,6 @@ def ingest_summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archived drop folder into staging, across restarts, and show what became of each distinct file text."""
-    return ingest_summary(spark, replay({LANDING_FILES: read_table(spark, data_dir, LANDING_FILES)}, start_folder_ingest))
+    """Stream the archived drop folder into staging, across restarts, and show what became of each distinct text."""
+    archive = {LANDING_FILES: read_table(spark, data_dir, LANDING_FILES)}
+    return ingest_summary(spark, replay(archive, start_folder_ingest))

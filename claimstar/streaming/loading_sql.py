@@ -10,7 +10,8 @@ WITH contents AS (
            max(len(data)) AS records, bool_or(list_max([len(record) FOR record IN data]) > len(header)) AS is_ragged
     FROM {PARSED_FILES} WHERE {IS_DROP_FILE} GROUP BY file_text
 )
-SELECT * EXCLUDE (is_ragged), CASE WHEN records = 0 THEN 'empty' WHEN is_ragged THEN 'rejected' ELSE 'staged' END AS outcome,
+SELECT * EXCLUDE (is_ragged),
+       CASE WHEN records = 0 THEN 'empty' WHEN is_ragged THEN 'rejected' ELSE 'staged' END AS outcome,
        if(outcome = 'staged', records, 0) AS staged_records
 FROM contents
 """

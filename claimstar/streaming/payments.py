@@ -38,7 +38,7 @@ def stream_payment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_weekly_payments(streams: Mapping[str, DataFrame], location: str, every: str | None = None) -> StreamingQuery:
-    """Keep each agent's totals per week of entry current. A late payment corrects its own week, and a repeat nothing."""
+    """Keep each agent's totals per week of entry current. A late payment corrects its week, a repeat nothing."""
     payments = streams[PAYMENTS]
     usable = having(
         payments,

@@ -22,15 +22,18 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-# The copies of one row are first removed in this many places. Part of the saved state: never change it for a running job.
+# The copies of one row are first removed in this many places.
+# This is part of the saved state: never change it for a running job.
 DISTINCT_LANES = 1024
 
 # Writes one batch, given its rows and its number.
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def start(rows: DataFrame, write: BatchWriter, location: str, every: str | None, mode: str = "append") -> StreamingQuery:
-    """Start or resume a stream. It runs a batch ``every`` so often or, without that, works off what has arrived and ends."""
+def start(
+    rows: DataFrame, write: BatchWriter, location: str, every: str | None, mode: str = "append"
+) -> StreamingQuery:
+    """Start or resume a stream. It runs a batch ``every`` so often, or else works off what has arrived and ends."""
     writer = rows.writeStream.foreachBatch(write).outputMode(mode).option("checkpointLocation", f"{location}/_progress")
     with configured(rows.sparkSession, STATE_SETTINGS):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

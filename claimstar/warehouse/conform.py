@@ -54,7 +54,9 @@ def conform(rows: DataFrame, rules: Rules = LENIENT, keep: Sequence[str] = ()) -
     """
     expected = {**dict.fromkeys(SOURCE_COLUMNS, "string"), **LINEAGE}
     own = {name.lower() for name in rows.columns}
-    complete = rows.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in expected.items() if name not in own))
+    complete = rows.selectExpr(
+        "*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in expected.items() if name not in own)
+    )
 
     values = {column: value for role in ROLES for column, value in key_values(role, rules).items()}
     values |= {role.dimension.label: present(role.label_source, rules.missing) for role in ROLES if role.label_source}
@@ -73,7 +75,9 @@ def _member_or_unknown(role: Role) -> list[str]:
     else:
         complete = " AND ".join(f"{column} IS NOT NULL" for column in role.columns)
         keys = [f"IF({complete}, {column}, {unknown}) AS {column}" for column, unknown in pairs]
-    labels = [f"IF({role.columns[0]} != '{UNKNOWN}', {name}, '{UNKNOWN_LABEL}') AS {name}" for name in role.dimension.labels]
+    labels = [
+        f"IF({role.columns[0]} != '{UNKNOWN}', {name}, '{UNKNOWN_LABEL}') AS {name}" for name in role.dimension.labels
+    ]
     return keys + labels
 
 

@@ -13,7 +13,7 @@ from claimstar.warehouse.model import FACT_COLUMNS, LINEAGE, MEASURES, ROLES, TE
 
 
 def look_up_ids(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Add the foreign key of every role of the given dimensions, null where the natural key is not among the members."""
+    """Add the foreign key of every role of the given dimensions, null where the natural key is no member's."""
     keyed = facts
     for dimension, table in members.items():
         for role in dimension.roles:
@@ -41,18 +41,23 @@ def without_conflicts(facts: DataFrame, stored: DataFrame | None) -> DataFrame:
     if stored is not None:
         # Stored facts may repeat, and are collapsed so that no group of copies reaches one task.
         distinct = distinct.join(stored.select(F.struct(*FACT_COLUMNS).alias("fact")).distinct(), "fact", "left_anti")
-    return distinct.selectExpr("fact.*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in LINEAGE.items()), "attempts")
+    return distinct.selectExpr(
+        "fact.*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in LINEAGE.items()), "attempts"
+    )
 
 
 def with_members(facts: DataFrame, members: Mapping[Dimension, DataFrame], roles: Sequence[Role] = ROLES) -> DataFrame:
     """Add to stored facts the natural key and the label of the member in each role."""
     shown = facts
     for role in roles:
-        shown = lookup(shown, in_role(members[role.dimension], role, labels=True), [role.foreign_key], sample_from=facts)
+        shown = lookup(
+            shown, in_role(members[role.dimension], role, labels=True), [role.foreign_key], sample_from=facts
+        )
     return shown
 
 
 def key_usage(facts: DataFrame) -> DataFrame:
     """How many foreign keys point at each member: rows of (``dimension``, ``id``, ``fact_refs``), in one pass."""
     pointers = ", ".join(f"struct('{role.dimension.table}' AS dimension, {role.foreign_key} AS id)" for role in ROLES)
-    return facts.selectExpr(f"inline(array({pointers}))").groupBy("dimension", "id").agg(F.count("*").alias("fact_refs"))
+    pointed_at = facts.selectExpr(f"inline(array({pointers}))")
+    return pointed_at.groupBy("dimension", "id").agg(F.count("*").alias("fact_refs"))

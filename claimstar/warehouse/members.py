@@ -64,7 +64,9 @@ def offered_members(facts: DataFrame, dimensions: Sequence[Dimension], order: Se
     for role in ordered:
         label = role.dimension.label
         named = facts.where(f"{role.columns[0]} != {unknown_key_exprs(role.dimension)[0]}")
-        firsts = named.groupBy(*role.columns).agg(F.expr(f"min(struct({', '.join(order)}, {label})).{label} AS {label}"))
+        firsts = named.groupBy(*role.columns).agg(
+            F.expr(f"min(struct({', '.join(order)}, {label})).{label} AS {label}")
+        )
         offered = offered.union(firsts.selectExpr(entries([role])))
     return offered
 
@@ -88,9 +90,13 @@ def with_new_ids(offered: DataFrame, key_map: DataFrame | None, any_listed: bool
             F.expr(f"max(id) FILTER (WHERE {own_block} = block) AS last_taken"),
             F.expr(f"collect_list({key}) AS stored_keys"),
         )
-        absent = absent.join(occupied, ["dimension", "block"], "left").where(f"array_contains(stored_keys, {key}) IS NOT TRUE")
+        absent = absent.join(occupied, ["dimension", "block"], "left").where(
+            f"array_contains(stored_keys, {key}) IS NOT TRUE"
+        )
         last_taken = f"coalesce(last_taken, {last_taken})"
-    numbered = absent.selectExpr("*", f"{last_taken} + row_number() OVER (PARTITION BY dimension, block ORDER BY {key}) AS id")
+    numbered = absent.selectExpr(
+        "*", f"{last_taken} + row_number() OVER (PARTITION BY dimension, block ORDER BY {key}) AS id"
+    )
     checked = f"IF(id - block < {1 << SLOT_BITS}, id, raise_error('no free id in a block of ' || dimension)) AS id"
     return numbered.selectExpr(*MEMBER, "label", checked)
 

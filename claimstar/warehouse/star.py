@@ -75,12 +75,16 @@ class Warehouse:
     ) -> dict[str, int]:
         """Commit only the absent members of conformed facts. Returns how many each dimension gained."""
         tables = self.tables()
-        new_members, writes = _register(tables, _absent_members(tables, facts, dimensions, INPUT_ORDER), dimensions, batch)
+        new_members, writes = _register(
+            tables, _absent_members(tables, facts, dimensions, INPUT_ORDER), dimensions, batch
+        )
         tables.append_all(writes)
         tables.commit()
         return new_members
 
-    def load_in_two_steps(self, facts: DataFrame, batch: str, between: Callable[[str], None] | None = None) -> LoadReport:
+    def load_in_two_steps(
+        self, facts: DataFrame, batch: str, between: Callable[[str], None] | None = None
+    ) -> LoadReport:
         """As :meth:`load`, but commit the members before the facts are begun, so that a stop does not lose them.
 
         ``between`` is called with the batch's name when its members are in.
@@ -141,13 +145,23 @@ class Warehouse:
         """The members of all dimensions in one table, with the ``batch`` that brought each."""
         return self.tables().read(KEY_MAP)
 
-    def broken_keys(self) -> DataFrame:
-        """Foreign keys that do not find exactly one member, with the number they find. Empty in a sound star."""
+    def key_audit(self) -> DataFrame:
+        """Per dimension table: its ``members``, the ``unused`` ones, and the ``foreign_keys`` that point into it.
+
+        ``broken_keys`` counts those that do not find exactly one member, and is 0 in a sound star.
+        """
         tables = self.tables()
-        stored = union_by_name(members.from_dimension(tables.read(each.table), each) for each in DIMENSIONS)
-        found = stored.groupBy("dimension", "id").agg(F.count("*").alias("members"))
-        usage = key_usage(tables.read(FACT_TABLE)).join(found, ["dimension", "id"], "left")
-        return usage.fillna(0, "members").where("members != 1")
+        stored = (members.from_dimension(tables.read(each.table), each) for each in DIMENSIONS)
+        ids = union_by_name([*(table.withColumn("members", F.lit(1)) for table in stored), key_usage(self.facts())])
+        per_id = ids.groupBy("dimension", "id").agg(
+            F.count("members").alias("members"), F.sum("fact_refs").alias("refs")
+        )
+        return per_id.groupBy("dimension").agg(
+            F.sum("members").alias("members"),
+            F.expr("sum(IF(refs IS NULL, members, 0)) AS unused"),
+            F.expr("coalesce(sum(refs), 0) AS foreign_keys"),
+            F.expr("coalesce(sum(refs) FILTER (WHERE members != 1), 0) AS broken_keys"),
+        )
 
 
 def _listed(dimension: Dimension) -> str:
@@ -166,10 +180,14 @@ def _commit(tables: TableSet, report: LoadReport) -> LoadReport:
 
 
 def _fact_rows(tables: TableSet, facts: DataFrame) -> DataFrame:
-    return with_foreign_keys(facts, {each: tables.read(_listed(each)) for each in DIMENSIONS if _listed(each) in tables})
+    return with_foreign_keys(
+        facts, {each: tables.read(_listed(each)) for each in DIMENSIONS if _listed(each) in tables}
+    )
 
 
-def _absent_members(tables: TableSet, facts: DataFrame, dimensions: Sequence[Dimension], order: Sequence[str]) -> DataFrame:
+def _absent_members(
+    tables: TableSet, facts: DataFrame, dimensions: Sequence[Dimension], order: Sequence[str]
+) -> DataFrame:
     key_map = tables.read(KEY_MAP) if KEY_MAP in tables else None
     any_listed = any(_listed(dimension) in tables for dimension in dimensions)
     return members.with_new_ids(members.offered_members(facts, dimensions, order), key_map, any_listed)
@@ -182,13 +200,17 @@ def _register(
     measures = {}
     for dimension in dimensions:
         measures[dimension.table] = F.expr(f"count_if(dimension = '{dimension.table}')")
-        measures[_listed(dimension)] = F.expr(f"count_if(dimension = '{dimension.table}' AND {members.is_listed_expr()})")
+        measures[_listed(dimension)] = F.expr(
+            f"count_if(dimension = '{dimension.table}' AND {members.is_listed_expr()})"
+        )
     earlier = tables.folders(KEY_MAP)
     counts = tables.append(KEY_MAP, _of_batch(new, batch), **measures)
     added = tables.read(KEY_MAP, tables.folders(KEY_MAP).keys() - earlier.keys())
 
     listed = added.where(members.is_listed_expr())
-    tables.append_all({_listed(each): members.to_dimension(listed, each) for each in dimensions if counts[_listed(each)]})
+    tables.append_all(
+        {_listed(each): members.to_dimension(listed, each) for each in dimensions if counts[_listed(each)]}
+    )
     changed = [dimension for dimension in dimensions if counts[dimension.table] or dimension.table not in tables]
     return (
         {dimension.table: counts[dimension.table] for dimension in dimensions},

@@ -22,7 +22,7 @@ ODD_DAYS = [*OTHER_SPELLINGS, "2024-1-5", "1900-01-01", "1900-1-1", "2023-02-30"
 AMOUNTS = ["12", "12.00", "0", "-12", "100.005", " 250 ", "+.5", "1e3", "7.", "99999", "-0.005", "123456789012.34"]
 NO_AMOUNTS = ["1,5", "12 EUR", "1234567890123456789", "1e100", "\t5", "5\n", "١٢", "."]
 TEXTS = ["Réglé", 'dit "non", puis\r\noui', "a\\", " x ", "fin\r", "\n", '"', "📎 é", "\uffee", "long " * 5000]
-NAMES = ["René Dupré", "RenE DuprE", "RENÉ DUPRÉ", "René Dupre", "Renée Dupré", "René Durpé", "Al", "Bo", "📎l"]
+NAMES = ["René Dupré", "RenE DuprE", "RENÉ DUPRÉ", "Rene\u0301 Dupre", "Renée Dupré", "René Durpé", "Al", "Bo", "📎l"]
 
 _POOLS = {
     "*sini": ["C1", "C2", "C3", "c1", "C1 ", "C4", "C5", "C6"],
@@ -84,7 +84,9 @@ class _Maker:
                 return self.pick([self.day(), None, "", *OTHER_SPELLINGS])
             return self.pick([*AMOUNTS, None, ""]) if column.startswith("mnt") else self.value(column)
 
-        rows = [{"file_name": f"{number % 5}.csv", **{name: sound(name) for name in FLAT_COLUMNS}} for number in range(60)]
+        rows = [
+            {"file_name": f"{number % 5}.csv", **{name: sound(name) for name in FLAT_COLUMNS}} for number in range(60)
+        ]
         rows[0]["datesurv"], rows[1]["mnt_reserve"] = "NA", " "
         return rows + rows[2:12]
 
@@ -102,17 +104,37 @@ class _Maker:
         return self.pick(["", "\ufeff", "\n"]) + self.pick([text.getvalue(), text.getvalue().rstrip("\r\n")])
 
     def landing_files(self) -> list[dict]:
-        odd_names = ["A b+c%20.CSV", "_first.csv", ".csv", "x:[1]{2}*.csv", "é📎.Csv", "old/a.csv", "../up.csv", "a.csv.bak"]
+        odd_names = [
+            "A b+c%20.CSV",
+            "_first.csv",
+            ".csv",
+            "x:[1]{2}*.csv",
+            "é📎.Csv",
+            "old/a.csv",
+            "../up.csv",
+            "a.csv.bak",
+        ]
         files = {name: self.file_text() for name in [*(f"{number}.csv" for number in range(30)), *odd_names]}
         files |= {name: "CODEINTE,INTERMEDIAIRE\n0001,first\n" for name in odd_names[:5]}
-        files |= {"empty.csv": "", "blank.csv": "\ufeff\r\n\n", "again.csv": files["3.csv"], "k=v/b.csv": files["4.csv"]}
+        files |= {
+            "empty.csv": "",
+            "blank.csv": "\ufeff\r\n\n",
+            "again.csv": files["3.csv"],
+            "k=v/b.csv": files["4.csv"],
+        }
         return [{"file_path": name, "received_at": self.arrival(), "file_text": text} for name, text in files.items()]
 
     def workbook_rows(self) -> list[dict]:
-        sheets = {("empty", "no header"): [[], ["x"]], ("empty", "no data"): [["A"]], ("", "one column"): [["Motif"], [], ["Nà"]]}
+        sheets = {
+            ("empty", "no header"): [[], ["x"]],
+            ("empty", "no data"): [["A"]],
+            ("", "one column"): [["Motif"], [], ["Nà"]],
+        }
         for sheet in [("a.xlsx", "Clôtures"), ("a.xlsx", "../_b: 50%"), ("b.xlsx", "Clôtures")]:
             columns = self.random.choices(EXTRACT_COLUMNS[CLOSURES], k=25)
-            header = [self.pick([name, name.upper(), f" {name}*", f"{name} é", "Mnt Réserve", None]) for name in columns]
+            header = [
+                self.pick([name, name.upper(), f" {name}*", f"{name} é", "Mnt Réserve", None]) for name in columns
+            ]
             rows = [[self.value(name) for name in columns + ["x"]][: self.pick([25, 26, 4, 0])] for _ in range(25)]
             sheets[sheet] = [header, *rows, *rows[:3]]
         rows = [

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 import datetime
+import io
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.sources.layouts import EXTRACT_COLUMNS, SCHEMAS
+from claimstar.storage.scratch import materialize
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -37,7 +41,9 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
         schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, definition.split(", ")))
         rows = list(tables.pop(name, []))
         if name in EXTRACT_COLUMNS:
-            rows = [{"row_id": number, "received_at": moment("2024-06-01"), **row} for number, row in enumerate(rows, 1)]
+            rows = [
+                {"row_id": number, "received_at": moment("2024-06-01"), **row} for number, row in enumerate(rows, 1)
+            ]
         assert {column for row in rows for column in row} <= set(schema.names)
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet", row_group_size=100)
     assert not tables
@@ -80,3 +86,29 @@ def _is_close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write texts to files below a folder, with their line ends as they are."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def csv_records(text: str) -> list[list[str]]:
+    """The records of a CSV text according to Python's own reader."""
+    return [record for record in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if record]
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows as a table on storage, so that Spark knows its size as it does that of real input."""
+    return materialize(spark.createDataFrame(list(rows), schema), "test-rows")
+
+
+def text_frame(spark: SparkSession, rows: Sequence[Mapping[str, str | None]]) -> DataFrame:
+    """Raw rows, numbered in ``row_no``, under all the columns that any of them has."""
+    names = list(dict.fromkeys(name for row in rows for name in row))
+    schema = ", ".join(["row_no bigint", *(f"{name} string" for name in names)])
+    return frame(spark, schema, ((number, *map(row.get, names)) for number, row in enumerate(rows, 1)))
