@@ -33,7 +33,12 @@ def measured(table: DataFrame, label: str) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (left, inner, left_semi or left_anti) without sending a hot key to one task.
 
@@ -41,6 +46,9 @@ def lookup(
     over all shuffle partitions, and the table's rows for those keys are copied to each. The frequent
     keys are found in a sample of ``rows``, or of ``sample_from`` if that has the same keys and is
     cheaper to read; the sample decides where rows go, never which rows come out.
+
+    Rows are dealt by the partition they are in and by the columns ``spread_by``. A chain of lookups
+    should name some, because partitions that meet in one task would otherwise never part again.
     """
     keys = list(keys)
     sample_from = rows if sample_from is None else sample_from
@@ -48,8 +56,9 @@ def lookup(
     if is_hot is None:
         return rows.join(table, keys, how)
     salts = shuffle_partitions(rows.sparkSession)
-    # Unlike a random number, the partition's number is the same when a lost task runs again.
-    dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    # Unlike a random number, this is the same when a lost task runs again.
+    salt = F.pmod(F.spark_partition_id() + F.hash(*keys, *spread_by).cast("bigint"), F.lit(salts))
+    dealt = rows.withColumn("_salt", F.when(is_hot, salt.cast("int")).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 

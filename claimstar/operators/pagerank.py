@@ -76,7 +76,8 @@ def _arcs(links: DataFrame, nodes: DataFrame, origin: str, target: str, partitio
     def facts_of(side: str) -> DataFrame:
         return nodes.where(F.col("side") == side).drop("side").toDF(side, f"{side}_neighbours", f"{side}_strength")
 
-    described = lookup(lookup(links, facts_of(origin), [origin]), facts_of(target), [target], sample_from=links)
+    described = lookup(links, facts_of(origin), [origin], spread_by=[target])
+    described = lookup(described, facts_of(target), [target], sample_from=links, spread_by=[origin])
     arcs = described.selectExpr(
         f"{origin} AS origin",
         f"pmod(xxhash64({target}), {_shares(f'{origin}_neighbours')}) AS share",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.values import digest
+from claimstar.sources.extracts import having
 
 ARRIVAL_COLUMNS = ("row_id", "received_at")
 
@@ -29,15 +30,10 @@ def first_arrivals(
     Rows in which a ``required`` value is null are left out. Only these values and a digest of the raw
     columns are shuffled.
     """
-    required = required or {}
-    values = {**required, **(optional or {})}
-    narrow = extract.select(
-        *ARRIVAL_COLUMNS,
-        digest(raw_columns(extract)).alias("_digest"),
-        *(value.alias(name) for name, value in values.items()),
-    )
-    usable = narrow.dropna(subset=list(required)) if required else narrow
-    return usable.groupBy("_digest", *values).agg(*_first_arrival()).drop("_digest")
+    required, optional = required or {}, optional or {}
+    others = {"_digest": digest(raw_columns(extract)), **optional}
+    usable = having(extract, required, *ARRIVAL_COLUMNS, *(value.alias(name) for name, value in others.items()))
+    return usable.groupBy("_digest", *required, *optional).agg(*_first_arrival()).drop("_digest")
 
 
 def collapse_repeats(extract: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def resolve_read_only(rows: DataFrame, stored: Mapping[Dimension, DataFrame], *k
     }
     roles = [role for dimension in stored for role in dimension.roles]
     keys = rows.select(*keep, *(value.alias(name) for role in roles for name, value in key_values(role).items()))
-    return look_up_ids(keys, members).select(
+    return look_up_ids(keys, members, spread_by=keep).select(
         *keep,
         *(F.coalesce(role.foreign_key, unknown_ids[role.dimension]).alias(role.foreign_key) for role in roles),
         F.expr(" + ".join(f"CAST({role.foreign_key} IS NULL AS INT)" for role in roles)).alias("failed_lookups"),

@@ -24,6 +24,9 @@ EVENT_DAYS = {
     REOPENINGS: "date_reouverture",
 }
 
+# Parquet stores columns apart, so profiling a few per task reads no more, and keeps each task's table of counts small.
+COLUMNS_PER_SCAN = 16
+
 _UNKNOWN_COUNTS = {
     "fk_date_survenance": "unknown_survenance",
     "fk_date_ouverture": "unknown_ouverture",
@@ -41,13 +44,15 @@ def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all columns of all extracts in one pass: nulls, missing tokens, distinct, longest and commonest value."""
     # While values are counted, a column is known by its number among the columns of all extracts.
     names: list[tuple[str, str]] = []
-    cells = []
+    scans = []
     for source, extract in read_extracts(spark, data_dir).items():
         own = raw_columns(extract)
-        unpivoted = extract.selectExpr(f"posexplode(array({', '.join(own)})) AS (place, text)")
-        cells.append(unpivoted.selectExpr(f"place + {len(names)} AS column_no", "text"))
-        names += [(source, name) for name in own]
-    counted = union_by_name(cells).groupBy("column_no", "text").count()
+        for start in range(0, len(own), COLUMNS_PER_SCAN):
+            scanned = own[start : start + COLUMNS_PER_SCAN]
+            scans.append(extract.selectExpr(f"{len(names)} AS first_no", f"array({', '.join(scanned)}) AS texts"))
+            names += [(source, name) for name in scanned]
+    cells = union_by_name(scans).selectExpr("first_no", "posexplode(texts) AS (place, text)")
+    counted = cells.groupBy(F.expr("first_no + place AS column_no"), "text").count()
     # A count of nothing for each column keeps the columns of an empty extract in the result.
     nothing = spark.range(len(names), numPartitions=1).selectExpr("CAST(id AS INT) AS column_no", "0L AS count")
 

@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Batches and iterations run the same plans again, more of them than Spark remembers by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     **REUSE_COMPILED_CODE,
 }
 

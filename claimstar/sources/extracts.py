@@ -55,4 +55,9 @@ def cover_of(extract: DataFrame) -> dict[str, Column]:
 
 def having(rows: DataFrame, required: Mapping[str, Column], *others: Column | str) -> DataFrame:
     """Some values of the rows in which all the ``required`` ones are not null."""
-    return rows.select(*(value.alias(name) for name, value in required.items()), *others).dropna(subset=list(required))
+    values = rows.select(*(value.alias(name) for name, value in required.items()), *others)
+    if not required:
+        return values
+    # Spark pushes filters below a projection, and would parse the text again for each. A generator stops them.
+    names = ", ".join(map(quoted, required))
+    return values.selectExpr(f"inline(array(struct({names})))", f"* EXCEPT ({names})").dropna(subset=list(required))

@@ -34,10 +34,15 @@ def unknown_key_exprs(dimension: Dimension) -> list[str]:
     return [f"DATE '{value}'" if dimension is DATE else literals([value]) for value in dimension.unknown_key.values()]
 
 
+def is_unknown_expr(dimension: Dimension, columns: Sequence[str] | None = None) -> str:
+    """SQL for :func:`is_unknown`."""
+    pairs = zip(columns or dimension.keys, unknown_key_exprs(dimension))
+    return " AND ".join(f"{column} = {value}" for column, value in pairs)
+
+
 def is_unknown(dimension: Dimension, columns: Sequence[str] | None = None) -> Column:
     """Whether the dimension's key, held in ``columns`` or under its own names, is the unknown member's."""
-    pairs = zip(columns or dimension.keys, unknown_key_exprs(dimension))
-    return F.expr(" AND ".join(f"{column} = {value}" for column, value in pairs))
+    return F.expr(is_unknown_expr(dimension, columns))
 
 
 def key_values(role: Role, rules: Rules = LENIENT) -> dict[str, Column]:

@@ -11,13 +11,18 @@ from claimstar.operators.lookup import lookup
 from claimstar.warehouse.members import computed_id_expr, in_role
 from claimstar.warehouse.model import FACT_COLUMNS, LINEAGE, MEASURES, ROLES, TEXTS, Dimension, Role
 
+# Columns in which facts that share a member nearly always differ.
+_TELLING_COLUMNS = ("row_no", *MEASURES)
 
-def look_up_ids(facts: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+
+def look_up_ids(
+    facts: DataFrame, members: Mapping[Dimension, DataFrame], spread_by: Sequence[str] = _TELLING_COLUMNS
+) -> DataFrame:
     """Add the foreign key of every role of the given dimensions, null where the natural key is no member's."""
     keyed = facts
     for dimension, table in members.items():
         for role in dimension.roles:
-            keyed = lookup(keyed, in_role(table, role), role.columns, sample_from=facts)
+            keyed = lookup(keyed, in_role(table, role), role.columns, sample_from=facts, spread_by=spread_by)
     return keyed
 
 
@@ -50,9 +55,8 @@ def with_members(facts: DataFrame, members: Mapping[Dimension, DataFrame], roles
     """Add to stored facts the natural key and the label of the member in each role."""
     shown = facts
     for role in roles:
-        shown = lookup(
-            shown, in_role(members[role.dimension], role, labels=True), [role.foreign_key], sample_from=facts
-        )
+        table = in_role(members[role.dimension], role, labels=True)
+        shown = lookup(shown, table, [role.foreign_key], sample_from=facts, spread_by=_TELLING_COLUMNS)
     return shown
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from claimstar.functions.dates import calendar_attributes
 from claimstar.functions.values import UNKNOWN_LABEL
 from claimstar.operators.lookup import is_small, measured
-from claimstar.warehouse.conform import unknown_key_exprs
+from claimstar.warehouse.conform import is_unknown_expr, unknown_key_exprs
 from claimstar.warehouse.model import DATE, Dimension, Role
 
 HASH_BITS = 58
@@ -48,29 +48,31 @@ def offered_members(facts: DataFrame, dimensions: Sequence[Dimension], order: Se
 
     A label comes from the key's first fact in ``order``, even if it is null there.
     """
-
-    def entries(roles: Sequence[Role]) -> str:
-        return _inline([_entry(role.dimension, role.columns, role.dimension.label) for role in roles])
-
     roles = [role for dimension in dimensions for role in dimension.roles]
-    # Most labels are absent or repeat the key. Those need no order, which spares sorting the facts.
-    ordered = [role for role in roles if role.label_source not in (None, *role.sources.values())]
-    unordered = [role for role in roles if role not in ordered]
-
     unknown = [_entry(each, unknown_key_exprs(each), each.label and f"'{UNKNOWN_LABEL}'") for each in dimensions]
     offered = facts.sparkSession.sql(f"SELECT {_inline(unknown)}")
-    if unordered:
-        offered = facts.selectExpr(entries(unordered)).union(offered).distinct()
+
+    # Most labels are absent or repeat the key. Those need no order, which spares sorting the facts.
+    ordered = [role for role in roles if role.label_source not in (None, *role.sources.values())]
+    if unordered := [role for role in roles if role not in ordered]:
+        offered = offered.union(_real_members(facts, unordered).distinct())
     for role in ordered:
         label = role.dimension.label
-        named = facts.where(f"{role.columns[0]} != {unknown_key_exprs(role.dimension)[0]}")
-        firsts = named.groupBy(*role.columns).agg(
-            F.expr(f"min(struct({', '.join(order)}, {label})).{label} AS {label}")
-        )
-        offered = offered.union(firsts.selectExpr(entries([role])))
+        first_label = F.expr(f"min(struct({', '.join(order)}, {label})).{label} AS {label}")
+        offered = offered.union(_real_members(facts.groupBy(*role.columns).agg(first_label), [role]))
     return offered
 
 
+def _real_members(facts: DataFrame, roles: Sequence[Role]) -> DataFrame:
+    """One key map row for each fact and role that does not point at the unknown member."""
+
+    def member(role: Role) -> str:
+        entry = _entry(role.dimension, role.columns, role.dimension.label)
+        return f"IF({is_unknown_expr(role.dimension, role.columns)}, NULL, {entry})"
+
+    return facts.selectExpr(_inline([member(role) for role in roles])).where("dimension IS NOT NULL")
+
+
 def with_new_ids(offered: DataFrame, key_map: DataFrame | None, any_listed: bool) -> DataFrame:
     """The offered members that are not in the ``key_map``, each with an id that no other member has."""
     key = f"struct({', '.join(_KEY_PARTS)})"
