@@ -1,7 +1,7 @@
 """The distance from every node to its nearest source.
 
 Spreading one link per Spark job would take as many jobs as the longest chain has links. Instead the
-graph is cut into connected pieces of bounded size, distances spread through whole pieces inside tasks,
+graph is cut into bounded pieces of nearby nodes, distances spread through whole pieces inside tasks,
 and a further job is needed only where a shortest path crosses from one piece into another.
 """
 
@@ -28,8 +28,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame, links_per_piece: int =
     ``links`` are undirected rows of (``a``, ``b``). Of two equally near sources the smaller counts.
     """
     pieces = materialize(connected_pieces(links, links_per_piece), "pieces")
-    placed = lookup(links, pieces.toDF("a", "piece"), ["a"])
-    placed = lookup(placed, pieces.toDF("b", "other_piece"), ["b"], sample_from=links)
+    placed = lookup(links, pieces.toDF("a", "piece"), ["a"], spread_by=["b"])
+    placed = lookup(placed, pieces.toDF("b", "other_piece"), ["b"], sample_from=links, spread_by=["a"])
     placed, (all_links, crossing_links) = materialize_with(
         placed, "placed-links", F.expr("struct(count(*), count_if(piece != other_piece))")
     )

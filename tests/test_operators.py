@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimstar.operators import pagerank
+from claimstar.operators import components, pagerank
 from claimstar.operators.components import connected_pieces
 from claimstar.operators.distances import nearest_sources
 from claimstar.operators.lookup import lookup, lookup_as_of
@@ -61,6 +61,12 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, at_scale):
     assert largest_partition(lookup(rows, table, ["key"]).where("value >= 0")) < 30_000
 
 
+def test_a_lookup_spreads_a_hot_key_that_arrives_in_one_partition(spark, at_scale):
+    rows = spark.range(0, 90_000, numPartitions=1).selectExpr("id", "IF(id % 3 > 0, 0, id) AS key")
+    table = spark.range(90_000).selectExpr("id AS key", "id AS value")
+    assert largest_partition(lookup(rows, table, ["key"], spread_by=["id"]).where("value >= 0")) < 30_000
+
+
 def test_an_as_of_lookup_finds_the_latest_row_not_after_the_day(spark, skewed_rows):
     dated = [(group, id_, day("2024-01-01") + datetime.timedelta(value)) for group, id_, value in skewed_rows]
     history = {(group, on): id_ for group, id_, on in dated[:60]}
@@ -164,13 +170,23 @@ def breadth_first(links, sources) -> dict[str, tuple[int, str]]:
         reached |= {node: (distance, source) for node, source in sorted(offers, reverse=True)}
 
 
-def test_connected_pieces_are_the_components(spark, links):
+@pytest.mark.parametrize("last_links", [0, 20, components.LAST_LINKS])
+def test_connected_pieces_are_the_components(spark, links, monkeypatch, last_links):
+    monkeypatch.setattr(components, "LAST_LINKS", last_links)
     pieces = by_group(tuples(connected_pieces(frame(spark, "a string, b string", links)).select("piece", "node")))
     found = [{node for _, node in members} for members in pieces.values()]
     assert sum(map(len, found)) == len({node for link in links for node in link})
     assert all(nodes == set(breadth_first(links, [min(nodes)])) for nodes in found)
 
 
+def test_bounded_pieces_stay_within_their_bound_and_their_component(spark, links):
+    pieces = by_group(tuples(connected_pieces(frame(spark, "a string, b string", links), 30).select("piece", "node")))
+    assert [node for _, node in next(rows for rows in pieces.values() if rows[0][1] == "hub")] == ["hub"]
+    for nodes in ({node for _, node in rows} for rows in pieces.values() if len(rows) > 1):
+        assert sum(not nodes.isdisjoint(link) for link in links) <= 30
+        assert nodes <= set(breadth_first(links, [min(nodes)]))
+
+
 @pytest.mark.parametrize("links_per_piece", [10_000, 60])
 def test_distances_equal_breadth_first_search(spark, links, links_per_piece):
     sources = ["chain7", "chain50", "spoke3", "spoke11", "n1", "n2", "n3", "alone"]
