@@ -7,9 +7,9 @@ CRLF, doubled quotes inside quotes, and no meaning for a backslash.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from claimstar.functions.values import MISSING_TOKENS, literals
+from claimstar.functions.values import MISSING_TOKENS, literals, present_expr, quoted
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -52,12 +52,25 @@ def line_expr(fields: str) -> str:
     return f"""coalesce(nullif(array_join(transform({fields}, cell -> {cell}), ','), ''), '""') || chr(10)"""
 
 
-def positions_expr(header: str, name: str) -> str:
-    """SQL for the positions, from 0, at which the array ``header`` holds the text ``name``."""
-    return f"array_compact(transform({header}, (title, place) -> IF(title = {name}, place, NULL)))"
+def wanted_names_expr(header: str, wanted: Iterable[Sequence[str]]) -> str:
+    """SQL for the name under which a header holds each wanted column: the first of its names there, or null."""
+    choices = ", ".join(f"array({literals(names)})" for names in wanted)
+    return f"transform(array({choices}), choices -> get(array_intersect(choices, {header}), 0))"
 
 
-def first_present_expr(fields: str, positions: str, missing: Sequence[str] = MISSING_TOKENS) -> str:
-    """SQL for the leftmost field at any of ``positions`` that is not missing."""
-    candidates = f"transform({positions}, place -> get({fields}, place))"
-    return f"get(filter({candidates}, cell -> cell NOT IN ({literals(missing)})), 0)"
+def places_expr(header: str, names: str) -> str:
+    """SQL for the positions, from 0, at which the array ``header`` holds each text of the array ``names``."""
+    positions = f"array_compact(transform({header}, (title, place) -> IF(title = name, place, NULL)))"
+    return f"transform({names}, name -> IF(name IS NULL, array(), {positions}))"
+
+
+def values_expr(fields: str, places: str, missing: Sequence[str] = MISSING_TOKENS) -> str:
+    """SQL for a record's value under each name of :func:`places_expr`: the leftmost that is not missing."""
+    only = present_expr(f"get({fields}, get(positions, 0))", missing)
+    filled = f"array_compact(transform(positions, place -> {present_expr(f'get({fields}, place)', missing)}))"
+    return f"transform({places}, positions -> IF(size(positions) > 1, get({filled}, 0), {only}))"
+
+
+def as_columns(values: str, names: Iterable[str]) -> list[str]:
+    """SQL for the elements of an array as named columns."""
+    return [f"get({values}, {place}) AS {quoted(name)}" for place, name in enumerate(names)]

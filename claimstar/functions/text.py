@@ -19,7 +19,8 @@ _BLANK = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 def folded_expr(text: str) -> str:
     """SQL for :func:`folded`."""
-    return f"translate({text}, '{ACCENTED}', '{FOLDED}')"
+    # Translating goes letter by letter, and most texts are plain ASCII.
+    return f"IF(octet_length({text}) = length({text}), {text}, translate({text}, '{ACCENTED}', '{FOLDED}'))"
 
 
 def folded(column: str) -> Column:

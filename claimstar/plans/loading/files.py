@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.values import amount, present
 from claimstar.operators.lookup import lookup
-from claimstar.sources.csv_files import cell, read_csv_file, read_csv_folder, reject_faulty_files
+from claimstar.sources.csv_files import pick_columns, read_csv_file, read_csv_folder, reject_faulty_files
 from claimstar.sources.extracts import read_table
 from claimstar.sources.layouts import header_name
 from claimstar.sources.named_files import restore_folder
 from claimstar.storage.scratch import materialize, scratch_location
-from claimstar.warehouse.conform import GUESSING, LENIENT, STRICT, conform, with_guessed_spellings
+from claimstar.warehouse.conform import GUESSING, LENIENT, STRICT, Rules, conform, with_guessed_spellings
 from claimstar.warehouse.model import AGENT, DATE_SOURCES, MEASURES, NATURAL_COLUMNS, SOURCE_COLUMNS
 from claimstar.warehouse.star import LoadReport, Warehouse
 
@@ -43,19 +43,23 @@ def folder_facts(
     broken quoting is left out whole. With ``guess_dates`` each file's date columns are read the way their
     first value is written. ``reading`` goes to :func:`~claimstar.sources.csv_files.read_csv_folder`.
     """
-
-    def value(column: str) -> Column:
-        stand_ins = [alias for alias, expected in (aliases or {}).items() if expected == column]
-        return cell(*map(header_name, [column, *stand_ins])).alias(column)
-
-    rows, rejected = _sound_rows(read_csv_folder(spark, folder, **reading), map(value, SOURCE_COLUMNS))
+    rows, rejected = _sound_rows(read_csv_folder(spark, folder, _header_names(aliases), **reading), LENIENT)
     if guess_dates:
         return conform(with_guessed_spellings(rows, DATE_SOURCES), GUESSING), rejected
     return conform(rows, LENIENT), rejected
 
 
-def _sound_rows(records: DataFrame, values: Iterable[Column]) -> tuple[DataFrame, DataFrame]:
-    accepted, rejected = reject_faulty_files(records.select("file_path", "record_no", "problem", *values))
+def _header_names(aliases: Mapping[str, str] | None = None) -> dict[str, list[str]]:
+    """Each column that the load reads, with the names that it may have in a file."""
+    names = {column: [header_name(column)] for column in SOURCE_COLUMNS}
+    for alias, column in (aliases or {}).items():
+        if column in names:
+            names[column].append(header_name(alias))
+    return names
+
+
+def _sound_rows(records: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    accepted, rejected = reject_faulty_files(pick_columns(records, SOURCE_COLUMNS, rules.missing))
     return accepted.withColumnsRenamed({"file_path": "source", "record_no": "row_no"}), rejected
 
 
@@ -110,8 +114,7 @@ def load_flat_rows(rows: DataFrame, warehouse: Warehouse, batch: str | None = No
 
 def flat_file_facts(spark: SparkSession, path: str) -> DataFrame:
     """The conformed facts of one CSV file under the strict rules. Raises StrictLoadError if any of it is unreadable."""
-    values = (cell(header_name(column), missing=STRICT.missing).alias(column) for column in SOURCE_COLUMNS)
-    rows, rejected = _sound_rows(read_csv_file(spark, path), values)
+    rows, rejected = _sound_rows(read_csv_file(spark, path, _header_names()), STRICT)
     if fault := rejected.first():
         raise StrictLoadError(f"{path}: record {fault.record_no} has {fault.problem}")
     if fault := unreadable_files(rows).first():

@@ -50,8 +50,8 @@ class CombinedFiles:
     """The records of CSV files combined by column name, all as text, and the files that were ``rejected``."""
 
     def __init__(self, records: DataFrame):
-        values = [F.map_keys("layout").alias("names"), cells().alias("cells")]
-        self._records, self.rejected = reject_faulty_files(records.select("file_path", "record_no", "problem", *values))
+        values = records.select("file_path", "record_no", "problem", "names", cells().alias("cells"))
+        self._records, self.rejected = reject_faulty_files(values)
 
     def long(self) -> DataFrame:
         """One row per record and column that has a value."""

@@ -4,26 +4,28 @@ The readers give one row per data record:
 
 ``file_path``  the file's name, relative to the folder
 ``record_no``  from 1 among the file's data records
-``layout``     each header name with the positions at which it stands, worked out once per file
+``names``      the header's distinct names or, where columns are ``wanted``, its name for each of those
+``places``     the positions at which each of these stands in the header, worked out once per file
 ``fields``     the record's own fields, as text
 ``problem``    why the record makes its file unusable, else null
 
 A file no larger than an input split is parsed where it is read, without a shuffle. A larger one is
-read split by split, although line breaks inside quotes hide where its records begin.
+read split by split (:mod:`claimstar.sources.csv_splits`).
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions import csv_text
 from claimstar.functions.text import loaded_name_expr
-from claimstar.functions.values import MISSING_TOKENS, literals
+from claimstar.functions.values import MISSING_TOKENS
 from claimstar.operators.lookup import lookup, measured
+from claimstar.sources.csv_splits import records_from_lines
 from claimstar.sources.named_files import percent_decoded_expr, unescaped_path_expr
 from claimstar.storage import commits, paths
 from claimstar.storage.scratch import materialize
@@ -40,17 +42,20 @@ RUNAWAY_RECORD_BYTES = 256 << 20
 
 HeaderRule = Callable[[str], str]
 
+# Columns to read, each with the header names that it may have, the preferred one first. None stands for all.
+Wanted = Mapping[str, Sequence[str]] | None
+
 
 def is_drop_file(column: str = "file_path") -> Column:
     """Whether a relative path names a ``.csv`` file, in any case, outside subfolders."""
     return F.col(column).rlike(r"^[^/]*\.[cC][sS][vV]\z")
 
 
-def parse_files(files: DataFrame, header_rule: HeaderRule = loaded_name_expr) -> DataFrame:
+def parse_files(files: DataFrame, wanted: Wanted = None, header_rule: HeaderRule = loaded_name_expr) -> DataFrame:
     """The data records of files given as rows with a ``file_text``. Their other columns are kept."""
     kept = [name for name in files.columns if name != "file_text"]
     split = files.select(*kept, F.expr(csv_text.records_expr("file_text")).alias("records"))
-    described = _with_layout(split.withColumn("header", F.get("records", 0)), header_rule)
+    described = _with_layout(split.withColumn("header", F.get("records", 0)), wanted, header_rule)
     records = described.select("*", F.expr("posexplode(slice(records, 2, size(records))) AS (place, record)"))
     return _with_fields(records.withColumn("record_no", F.expr("place + 1L")), kept)
 
@@ -58,6 +63,7 @@ def parse_files(files: DataFrame, header_rule: HeaderRule = loaded_name_expr) ->
 def read_csv_folder(
     spark: SparkSession,
     folder: str,
+    wanted: Wanted = None,
     subfolders: bool = False,
     escaped_names: bool = False,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
@@ -94,10 +100,12 @@ def read_csv_folder(
     # Spark gives a task only a few dozen files however small they are, and each task would write a file of its own.
     listing = listing.coalesce(max(cores, min(files, files * largest // WHOLE_FILE_BYTES)))
     lines = scan("text") if largest > whole_file_bytes else None
-    return _read(listing, lines, whole_file_bytes, loaded_name_expr)
+    return _read(listing, lines, whole_file_bytes, wanted, loaded_name_expr)
 
 
-def read_csv_file(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_csv_file(
+    spark: SparkSession, path: str, wanted: Wanted = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """The data records of one file, under its header as it is written; only letter case is ignored."""
     path = paths.qualified(spark, path)
     if not paths.exists(spark, path):
@@ -109,22 +117,23 @@ def read_csv_file(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_
 
     listing = scan("binaryFile")
     is_large = not listing.where(F.col("length") > whole_file_bytes).select("length").isEmpty()
-    return _read(listing, scan("text") if is_large else None, whole_file_bytes, "upper({})".format)
+    return _read(listing, scan("text") if is_large else None, whole_file_bytes, wanted, "upper({})".format)
 
 
-def cell(*names: str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
-    """A record's value under the first of some header names that its file has, null if it has none.
+def pick_columns(records: DataFrame, wanted: Iterable[str], missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Records with the columns that were ``wanted`` when they were read. Missing values and absent columns are null.
 
-    Where the header holds that name twice, the leftmost value that is not missing counts.
+    Where a header holds a name twice, the leftmost value that is not missing counts.
     """
-    positions = f"coalesce({', '.join(f'layout[{literals([name])}]' for name in names)})"
-    return F.expr(csv_text.first_present_expr("fields", positions, missing))
+    kept = ["file_path", "record_no", "problem"]
+    picked = records.selectExpr(*kept, f"{csv_text.values_expr('fields', 'places', missing)} AS picked")
+    return picked.selectExpr(*kept, *csv_text.as_columns("picked", wanted))
 
 
 def cells() -> Column:
     """A record's values that are not missing, as a map from header name to text."""
-    value = csv_text.first_present_expr("fields", "places")
-    return F.expr(f"map_filter(transform_values(layout, (name, places) -> {value}), (name, text) -> text IS NOT NULL)")
+    by_name = f"map_from_arrays(names, {csv_text.values_expr('fields', 'places')})"
+    return F.expr(f"map_filter({by_name}, (name, text) -> text IS NOT NULL)")
 
 
 def reject_faulty_files(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -143,26 +152,32 @@ def _without_globbing(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _read(listing: DataFrame, lines: DataFrame | None, whole_file_bytes: int, header_rule: HeaderRule) -> DataFrame:
+def _read(
+    listing: DataFrame, lines: DataFrame | None, whole_file_bytes: int, wanted: Wanted, header_rule: HeaderRule
+) -> DataFrame:
     small = listing.where(F.col("length") <= whole_file_bytes)
-    records = parse_files(small.select("file_path", F.col("content").cast("string").alias("file_text")), header_rule)
+    records = parse_files(small.selectExpr("file_path", "CAST(content AS STRING) AS file_text"), wanted, header_rule)
     if lines is None:
         return records
-    texts = _records_from_lines(lines.where(F.col("_metadata.file_size") > whole_file_bytes))
-    headers = _with_layout(texts.where("record_no = 0").selectExpr("file_path", "record AS header"), header_rule)
-    described = lookup(texts.where("record_no > 0"), measured(headers, "csv-headers"), ["file_path"])
+    texts = records_from_lines(lines.where(F.col("_metadata.file_size") > whole_file_bytes), RUNAWAY_RECORD_BYTES)
+    headers = texts.where("record_no = 0").selectExpr("file_path", "record AS header")
+    layouts = measured(_with_layout(headers, wanted, header_rule), "csv-headers")
+    described = lookup(texts.where("record_no > 0"), layouts, ["file_path"])
     return records.unionByName(_with_fields(described, ["file_path"]))
 
 
-def _with_layout(files: DataFrame, header_rule: HeaderRule) -> DataFrame:
-    names = f"transform({csv_text.fields_expr('header')}, title -> {header_rule('title')})"
-    entries = f"transform(array_distinct(names), name -> struct(name, {csv_text.positions_expr('names', 'name')}))"
-    return files.withColumn("names", F.expr(names)).withColumns(
-        {
-            "layout": F.expr(f"map_from_entries({entries})"),
-            "width": F.size("names"),
-            "sound_header": F.expr(csv_text.well_quoted_expr("header")),
-        }
+def _with_layout(files: DataFrame, wanted: Wanted, header_rule: HeaderRule) -> DataFrame:
+    titles = f"transform({csv_text.fields_expr('header')}, title -> {header_rule('title')})"
+    names = "array_distinct(titles)" if wanted is None else csv_text.wanted_names_expr("titles", wanted.values())
+    return (
+        files.selectExpr("*", f"{titles} AS titles")
+        .selectExpr("*", f"{names} AS names")
+        .selectExpr(
+            "* EXCEPT (header, titles)",
+            f"{csv_text.places_expr('titles', 'names')} AS places",
+            "size(titles) AS width",
+            f"{csv_text.well_quoted_expr('header')} AS sound_header",
+        )
     )
 
 
@@ -172,63 +187,4 @@ def _with_fields(records: DataFrame, kept: Sequence[str]) -> DataFrame:
              WHEN size(fields) > width THEN '{TOO_MANY_FIELDS}' END
     """
     split = records.withColumn("fields", F.expr(csv_text.fields_expr("record")))
-    return split.select(*kept, "record_no", "layout", "fields", F.expr(problem).alias("problem"))
-
-
-def _records_from_lines(lines: DataFrame) -> DataFrame:
-    """Number the records of large files from 0, and put those that span several lines back together."""
-    numbered = _number_lines(lines)
-    record = ["file_path", "record_no"]
-    pieces = numbered.where("continues OR odd = 1")
-    runaways = pieces.groupBy(*record).agg(F.sum(F.octet_length("line")).alias("runaway"))
-    runaways = measured(runaways.where(F.col("runaway") > RUNAWAY_RECORD_BYTES), "runaway-records")
-    # Of a runaway only the first line goes on: its lone quote is what gets the file rejected.
-    joined = (
-        lookup(pieces, runaways, record)
-        .where("runaway IS NULL OR NOT continues")
-        .groupBy(*record)
-        .agg(F.expr("array_join(sort_array(collect_list(struct(block, line_no, line))).line, chr(10)) AS line"))
-    )
-    texts = numbered.where("NOT continues AND odd = 0").select(*record, "line").unionByName(joined)
-    return texts.select(*record, F.regexp_replace("line", r"\r\z", "").alias("record"))
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``record_no``, and say whether it ``continues`` a quoted field.
-
-    A split cannot know whether it begins inside quotes, so it counts its records both ways. The
-    number of quotes in the file's earlier splits then says which count holds.
-    """
-    block = ["file_path", "block"]
-    so_far = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    located = lines.selectExpr(
-        "file_path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS odd""",
-        "value NOT IN ('', chr(13)) AS filled",
-    )
-    counted = materialize(
-        located.withColumn("parity", (F.sum("odd").over(so_far) - F.col("odd")) % 2).withColumns(
-            {f"starts_{parity}": F.expr(f"count_if(filled AND parity = {parity})").over(so_far) for parity in (0, 1)}
-        ),
-        "csv-lines",
-    )
-
-    starts = "IF(opening_parity = 0, starts_0, starts_1)"
-    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        counted.groupBy(*block)
-        .agg(F.sum("odd").alias("quotes"), F.max("starts_0").alias("starts_0"), F.max("starts_1").alias("starts_1"))
-        .withColumn("opening_parity", F.coalesce(F.sum("quotes").over(earlier_blocks), F.lit(0)) % 2)
-        .withColumn("earlier_records", F.coalesce(F.sum(F.expr(starts)).over(earlier_blocks), F.lit(0)))
-        .select(*block, "opening_parity", "earlier_records")
-    )
-    return (
-        counted.join(measured(blocks, "csv-blocks"), block)
-        .withColumns(
-            {"record_no": F.expr(f"earlier_records + {starts} - 1"), "continues": F.expr("parity != opening_parity")}
-        )
-        .where("filled OR continues")
-    )
+    return split.select(*kept, "record_no", "names", "places", "fields", F.expr(problem).alias("problem"))

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from claimstar.functions import csv_text
 from claimstar.functions.text import converted_name_expr, folded_expr
-from claimstar.functions.values import literals, present_expr
+from claimstar.functions.values import present_expr
 from claimstar.operators.lookup import lookup, measured
 from claimstar.sources.layouts import header_name
 from claimstar.sources.named_files import escaped_name_expr, write_files
 from claimstar.storage import commits
 
 SHEET = ["workbook", "sheet_name"]
+_ROW = [*SHEET, "row_no"]
 
 # A longer sheet goes on in further files, so that no task has to write all of it.
 ROWS_PER_FILE = 100_000
@@ -41,14 +42,14 @@ class ConvertedSheets:
 
     def rows(self) -> DataFrame:
         """Each data row with its sheet's ``header`` and one cell for each name in it."""
-        return self._data_rows(self.headers).select(*SHEET, "row_no", "header", "cells")
+        return self._converted_rows().select(*_ROW, "header", "cells")
 
     def columns(self, names: Sequence[str]) -> DataFrame:
         """Each data row with the named extract columns. Among equal names the first filled cell counts."""
-        positions = ", ".join(csv_text.positions_expr("header", literals([header_name(name)])) for name in names)
-        rows = self._data_rows(self.headers.withColumn("places", F.expr(f"array({positions})")))
-        picked = [f"{csv_text.first_present_expr('cells', f'places[{i}]')} AS {name}" for i, name in enumerate(names)]
-        return rows.selectExpr(*SHEET, "row_no", *picked)
+        found = csv_text.wanted_names_expr("header", ([header_name(name)] for name in names))
+        rows = self._data_rows(self.headers.withColumn("places", F.expr(csv_text.places_expr("header", found))))
+        picked = f"{_all_folded(csv_text.values_expr('cells', 'places'))} AS picked"
+        return rows.selectExpr(*_ROW, picked).selectExpr(*_ROW, *csv_text.as_columns("picked", names))
 
     def write(self, location: str, rows_per_file: int = ROWS_PER_FILE) -> str:
         """Write ``<workbook>/<sheet>.<part>.csv`` in the place of the location's earlier output.
@@ -56,9 +57,7 @@ class ConvertedSheets:
         Every file begins with the header, and rows keep their order. Returns the folder with the files.
         """
         part = f"(row_no - header_row - 1) div {rows_per_file} AS part"
-        lines = self._data_rows(self.headers).selectExpr(
-            *SHEET, part, "row_no", f"{csv_text.line_expr('cells')} AS content"
-        )
+        lines = self._converted_rows().selectExpr(*SHEET, part, "row_no", f"{csv_text.line_expr('cells')} AS content")
         # The header's own row falls into part 0, which gives a sheet without data its file too.
         parts = lookup(self._sheet_rows, self.headers, SHEET).selectExpr(*SHEET, part, "header_row", "header")
         header_lines = (
@@ -74,5 +73,12 @@ class ConvertedSheets:
         return folder
 
     def _data_rows(self, headers: DataFrame) -> DataFrame:
-        fitted = f"transform(header, (title, place) -> {folded_expr(present_expr('get(cells, place)'))})"
-        return lookup(self._sheet_rows, headers, SHEET).where("row_no > header_row").withColumn("cells", F.expr(fitted))
+        return lookup(self._sheet_rows, headers, SHEET, spread_by=["row_no"]).where("row_no > header_row")
+
+    def _converted_rows(self) -> DataFrame:
+        fitted = f"transform(header, (title, place) -> {present_expr('get(cells, place)')})"
+        return self._data_rows(self.headers).withColumn("cells", F.expr(_all_folded(fitted)))
+
+
+def _all_folded(texts: str) -> str:
+    return f"transform({texts}, text -> {folded_expr('text')})"
