@@ -9,21 +9,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimstar.jobs import AREAS, JOBS
+from claimstar.jobs import AREAS, JOBS, STREAMS
 from claimstar.plans.loading.batches import backfill_by_year, load_deliveries
 from claimstar.plans.loading.files import REJECTED_FILES, StrictLoadError, flat_file_facts, folder_facts
 from claimstar.plans.quality.files import PREVIEW_RECORDS, CombinedFiles
 from claimstar.session import build_session
 from claimstar.sources.csv_files import read_csv_file, read_csv_folder
 from claimstar.sources.extracts import read_extracts
-from claimstar.sources.layouts import ALIASES
+from claimstar.sources.layouts import ALIASES, SCHEMAS
 from claimstar.sources.synthetic import write_fake_extracts
 from claimstar.sources.workbooks import ConvertedSheets
 from claimstar.sources.xlsx import read_workbooks
 from claimstar.storage import paths
 from claimstar.storage.commits import ConcurrentWriteError
 from claimstar.storage.scratch import materialize
+from claimstar.storage.tables import TableSet
 from claimstar.streaming.loading import start_folder_ingest, watch_folder
+from claimstar.streaming.runtime import watch_inbox
 from claimstar.warehouse.conform import conform, extract_rows
 from claimstar.warehouse.database import DatabaseStar, database_at
 from claimstar.warehouse.model import FACT_TABLE
@@ -93,12 +95,23 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     start_folder_ingest(watch_folder(spark, args.folder), args.location, args.every).awaitTermination()
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a streaming job's tables current from the Parquet files that land in INBOX/<extract>."""
+    job, extracts = STREAMS[args.job]
+    streams = watch_inbox(spark, args.inbox, {name: SCHEMAS[name] for name in extracts})
+    job(streams, args.location, args.every).awaitTermination()
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the tables at a location, and show or write its result."""
+    _refuse_existing(spark, args.output)
+    _committed_tables(spark, args.location).create_views()
+    _deliver(spark.sql(args.query), args.output)
+
+
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the tables at a location and the folders no longer in use; in a warehouse, check the foreign keys."""
-    warehouse = Warehouse(spark, args.location)
-    tables = warehouse.tables()
-    if not list(tables):
-        raise CommandError(f"nothing has been committed at {args.location}")
+    warehouse, tables = Warehouse(spark, args.location), _committed_tables(spark, args.location)
     for table in tables:
         print(f"{table}: {tables.row_count(table)} rows")
     for folder in tables.unused_folders():
@@ -112,13 +125,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     if args.location and "location" not in inspect.signature(job).parameters:
         raise CommandError(f"{args.job} keeps no tables, so it takes no --location")
-    if args.output and paths.exists(spark, args.output):
-        raise CommandError(f"{args.output} already exists")
-    result = job(spark, args.data_dir, **({"location": args.location} if args.location else {}))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _refuse_existing(spark, args.output)
+    _deliver(job(spark, args.data_dir, **({"location": args.location} if args.location else {})), args.output)
 
 
 def list_jobs() -> None:
@@ -131,12 +139,31 @@ def list_jobs() -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace, facts: DataFrame, **reports: DataFrame) -> None:
     if database := database_at(args.target):
-        print(DatabaseStar(spark, database).load(facts))
+        print(DatabaseStar(spark, database).load(facts, args.batch))
     else:
         warehouse = Warehouse(spark, args.target)
         print(warehouse.load(facts, args.batch, ignore_conflicts=args.ignore_conflicts, reports=reports))
 
 
+def _committed_tables(spark: SparkSession, location: str) -> TableSet:
+    tables = TableSet(spark, location)
+    if not list(tables):
+        raise CommandError(f"nothing has been committed at {location}")
+    return tables
+
+
+def _refuse_existing(spark: SparkSession, output: str | None) -> None:
+    if output and paths.exists(spark, output):
+        raise CommandError(f"{output} already exists")
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _show_rejected(rejected: DataFrame) -> int:
     if count := rejected.count():
         print(f"rejected files: {count}")
@@ -164,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     def load_command(action: Command, source: str, aliases: bool = False) -> argparse.ArgumentParser:
         own = command(action, source)
         own.add_argument("target", help="a warehouse folder, postgresql://... or sqlite:PATH")
-        own.add_argument("--batch", help="a name for this load; a warehouse skips a name that it has loaded")
+        own.add_argument("--batch", help="a name for this load, so that running it again adds nothing twice")
         own.add_argument("--ignore-conflicts", action="store_true", help="write each distinct fact only once")
         if aliases:
             own.add_argument("--aliases", action="store_true", help="read near-miss columns, POLICE as NUMPOLICE")
@@ -182,13 +209,19 @@ def _parser() -> argparse.ArgumentParser:
     load_command(load_tables, "data_dir", aliases=True)
     command(load_daily, "data_dir", "warehouse")
     command(backfill, "data_dir", "warehouse")
-    command(watch, "folder", "location").add_argument("--every", help="keep looking, as in '1 minute'")
+    streaming = command(stream)
+    streaming.add_argument("job", choices=STREAMS)
+    streaming.add_argument("inbox")
+    streaming.add_argument("location")
+    for own in (streaming, command(watch, "folder", "location")):
+        own.add_argument("--every", help="keep looking, as in '1 minute' (default: take what is there and end)")
     command(status, "location")
     running = command(run)
     running.add_argument("job", choices=JOBS, metavar="job")
     running.add_argument("data_dir")
     running.add_argument("--location", help="where the job keeps its tables (default: the scratch folder)")
-    running.add_argument("--output", help="a new folder for the result as Parquet (default: show its first rows)")
+    for own in (running, command(sql, "location", "query")):
+        own.add_argument("--output", help="a new folder for the result as Parquet (default: show its first rows)")
     commands.add_parser("jobs", help=_summary(list_jobs)).set_defaults(action=None)
     return parser
 

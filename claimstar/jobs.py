@@ -10,7 +10,9 @@ from claimstar.plans.analysis import estimates, models, networks, payment_contro
 from claimstar.plans.loading import batches, conversion, corrections, database, dimensions, extracts, files
 from claimstar.plans.quality import cleansing, consistency, insured, profiling
 from claimstar.plans.quality import files as file_checks
+from claimstar.sources.layouts import CLOSURES, OPENINGS, PAYMENTS, REOPENINGS
 from claimstar.streaming import covers, loading, payments
+from claimstar.streaming.runtime import StreamJob
 
 Job = Callable[..., DataFrame]
 
@@ -110,3 +112,12 @@ AREAS: dict[str, list[Job]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for area in AREAS.values() for job in area}
+
+# The jobs that run on live streams, each with the extracts that it reads.
+STREAMS: dict[str, tuple[StreamJob, list[str]]] = {
+    "star-load": (loading.start_star_load, [CLOSURES, OPENINGS, PAYMENTS, REOPENINGS]),
+    "payment-dedup": (payments.start_payment_dedup, [PAYMENTS]),
+    "weekly-payments": (payments.start_weekly_payments, [PAYMENTS]),
+    "cover-status": (covers.start_cover_status, [CLOSURES, OPENINGS, REOPENINGS]),
+    "closure-alerts": (covers.start_closure_alerts, [CLOSURES, PAYMENTS]),
+}

@@ -32,6 +32,13 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a location that is not in use yet."""
+    system, path = _open(spark, source)
+    if exists(spark, target) or not system.rename(path, _open(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder of a new name that goes away when this application ends."""
     system, path = _open(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")

@@ -56,6 +56,11 @@ class TableSet:
             return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.location}/{table}/{name}" for name in names))
 
+    def create_views(self) -> None:
+        """Let the session's SQL see every table under its name, with ``_`` for a ``/``, as it is now."""
+        for table in self:
+            self.read(table).createOrReplaceTempView(table.replace("/", "_"))
+
     def append(self, table: str, rows: DataFrame, **measures: Column) -> dict[str, int]:
         """Add rows to a table. Returns their number as ``rows``, and the aggregates given as ``measures``."""
         folder = f"{self._version + 1:06d}-{uuid.uuid4().hex[:12]}"

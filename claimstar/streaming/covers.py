@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,18 +25,26 @@ ALERT_DAYS = 30
 # A cover's payments of one period are matched in this many places, each of which keeps a copy of its closures.
 ALERT_LANES = 4
 
+_COVER_SOURCES = ("numesini", "sinistre", "codegara")
+
 
 def start_cover_status(streams: Mapping[str, DataFrame], location: str, every: str | None = None) -> StreamingQuery:
-    """Keep each cover's status current from openings, closures and reopenings, in whatever order they arrive."""
-    events = distinct_rows(cover_events(streams, "row_id"), [*COVER, "day", "event"])
-    # Day and kind as one number keep the aggregate's state of fixed width, which spares a sort.
+    """Keep each cover's status current from openings, closures and reopenings, in whatever order they arrive.
+
+    A cover's state is its sets of closing and reopening days. Repeats add nothing to a set, and the
+    calendar bounds it however many rows the cover has.
+    """
+
+    def days_with(event: Event) -> Column:
+        return F.size(F.collect_set(F.when(F.col("event") == event.value, F.col("day")))).cast("bigint")
+
     moment = F.unix_date("day") * len(Event) + F.col("event")
     names = F.array(*(F.lit(event.name.lower()) for event in Event))
-    status = events.groupBy(*COVER).agg(
+    status = cover_events(streams).groupBy(*COVER).agg(
         F.element_at(names, F.max_by("event", moment)).alias("status"),
         F.max("day").alias("since"),
-        F.expr(f"count_if(event = {Event.CLOSED}) AS times_closed"),
-        F.expr(f"count_if(event = {Event.REOPENED}) AS times_reopened"),
+        days_with(Event.CLOSED).alias("times_closed"),
+        days_with(Event.REOPENED).alias("times_reopened"),
     )
     return start(status, merge_into(location, COVER_STATUS, COVER), location, every, mode="update")
 
@@ -48,7 +56,8 @@ def cover_status(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_cover_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream openings, closures and reopenings, across restarts, and show each cover's final status."""
-    return cover_status(spark, replay(read_extracts(spark, data_dir, EVENT_SOURCES), start_cover_status))
+    columns = [*_COVER_SOURCES, *(day for _, day in EVENT_SOURCES.values())]
+    return cover_status(spark, replay(read_extracts(spark, data_dir, EVENT_SOURCES), start_cover_status, columns))
 
 
 def start_closure_alerts(streams: Mapping[str, DataFrame], location: str, every: str | None = None) -> StreamingQuery:
@@ -83,5 +92,6 @@ def start_closure_alerts(streams: Mapping[str, DataFrame], location: str, every:
 
 def stream_payments_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream payments and closures, across restarts, and show all alerts raised."""
-    location = replay(read_extracts(spark, data_dir, [PAYMENTS, CLOSURES]), start_closure_alerts)
+    columns = [*_COVER_SOURCES, "date_cloture", "datesais", "mnt_reglement"]
+    location = replay(read_extracts(spark, data_dir, [PAYMENTS, CLOSURES]), start_closure_alerts, columns)
     return TableSet(spark, location).read(ALERTS)

@@ -18,7 +18,7 @@ from claimstar.storage.tables import TableSet
 from claimstar.streaming.replay import replay
 from claimstar.streaming.runtime import batch_name, start
 from claimstar.warehouse.conform import conform, extract_rows
-from claimstar.warehouse.model import NATURAL_COLUMNS
+from claimstar.warehouse.model import NATURAL_COLUMNS, SOURCE_COLUMNS
 from claimstar.warehouse.star import Warehouse
 
 LANDING_FILES = "landing_files"
@@ -42,7 +42,7 @@ def start_star_load(streams: Mapping[str, DataFrame], location: str, every: str
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the four extracts into an empty star, across restarts, and show every fact through its members."""
-    location = replay(read_extracts(spark, data_dir), start_star_load)
+    location = replay(read_extracts(spark, data_dir), start_star_load, SOURCE_COLUMNS)
     return Warehouse(spark, location).view(NATURAL_COLUMNS, **EXTRACT_LINEAGE)
 
 

@@ -2,49 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from claimstar.session import REUSE_COMPILED_CODE, configured, shuffle_partitions, side_by_side
 from claimstar.sources.extracts import stack
 from claimstar.storage import paths
 from claimstar.storage.scratch import scratch_location
+from claimstar.streaming.runtime import StreamJob, watch_inbox
 
 PERIODS = 3
 
 # Every state partition is a store to open and to save in each batch, so a small archive gets few.
 ROWS_PER_STATE_PARTITION = 25_000
 
-StreamJob = Callable[[Mapping[str, DataFrame], str], StreamingQuery]
 
-
-def replay(archive: Mapping[str, DataFrame], job: StreamJob, periods: int = PERIODS) -> str:
+def replay(
+    archive: Mapping[str, DataFrame], job: StreamJob, columns: Collection[str] | None = None, periods: int = PERIODS
+) -> str:
     """Deliver tables to a job period by period of ``received_at``, and return the scratch location it wrote to.
 
-    The job is given a stream for each table. It is stopped after each period and resumed from its saved
-    progress for the next.
+    The job is given a stream for each table, with all its raw columns or only those among ``columns``.
+    It is stopped after each period and resumed from its saved progress for the next.
     """
     spark = next(iter(archive.values())).sparkSession
-    inbox, location = scratch_location(spark, "inbox"), scratch_location(spark, "stream")
-    for name in archive:
-        paths.make_folder(spark, f"{inbox}/{name}")
-    streams = {name: spark.readStream.schema(rows.schema).parquet(f"{inbox}/{name}") for name, rows in archive.items()}
+    if columns is not None:
+        needed = {"row_id", "received_at", *columns}
+        archive = {name: rows.drop(*(set(rows.columns) - needed)) for name, rows in archive.items()}
 
     day = F.unix_date(F.to_date("received_at"))
     extent = stack(archive, ["received_at"]).agg(F.min(day), F.max(day), F.count("*")).first()
     first, last, size = (value or 0 for value in extent)
     period_of_row = F.floor((day - first) * periods / (last - first + 1))
-    partitions = min(shuffle_partitions(spark), size // ROWS_PER_STATE_PARTITION + 1)
+    waiting, inbox, location = (scratch_location(spark, label) for label in ("waiting", "inbox", "stream"))
 
-    def deliver(name: str, period: int) -> None:
-        archive[name].where(period_of_row == period).write.mode("append").parquet(f"{inbox}/{name}")
+    def cut_into_periods(name: str) -> None:
+        archive[name].withColumn("period", period_of_row).write.partitionBy("period").parquet(f"{waiting}/{name}")
 
+    side_by_side(spark, cut_into_periods, archive)
+    streams = watch_inbox(spark, inbox, {name: rows.schema for name, rows in archive.items()})
+    partitions = min(shuffle_partitions(spark), size // ROWS_PER_STATE_PARTITION + 1)
     for period in range(periods):
-        side_by_side(spark, partial(deliver, period=period), archive)
+        for name in archive:
+            if paths.exists(spark, delivery := f"{waiting}/{name}/period={period}"):
+                paths.move(spark, delivery, f"{inbox}/{name}/{period}")
         with configured(spark, {**REUSE_COMPILED_CODE, "spark.sql.shuffle.partitions": str(partitions)}):
             query = job(streams, location)
         query.awaitTermination()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from claimstar.session import configured
+from claimstar.storage import paths
 from claimstar.storage.tables import KeyedTable, TableSet
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,6 +31,19 @@ DISTINCT_LANES = 1024
 # Writes one batch, given its rows and its number.
 BatchWriter = Callable[[DataFrame, int], None]
 
+# One of the start_* functions: it takes streams by table name and a location.
+StreamJob = Callable[..., StreamingQuery]
+
+
+def watch_inbox(spark: SparkSession, inbox: str, schemas: Mapping[str, StructType | str]) -> dict[str, DataFrame]:
+    """A stream for each table, of the Parquet files that appear anywhere below ``<inbox>/<table>``."""
+    for table in schemas:
+        paths.make_folder(spark, f"{inbox}/{table}")
+    return {
+        table: spark.readStream.schema(schema).parquet(f"{inbox}/{table}", recursiveFileLookup=True)
+        for table, schema in schemas.items()
+    }
+
 
 def start(
     rows: DataFrame, write: BatchWriter, location: str, every: str | None, mode: str = "append"

@@ -61,6 +61,16 @@ def test_tables_are_loaded(run, tmp_path, command):
     assert "facts_written=2" in run(command, data_dir, tmp_path / "star")
 
 
+def test_a_stream_takes_what_has_landed_and_sql_reads_its_table(run, spark, tmp_path):
+    delivered = Path(write_tables(tmp_path / "in", claim_payments=[{"police": "P1"}] * 2), "claim_payments.parquet")
+    landed = tmp_path / "inbox" / "claim_payments" / "monday"
+    landed.mkdir(parents=True)
+    (landed / "part.parquet").write_bytes(delivered.read_bytes())
+    run("stream", "payment-dedup", tmp_path / "inbox", tmp_path / "out")
+    run("sql", tmp_path / "out", "SELECT police, count(*) AS n FROM payments GROUP BY 1", "--output", tmp_path / "n")
+    assert tuples(spark.read.parquet(f"{tmp_path}/n")) == [("P1", 1)]
+
+
 def test_a_jobs_result_is_written_but_never_over_another(run, spark, odd_dir, tmp_path):
     run("run", "dim_date_build", odd_dir, "--location", tmp_path / "star", "--output", tmp_path / "days")
     assert spark.read.parquet(f"{tmp_path}/days").count() == Warehouse(spark, f"{tmp_path}/star").key_map().count()

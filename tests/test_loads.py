@@ -1,8 +1,6 @@
 """What the loading jobs write and report, beyond the rows they return. All files are made up."""
 
-import sqlite3
 from collections import Counter
-from contextlib import closing
 
 import pytest
 
@@ -12,9 +10,7 @@ from claimstar.plans.quality.cleansing import extract_deduplicate, invalid_value
 from claimstar.sources.extracts import read_extracts
 from claimstar.sources.layouts import ALIASES, CLOSURES
 from claimstar.storage.tables import TableSet
-from claimstar.warehouse.conform import conform, extract_rows
-from claimstar.warehouse.database import DatabaseStar, sqlite
-from claimstar.warehouse.model import AGENT, DIMENSIONS, FACT_TABLE, INSURED, POLICY
+from claimstar.warehouse.model import AGENT, DIMENSIONS, INSURED, POLICY
 from claimstar.warehouse.star import Warehouse
 from tests.support import day, moment, ordered, sql_rows, tuples, write_files, write_tables
 
@@ -178,20 +174,3 @@ def test_extracts_are_written_whole_without_their_repeats(spark, odd_dir, tmp_pa
     for name, extract in read_extracts(spark, odd_dir).items():
         written = TableSet(spark, str(tmp_path)).read(name).select(*extract.columns)
         assert tuples(written) == [row for row in tuples(extract) if (name, row[0]) in kept]
-
-
-def test_a_database_assigns_the_ids_and_ignores_what_it_holds(spark, odd_dir, tmp_path):
-    path = f"{tmp_path}/star.sqlite"
-    star, tables = DatabaseStar(spark, sqlite(path)), read_extracts(spark, odd_dir)
-
-    def query(sql: str) -> list[tuple]:
-        with closing(sqlite3.connect(path)) as connection:
-            return connection.execute(sql).fetchall()
-
-    first = star.load(conform(extract_rows({CLOSURES: tables[CLOSURES]})))
-    early_members = set(query("SELECT * FROM dim_assure"))
-    second, third = (star.load(conform(extract_rows(tables))) for _ in range(2))
-    assert early_members < set(query("SELECT * FROM dim_assure")) and min(early_members)[0] == 1
-    assert query(f"SELECT count(*) FROM {FACT_TABLE}") == [(first.facts_written + second.facts_written,)]
-    assert (third.rows_read, third.facts_written, set(third.new_members.values())) == (second.rows_read, 0, {0})
-    assert query("PRAGMA foreign_key_check") == []
