@@ -70,6 +70,22 @@ def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{key_hash} IN ({', '.join(f'{row.key}L' for row in hot)})") if hot else None
 
 
+def absent_from(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows of a ``batch``, one per ``key``, whose key does not occur in the ``history``.
+
+    Spark cannot broadcast the left side of an anti join, so even a tiny batch would have the whole history
+    shuffled. If the batch's keys are few enough to broadcast, they filter the history in its scan instead.
+    """
+    seen = history.select(key)
+    if not is_small(seen):
+        batch = materialize(batch, "batch")
+        if is_small(batch.select(key)):
+            seen = seen.join(batch.select(key), key, "left_semi")
+        # The history may hold a key any number of times.
+        seen = seen.distinct()
+    return batch.join(seen, key, "left_anti")
+
+
 def lookup_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str, history_day: str) -> DataFrame:
     """Give each row the columns of its key's latest ``history`` row on or before its ``day``, or nulls.
 

@@ -24,20 +24,21 @@ MAX_WIDE_COLUMNS = 5000
 
 def check_files(files: DataFrame, preview: int = PREVIEW_RECORDS) -> DataFrame:
     """For each row of (``file_path``, ``file_text``): its header, its counts of records, and its first few."""
-    values = f"transform({csv_text.fields_expr('record')}, field -> IF(field = '', NULL, field))"
-    parsed = files.selectExpr(
-        "file_path", f"transform({csv_text.records_expr('file_text')}, record -> {values}) AS parsed"
-    )
-    split = parsed.selectExpr(
-        "file_path", "coalesce(get(parsed, 0), array()) AS header", "slice(parsed, 2, size(parsed)) AS data"
+    fields = csv_text.fields_expr("record")
+    values = f"transform({fields}, field -> IF(field = '', NULL, field))"
+    # Of all but the first few records only the width is kept, so a long file is never held as fields.
+    parsed = files.selectExpr("file_path", f"{csv_text.records_expr('file_text')} AS records").selectExpr(
+        "file_path",
+        f"transform(slice(records, 1, {preview + 1}), record -> {values}) AS head",
+        f"transform(slice(records, 2, size(records)), record -> size({fields})) AS widths",
     )
-    return split.selectExpr(
+    return parsed.selectExpr(
         "file_path",
-        "header",
-        "CAST(size(data) AS BIGINT) AS records",
-        "CAST(size(filter(data, record -> size(record) < size(header))) AS BIGINT) AS short_records",
-        "CAST(size(filter(data, record -> size(record) > size(header))) AS BIGINT) AS long_records",
-        f"slice(data, 1, {preview}) AS preview",
+        "coalesce(get(head, 0), array()) AS header",
+        "bigint(size(widths)) AS records",
+        "bigint(size(filter(widths, width -> width < size(head[0])))) AS short_records",
+        "bigint(size(filter(widths, width -> width > size(head[0])))) AS long_records",
+        f"slice(head, 2, {preview}) AS preview",
     )
 
 

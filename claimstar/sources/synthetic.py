@@ -7,9 +7,10 @@ made in any order on any cluster, and a copy is made by computing its original a
 from __future__ import annotations
 
 import datetime
-from collections import defaultdict
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 from fnmatch import fnmatchcase
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,38 +26,49 @@ from claimstar.storage import commits
 INVENTED_PER_LOT = 160
 COPIES_PER_LOT = 40
 
+# Every task writes a file, so a small extract is not spread over all cores.
+MIN_ROWS_PER_TASK = 25_000
+
 FIRST_DAY = datetime.date(2020, 1, 1)
 LAST_DAY = datetime.date(2029, 12, 31)
 
 _STEMS = "bel cor dan fer gal hal jol kel lor mar nov pel quin ros sal tor val ver yl zan".split()
 _MIDDLES = "a e i o u an el in or ul ad ev is om ur".split()
+_BEGINNINGS = [stem + middle for stem in _STEMS for middle in _MIDDLES]
 _WORD_ENDINGS = "ble ce do fin ge la me ne que re sse te tion ve x".split()
 _GIVEN_ENDINGS = "line mir na ric sie than vin".split()
 _FAMILY_ENDINGS = "bert det gnon lier mond nard quet reau sson vier".split()
 _TOWN_ENDINGS = "bourg court gny lac mont pont val ville".split()
 _FIRMS = ("Agence", "Assurances", "Bureau", "Cabinet", "Courtage")
 _PLATE_LETTERS = "ABCDEFGHJKLMNPQRSTVWXYZ"
-_BEGINNINGS = [stem + middle for stem in _STEMS for middle in _MIDDLES]
 
 
 class _Dice:
-    """Independent draws for one cell, as SQL over its column's ``salt`` and its row's ``original``."""
+    """Independent draws for one column, as SQL over the column ``original``."""
 
-    def __init__(self):
-        self._throws = 0
+    def __init__(self, seed: int, extract: str, column: str):
+        self._salts = (zlib.crc32(f"{seed}/{extract}/{column}/{throw}".encode()) >> 1 for throw in count())
+
+    def below(self, bound: int) -> str:
+        return f"pmod(hash({next(self._salts)}, original), {bound})"
 
     def number(self, low: int, high: int) -> str:
-        self._throws += 1
-        return f"int({low} + pmod(xxhash64(salt ^ {self._throws}, original), {high - low + 1}))"
+        return f"({low} + {self.below(high - low + 1)})"
 
     def text(self, *choices: Sequence[str]) -> str:
-        return " || ".join(f"array({literals(each)})[{self.number(0, len(each) - 1)}]" for each in choices)
+        picks = (f"get(split('{' '.join(each)}', ' '), {self.below(len(each))})" for each in choices)
+        return " || ".join(picks)
+
+    def word(self, endings: Sequence[str]) -> str:
+        return self.text(_BEGINNINGS, endings)
 
     def name(self, endings: Sequence[str]) -> str:
-        return self.text([stem.capitalize() for stem in _STEMS], _MIDDLES, endings)
+        return self.text([beginning.capitalize() for beginning in _BEGINNINGS], endings)
 
     def letters(self) -> str:
-        return self.text(_PLATE_LETTERS, _PLATE_LETTERS)
+        places = ", ".join(self.number(1, len(_PLATE_LETTERS)) for _ in range(2))
+        # The lambda also stops Spark from compiling all columns into one method, which would be too long for the JVM.
+        return f"array_join(transform(array({places}), place -> substr('{_PLATE_LETTERS}', place, 1)), '')"
 
 
 # What a column holds is told by its name. The first pattern that matches decides.
@@ -70,7 +82,7 @@ _VALUE_RULES: dict[str, Callable[[_Dice], str]] = {
     "*assure*": lambda dice: f"{dice.name(_GIVEN_ENDINGS)} || ' ' || {dice.name(_FAMILY_ENDINGS)}",
     "type_vehicule": lambda dice: dice.number(1, 5),
     "*mnt*": lambda dice: dice.number(0, 99_999),
-    "*": lambda dice: dice.text(_BEGINNINGS, _WORD_ENDINGS),
+    "*": lambda dice: dice.word(_WORD_ENDINGS),
 }
 
 
@@ -81,26 +93,17 @@ def fake_extract(spark: SparkSession, extract: str, rows: int, seed: int = 0) ->
     """
     lots = -(-rows // (INVENTED_PER_LOT + COPIES_PER_LOT))
     invented, size = lots * INVENTED_PER_LOT, lots * (INVENTED_PER_LOT + COPIES_PER_LOT)
-    partitions = max(-(-size // ROWS_PER_FILE), min(spark.sparkContext.defaultParallelism, lots), 1)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // MIN_ROWS_PER_TASK + 1)
+    partitions = max(-(-size // ROWS_PER_FILE), busy_cores)
     is_copy = F.col("id") > invented
     original = F.when(is_copy, draw_below(max(invented, 1), seed, F.lit(extract), "id") + 1).otherwise(F.col("id"))
     numbers = spark.range(1, size + 1, numPartitions=partitions).withColumns({"is_copy": is_copy, "original": original})
 
-    # Each rule fills all its columns in one loop. An expression per column would be too much code for the JVM.
-    arrays, cells = [], {}
-    for number, (pattern, columns) in enumerate(_columns_by_rule(extract).items()):
-        salts = ", ".join(f"xxhash64('{seed}/{extract}/{column}')" for column in columns)
-        arrays.append(f"transform(array({salts}), salt -> string({_VALUE_RULES[pattern](_Dice())})) AS rule_{number}")
-        cells |= {column: f"get(rule_{number}, {place}) AS {column}" for place, column in enumerate(columns)}
-    filled = numbers.selectExpr("id AS row_no", "is_copy", *arrays)
-    return filled.selectExpr("row_no", "is_copy", *(cells[column] for column in EXTRACT_COLUMNS[extract]))
-
-
-def _columns_by_rule(extract: str) -> dict[str, list[str]]:
-    columns = defaultdict(list)
-    for column in EXTRACT_COLUMNS[extract]:
-        columns[next(pattern for pattern in _VALUE_RULES if fnmatchcase(column, pattern))].append(column)
-    return columns
+    def value(column: str) -> str:
+        rule = next(rule for pattern, rule in _VALUE_RULES.items() if fnmatchcase(column, pattern))
+        return f"CAST({rule(_Dice(seed, extract, column))} AS STRING) AS {column}"
+
+    return numbers.selectExpr("id AS row_no", "is_copy", *map(value, EXTRACT_COLUMNS[extract]))
 
 
 def write_fake_extracts(spark: SparkSession, location: str, rows: int | Mapping[str, int], seed: int = 0) -> str:

@@ -17,6 +17,8 @@ from claimstar.storage.scratch import scratch_location, write_and_measure
 MAX_UNMERGED_FOLDERS = 16
 SMALL_FOLDER_ROWS = 1_000_000
 
+STREAM_BATCH_PREFIX = "stream batch "
+
 
 class TableSet:
     """The tables at a location as of its last commit, plus what has been written through this object.
@@ -98,8 +100,13 @@ class TableSet:
         ]
 
     def commit(self, batch: str | None = None) -> None:
-        """Show all writes at once, and record ``batch`` as complete in the same step."""
+        """Show all writes at once, and record ``batch`` as complete in the same step.
+
+        Of a stream's batches only the last is remembered, since Spark never hands an earlier one over again.
+        """
         batches = self.batches if batch is None else [*self.batches, batch]
+        if batch and batch.startswith(STREAM_BATCH_PREFIX):
+            batches = [name for name in batches if name == batch or not name.startswith(STREAM_BATCH_PREFIX)]
         commits.add(self.spark, self.location, self._version + 1, {"batches": batches, "tables": self._tables})
         self._version, self.batches = self._version + 1, batches
 

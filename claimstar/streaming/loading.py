@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimstar.operators.lookup import lookup, measured
+from claimstar.operators.lookup import absent_from, lookup, measured
 from claimstar.plans.loading.extracts import EXTRACT_LINEAGE
 from claimstar.sources.csv_files import CSV_GLOB, cells, is_drop_file, parse_files
 from claimstar.sources.extracts import read_extracts, read_table
@@ -68,32 +68,28 @@ def start_folder_ingest(streams: Mapping[str, DataFrame], location: str, every:
             tables.merge_small_folders()
             tables.commit(batch_name(number))
 
-    files = streams[LANDING_FILES].where(is_drop_file()).withColumn("content_id", F.sha2("file_text", 256))
-    return start(files, ingest, location, every)
+    return start(streams[LANDING_FILES].where(is_drop_file()), ingest, location, every)
 
 
 def _ingested(files: DataFrame, seen: DataFrame | None) -> dict[str, DataFrame]:
     """The rows that a batch of files adds to each table."""
-    # One file is chosen for each new text by name, so that the texts of copies are never shuffled.
-    chosen = files.groupBy("content_id").agg(F.min("file_path").alias("file_path"))
-    if seen is not None:
-        chosen = chosen.join(seen, "content_id", "left_anti")
-    new = files.join(materialize(chosen.select("file_path"), "new-files"), "file_path", "left_semi")
-
-    records = parse_files(new.select("content_id", "file_text")).select(
-        "content_id", "record_no", "problem", cells().alias("cells")
-    )
-    records = materialize(records, "csv-records")
+    ledger = materialize(files.withColumn("content_id", F.sha2("file_text", 256)).drop("file_text"), "ledger")
+    # One file is chosen for each new text by name, so that copies are neither compared whole nor parsed.
+    chosen = ledger.groupBy("content_id").agg(F.min("file_path").alias("file_path"))
+    chosen = materialize(chosen if seen is None else absent_from(chosen, seen, "content_id"), "new-files")
+
+    records = parse_files(files.join(chosen, "file_path").select("content_id", "file_text"))
+    records = materialize(records.select("content_id", "record_no", "problem", cells().alias("cells")), "csv-records")
     verdicts = records.groupBy("content_id").agg(F.count("*").alias("records"), F.min("problem").alias("problem"))
     rejected = measured(verdicts.where("problem IS NOT NULL").select("content_id", "problem"), "rejected-files")
     outcome = "CASE WHEN records IS NULL THEN 'empty' WHEN problem IS NULL THEN 'staged' ELSE 'rejected' END AS outcome"
     return {
-        LEDGER: files.drop("file_text"),
-        CONTENTS: new.join(verdicts, "content_id", "left").selectExpr(
+        LEDGER: ledger,
+        CONTENTS: chosen.join(verdicts, "content_id", "left").selectExpr(
             "content_id", "coalesce(records, 0) AS records", outcome
         ),
-        STAGING: lookup(records.drop("problem"), rejected, ["content_id"], "left_anti"),
-        QUARANTINE: new.join(rejected, "content_id"),
+        STAGING: lookup(records.drop("problem"), rejected, ["content_id"], "left_anti", spread_by=["record_no"]),
+        QUARANTINE: files.join(chosen.join(rejected, "content_id"), "file_path"),
     }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from claimstar.session import configured
 from claimstar.storage import paths
-from claimstar.storage.tables import KeyedTable, TableSet
+from claimstar.storage.tables import STREAM_BATCH_PREFIX, KeyedTable, TableSet
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -56,7 +56,7 @@ def start(
 
 def batch_name(number: int) -> str:
     """The name under which a batch is committed, by which it is recognised if Spark hands it over again."""
-    return f"stream-{number}"
+    return f"{STREAM_BATCH_PREFIX}{number}"
 
 
 def append_to(location: str, table: str) -> BatchWriter:

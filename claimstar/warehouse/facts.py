@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.operators.lookup import lookup
+from claimstar.functions.values import digest
+from claimstar.operators.lookup import absent_from, lookup
 from claimstar.warehouse.members import computed_id_expr, in_role
 from claimstar.warehouse.model import FACT_COLUMNS, LINEAGE, MEASURES, ROLES, TEXTS, Dimension, Role
 
@@ -42,13 +43,12 @@ def without_conflicts(facts: DataFrame, stored: DataFrame | None) -> DataFrame:
 
     Null equals null. Such a fact stands for several rows, so it has no lineage.
     """
-    distinct = facts.groupBy(F.struct(*FACT_COLUMNS).alias("fact")).agg(F.count("*").alias("attempts"))
+    distinct = facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("attempts"))
     if stored is not None:
-        # Stored facts may repeat, and are collapsed so that no group of copies reaches one task.
-        distinct = distinct.join(stored.select(F.struct(*FACT_COLUMNS).alias("fact")).distinct(), "fact", "left_anti")
-    return distinct.selectExpr(
-        "fact.*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in LINEAGE.items()), "attempts"
-    )
+        identity = digest(FACT_COLUMNS).alias("digest")
+        distinct = absent_from(distinct.select("*", identity), stored.select(identity), "digest")
+    no_lineage = (F.lit(None).cast(kind).alias(name) for name, kind in LINEAGE.items())
+    return distinct.select(*FACT_COLUMNS, *no_lineage, "attempts")
 
 
 def with_members(facts: DataFrame, members: Mapping[Dimension, DataFrame], roles: Sequence[Role] = ROLES) -> DataFrame:

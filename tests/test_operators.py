@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimstar.operators import components, pagerank
 from claimstar.operators.components import connected_pieces
 from claimstar.operators.distances import nearest_sources
-from claimstar.operators.lookup import lookup, lookup_as_of
+from claimstar.operators.lookup import absent_from, lookup, lookup_as_of
 from claimstar.operators.ordered import exact_quantiles, running_totals, with_previous
 from claimstar.operators.sampling import stratified_sample
 from claimstar.operators.similarity import similar_pairs
@@ -67,6 +67,14 @@ def test_a_lookup_spreads_a_hot_key_that_arrives_in_one_partition(spark, at_scal
     assert largest_partition(lookup(rows, table, ["key"], spread_by=["id"]).where("value >= 0")) < 30_000
 
 
+@pytest.mark.parametrize("limit", ["-1", "20kB", "10MB"], ids=["neither small", "batch small", "both small"])
+def test_only_keys_that_the_history_lacks_are_absent(spark, limit):
+    history = materialize(spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS key"), "history")
+    batch = frame(spark, "key bigint, name string", [(0, "hot"), (1, "seen"), (3, "new"), (-1, "new too")])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert tuples(absent_from(batch, history, "key")) == [(-1, "new too"), (3, "new")]
+
+
 def test_an_as_of_lookup_finds_the_latest_row_not_after_the_day(spark, skewed_rows):
     dated = [(group, id_, day("2024-01-01") + datetime.timedelta(value)) for group, id_, value in skewed_rows]
     history = {(group, on): id_ for group, id_, on in dated[:60]}

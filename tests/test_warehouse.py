@@ -9,6 +9,7 @@ from claimstar.storage import tables as storage
 from claimstar.storage.commits import ConcurrentWriteError
 from claimstar.storage.scratch import materialize
 from claimstar.storage.tables import KeyedTable, TableSet
+from claimstar.streaming.runtime import batch_name
 from claimstar.warehouse import members
 from claimstar.warehouse.conform import conform
 from claimstar.warehouse.model import AGENT, DATE, DIMENSIONS, FACT_COLUMNS, FACT_TABLE, INSURED, PLACE, POLICY
@@ -136,6 +137,12 @@ def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     assert TableSet(spark, str(tmp_path)).read("numbers").count() == 2
 
 
+def test_a_long_running_stream_does_not_lengthen_the_commit_record(spark, tmp_path):
+    for batch in ("march", batch_name(0), "april", batch_name(1), batch_name(2)):
+        TableSet(spark, str(tmp_path)).commit(batch)
+    assert TableSet(spark, str(tmp_path)).batches == ["march", "april", batch_name(2)]
+
+
 def test_a_keyed_table_keeps_each_keys_best_row_through_every_rewrite(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "latest", ["key"], F.col("version"))
     expected = {}
