@@ -98,7 +98,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a streaming job's tables current from the Parquet files that land in INBOX/<extract>."""
     job, extracts = STREAMS[args.job]
-    streams = watch_inbox(spark, args.inbox, {name: SCHEMAS[name] for name in extracts})
+    streams = watch_inbox(spark, args.inbox, {name: SCHEMAS[name] for name in extracts}, args.batch_bytes)
     job(streams, args.location, args.every).awaitTermination()
 
 
@@ -213,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("inbox")
     streaming.add_argument("location")
+    streaming.add_argument("--batch-bytes", type=int, help="the most to take of each extract in one batch")
     for own in (streaming, command(watch, "folder", "location")):
         own.add_argument("--every", help="keep looking, as in '1 minute' (default: take what is there and end)")
     command(status, "location")

@@ -32,12 +32,12 @@ EVENT_SOURCES = {
 }
 
 
-def cover_events(extracts: Mapping[str, DataFrame], *keep: str) -> DataFrame:
+def cover_events(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """The cover, ``day`` and ``event`` of every row of the given extracts that has them. Works on streams too."""
 
     def events(name: str, extract: DataFrame) -> DataFrame:
         event, day = EVENT_SOURCES[name]
-        return having(extract, {**cover_of(extract), "day": known_day(day)}, F.lit(event.value).alias("event"), *keep)
+        return having(extract, {**cover_of(extract), "day": known_day(day)}, F.lit(event.value).alias("event"))
 
     return union_by_name(events(name, extract) for name, extract in extracts.items())
 

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from claimstar.functions import csv_text
 from claimstar.functions.text import loaded_name_expr
-from claimstar.functions.values import MISSING_TOKENS
+from claimstar.functions.values import MISSING_TOKENS, quoted
 from claimstar.operators.lookup import lookup, measured
+from claimstar.session import shuffle_partitions
 from claimstar.sources.csv_splits import records_from_lines
 from claimstar.sources.named_files import percent_decoded_expr, unescaped_path_expr
 from claimstar.storage import commits, paths
@@ -34,6 +35,7 @@ CSV_GLOB = "*.[cC][sS][vV]"
 
 TOO_MANY_FIELDS = "more fields than the header"
 BROKEN_QUOTING = "broken quoting"
+NOT_UTF8 = "bytes that are not UTF-8"
 
 WHOLE_FILE_BYTES = 32 << 20
 
@@ -51,12 +53,20 @@ def is_drop_file(column: str = "file_path") -> Column:
     return F.col(column).rlike(r"^[^/]*\.[cC][sS][vV]\z")
 
 
-def parse_files(files: DataFrame, wanted: Wanted = None, header_rule: HeaderRule = loaded_name_expr) -> DataFrame:
-    """The data records of files given as rows with a ``file_text``. Their other columns are kept."""
+def parse_files(
+    files: DataFrame, wanted: Wanted = None, header_rule: HeaderRule = loaded_name_expr, spread: bool = False
+) -> DataFrame:
+    """The data records of files given as rows with a ``file_text``. Their other columns are kept.
+
+    With ``spread``, records are dealt over all tasks before they are split into fields, as very long texts need.
+    """
     kept = [name for name in files.columns if name != "file_text"]
-    split = files.select(*kept, F.expr(csv_text.records_expr("file_text")).alias("records"))
+    texts = f"{csv_text.records_expr('file_text')} AS records"
+    split = files.selectExpr(*map(quoted, kept), texts, "is_valid_utf8(file_text) AS is_utf8")
     described = _with_layout(split.withColumn("header", F.get("records", 0)), wanted, header_rule)
     records = described.select("*", F.expr("posexplode(slice(records, 2, size(records))) AS (place, record)"))
+    if spread:
+        records = records.repartition(shuffle_partitions(files.sparkSession), *kept, "place")
     return _with_fields(records.withColumn("record_no", F.expr("place + 1L")), kept)
 
 
@@ -160,9 +170,10 @@ def _read(
     if lines is None:
         return records
     texts = records_from_lines(lines.where(F.col("_metadata.file_size") > whole_file_bytes), RUNAWAY_RECORD_BYTES)
-    headers = texts.where("record_no = 0").selectExpr("file_path", "record AS header")
-    layouts = measured(_with_layout(headers, wanted, header_rule), "csv-headers")
-    described = lookup(texts.where("record_no > 0"), layouts, ["file_path"])
+    texts = texts.withColumn("is_utf8", F.is_valid_utf8("record"))
+    headers = texts.where("record_no = 0").selectExpr("file_path", "record AS header", "is_utf8")
+    layouts = measured(_with_layout(headers, wanted, header_rule).drop("is_utf8"), "csv-headers")
+    described = lookup(texts.where("record_no > 0"), layouts, ["file_path"], spread_by=["record_no"])
     return records.unionByName(_with_fields(described, ["file_path"]))
 
 
@@ -176,15 +187,21 @@ def _with_layout(files: DataFrame, wanted: Wanted, header_rule: HeaderRule) -> D
             "* EXCEPT (header, titles)",
             f"{csv_text.places_expr('titles', 'names')} AS places",
             "size(titles) AS width",
-            f"{csv_text.well_quoted_expr('header')} AS sound_header",
+            f"{_fault_expr('header')} AS header_fault",
         )
     )
 
 
-def _with_fields(records: DataFrame, kept: Sequence[str]) -> DataFrame:
-    problem = f"""
-        CASE WHEN NOT (sound_header AND {csv_text.well_quoted_expr("record")}) THEN '{BROKEN_QUOTING}'
-             WHEN size(fields) > width THEN '{TOO_MANY_FIELDS}' END
+def _fault_expr(record: str) -> str:
+    """SQL for what keeps a record from being read, given whether the text that it is from ``is_utf8``."""
+    # Splitting a text turns bad bytes into the replacement character, which then shows the record they were in.
+    return f"""
+        CASE WHEN NOT is_utf8 AND contains(make_valid_utf8({record}), '\N{REPLACEMENT CHARACTER}') THEN '{NOT_UTF8}'
+             WHEN NOT {csv_text.well_quoted_expr(record)} THEN '{BROKEN_QUOTING}' END
     """
+
+
+def _with_fields(records: DataFrame, kept: Sequence[str]) -> DataFrame:
+    problem = f"coalesce(header_fault, {_fault_expr('record')}, IF(size(fields) > width, '{TOO_MANY_FIELDS}', NULL))"
     split = records.withColumn("fields", F.expr(csv_text.fields_expr("record")))
     return split.select(*kept, "record_no", "names", "places", "fields", F.expr(problem).alias("problem"))

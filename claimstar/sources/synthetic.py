@@ -15,7 +15,6 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.functions.values import literals
 from claimstar.operators.sampling import draw_below
 from claimstar.session import side_by_side
 from claimstar.sources.csv_tables import ROWS_PER_FILE, write_csv

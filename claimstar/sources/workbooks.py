@@ -42,13 +42,13 @@ class ConvertedSheets:
 
     def rows(self) -> DataFrame:
         """Each data row with its sheet's ``header`` and one cell for each name in it."""
-        return self._converted_rows().select(*_ROW, "header", "cells")
+        return self._data_rows(self.headers).select(*_ROW, "header", "cells")
 
     def columns(self, names: Sequence[str]) -> DataFrame:
         """Each data row with the named extract columns. Among equal names the first filled cell counts."""
         found = csv_text.wanted_names_expr("header", ([header_name(name)] for name in names))
         rows = self._data_rows(self.headers.withColumn("places", F.expr(csv_text.places_expr("header", found))))
-        picked = f"{_all_folded(csv_text.values_expr('cells', 'places'))} AS picked"
+        picked = f"{csv_text.values_expr('cells', 'places')} AS picked"
         return rows.selectExpr(*_ROW, picked).selectExpr(*_ROW, *csv_text.as_columns("picked", names))
 
     def write(self, location: str, rows_per_file: int = ROWS_PER_FILE) -> str:
@@ -57,7 +57,7 @@ class ConvertedSheets:
         Every file begins with the header, and rows keep their order. Returns the folder with the files.
         """
         part = f"(row_no - header_row - 1) div {rows_per_file} AS part"
-        lines = self._converted_rows().selectExpr(*SHEET, part, "row_no", f"{csv_text.line_expr('cells')} AS content")
+        lines = self._data_rows(self.headers).selectExpr(*_ROW, part, f"{csv_text.line_expr('cells')} AS content")
         # The header's own row falls into part 0, which gives a sheet without data its file too.
         parts = lookup(self._sheet_rows, self.headers, SHEET).selectExpr(*SHEET, part, "header_row", "header")
         header_lines = (
@@ -73,12 +73,6 @@ class ConvertedSheets:
         return folder
 
     def _data_rows(self, headers: DataFrame) -> DataFrame:
-        return lookup(self._sheet_rows, headers, SHEET, spread_by=["row_no"]).where("row_no > header_row")
-
-    def _converted_rows(self) -> DataFrame:
         fitted = f"transform(header, (title, place) -> {present_expr('get(cells, place)')})"
-        return self._data_rows(self.headers).withColumn("cells", F.expr(_all_folded(fitted)))
-
-
-def _all_folded(texts: str) -> str:
-    return f"transform({texts}, text -> {folded_expr('text')})"
+        data = lookup(self._sheet_rows, headers, SHEET, spread_by=["row_no"]).where("row_no > header_row")
+        return data.withColumn("cells", F.expr(f"transform({fitted}, text -> {folded_expr('text')})"))

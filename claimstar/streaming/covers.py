@@ -72,11 +72,11 @@ def start_closure_alerts(streams: Mapping[str, DataFrame], location: str, every:
 
     payments = streams[PAYMENTS]
     identity = {**cover_of(payments), "paid_on": known_day("datesais"), "amount": amount("mnt_reglement")}
-    payments = distinct_rows(having(payments, identity, "row_id").where("amount > 0"), list(identity)).selectExpr(
+    payments = distinct_rows(having(payments, identity).where("amount > 0"), list(identity)).selectExpr(
         *identity, f"{period('paid_on')} AS period", f"pmod(hash(paid_on, amount), {ALERT_LANES}) AS lane"
     )
     closures = (
-        distinct_rows(cover_events({CLOSURES: streams[CLOSURES]}, "row_id"), [*COVER, "day"])
+        distinct_rows(cover_events({CLOSURES: streams[CLOSURES]}), [*COVER, "day"])
         .selectExpr(
             *COVER,
             "day AS closed_on",

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimstar.operators.lookup import absent_from, lookup, measured
 from claimstar.plans.loading.extracts import EXTRACT_LINEAGE
-from claimstar.sources.csv_files import CSV_GLOB, cells, is_drop_file, parse_files
+from claimstar.sources.csv_files import CSV_GLOB, WHOLE_FILE_BYTES, cells, is_drop_file, parse_files
 from claimstar.sources.extracts import read_extracts, read_table
 from claimstar.sources.named_files import percent_decoded_expr
-from claimstar.storage.scratch import materialize, temporary_scratch
+from claimstar.storage.scratch import materialize, materialize_with, temporary_scratch
 from claimstar.storage.tables import TableSet
 from claimstar.streaming.replay import replay
 from claimstar.streaming.runtime import batch_name, start
@@ -73,12 +73,13 @@ def start_folder_ingest(streams: Mapping[str, DataFrame], location: str, every:
 
 def _ingested(files: DataFrame, seen: DataFrame | None) -> dict[str, DataFrame]:
     """The rows that a batch of files adds to each table."""
-    ledger = materialize(files.withColumn("content_id", F.sha2("file_text", 256)).drop("file_text"), "ledger")
+    described = files.withColumns({"content_id": F.sha2("file_text", 256), "bytes": F.octet_length("file_text")})
+    ledger, has_long_text = materialize_with(described.drop("file_text"), "ledger", F.max("bytes") > WHOLE_FILE_BYTES)
     # One file is chosen for each new text by name, so that copies are neither compared whole nor parsed.
     chosen = ledger.groupBy("content_id").agg(F.min("file_path").alias("file_path"))
     chosen = materialize(chosen if seen is None else absent_from(chosen, seen, "content_id"), "new-files")
 
-    records = parse_files(files.join(chosen, "file_path").select("content_id", "file_text"))
+    records = parse_files(files.join(chosen, "file_path").select("content_id", "file_text"), spread=bool(has_long_text))
     records = materialize(records.select("content_id", "record_no", "problem", cells().alias("cells")), "csv-records")
     verdicts = records.groupBy("content_id").agg(F.count("*").alias("records"), F.min("problem").alias("problem"))
     rejected = measured(verdicts.where("problem IS NOT NULL").select("content_id", "problem"), "rejected-files")

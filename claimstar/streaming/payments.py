@@ -45,7 +45,6 @@ def start_weekly_payments(streams: Mapping[str, DataFrame], location: str, every
         {"week_start": F.trunc(known_day("datesais"), "week"), "amount": amount("mnt_reglement")},
         known_or_unknown("codeinte").alias("codeinte"),
         digest(raw_columns(payments)).alias("digest"),
-        "row_id",
     )
     totals = distinct_rows(usable, ["digest"]).groupBy(*_AGENT_WEEK).agg(
         F.count("*").alias("payments"), total("amount").alias("paid"), F.max("amount").alias("largest")

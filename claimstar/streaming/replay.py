@@ -39,7 +39,11 @@ def replay(
     waiting, inbox, location = (scratch_location(spark, label) for label in ("waiting", "inbox", "stream"))
 
     def cut_into_periods(name: str) -> None:
-        archive[name].withColumn("period", period_of_row).write.partitionBy("period").parquet(f"{waiting}/{name}")
+        if size:
+            archive[name].withColumn("period", period_of_row).write.partitionBy("period").parquet(f"{waiting}/{name}")
+        else:
+            # An empty file still makes a batch, in which the job creates its tables.
+            archive[name].write.parquet(f"{waiting}/{name}/period=0")
 
     side_by_side(spark, cut_into_periods, archive)
     streams = watch_inbox(spark, inbox, {name: rows.schema for name, rows in archive.items()})

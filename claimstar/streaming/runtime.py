@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +26,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-# The copies of one row are first removed in this many places.
-# This is part of the saved state: never change it for a running job.
-DISTINCT_LANES = 1024
-
 # Writes one batch, given its rows and its number.
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -35,14 +33,17 @@ BatchWriter = Callable[[DataFrame, int], None]
 StreamJob = Callable[..., StreamingQuery]
 
 
-def watch_inbox(spark: SparkSession, inbox: str, schemas: Mapping[str, StructType | str]) -> dict[str, DataFrame]:
-    """A stream for each table, of the Parquet files that appear anywhere below ``<inbox>/<table>``."""
+def watch_inbox(
+    spark: SparkSession, inbox: str, schemas: Mapping[str, StructType | str], batch_bytes: int | None = None
+) -> dict[str, DataFrame]:
+    """A stream for each table, of the Parquet files that appear anywhere below ``<inbox>/<table>``.
+
+    With ``batch_bytes``, a backlog is worked off in batches of at most so much of each table, or of one file.
+    """
     for table in schemas:
         paths.make_folder(spark, f"{inbox}/{table}")
-    return {
-        table: spark.readStream.schema(schema).parquet(f"{inbox}/{table}", recursiveFileLookup=True)
-        for table, schema in schemas.items()
-    }
+    options = {"recursiveFileLookup": True} | ({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})
+    return {table: spark.readStream.load(f"{inbox}/{table}", "parquet", schemas[table], **options) for table in schemas}
 
 
 def start(
@@ -98,8 +99,15 @@ def _advance_state(rows: DataFrame) -> None:
 def distinct_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stream's first row for each value of ``keys``, however late its copies come.
 
-    Spark would send all copies of a row to the task that holds its state. Dealing them into lanes by
-    ``row_id`` first lets at most one per lane get that far.
+    Unlike an aggregation, Spark's streaming deduplication has no step before the shuffle, and would send all
+    copies of a row to one task. So each Arrow batch of some thousand rows first gives up all but one of them.
     """
-    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64("row_id"), F.lit(DISTINCT_LANES)))
-    return dealt.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+    keys = list(keys)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({**{key: batch[key] for key in keys}, "_place": np.arange(len(batch))})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].to_numpy())
+
+    return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates(keys)

@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimstar.session import side_by_side
 from claimstar.sources.extracts import union_by_name
 from claimstar.storage.scratch import scratch_location
 from claimstar.storage.tables import TableSet
@@ -62,13 +64,9 @@ class Warehouse:
         if batch in tables.batches:
             return LoadReport(batch, already_loaded=True)
         new_members, writes = _register(tables, _absent_members(tables, facts, DIMENSIONS, order), DIMENSIONS, batch)
-
-        rows = _fact_rows(tables, facts)
-        if ignore_conflicts:
-            rows = without_conflicts(rows, tables.read(FACT_TABLE) if FACT_TABLE in tables else None)
-        writes |= {name: _of_batch(table, batch) for name, table in {FACT_TABLE: rows, **(reports or {})}.items()}
-        written = tables.append_all(writes)[FACT_TABLE]
-        return _commit(tables, LoadReport(batch, facts.count() if ignore_conflicts else written, written, new_members))
+        writes |= {name: _of_batch(table, batch) for name, table in (reports or {}).items()}
+        rows_read, written = _write_facts(tables, facts, batch, writes, ignore_conflicts)
+        return _commit(tables, LoadReport(batch, rows_read, written, new_members))
 
     def add_members(
         self, facts: DataFrame, batch: str | None = None, dimensions: Sequence[Dimension] = DIMENSIONS
@@ -95,8 +93,8 @@ class Warehouse:
         if between:
             between(batch)
         tables = self.tables()
-        written = tables.append(FACT_TABLE, _of_batch(_fact_rows(tables, facts), batch))["rows"]
-        return _commit(tables, LoadReport(batch, written, written, new_members))
+        rows_read, written = _write_facts(tables, facts, batch, {}, ignore_conflicts=False)
+        return _commit(tables, LoadReport(batch, rows_read, written, new_members))
 
     def adopt(self, stored: Mapping[Dimension, DataFrame]) -> None:
         """Begin with dimensions that another system filled, keeping their ids and labels.
@@ -179,10 +177,22 @@ def _commit(tables: TableSet, report: LoadReport) -> LoadReport:
     return report
 
 
-def _fact_rows(tables: TableSet, facts: DataFrame) -> DataFrame:
-    return with_foreign_keys(
-        facts, {each: tables.read(_listed(each)) for each in DIMENSIONS if _listed(each) in tables}
-    )
+def _write_facts(
+    tables: TableSet, facts: DataFrame, batch: str | None, others: Mapping[str, DataFrame], ignore_conflicts: bool
+) -> tuple[int, int]:
+    """Write conformed facts whose members have their ids, and at the same time rows for some ``others``.
+
+    Returns the rows read and the facts written, which are counted separately so that a loss cannot pass unseen.
+    """
+    listed = {dimension: tables.read(_listed(dimension)) for dimension in DIMENSIONS if _listed(dimension) in tables}
+    rows = with_foreign_keys(facts, listed)
+    if ignore_conflicts:
+        rows = without_conflicts(rows, tables.read(FACT_TABLE) if FACT_TABLE in tables else None)
+    write = partial(tables.append_all, {FACT_TABLE: _of_batch(rows, batch), **others})
+    written, rows_read = side_by_side(tables.spark, lambda action: action(), [write, facts.count])
+    if written[FACT_TABLE] != rows_read and not ignore_conflicts:
+        raise RuntimeError(f"{rows_read} rows gave {written[FACT_TABLE]} facts; did the input change during the load?")
+    return rows_read, written[FACT_TABLE]
 
 
 def _absent_members(

@@ -8,6 +8,8 @@ import pytest
 
 from claimstar.cli import main
 from claimstar.jobs import JOBS
+from claimstar.storage.tables import TableSet
+from claimstar.streaming.runtime import batch_name
 from claimstar.warehouse.star import Warehouse
 from tests.support import day, tuples, write_files, write_tables
 from tests.workbook_files import workbook
@@ -63,10 +65,12 @@ def test_tables_are_loaded(run, tmp_path, command):
 
 def test_a_stream_takes_what_has_landed_and_sql_reads_its_table(run, spark, tmp_path):
     delivered = Path(write_tables(tmp_path / "in", claim_payments=[{"police": "P1"}] * 2), "claim_payments.parquet")
-    landed = tmp_path / "inbox" / "claim_payments" / "monday"
-    landed.mkdir(parents=True)
-    (landed / "part.parquet").write_bytes(delivered.read_bytes())
-    run("stream", "payment-dedup", tmp_path / "inbox", tmp_path / "out")
+    for weekday in ("monday", "tuesday"):
+        landed = tmp_path / "inbox" / "claim_payments" / weekday
+        landed.mkdir(parents=True)
+        (landed / "part.parquet").write_bytes(delivered.read_bytes())
+    run("stream", "payment-dedup", tmp_path / "inbox", tmp_path / "out", "--batch-bytes", 1)
+    assert TableSet(spark, f"{tmp_path}/out").batches == [batch_name(1)]
     run("sql", tmp_path / "out", "SELECT police, count(*) AS n FROM payments GROUP BY 1", "--output", tmp_path / "n")
     assert tuples(spark.read.parquet(f"{tmp_path}/n")) == [("P1", 1)]
 

@@ -10,7 +10,7 @@ from claimstar.functions.values import MISSING_TOKENS
 from claimstar.plans.quality.files import CombinedFiles
 from claimstar.session import configured
 from claimstar.sources import csv_files
-from claimstar.sources.csv_files import BROKEN_QUOTING, TOO_MANY_FIELDS, read_csv_file, read_csv_folder
+from claimstar.sources.csv_files import BROKEN_QUOTING, NOT_UTF8, TOO_MANY_FIELDS, read_csv_file, read_csv_folder
 from claimstar.sources.csv_tables import export_csv, read_csv_export
 from claimstar.sources.named_files import restore_folder
 from tests.support import csv_records, frame, ordered, tuples, write_files
@@ -67,6 +67,16 @@ def test_faulty_files_are_rejected_whole(spark, tmp_path, whole_file_bytes):
     assert tuples(combined.rejected) == [("long.csv", 2, TOO_MANY_FIELDS), ("open.csv", 2, BROKEN_QUOTING)]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "split"])
+def test_a_file_in_another_encoding_is_rejected_rather_than_garbled(spark, tmp_path, whole_file_bytes):
+    folder = write_files(tmp_path, {"good.csv": "A\nré\ufffd\n"})
+    (tmp_path / "cell.csv").write_bytes("A\r\nplain\r\nréglé\r\n".encode("latin-1"))
+    (tmp_path / "title.csv").write_bytes("Clôture\nplain\n".encode("latin-1"))
+    combined = CombinedFiles(read_csv_folder(spark, folder, whole_file_bytes=whole_file_bytes))
+    assert tuples(combined.long()) == [("good.csv", 1, "A", "ré\ufffd")]
+    assert tuples(combined.rejected) == [("cell.csv", 2, NOT_UTF8), ("title.csv", 1, NOT_UTF8)]
+
+
 def test_a_quote_that_never_closes_is_not_gathered_in_one_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "RUNAWAY_RECORD_BYTES", 100)
     write_files(tmp_path, {"a.csv": 'A,B\n1,"x\n' + "2,3\n" * 500})

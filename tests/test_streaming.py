@@ -104,7 +104,9 @@ def test_each_payment_is_passed_on_once_with_all_its_columns(spark, odd_dir):
     assert all(received[row[0]] == row for row in tuples(passed_on))
 
 
-def test_a_watched_folder_is_staged_once_per_text(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [loading.WHOLE_FILE_BYTES, 0], ids=["short texts", "long texts"])
+def test_a_watched_folder_is_staged_once_per_text(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(loading, "WHOLE_FILE_BYTES", whole_file_bytes)
     folder, location = tmp_path / "drop", f"{tmp_path}/out"
     deliveries = [
         {"b.csv": "Id,X\n1,a\n", "ragged.csv": "ID\n1,2\n", "notes.txt": "ID\n9\n", "old/c.csv": "ID\n8\n"},

@@ -109,6 +109,15 @@ def test_a_load_that_fails_midway_shows_nothing(spark, warehouse):
     assert warehouse.tables().unused_folders()
 
 
+def test_a_load_that_would_multiply_facts_is_not_committed(spark, warehouse):
+    warehouse.adopt({POLICY: frame(spark, "id bigint, numero_police string", [(7, "P1")])})
+    tables, listed = warehouse.tables(), f"listed_ids/{POLICY.table}"
+    tables.publish({listed: tables.read(listed).union(tables.read(listed))})
+    with pytest.raises(RuntimeError, match="2 rows gave 3 facts"):
+        warehouse.load(policies(spark, [1, 2]))
+    assert FACT_TABLE not in warehouse.tables()
+
+
 def test_the_audit_finds_keys_without_exactly_one_member(spark, warehouse):
     warehouse.load(policies(spark, [1, 1, 2, 3]))
     tables = warehouse.tables()
