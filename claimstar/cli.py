@@ -7,11 +7,12 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.jobs import AREAS, JOBS, STREAMS
 from claimstar.plans.loading.batches import backfill_by_year, load_deliveries
-from claimstar.plans.loading.files import REJECTED_FILES, StrictLoadError, flat_file_facts, folder_facts
+from claimstar.plans.loading.files import REJECTED_FILES, flat_file_facts, folder_facts
 from claimstar.plans.quality.files import PREVIEW_RECORDS, CombinedFiles
 from claimstar.session import build_session
 from claimstar.sources.csv_files import read_csv_file, read_csv_folder
@@ -235,7 +236,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.action(SparkSession.getActiveSession() or build_session(f"claimstar {args.action.__name__}"), args)
-    except (CommandError, ConcurrentWriteError, FileNotFoundError, StrictLoadError) as error:
+    except (AnalysisException, CommandError, ConcurrentWriteError, FileNotFoundError, ValueError) as error:
         print(f"claimstar: {error}", file=sys.stderr)
         return 1
     return 0

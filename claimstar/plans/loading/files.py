@@ -41,8 +41,7 @@ def folder_facts(
 
     A bad date points at the unknown day and a bad amount becomes null. A file with an overlong record,
     broken quoting or another encoding than UTF-8 is left out whole. With ``guess_dates`` each file's date
-    columns are read the way their first value is written.
-    ``reading`` goes to :func:`~claimstar.sources.csv_files.read_csv_folder`.
+    columns are read the way their first value is written. ``reading`` goes to ``read_csv_folder``.
     """
     rows, rejected = _sound_rows(read_csv_folder(spark, folder, _header_names(aliases), **reading), LENIENT)
     if guess_dates:

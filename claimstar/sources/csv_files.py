@@ -9,7 +9,7 @@ The readers give one row per data record:
 ``fields``     the record's own fields, as text
 ``problem``    why the record makes its file unusable, else null
 
-A file no larger than an input split is parsed where it is read, without a shuffle. A larger one is
+A file of up to ``WHOLE_FILE_BYTES`` is parsed by the task that reads it. A larger one is
 read split by split (:mod:`claimstar.sources.csv_splits`).
 """
 
@@ -92,11 +92,7 @@ def read_csv_folder(
     if hidden := paths.names_in(spark, folder, f"_{CSV_GLOB}", files_only=True):
         raise ValueError(f"Spark skips files whose names begin with an underscore; rename {hidden[0]} in {folder}")
 
-    depth = len(re.findall(r"/[^/]+", re.sub(r"^[^/]*(//[^/]*)?", "", folder)))
-    name = percent_decoded_expr(
-        f"regexp_replace(_metadata.file_path, '^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/', '')"
-    )
-    name = unescaped_path_expr(name) if escaped_names else name
+    name = unescaped_path_expr(_relative_path_expr(folder)) if escaped_names else _relative_path_expr(folder)
 
     def scan(source: str) -> DataFrame:
         reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter=CSV_GLOB, lineSep="\n")
@@ -104,13 +100,16 @@ def read_csv_folder(
         return files if subfolders else files.where(is_drop_file())
 
     listing, cores = scan("binaryFile"), spark.sparkContext.defaultParallelism
-    files, largest = listing.coalesce(cores).selectExpr("count(*)", "coalesce(max(length), 0)").first()
+    files, large_files, longest_whole = listing.coalesce(cores).selectExpr(
+        "count(*)",
+        f"count_if(length > {whole_file_bytes})",
+        f"coalesce(max(length) FILTER (WHERE length <= {whole_file_bytes}), 0)",
+    ).first()
     if not files and not paths.names_in(spark, folder, CSV_GLOB, files_only=True):
         raise FileNotFoundError(f"no CSV file in {folder}")
     # Spark gives a task only a few dozen files however small they are, and each task would write a file of its own.
-    listing = listing.coalesce(max(cores, min(files, files * largest // WHOLE_FILE_BYTES)))
-    lines = scan("text") if largest > whole_file_bytes else None
-    return _read(listing, lines, whole_file_bytes, wanted, loaded_name_expr)
+    listing = listing.coalesce(max(cores, min(files, files * longest_whole // WHOLE_FILE_BYTES)))
+    return _read(listing, scan("text") if large_files else None, whole_file_bytes, wanted, loaded_name_expr)
 
 
 def read_csv_file(
@@ -120,6 +119,8 @@ def read_csv_file(
     path = paths.qualified(spark, path)
     if not paths.exists(spark, path):
         raise FileNotFoundError(f"no file {path}")
+    if path.rpartition("/")[2].startswith(("_", ".")):
+        raise ValueError(f"Spark skips files whose names begin with an underscore or a dot; rename {path}")
 
     def scan(source: str) -> DataFrame:
         file = spark.read.load(_without_globbing(path), source, lineSep="\n")
@@ -158,6 +159,13 @@ def reject_faulty_files(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lookup(staged.drop("problem"), rejected.select("file_path"), ["file_path"], "left_anti"), rejected
 
 
+def _relative_path_expr(folder: str) -> str:
+    """SQL for a scanned file's path below a qualified folder. Segments are counted, since Spark escapes their text."""
+    depth = len(re.findall(r"/[^/]+", re.sub(r"^[^/]*(//[^/]*)?", "", folder)))
+    scheme_host_and_folder = f"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/"
+    return percent_decoded_expr(f"regexp_replace(_metadata.file_path, '{scheme_host_and_folder}', '')")
+
+
 def _without_globbing(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 

@@ -53,6 +53,7 @@ def test_faults_end_with_a_message_and_status_one(run, tmp_path):
     assert "cannot read 'soon'" in run("load-file", tmp_path / "bad.csv", tmp_path / "star", status=1)
     assert "more fields than the header" in run("check", tmp_path / "long.csv", status=1)
     assert "no folder" in run("load-folder", tmp_path / "absent", tmp_path / "star", status=1)
+    assert "PATH_NOT_FOUND" in run("load-tables", tmp_path, tmp_path / "star", status=1)
     assert "nothing has been committed" in run("status", tmp_path / "star", status=1)
     assert "takes no --location" in run("run", "orphan_covers", tmp_path, "--location", tmp_path, status=1)
 

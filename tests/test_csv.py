@@ -95,6 +95,8 @@ def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
 def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="_late.csv"):
         read_csv_folder(spark, write_files(tmp_path, {"a.csv": "A\n1\n", "_late.csv": "A\n2\n"}))
+    with pytest.raises(ValueError, match="_late.csv"):
+        read_csv_file(spark, f"{tmp_path}/_late.csv")
 
 
 def test_restored_files_cannot_leave_their_folder(spark, tmp_path):
