@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.operators.lookup import lookup
@@ -49,14 +49,14 @@ def two_sided_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float
     sums = [F.max(name).alias(name) for name in ("neighbours", "score", "earlier")]
     sums.append((floor + damping * F.sum("flow") - F.max("score")).alias("residual"))
 
+    error_bound = _error_bound(floor, damping)
     even = F.lit(floor / (1 - damping))
     left = nodes.where("side = 'left'").select("node", "neighbours", even.alias("score"), even.alias("earlier"))
     try:
         for _ in range(MAX_SWEEPS):
             returning = _flows(right_scores(left), leftwards).unionByName(left, allowMissingColumns=True)
-            swept, worst = materialize_with(returning.groupBy("node").agg(*sums), "scores", F.max(F.abs("residual")))
-            # The exact scores answer to the floor as the errors answer to the residuals, which bounds each error.
-            if (worst or 0) <= tolerance * floor:
+            swept, error = materialize_with(returning.groupBy("node").agg(*sums), "scores", error_bound)
+            if (error or 0) <= tolerance:
                 scores = swept.selectExpr("'left' AS side", "node", "neighbours", "score")
                 return materialize(scores.union(right_scores(swept).selectExpr("'right'", "*")), "ranks")
             left = swept.selectExpr("node", "neighbours", next_score, "score AS earlier")
@@ -66,6 +66,17 @@ def two_sided_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float
         leftwards.unpersist()
 
 
+def _error_bound(floor: float, damping: float) -> Column:
+    """Aggregate over each node's ``score`` and ``residual``: a bound on the relative error of every score.
+
+    A residual travels through the graph as the floor does, so one that is a fraction of the floor causes at most
+    that fraction of error. One that is a fraction of the score causes at most that fraction in each sweep, until
+    damping has taken it below the floor. Allowing for both spares a hub from settling to its last digit.
+    """
+    sweeps_felt = math.log(floor, damping**2) + 1 + 1 / (1 - damping**2)
+    return F.max(F.abs("residual") / (floor / 2 + F.abs("score") / (3 * sweeps_felt)))
+
+
 def _shares(neighbours: str) -> str:
     return f"({neighbours} div {LINKS_PER_SHARE} + 1)"
 

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.operators.lookup import lookup
+from claimstar.operators.lookup import lookup, measured
 from claimstar.storage.scratch import materialize, materialize_with
 
 MAX_DISTANCE = 2
@@ -36,7 +36,10 @@ def similar_pairs(rows: DataFrame, block: str, text: str, comparable: Column) ->
     Returns ``block``, ``<text>_a`` (the smaller), ``<text>_b`` and their Levenshtein ``distance``.
     """
     texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text"), comparable.alias("form"))
-    seekers = unfiled = materialize(texts.distinct(), "texts")
+    texts = measured(texts.distinct(), "distinct-texts")
+    # Most blocks hold one text, which need not be filed at all.
+    shared_blocks = texts.groupBy("block").count().where("count > 1").select("block")
+    seekers = unfiled = materialize(lookup(texts, shared_blocks, ["block"], "left_semi", spread_by=["text"]), "texts")
     segments, found = FIRST_SEGMENTS, []
     while True:
         filed = _remainders(unfiled, segments, [(0, 0)])
