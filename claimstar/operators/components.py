@@ -8,18 +8,12 @@ component analysis", 2020). A hub's neighbours are only ever aggregated or joine
 
 from __future__ import annotations
 
-import math
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.operators.lookup import lookup
 from claimstar.storage.scratch import materialize, materialize_with
 
-# Once contraction has left no more links than this, one task merges them in the place of a dozen more steps.
-LAST_LINKS = 100_000
-
 
 def connected_pieces(links: DataFrame, max_links: int | None = None) -> DataFrame:
     """Label every node of the undirected links (``a``, ``b``) with its ``piece``, its connected component.
@@ -27,8 +21,8 @@ def connected_pieces(links: DataFrame, max_links: int | None = None) -> DataFram
     With ``max_links``, a large component comes as several pieces of nearby nodes, each touching at most so
     many links; a node with more links of its own is a piece by itself.
     """
-    steps, last_edges = _contract(links)
-    pieces = _last_pieces(last_edges, max_links)
+    steps, loops = _contract(links)
+    pieces = loops.select("a", _own_piece(len(steps), F.col("a"), max_links))
     for depth, moves in reversed(list(enumerate(steps))):
         own = _own_piece(depth, F.col("node"), max_links if depth else None)
         inherited = lookup(moves, pieces.toDF("parent", "piece"), ["parent"], spread_by=["node"])
@@ -37,7 +31,7 @@ def connected_pieces(links: DataFrame, max_links: int | None = None) -> DataFram
 
 
 def _contract(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """The moves of each step, and the edges that remain. An edge counts the original ``links`` that it stands for.
+    """The moves of each step, and the loops left at the end. An edge counts the ``links`` that it stands for.
 
     A move gives a ``node``, the original ``links`` that it touches, and the ``parent`` that it joins.
     A node without neighbours is a whole component, and has no parent.
@@ -58,7 +52,7 @@ def _contract(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         edges, remaining = materialize_with(
             merged.agg(F.sum("links").alias("links")), "contracted-links", F.expr("count_if(a != b)")
         )
-        if remaining <= LAST_LINKS:
+        if not remaining:
             return steps, edges
 
 
@@ -67,37 +61,7 @@ def _nodes(edges: DataFrame, *aggregates: Column) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("links").alias("links"), *aggregates)
 
 
-def _own_piece(depth: int | str, node: Column, max_links: int | None) -> Column:
+def _own_piece(depth: int, node: Column, max_links: int | None) -> Column:
     """A name for all that has been contracted into a node, or null if that is too much for one piece."""
     name = F.concat(F.lit(f"{depth}:"), node.cast("string"))
     return name if max_links is None else F.when(F.col("links") <= max_links, name)
-
-
-def _last_pieces(edges: DataFrame, max_links: int | None) -> DataFrame:
-    """The pieces of the contracted graph. Its finished components, however many, stay out of the one task."""
-    nodes = _nodes(edges, F.expr("bool_or(a != b) AS is_linked"))
-    unfinished = nodes.where("is_linked").groupBy().cogroup(edges.where("a != b").groupBy())
-    schema = nodes.selectExpr("node", "node AS root").schema
-    roots = unfinished.applyInArrow(lambda sizes, links: _merge(sizes, links, max_links or math.inf), schema)
-    # Roots depend on the order in which the edges arrive, so they are written down rather than computed again.
-    rooted = nodes.join(materialize(roots, "roots"), "node", "left")
-    return rooted.select("node", _own_piece("last", F.coalesce("root", "node"), max_links))
-
-
-def _merge(nodes: pa.Table, edges: pa.Table, max_links: float) -> pa.Table:
-    """Union-find that leaves two sets apart if together they would touch more than ``max_links`` links."""
-    sizes = dict(zip(nodes["node"].to_pylist(), nodes["links"].to_pylist()))
-    parents = {node: node for node in sizes}
-
-    def root(node):
-        while parents[node] != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for ends in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        smaller, larger = sorted(map(root, ends), key=sizes.get)
-        if smaller != larger and sizes[smaller] + sizes[larger] <= max_links:
-            parents[smaller] = larger
-            sizes[larger] += sizes[smaller]
-    return pa.table({"node": nodes["node"], "root": pa.array(map(root, sizes), nodes["node"].type)})
