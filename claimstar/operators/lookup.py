@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,11 +12,14 @@ from claimstar.functions.values import quoted
 from claimstar.session import shuffle_partitions
 from claimstar.storage.scratch import materialize
 
-# A key outside the most frequent thousand holds under a thousandth of the rows, and needs no salt.
-MAX_HOT_KEYS = 1000
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 
+# The hashes of the hot keys, by the number of salts that each needs.
+HotKeys = dict[int, list[int]]
+
+_SALT = "_lookup_salt"
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether the table's size is within the session's limit for broadcast joins."""
@@ -39,35 +43,57 @@ def lookup(
     how: str = "left",
     sample_from: DataFrame | None = None,
     spread_by: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (left, inner, left_semi or left_anti) without sending a hot key to one task.
 
-    Spark broadcasts a small table. With a large one, the rows of the most frequent keys are dealt
-    over all shuffle partitions, and the table's rows for those keys are copied to each. The frequent
-    keys are found in a sample of ``rows``, or of ``sample_from`` if that has the same keys and is
-    cheaper to read; the sample decides where rows go, never which rows come out.
+    Spark broadcasts a small table. With a large one, the rows of each hot key are dealt over as many shuffle
+    partitions as its share calls for, and the table's rows for that key are copied to each. The ``hot`` keys, if
+    not given, are found in a sample of ``rows``, or of ``sample_from`` if that has the same keys and is cheaper
+    to read; the sample decides where rows go, never which rows come out.
 
     Rows are dealt by the partition they are in and by the columns ``spread_by``. A chain of lookups
     should name some, because partitions that meet in one task would otherwise never part again.
     """
     keys = list(keys)
-    sample_from = rows if sample_from is None else sample_from
-    is_hot = None if is_small(table) or is_small(sample_from) else _hot_key_test(sample_from, keys)
-    if is_hot is None:
+    if is_small(table):
+        return rows.join(table, keys, how)
+    if hot is None:
+        [hot] = hot_keys(rows if sample_from is None else sample_from, [keys])
+    if not hot:
         return rows.join(table, keys, how)
-    salts = shuffle_partitions(rows.sparkSession)
+    cases = (f"WHEN {_key_hash(keys)} IN ({'L, '.join(map(str, hashes))}L) THEN {n}" for n, hashes in hot.items())
+    salts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
     # Unlike a random number, this is the same when a lost task runs again.
-    salt = F.pmod(F.spark_partition_id() + F.hash(*keys, *spread_by).cast("bigint"), F.lit(salts))
-    dealt = rows.withColumn("_salt", F.when(is_hot, salt.cast("int")).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.spark_partition_id() + F.hash(*keys, *spread_by).cast("bigint"), salts)
+    dealt = rows.withColumn(_SALT, salt.cast("int"))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    key_hash = f"xxhash64({', '.join(f'CAST({quoted(key)} AS STRING)' for key in keys)})"
-    counts = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(F.expr(key_hash).alias("key")).count()
-    hot = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key}L' for row in hot)})") if hot else None
+def hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """For each set of key columns, the keys that would fill more than half a shuffle partition, from one sample.
+
+    There are fewer such keys than twice the number of partitions, whatever the number of rows.
+    """
+    found: list[HotKeys] = [{} for _ in key_sets]
+    if not key_sets or is_small(rows):
+        return found
+    halves = 2 * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(*dict.fromkeys(quoted(key) for keys in key_sets for key in keys)).sample(SAMPLE_FRACTION, 0)
+    # The constant at the end counts the sample itself.
+    hashes = sample.selectExpr(f"posexplode(array({', '.join(map(_key_hash, key_sets))}, 0L)) AS (key_set, hash)")
+    counts = hashes.groupBy("key_set", "hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+    frequent = counts.orderBy(F.desc("count")).take(len(key_sets) * halves + 1)
+    for key_set, key_hash, count in frequent:
+        filled = count * halves / frequent[0]["count"]
+        if key_set < len(key_sets) and filled > 1:
+            found[key_set].setdefault(2 ** math.ceil(math.log2(filled)), []).append(key_hash)
+    return found
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'CAST({quoted(key)} AS STRING)' for key in keys)})"
 
 
 def absent_from(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from claimstar.session import is_local
+from claimstar.session import configured, is_local
 from claimstar.storage import paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a step's rows are in a table, nothing reads its shuffle files again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _roots: dict[tuple[str, str], str] = {}
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
@@ -73,6 +75,18 @@ def materialize_with(rows: DataFrame, label: str, aggregate: Column) -> tuple[Da
     return spark.read.schema(rows.schema).parquet(location), value
 
 
+def materialize_outcome(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Write the rows that several ``steps`` end in to a scratch table, and free the disk that the steps used.
+
+    Each step's shuffle files go as soon as it has ended, and the steps' own scratch tables once the outcome is written.
+    """
+    location = scratch_location(spark, label)
+    with temporary_scratch(spark), configured(spark, _FREE_SHUFFLE_FILES):
+        rows = steps()
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def write_and_measure(rows: DataFrame, location: str, aggregates: Mapping[str, Column]) -> dict[str, Any]:
     """Write rows to a new Parquet folder, and return some aggregates of what was written."""
     observation = Observation()
