@@ -44,6 +44,11 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
 
 
+def has_words(text: Column | str = "text") -> Column:
+    """Whether the text has any character but white space."""
+    return F.coalesce(F.rlike(text, F.lit(r"[^\x20\x09-\x0D]")), F.lit(False))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

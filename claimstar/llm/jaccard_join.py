@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions.values import quoted
-from claimstar.llm.corpus import read_corpus_table, spare_name, text_digest
+from claimstar.llm.corpus import has_words, read_corpus_table, spare_name, text_digest
 from claimstar.llm.shingle_sets import shingle_sets
 from claimstar.llm.signature_tree import Level, similar_sets, token_bitmaps
 from claimstar.operators.components import connected_pieces
@@ -56,9 +56,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     identity = F.struct(text_digest().alias("digest"), F.col("doc_id").cast("bigint").alias("id"))
     others = (F.col(quoted(name)).cast("string").asc_nulls_last() for name in docs.columns if name != "text")
     ranked = docs.withColumn(key, identity).withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
-    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     marked = ranked.where(F.col(rank) == 1).join(leaders, key, "left")
-    return marked.where(F.col(is_leader) | ~has_words).drop(key, rank, is_leader)
+    return marked.where(F.col(is_leader) | ~has_words()).drop(key, rank, is_leader)
 
 
 def _classes(docs: DataFrame, width: int, percent: int) -> DataFrame:

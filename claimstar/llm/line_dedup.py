@@ -33,8 +33,10 @@ _PAGE = 1 << 11
 _SIGNATURE = ("size", "parity", "half_parity")
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = MIN_JACCARD_PERCENT) -> DataFrame:
-    """The documents without the lines that match an earlier one. ``removed_lines`` lists their numbers, from 0.
+def remove_repeated_lines(
+    docs: DataFrame, percent: int = MIN_JACCARD_PERCENT, removed: str = "removed_lines"
+) -> DataFrame:
+    """The documents without the lines that match an earlier one. The column ``removed`` lists their numbers, from 0.
 
     Lines end at line feeds. Two match if the Jaccard similarity of their sets of lower-cased words is at least
     ``percent``, whether or not the earlier one is itself removed. Earlier means in a document of smaller ``doc_id``,
@@ -49,10 +51,10 @@ def remove_repeated_lines(docs: DataFrame, percent: int = MIN_JACCARD_PERCENT) -
     identity = F.struct(F.col("doc_id").isNull().alias("is_last"), F.col("doc_id"), F.xxhash64("text").alias("hash"))
     texts = docs.select(identity.alias("document"), F.col("text").cast("string").alias("text"))
     [repeated] = hot_keys(texts, [["document"]])
-    removed = materialize_outcome(docs.sparkSession, "removed-lines", lambda: _removed(texts, repeated, percent))
-    marked = lookup(docs.withColumn(key, identity), removed.toDF(key, numbers), [key], hot=repeated)
+    removals = materialize_outcome(docs.sparkSession, "removed-lines", lambda: _removed(texts, repeated, percent))
+    marked = lookup(docs.withColumn(key, identity), removals.toDF(key, numbers), [key], hot=repeated)
     text = F.when(F.col(numbers).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(numbers)))
-    return rewritten(marked, text).withColumn("removed_lines", F.coalesce(numbers, F.array())).drop(key, numbers)
+    return rewritten(marked, text).withColumn(removed, F.coalesce(numbers, F.array())).drop(key, numbers)
 
 
 def _without(text: Column, numbers: Column) -> Column:
