@@ -16,8 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimstar.llm.corpus import read_corpus_table, rewritten, spare_name
+from claimstar.llm.corpus import has_words, read_corpus_table, rewritten, spare_name
 from claimstar.operators.lookup import HotKeys, hot_keys, lookup
+from claimstar.session import configured
 from claimstar.storage.scratch import materialize, materialize_outcome
 
 MIN_JACCARD_PERCENT = 80
@@ -25,12 +26,22 @@ MIN_JACCARD_PERCENT = 80
 RARITY_BUCKETS = 1 << 22
 NEIGHBOURS = 6
 # The join takes the words in this many turns, which divides the disk that its shuffle needs.
-JOIN_TURNS = 3
+JOIN_TURNS = 2
 # A prefix gets one more word for every so many, and must then share one more with its match.
 WORDS_PER_EXTRA = 64
 
 _PAGE = 1 << 11
 _SIGNATURE = ("size", "parity", "half_parity")
+# A ranked word has its level, 2 * log2(count), above the 32 bits of its hash. From 1,024 occurrences on it is common.
+_IS_COMMON = f"word >= {(20 << 32) - (1 << 31)}"
+_IS_REPEATED = f"word >= {1 << 31}"
+
+_SETTINGS = {
+    # The rarities are a subquery that depends on no row. Outside the lambda, every row would carry a copy of them.
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+    # A task's word counts then fit the faster of the two hash maps that an aggregation has.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+}
 
 
 def remove_repeated_lines(
@@ -51,10 +62,17 @@ def remove_repeated_lines(
     identity = F.struct(F.col("doc_id").isNull().alias("is_last"), F.col("doc_id"), F.xxhash64("text").alias("hash"))
     texts = docs.select(identity.alias("document"), F.col("text").cast("string").alias("text"))
     [repeated] = hot_keys(texts, [["document"]])
-    removals = materialize_outcome(docs.sparkSession, "removed-lines", lambda: _removed(texts, repeated, percent))
-    marked = lookup(docs.withColumn(key, identity), removals.toDF(key, numbers), [key], hot=repeated)
-    text = F.when(F.col(numbers).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(numbers)))
-    return rewritten(marked, text).withColumn(removed, F.coalesce(numbers, F.array())).drop(key, numbers)
+    with configured(docs.sparkSession, _SETTINGS):
+        kept = materialize_outcome(docs.sparkSession, "kept-lines", lambda: _kept_lines(texts, repeated, percent))
+    marked = lookup(docs.withColumn(key, identity), kept.toDF(key, numbers), [key], hot=repeated)
+    marked = marked.withColumn(removed, F.array_except(_lines_with_words(), F.coalesce(numbers, F.array())))
+    text = F.when(F.size(removed) == 0, F.col("text")).otherwise(_without(F.col("text"), F.col(removed)))
+    return rewritten(marked, text).drop(key, numbers)
+
+
+def _lines_with_words() -> Column:
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    return F.array_compact(F.transform(lines, lambda line, number: F.when(has_words(line), number)))
 
 
 def _without(text: Column, numbers: Column) -> Column:
@@ -75,40 +93,56 @@ def _spaced(text: Column) -> Column:
     return F.lower(reduce(lambda plain, space: F.replace(plain, F.lit(space), F.lit(" ")), "\t\x0b\x0c\r", text))
 
 
-def _word_set(spaced_line: Column) -> Column:
-    return F.array_except(F.split(spaced_line, " "), F.array(F.lit("")))
+def _kept_lines(texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
+    """The numbers of the lines that have a word and no earlier match, for each document that has any."""
+    spark = texts.sparkSession
+
+    def matched(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+        return materialize_outcome(spark, "matched-lines", lambda: _verified(pairs, lines, texts, repeated, percent))
 
+    def settle_copies_and_neighbours() -> DataFrame:
+        every_line = materialize(_hashed_lines(texts), "hashed-lines")
+        firsts = materialize(_first_copies(every_line, _rarities(every_line), percent), "distinct-lines")
+        near = matched(_neighbour_pairs(firsts, percent), firsts).withColumn("settled", F.lit(True))
+        return firsts.join(near, "line", "left").fillna(False, "settled")
 
-def _removed(texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
-    """The numbers of the lines to remove, for each document that has any."""
-    every_line = materialize(_signatures(texts, _rarities(texts), percent), "line-signatures")
-    lines = materialize(_first_copies(every_line), "distinct-lines")
+    lines = materialize_outcome(spark, "lines", settle_copies_and_neighbours)
+    turns = [materialize(_meetings(lines, percent, turn), "meetings") for turn in range(JOIN_TURNS)]
+    pairs = reduce(DataFrame.union, turns).groupBy("line", "other", "needed").agg(F.sum("shared").alias("shared"))
+    found = matched(pairs.where("shared >= needed").select("line", "other"), lines)
+    kept = lines.where("NOT settled").join(found, "line", "left_anti")
+    return kept.groupBy("document").agg(F.collect_list("number").alias("numbers"))
 
-    def matched(pairs: DataFrame) -> DataFrame:
-        return materialize_outcome(
-            texts.sparkSession, "matched-lines", lambda: _verified(pairs, lines, texts, repeated, percent)
-        )
 
-    settled = matched(materialize(_neighbour_pairs(lines, percent), "neighbour-pairs"))
-    unsettled = materialize(lines.drop("document", "number").join(settled, "line", "left_anti"), "unsettled-lines")
-    turns = [materialize(_meetings(unsettled, lines, percent, turn), "meetings") for turn in range(JOIN_TURNS)]
-    pairs = reduce(DataFrame.union, turns).groupBy("line", "earlier", "needed").agg(F.sum("shared").alias("shared"))
-    found = matched(materialize(pairs.where("shared >= needed").select("line", "earlier"), "candidate-pairs"))
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line with a word: a ``line`` id, its place, a digest, and the number, hashes and bitmaps of its words.
 
-    kept = lines.join(settled.union(found), "line", "left_anti")
-    gone = every_line.join(kept, ["document", "number"], "left_anti")
-    return gone.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    Every word flips one of the 64 bits of ``parity``, and half of the words do the same in ``half_parity``. Words
+    are made distinct before their hashes are cut to 32 bits, so two that collide then only weaken the filters.
+    """
+    lines = texts.select("document", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("number", "text"))
+    distinct = "array_remove(array_distinct(transform(split(text, ' '), word -> xxhash64(word))), xxhash64(''))"
+    hashes = F.expr(f"transform({distinct}, word -> int(shiftright(word, 32)))")
+    return lines.where("trim(text) != ''").withColumn("hashes", hashes).selectExpr(
+        "monotonically_increasing_id() AS line",
+        "document",
+        "number",
+        "unhex(md5(text)) AS digest",
+        "size(hashes) AS size",
+        "aggregate(hashes, 0L, (bits, word) -> bits ^ shiftleft(1L, word)) AS parity",
+        "aggregate(hashes, 0L, (bits, word) -> IF(word < 0, bits ^ shiftleft(1L, word), bits)) AS half_parity",
+        "hashes",
+    )
 
 
-def _rarities(texts: DataFrame) -> Column:
-    """An array that tells for each hash bucket how often its words occur in all texts, on a logarithmic scale.
+def _rarities(lines: DataFrame) -> Column:
+    """An array that tells for each hash bucket in how many lines its words occur, on a logarithmic scale.
 
     Any fixed order of the words keeps the join exact, so words that share a bucket cost time at most.
     """
-    one_line = F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" "))
-    words = texts.select(F.explode(F.split(one_line, " ")).alias("word"))
-    counts = words.groupBy(F.pmod(F.hash("word"), F.lit(RARITY_BUCKETS)).alias("bucket")).count()
-    levels = counts.selectExpr("bucket", "array(tinyint(1 + 2 * log2(count))) AS levels")
+    words = lines.selectExpr("explode(hashes) AS word")
+    counts = words.groupBy(F.expr(f"word & {RARITY_BUCKETS - 1} AS bucket")).count().where("count > 1")
+    levels = counts.selectExpr("bucket", "array(tinyint(2 * log2(count))) AS levels")
     pages = levels.groupBy(F.expr(f"bucket - bucket % {_PAGE} AS first")).agg(_laid_out(f"bucket % {_PAGE}", _PAGE))
     return materialize(pages.agg(_laid_out("first", RARITY_BUCKETS)), "word-rarities").scalar()
 
@@ -129,33 +163,16 @@ def _laid_out(position: str, length: int) -> Column:
     return _bound(F.expr(f"concat({parts}, {end})"), filled).alias("levels")
 
 
-def _signatures(texts: DataFrame, rarities: Column, percent: int) -> DataFrame:
-    """Each line with a word: its place, a digest, its number of distinct words, its bitmaps and its prefix.
+def _first_copies(every_line: DataFrame, rarities: Column, percent: int) -> DataFrame:
+    """The first of each group of equal lines, with the ``prefix`` of its ranked words."""
 
-    Every word flips one of 64 bits of ``parity``, and half of the words do the same in ``half_parity``.
-    """
-    lines = texts.select("document", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("number", "line"))
-    hashes = F.transform(_word_set(F.col("line")), lambda word: F.hash(word))
-    # A subquery may not be written inside a lambda. Used once, the optimizer moves it there, and no row carries it.
-    lines = lines.where("trim(line) != ''").withColumn("hashes", hashes).withColumn("rarities", rarities)
-    ranked = F.expr(f"transform(hashes, word -> shiftleft(bigint(rarities[word & {RARITY_BUCKETS - 1}]), 32) + word)")
-    length = F.expr(f"int(size(hashes) * {100 - percent}L div 100 + 1 + size(hashes) div {WORDS_PER_EXTRA})")
-    return lines.select(
-        "document",
-        "number",
-        F.unhex(F.md5("line")).alias("digest"),
-        F.size("hashes").alias("size"),
-        F.expr("aggregate(hashes, 0L, (bits, word) -> bits ^ shiftleft(1L, word)) AS parity"),
-        F.expr("aggregate(hashes, 0L, (bits, word) -> IF(word < 0, bits ^ shiftleft(1L, word), bits)) AS half_parity"),
-        F.slice(F.sort_array(ranked), 1, length).alias("prefix"),
-    )
+    def ranked(word: Column) -> Column:
+        return F.shiftleft(rarities[word.bitwiseAND(RARITY_BUCKETS - 1)].cast("bigint"), 32) + word
 
-
-def _first_copies(every_line: DataFrame) -> DataFrame:
-    """The first of each group of equal lines, with a ``line`` id that rises from earlier to later."""
-    first = F.min(F.struct("document", "number", *_SIGNATURE, "prefix")).alias("first")
-    lines = every_line.groupBy("digest").agg(first).select("first.*")
-    return lines.orderBy("document", "number").withColumn("line", F.monotonically_increasing_id())
+    length = F.expr(f"int(size * {100 - percent}L div 100 + 1 + size div {WORDS_PER_EXTRA})")
+    lines = every_line.withColumn("prefix", F.slice(F.sort_array(F.transform("hashes", ranked)), 1, length))
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy("document", "number"))
+    return lines.drop("hashes").withColumn("copy", copy).where("copy = 1").drop("digest", "copy")
 
 
 def _least_difference(a: str, b: str) -> str:
@@ -175,52 +192,70 @@ def _neighbour_pairs(lines: DataFrame, percent: int) -> DataFrame:
 
     The lines are cut into even ranges first, so that no word's lines have to be sorted by one task.
     """
-    keyed = lines.select(F.element_at("prefix", -1).alias("word"), F.struct("line", *_SIGNATURE).alias("own"))
-    keyed = keyed.repartitionByRange("word", "own.line").withColumn("range", F.spark_partition_id())
-    in_order = Window.partitionBy("range", "word").orderBy("own.line")
-    before = F.array_compact(F.array(*(F.lag("own", back).over(in_order) for back in range(1, NEIGHBOURS + 1))))
-    closest = f"""array_min(transform(filter(before, other -> {_may_match("own", "other", percent)}),
-        other -> struct({_least_difference("own", "other")} AS difference, other.line AS line)))"""
-    pairs = keyed.withColumn("before", before).selectExpr("own.line", f"{closest}.line AS earlier")
-    return pairs.where("earlier IS NOT NULL")
+    order = ["word", "doc_id", "line"]
+    keyed = lines.select(F.element_at("prefix", -1).alias("word"), "document.doc_id", "line", *_SIGNATURE)
+    keyed = keyed.where(_IS_REPEATED).repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    keyed = keyed.withColumn("own", F.struct("line", *_SIGNATURE))
+    in_order = Window.partitionBy("range", "word").orderBy(*order)
+    before = {f"before_{back}": F.lag("own", back).over(in_order) for back in range(1, NEIGHBOURS + 1)}
+    offers = (
+        f"IF({_may_match('own', name, percent)}, struct({_least_difference('own', name)} AS gap, {name}.line), NULL)"
+        for name in before
+    )
+    pairs = keyed.withColumns(before).selectExpr("line", f"least({', '.join(offers)}).line AS other")
+    return pairs.where("other IS NOT NULL")
 
 
-def _meetings(unsettled: DataFrame, lines: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs of an unsettled line and an earlier one that pass all filters on some of this turn's words.
+def _meetings(lines: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of a line and an ``other`` that is no longer, which pass all filters on some of this turn's words.
 
-    ``shared`` counts those words. A match has at least ``needed`` of them over all turns.
+    ``shared`` counts those words; a match has at least ``needed`` of them over all turns. Pairs whose later line
+    is settled are of no use. On a common word two settled lines do not even meet, since they differ in the key.
     """
 
-    def postings(some: DataFrame, name: str) -> DataFrame:
-        exploded = some.selectExpr("line", *_SIGNATURE, "posexplode(prefix) AS (position, word)")
-        return exploded.where(f"pmod(word, {JOIN_TURNS}) = {turn}").alias(name)
+    def overlap(size: str, other_size: str) -> str:
+        return f"((({size} + {other_size}) * {percent}L + {99 + percent}) div {100 + percent})"
 
-    overlap = f"((a.size + b.size) * {percent}L + {99 + percent}) div {100 + percent}"
-    needed = f"least(1 + least(a.size, b.size) div {WORDS_PER_EXTRA}, {overlap})"
-    leaves_room = f"least(a.size - a.position, b.size - b.position) > {overlap} - {needed}"
-    condition = f"a.word = b.word AND {_may_match('a', 'b', percent)} AND b.line < a.line AND {leaves_room}"
-    met = postings(unsettled, "a").join(postings(lines, "b").hint("merge"), F.expr(condition))
-    pairs = met.selectExpr("a.line", "b.line AS earlier", f"{needed} AS needed")
-    return pairs.groupBy("line", "earlier", "needed").agg(F.count("*").alias("shared"))
+    placed_words = "posexplode(prefix) AS (place, word)"
+    postings = lines.selectExpr("line", "document.doc_id", "settled", *_SIGNATURE, placed_words)
+    postings = postings.where(f"pmod(word, {JOIN_TURNS}) = {turn} AND {_IS_REPEATED}")
+    probes = postings.withColumn("word", F.expr(f"IF(settled AND {_IS_COMMON}, ~word, word)"))
+    # Against lines at least as long as itself, a line needs only a shorter prefix.
+    indexed = postings.where(f"size - place >= {overlap('size', 'size')} - size div {WORDS_PER_EXTRA}")
+    keys = f"explode(IF(NOT settled AND {_IS_COMMON}, array(word, ~word), array(word)))"
+
+    needed = f"least(1 + b.size div {WORDS_PER_EXTRA}, {overlap('a.size', 'b.size')})"
+    condition = f"""a.word = b.word AND {_may_match("a", "b", percent)}
+        AND (a.size > b.size OR a.size = b.size AND a.line > b.line)
+        AND least(a.size - a.place, b.size - b.place) > {overlap("a.size", "b.size")} - {needed}
+        AND (a.settled AND (b.settled OR a.doc_id > b.doc_id) OR b.settled AND b.doc_id > a.doc_id) IS NOT TRUE"""
+    met = probes.alias("a").join(indexed.withColumn("word", F.expr(keys)).alias("b").hint("merge"), F.expr(condition))
+    pairs = met.selectExpr("a.line", "b.line AS other", f"{needed} AS needed")
+    return pairs.groupBy("line", "other", "needed").agg(F.count("*").alias("shared"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
     """The later ``line`` of those pairs whose words are in fact similar."""
-    ends = pairs.selectExpr("explode(array(line, earlier)) AS line").distinct()
+    pairs = materialize(pairs, "candidate-pairs")
+    ends = pairs.selectExpr("explode(array(line, other)) AS line").distinct()
     wanted = lines.join(ends, "line", "left_semi").groupBy("document")
-    wanted = materialize(wanted.agg(F.collect_list(F.struct("line", "number")).alias("wanted")), "wanted-lines")
+    wanted = materialize(wanted.agg(F.collect_list(F.struct("number", "line")).alias("wanted")), "wanted-lines")
 
     def picked(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda one: F.struct(one["line"], _spaced(all_lines[one["number"]])))
+        return F.transform("wanted", lambda one: one.withField("text", _spaced(all_lines[one["number"]])))
 
     holders = lookup(texts, wanted, ["document"], "inner", hot=repeated)
-    spelt = holders.select(F.inline(_bound(F.split("text", "\n"), picked))).toDF("line", "own")
-    spelt = materialize(spelt.distinct(), "spelt-lines")
-    both = lookup(pairs, spelt, ["line"], "inner", spread_by=["earlier"])
-    both = lookup(both, spelt.toDF("earlier", "other"), ["earlier"], "inner", sample_from=pairs, spread_by=["line"])
-    sets = both.select("line", _word_set(F.col("own")).alias("own"), _word_set(F.col("other")).alias("other"))
-    is_similar = f"size(array_intersect(own, other)) * {100 + percent}L >= (size(own) + size(other)) * {percent}L"
-    return sets.groupBy("line").agg(F.expr(f"bool_or({is_similar}) AS matches")).where("matches").select("line")
+    spelt = holders.select("document", F.inline(_bound(F.split("text", "\n"), picked))).distinct()
+    spelt = materialize(spelt.selectExpr("line", "struct(document, number, line) AS place", "text"), "spelt-lines")
+    others = spelt.toDF("other", "other_place", "other_text")
+    both = lookup(pairs, spelt, ["line"], "inner", spread_by=["other"])
+    sets = lookup(both, others, ["other"], "inner", sample_from=pairs, spread_by=["line"]).selectExpr(
+        "greatest(place, other_place) AS later",
+        "array_except(split(text, ' '), array('')) AS ours",
+        "array_except(split(other_text, ' '), array('')) AS theirs",
+    )
+    is_similar = f"size(array_intersect(ours, theirs)) * {100 + percent}L >= (size(ours) + size(theirs)) * {percent}L"
+    return sets.groupBy("later").agg(F.expr(f"bool_or({is_similar}) AS matches")).where("matches").select("later.line")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
