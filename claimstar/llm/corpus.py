@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimstar.session import shuffle_partitions
+from claimstar.storage.scratch import materialize_with
 
 # Python works on this much text at a time, or on one document if that is longer.
 SLICE_BYTES = 1 << 21
@@ -65,6 +66,13 @@ def rewritten(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def drawn(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` distinct rows of smallest hash, or all. Only about twice as many reach the task that picks them."""
+    rows, count = materialize_with(rows.distinct(), "draw", F.count("*"))
+    chance = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1) / 2.0**63
+    return rows.where(chance * count < 2 * size + 100).orderBy(chance).limit(size)
+
+
 def group_count(spark: SparkSession, total: int | None, per_group: int) -> int:
     """Into how many groups to hash ``total`` items so that each has at most about ``per_group`` and no task is idle."""
     return max(shuffle_partitions(spark), (total or 0) // per_group + 1)

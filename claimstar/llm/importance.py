@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.llm.corpus import measured_by, read_corpus_table, sliced, text_or_empty
+from claimstar.llm.corpus import drawn, measured_by, read_corpus_table, sliced, text_or_empty
 from claimstar.llm.words import split_words, windows
 from claimstar.operators.ordered import running_totals
 from claimstar.storage.scratch import materialize
@@ -84,7 +84,7 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
 
 def labelled_good(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TARGET_DOCUMENTS) -> DataFrame:
     """The documents of ``quality`` 1, or a random ``max_documents`` of them, whose ids can then be broadcast."""
-    ids = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    ids = drawn(labels.where("quality = 1").select("doc_id"), max_documents)
     return docs.join(F.broadcast(ids), "doc_id", "left_semi")
 
 

@@ -34,7 +34,8 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
     raw = documents(spark, enumerate(texts))
     models = [Counter(bucket for text in some for bucket in buckets_of(text)) for some in (texts[:4], texts)]
     in_target, in_raw = ([model[bucket] / model.total() + SMOOTHING / 50 for bucket in range(50)] for model in models)
-    expected = [sum(math.log(in_target[bucket] / in_raw[bucket]) for bucket in buckets_of(text)) or None for text in texts]
+    ratios = np.divide(in_target, in_raw)
+    expected = [sum(math.log(ratios[bucket]) for bucket in buckets_of(text)) or None for text in texts]
     drawn = sorted(tuples(resample(raw, fit_log_ratios(raw.where("doc_id < 4"), raw, 50), 5)))
     assert [row[2] for row in drawn] == pytest.approx(expected)
     assert [row[3] for row in drawn if row[2] is None] == [17, 18, 19]
