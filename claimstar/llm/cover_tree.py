@@ -95,7 +95,7 @@ class Search:
             waiting += self._visit(*waiting.pop())
 
     def _visit(self, node: int, frontier: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        """Descend the data tree until it is finer than this query node, and hand what is left to the node's children."""
+        """Descend the data tree until it is finer than this query node, and hand the rest to the node's children."""
         queries, data = self._queries, self._data
         group = slice(queries.start[node], queries.stop[node])
         is_leaf = group.stop - group.start <= LEAF_POINTS

@@ -55,7 +55,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     leaders = leaders.select(F.struct("digest", F.col("first_id").alias("id")).alias(key), F.lit(True).alias(is_leader))
     identity = F.struct(text_digest().alias("digest"), F.col("doc_id").cast("bigint").alias("id"))
     others = (F.col(quoted(name)).cast("string").asc_nulls_last() for name in docs.columns if name != "text")
-    ranked = docs.withColumn(key, identity).withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
+    among_repeats = Window.partitionBy(key).orderBy(*others)
+    ranked = docs.withColumn(key, identity).withColumn(rank, F.row_number().over(among_repeats))
     marked = ranked.where(F.col(rank) == 1).join(leaders, key, "left")
     return marked.where(F.col(is_leader) | ~has_words()).drop(key, rank, is_leader)
 

@@ -91,7 +91,7 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 
 
 def profiles(texts: list[str], dimensions: int, ngram_letters: int) -> np.ndarray:
-    """A row for each text. An n-gram that it has c times counts 1 + floor(log2(c)), so that no repeat drowns the rest."""
+    """A row for each text. An n-gram that it has c times counts 1 + floor(log2(c)), so no repeat drowns the rest."""
     return _bundled(*_weighted_ngrams(texts, dimensions, ngram_letters))
 
 

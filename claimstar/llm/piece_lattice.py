@@ -66,7 +66,8 @@ class Lattice:
         """The pieces that may cover the character before a cut. The start of the text has one empty state."""
         starts = range(max(cut - self.longest, 0), cut)
         spans = ((start, stop) for start in starts for stop in range(cut, min(start + self.longest, len(text)) + 1))
-        return [(start, stop) for start, stop in spans if stop - start == 1 or text[start:stop] in self._ids] or [(0, 0)]
+        pieces = [(start, stop) for start, stop in spans if stop - start == 1 or text[start:stop] in self._ids]
+        return pieces or [(0, 0)]
 
     def transfer(self, text: str, start: int, stop: int) -> np.ndarray:
         """The matrix between two cuts, up to a constant, which no choice depends on."""

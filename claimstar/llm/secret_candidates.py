@@ -13,9 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_PEM_LABEL = "[A-Z ]{0,20}PRIVATE KEY"
+
 # The first group is the candidate. Where two overlap, the earlier kind counts. Both RE2 and Python read these.
 PATTERNS = {
-    "private key": r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]{32,}-----END [A-Z ]{0,20}PRIVATE KEY-----)",
+    "private key": rf"(-----BEGIN {_PEM_LABEL}-----[A-Za-z0-9+/=\s\\]{{32,}}-----END {_PEM_LABEL}-----)",
     "URL password": r"://[^\s:/@]{1,64}:([^\s/@]{4,128})@",
     "assigned value": r"""(?i:password|passwd|pwd|secret|token|[a-z]_?key)["']? {0,3}[:=] {0,3}["']?([^\s"',;]{6,})""",
     "long token": r"([A-Za-z0-9_+/-]{16,}(?:\.[A-Za-z0-9_-]{16,}){0,2}={0,2})",

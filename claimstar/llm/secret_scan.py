@@ -96,7 +96,8 @@ def finding_features(findings: DataFrame, dictionary: Dictionary) -> DataFrame:
         rows = zip(*(column.to_pylist() for column in columns))
         return {"features": [np.array(features(*row, dictionary), np.float64) for row in rows]}
 
-    described = measured_by(describe, "features array<double>", *map(text_or_empty, ("value", "before", "after", "path")))
+    texts = map(text_or_empty, ("value", "before", "after", "path"))
+    described = measured_by(describe, "features array<double>", *texts)
     label = F.col("is_secret").cast("double").alias("label")
     return findings.select(array_to_vector(described["features"]).alias("features"), label)
 

@@ -9,6 +9,7 @@ chunk, whose end states are known beforehand, so it is never shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -51,8 +52,9 @@ def encode(
     def chunks_with_matrices() -> DataFrame:
         long = texts.where(~is_short).withColumn("document", F.monotonically_increasing_id())
         added = "chunk bigint, text string, start bigint, stop bigint"
-        cut = _mapped(long, model, lambda lattice, batch: _cut(lattice, batch, chunk_chars), ["kept", "document"], added)
-        return _mapped(cut.repartition("document", "chunk"), model, _transfer, cut.columns, "matrix array<array<double>>")
+        cut = _mapped(long, model, partial(_cut, chunk_chars=chunk_chars), ["kept", "document"], added)
+        spread = cut.repartition("document", "chunk")
+        return _mapped(spread, model, _transfer, cut.columns, "matrix array<array<double>>")
 
     chunks = materialize_outcome(spark, "chunks", chunks_with_matrices)
     matrices = chunks.select("document", "chunk", "matrix").groupBy("document")
@@ -131,7 +133,7 @@ def _transfer(lattice: Lattice, batch: pa.RecordBatch) -> pa.RecordBatch:
 def _scan(chunks: pa.Table) -> pa.Table:
     chunks = chunks.sort_by("chunk")
     states = best_states(list(map(np.array, chunks["matrix"].to_pylist())))
-    return pa.table({"document": chunks["document"], "chunk": chunks["chunk"], "entry": states[:-1], "exit": states[1:]})
+    return chunks.drop_columns("matrix").append_column("entry", [states[:-1]]).append_column("exit", [states[1:]])
 
 
 def _backtrace(lattice: Lattice, batch: pa.RecordBatch) -> pa.RecordBatch:

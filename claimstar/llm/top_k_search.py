@@ -43,7 +43,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, scale: in
     offering = vectors.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     meetings = asking.groupBy("query_block", "vector_block").cogroup(offering.groupBy("query_block", "vector_block"))
     found = meetings.applyInArrow(
-        lambda asked, offered: _search(asked, offered, k, scale), "row bigint, query_id bigint, vec_id bigint, score bigint"
+        lambda asked, offered: _search(asked, offered, k, scale),
+        "row bigint, query_id bigint, vec_id bigint, score bigint",
     )
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

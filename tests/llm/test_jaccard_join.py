@@ -61,7 +61,8 @@ def test_trees_find_exactly_the_similar_pairs(sets, percent):
 def test_trees_prune_most_pairs_of_unrelated_sets(monkeypatch):
     compared, test = [], signature_tree._may_be_similar
     monkeypatch.setattr(signature_tree, "_may_be_similar", lambda *args: compared.append(len(args[2])) or test(*args))
-    a, _ = similar_sets(leaves([set(range(number // 2 * 20, number // 2 * 20 + 20)) for number in range(512)]), None, 75)
+    twins = [set(range(number // 2 * 20, number // 2 * 20 + 20)) for number in range(512)]
+    a, _ = similar_sets(leaves(twins), None, 75)
     assert len(a) == 256
     assert sum(compared) < 512 * 4
 
@@ -78,7 +79,8 @@ def test_groups_chains_and_odd_rows_equal_brute_force(spark, at_scale, monkeypat
         *chain,
         *(edited(chance, popular, chance.randint(0, 6)) for _ in range(150)),
         *(f"{prose(chance, chance.randint(1, 60))}\n{passage}" for _ in range(60)),
-        *("a b c d e f g", "A B C D E F G H", "p q r s t u", "p q r s t u v", "two words", "TWO\nwords", "x " * 9, "x " * 5),
+        *("a b c d e f g", "A B C D E F G H", "p q r s t u", "p q r s t u v"),
+        *("two words", "TWO\nwords", "x " * 9, "x " * 5),
     ]
     chance.shuffle(texts)
     rows = [*enumerate(texts, -5), (None, popular), (None, "has no id"), (0, texts[5]), (0, "shares an id")]
@@ -87,7 +89,8 @@ def test_groups_chains_and_odd_rows_equal_brute_force(spark, at_scale, monkeypat
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(random.Random(0), 300_000)
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (7, None), (8, None), (9, " "), (None, "a")]
+    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text)]
+    rows += [(7, None), (8, None), (9, " "), (None, "a")]
     docs = documents(spark, rows).withColumns({name: F.lit(1) for name in ("identity", "rank", "digest", "size")})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

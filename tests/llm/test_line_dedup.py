@@ -43,7 +43,8 @@ def test_lines_around_the_threshold_equal_brute_force(spark, at_scale, percent):
 def test_a_removed_line_still_removes_later_ones_and_columns_survive(spark):
     docs = documents(spark, [(2, "a b c d e f\nA  B\tc d\r"), (1, "a b c d\n\na b c d e\na b c")])
     docs = docs.withColumns({name: F.lit(7) for name in ("n_chars", "document", "numbers", "line", "removed_lines")})
-    assert tuples(remove_repeated_lines(docs)) == [(1, "a b c d\n\na b c", 14, 7, 7, 7, [2]), (2, "", 0, 7, 7, 7, [0, 1])]
+    cleaned = tuples(remove_repeated_lines(docs))
+    assert cleaned == [(1, "a b c d\n\na b c", 14, 7, 7, 7, [2]), (2, "", 0, 7, 7, 7, [0, 1])]
 
 
 def test_very_many_lines_and_a_very_long_one(spark):

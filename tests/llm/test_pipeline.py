@@ -15,7 +15,7 @@ from tests.support import ordered, tuples
 
 
 def with_document_columns(docs):
-    return docs.withColumns({"lang": F.lit(None).cast("string"), "source": F.lit("web"), "n_chars": F.lit(0).cast("long")})
+    return docs.selectExpr("*", "string(NULL) AS lang", "'web' AS source", "0L AS n_chars")
 
 
 def test_each_stage_takes_effect_and_clean_documents_pass(spark):

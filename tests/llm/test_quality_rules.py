@@ -30,7 +30,8 @@ def test_counts_equal_plain_python(spark):
     chance = random.Random(0)
     passage = prose(chance, 15)
     at_limit, over_limit = (f"{passage} {prose(chance, between)}\n{passage}" for between in (70, 69))
-    texts = [*ODD_TEXTS, passage, passage, at_limit, over_limit, "a " * 8, "a " * 9, prose(chance, 19), prose(chance, 20)]
+    texts = [*ODD_TEXTS, passage, passage, at_limit, over_limit, "a " * 8, "a " * 9]
+    texts += [prose(chance, 19), prose(chance, 20)]
     rows = [*enumerate(texts), (None, prose(chance, 400_000)), (3, "one")]
     judged = judge_quality(documents(spark, rows).coalesce(1))
     assert tuples(judged.select(COUNTS)) == ordered(plain_counts(*row) for row in rows)

@@ -58,7 +58,8 @@ def test_the_product_is_associative():
 def test_small_chunks_give_the_ids_of_the_whole_text(spark, model_path, at_scale):
     chance = random.Random(0)
     unbroken = ["a" * 1001, "=" * 333, "x" + " " * 200 + "y", "ab" * 300, "漢字😀\U0010fffd" * 60, "é" * 40]
-    texts = [*ODD_TEXTS, *unbroken, prose(chance, 3000), prose(chance, 500).replace(" ", ""), "\n".join(ODD_TEXTS[1:]) * 9]
+    texts = [*ODD_TEXTS, *unbroken, prose(chance, 3000), prose(chance, 500).replace(" ", "")]
+    texts.append("\n".join(ODD_TEXTS[1:]) * 9)
     rows = [*enumerate(texts), (None, texts[-1]), (9, texts[9])]
     docs = documents(spark, rows).withColumns({name: F.lit("old") for name in ("ids", "kept", "chunk")})
     processor = SentencePieceProcessor(model_file=model_path)

@@ -33,7 +33,8 @@ def test_impossible_tables_are_refused(shards, size):
 
 def test_odd_rows_are_placed_by_the_table_and_written(spark, tmp_path, at_scale):
     rows = [*enumerate([*ODD_TEXTS, "long " * 500_000], -4), (None, "a"), (None, "b"), (1, "again"), (1, "again")]
-    assigned = assign_shards(documents(spark, rows).withColumns({"slot": F.lit("old"), "shard": F.lit(0)}), "abc", size=101)
+    docs = documents(spark, rows).withColumns({"slot": F.lit("old"), "shard": F.lit(0)})
+    assigned = assign_shards(docs, "abc", size=101)
     assert "Exchange hashpartitioning" not in assigned._jdf.queryExecution().executedPlan().toString()
     written, table = tuples(write_shards(assigned, str(tmp_path / "shards"))), lookup_table("abc", 101)
     assert ordered(row[:2] for row in written) == ordered(rows)

@@ -1,6 +1,7 @@
 """The search against all inner products in Python integers, and the shape and pruning of the trees."""
 
 import math
+from operator import mul
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def brute_force(queries, vectors, k: int) -> list[tuple]:
 
     found, vectors = [], usable(vectors)
     for query_id, query in usable(queries):
-        scores = ((sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id)
+        scores = ((sum(map(mul, query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id)
         best = sorted((-max(min(score, 2**63 - 1), 1 - 2**63), vec_id) for score, vec_id in scores)[:k]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best, 1)]
     return ordered(found)
@@ -71,4 +72,5 @@ def test_fewer_vectors_than_asked_for_and_none(spark):
 
 def test_the_sample_embeddings_equal_brute_force(spark, sample_dir):
     rows = tuples(read_corpus_table(spark, sample_dir, "embeddings").select("vec_id", "embedding"))
-    assert tuples(cover_tree_search(spark, sample_dir)) == brute_force([row for row in rows if row[0] % 50 == 0], rows, 5)
+    queries = [row for row in rows if row[0] % 50 == 0]
+    assert tuples(cover_tree_search(spark, sample_dir)) == brute_force(queries, rows, 5)
