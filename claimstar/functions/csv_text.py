@@ -2,7 +2,8 @@
 
 Spark's CSV reader needs one schema for all files, and cannot tell an absent last field from an empty
 one. These expressions keep each record's own number of fields. The dialect is RFC 4180: commas, LF or
-CRLF, doubled quotes inside quotes, and no meaning for a backslash.
+CRLF, doubled quotes inside quotes, and no meaning for a backslash. In addition, a quote is an ordinary
+character in a field that does not begin with one.
 """
 
 from __future__ import annotations
@@ -14,15 +15,29 @@ from claimstar.functions.values import MISSING_TOKENS, literals, present_expr, q
 BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear, and off the JVM's stack, however long a field is.
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD = rf'(?:{_QUOTED_FIELD}|[^",]*+)'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED_FIELD = f'"{_IN_QUOTES}"'
+_FIELD = rf'(?:{_QUOTED_FIELD}|(?!")[^,]*+)'
+_FIELD_IN_TEXT = rf'(?:{_QUOTED_FIELD}?)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD_IN_TEXT}(?:,{_FIELD_IN_TEXT})*+"
 
 
 def _without_mark(text: str) -> str:
     return f"IF(startswith({text}, '{BYTE_ORDER_MARK}'), substr({text}, 2), {text})"
 
 
+def lines_expr(text: str) -> str:
+    """SQL for the lines of a file's text, without byte-order mark or line feeds."""
+    return f"split({_without_mark(text)}, chr(10))"
+
+
+def ends_in_quotes_expr(line: str, begins_inside: bool) -> str:
+    """SQL for whether a line ends inside a quoted field, given whether it begins inside one."""
+    closed_field = rf'(?:{_QUOTED_FIELD}|(?!"))[^,]*+,'
+    text = f"""'"' || {line}""" if begins_inside else line
+    return rf"""IF(contains({line}, '"'), ({text}) RLIKE r'^(?:{closed_field})*+"{_IN_QUOTES}\z', {begins_inside})"""
+
+
 def records_expr(text: str) -> str:
     """SQL for the records of a file's text, without byte-order mark, line ends or empty lines."""
     return f"regexp_extract_all({_without_mark(text)}, r'{_RECORD}', 0)"
@@ -41,7 +56,7 @@ def fields_expr(record: str) -> str:
 
 
 def well_quoted_expr(record: str) -> str:
-    """SQL for whether every quote of a record opens a field, closes one, or is doubled inside one."""
+    """SQL for whether every field of a record that begins with a quote ends with its closing quote."""
     return rf"""(NOT contains({record}, '"') OR {record} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z')"""
 
 
@@ -53,9 +68,14 @@ def line_expr(fields: str) -> str:
 
 
 def wanted_names_expr(header: str, wanted: Iterable[Sequence[str]]) -> str:
-    """SQL for the name under which a header holds each wanted column: the first of its names there, or null."""
+    """SQL for the name under which a header holds each wanted column: the first of its names there, or null.
+
+    A name in another letter case counts only if none is there as it is.
+    """
     choices = ", ".join(f"array({literals(names)})" for names in wanted)
-    return f"transform(array({choices}), choices -> get(array_intersect(choices, {header}), 0))"
+    in_any_case = f"filter({header}, title -> array_contains(choices, upper(title)))"
+    found = f"coalesce(get(array_intersect(choices, {header}), 0), get({in_any_case}, 0))"
+    return f"transform(array({choices}), choices -> {found})"
 
 
 def places_expr(header: str, names: str) -> str:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.values import amount, present
 from claimstar.operators.lookup import lookup
-from claimstar.sources.csv_files import pick_columns, read_csv_file, read_csv_folder, reject_faulty_files
+from claimstar.sources.csv_files import as_written, pick_columns, read_csv_file, read_csv_folder, reject_faulty_files
 from claimstar.sources.extracts import read_table
 from claimstar.sources.layouts import header_name
 from claimstar.sources.named_files import restore_folder
@@ -22,6 +22,8 @@ from claimstar.warehouse.star import LoadReport, Warehouse
 REJECTED_FILES = "rejected_files"
 FAILED_FILES = "failed_files"
 
+_AS_LINEAGE = {"file_path": "source", "record_no": "row_no"}
+
 
 class StrictLoadError(ValueError):
     """A flat file holds something that cannot be read, so none of it was loaded."""
@@ -60,7 +62,7 @@ def _header_names(aliases: Mapping[str, str] | None = None) -> dict[str, list[st
 
 def _sound_rows(records: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     accepted, rejected = reject_faulty_files(pick_columns(records, SOURCE_COLUMNS, rules.missing))
-    return accepted.withColumnsRenamed({"file_path": "source", "record_no": "row_no"}), rejected
+    return accepted.withColumnsRenamed(_AS_LINEAGE), rejected
 
 
 def load_folder(
@@ -102,21 +104,44 @@ def _flat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "claim_flat").withColumnRenamed("file_name", "source")
 
 
-def load_flat_rows(rows: DataFrame, warehouse: Warehouse, batch: str | None = None) -> LoadReport:
+def load_flat_rows(rows: DataFrame, warehouse: Warehouse, batch: str | None = None, **reports: DataFrame) -> LoadReport:
     """Load the rows of many flat files, named in ``source``, each file whole or not at all.
 
-    Files that fail are listed in the warehouse's table ``failed_files``.
+    Files that fail are listed in the warehouse's table ``failed_files``, in one commit with further ``reports``.
     """
     failed = materialize(unreadable_files(rows), "failed-files")
     sound = lookup(rows, failed.select("source"), ["source"], "left_anti")
-    return warehouse.load(conform(sound, STRICT), batch, reports={FAILED_FILES: failed})
+    return warehouse.load(conform(sound, STRICT), batch, reports={FAILED_FILES: failed, **reports})
+
+
+def load_flat_folder(
+    spark: SparkSession, folder: str, location: str, batch: str | None = None, **reading
+) -> LoadReport:
+    """Load a folder's CSV files strictly, each whole or not at all. ``reading`` goes to ``read_csv_folder``.
+
+    Files that are no sound CSV are listed in ``rejected_files``, and those with a bad value in ``failed_files``.
+    """
+    records = read_csv_folder(spark, folder, _header_names(), header_rule=as_written, **reading)
+    rows, rejected = _sound_rows(records, STRICT)
+    return load_flat_rows(rows, Warehouse(spark, location), batch, **{REJECTED_FILES: rejected})
+
+
+def read_flat_file(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The ``file_path``, ``record_no`` and named extract columns of one CSV file of any size, all as text.
+
+    Only empty text becomes null. Raises StrictLoadError if the file is no sound CSV.
+    """
+    records = read_csv_file(spark, path, {column: [header_name(column)] for column in columns})
+    rows, rejected = reject_faulty_files(pick_columns(records, columns, STRICT.missing))
+    if fault := rejected.first():
+        place = f"record {fault.record_no}" if fault.record_no else "the header"
+        raise StrictLoadError(f"{path}: {place} has {fault.problem}")
+    return rows
 
 
 def flat_file_facts(spark: SparkSession, path: str) -> DataFrame:
     """The conformed facts of one CSV file under the strict rules. Raises StrictLoadError if any of it is unreadable."""
-    rows, rejected = _sound_rows(read_csv_file(spark, path, _header_names()), STRICT)
-    if fault := rejected.first():
-        raise StrictLoadError(f"{path}: record {fault.record_no} has {fault.problem}")
+    rows = read_flat_file(spark, path, SOURCE_COLUMNS).withColumnsRenamed(_AS_LINEAGE)
     if fault := unreadable_files(rows).first():
         raise StrictLoadError(f"{path}: cannot read {fault.raw_text!r} in column {fault.column_name}")
     return conform(rows, STRICT)

@@ -9,8 +9,8 @@ The readers give one row per data record:
 ``fields``     the record's own fields, as text
 ``problem``    why the record makes its file unusable, else null
 
-A file of up to ``WHOLE_FILE_BYTES`` is parsed by the task that reads it. A larger one is
-read split by split (:mod:`claimstar.sources.csv_splits`).
+A header that cannot be read gives a row too, with ``record_no`` 0 and only its problem. Files of every
+size are read split by split (:mod:`claimstar.sources.csv_splits`).
 """
 
 from __future__ import annotations
@@ -23,24 +23,25 @@ from pyspark.sql import functions as F
 
 from claimstar.functions import csv_text
 from claimstar.functions.text import loaded_name_expr
-from claimstar.functions.values import MISSING_TOKENS, quoted
+from claimstar.functions.values import MISSING_TOKENS
 from claimstar.operators.lookup import lookup, measured
-from claimstar.session import shuffle_partitions
+from claimstar.session import configured
 from claimstar.sources.csv_splits import records_from_lines
-from claimstar.sources.named_files import percent_decoded_expr, unescaped_path_expr
+from claimstar.sources.named_files import copy_escaped, percent_decoded_expr, unescaped_path_expr
 from claimstar.storage import commits, paths
-from claimstar.storage.scratch import materialize
+from claimstar.storage.scratch import materialize, scratch_location
 
 CSV_GLOB = "*.[cC][sS][vV]"
+_HIDING_MARKS = ("_", ".")
 
 TOO_MANY_FIELDS = "more fields than the header"
 BROKEN_QUOTING = "broken quoting"
 NOT_UTF8 = "bytes that are not UTF-8"
 
-WHOLE_FILE_BYTES = 32 << 20
-
-# A record of this size is taken for a quote that was never closed, and its file is rejected.
-RUNAWAY_RECORD_BYTES = 256 << 20
+# Spark's own figure would cut no file into pieces below 4 MB, and give a task only a few dozen files however small.
+_SMALL_PIECES = {"spark.sql.files.openCostInBytes": str(1 << 17)}
+# Left alone, Spark would start a task to look at each file.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 HeaderRule = Callable[[str], str]
 
@@ -53,21 +54,15 @@ def is_drop_file(column: str = "file_path") -> Column:
     return F.col(column).rlike(r"^[^/]*\.[cC][sS][vV]\z")
 
 
-def parse_files(
-    files: DataFrame, wanted: Wanted = None, header_rule: HeaderRule = loaded_name_expr, spread: bool = False
-) -> DataFrame:
-    """The data records of files given as rows with a ``file_text``. Their other columns are kept.
+def as_written(title: str) -> str:
+    """The header rule that changes nothing."""
+    return title
 
-    With ``spread``, records are dealt over all tasks before they are split into fields, as very long texts need.
-    """
-    kept = [name for name in files.columns if name != "file_text"]
-    texts = f"{csv_text.records_expr('file_text')} AS records"
-    split = files.selectExpr(*map(quoted, kept), texts, "is_valid_utf8(file_text) AS is_utf8")
-    described = _with_layout(split.withColumn("header", F.get("records", 0)), wanted, header_rule)
-    records = described.select("*", F.expr("posexplode(slice(records, 2, size(records))) AS (place, record)"))
-    if spread:
-        records = records.repartition(shuffle_partitions(files.sparkSession), *kept, "place")
-    return _with_fields(records.withColumn("record_no", F.expr("place + 1L")), kept)
+
+def parse_texts(files: DataFrame) -> DataFrame:
+    """The data records of files given as rows of (``file_path``, ``file_text``), with trimmed upper-case names."""
+    lines = files.selectExpr("file_path", "0L AS split", f"explode({csv_text.lines_expr('file_text')}) AS line")
+    return _parse(lines, None, loaded_name_expr)
 
 
 def read_csv_folder(
@@ -76,59 +71,60 @@ def read_csv_folder(
     wanted: Wanted = None,
     subfolders: bool = False,
     escaped_names: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    header_rule: HeaderRule = loaded_name_expr,
 ) -> DataFrame:
-    """The data records of a folder's ``.csv`` files, with trimmed upper-case header names.
+    """The data records of a folder's ``.csv`` files, by default with trimmed upper-case header names.
 
     ``escaped_names`` undoes the escapes in the names of files that this library wrote. Where the converter
-    or the generator keeps its output, the latest one is read with all its subfolders. Raises
-    FileNotFoundError if there is no CSV file, and ValueError if one has a name that Spark cannot read.
+    or the generator keeps its output, the latest one is read with all its subfolders. Subfolders whose names
+    begin with an underscore or a dot are never read. Raises FileNotFoundError if there is no CSV file.
     """
     if (latest_output := commits.current_folder(spark, folder)) != folder:
         folder, subfolders, escaped_names = latest_output, True, True
     folder = paths.qualified(spark, folder)
     if not paths.exists(spark, folder):
         raise FileNotFoundError(f"no folder {folder}")
-    if hidden := paths.names_in(spark, folder, f"_{CSV_GLOB}", files_only=True):
-        raise ValueError(f"Spark skips files whose names begin with an underscore; rename {hidden[0]} in {folder}")
-
-    name = unescaped_path_expr(_relative_path_expr(folder)) if escaped_names else _relative_path_expr(folder)
-
-    def scan(source: str) -> DataFrame:
-        reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter=CSV_GLOB, lineSep="\n")
-        files = reader.load(_without_globbing(folder)).withColumn("file_path", F.expr(name))
-        return files if subfolders else files.where(is_drop_file())
-
-    listing, cores = scan("binaryFile"), spark.sparkContext.defaultParallelism
-    files, large_files, longest_whole = listing.coalesce(cores).selectExpr(
-        "count(*)",
-        f"count_if(length > {whole_file_bytes})",
-        f"coalesce(max(length) FILTER (WHERE length <= {whole_file_bytes}), 0)",
-    ).first()
-    if not files and not paths.names_in(spark, folder, CSV_GLOB, files_only=True):
+    if not subfolders and not paths.has_match(spark, folder, CSV_GLOB):
+        raise FileNotFoundError(f"no CSV file in {folder}")
+    scan = _scan(spark, [paths.without_globbing(folder) + ("" if subfolders else f"/{CSV_GLOB}")], CSV_GLOB)
+    hidden = hidden_files(spark, folder, subfolders)
+    if subfolders and not hidden and not scan.inputFiles():
         raise FileNotFoundError(f"no CSV file in {folder}")
-    # Spark gives a task only a few dozen files however small they are, and each task would write a file of its own.
-    listing = listing.coalesce(max(cores, min(files, files * longest_whole // WHOLE_FILE_BYTES)))
-    return _read(listing, scan("text") if large_files else None, whole_file_bytes, wanted, loaded_name_expr)
+    lines = _lines(scan, folder, escaped_names).where(F.lit(subfolders) | is_drop_file())
+    return _parse(_with_hidden(lines, folder, hidden), wanted, header_rule)
 
 
-def read_csv_file(
-    spark: SparkSession, path: str, wanted: Wanted = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+def read_csv_files(
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    wanted: Wanted = None,
+    header_rule: HeaderRule = loaded_name_expr,
 ) -> DataFrame:
-    """The data records of one file, under its header as it is written; only letter case is ignored."""
-    path = paths.qualified(spark, path)
+    """The data records of the named files of a folder."""
+    folder = paths.qualified(spark, folder)
+    visible = [paths.without_globbing(f"{folder}/{name}") for name in names if not name.startswith(_HIDING_MARKS)]
+    lines = _lines(_scan(spark, visible), folder, escaped_names=False)
+    hidden = [name for name in names if name.startswith(_HIDING_MARKS)]
+    return _parse(_with_hidden(lines, folder, hidden), wanted, header_rule)
+
+
+def read_csv_file(spark: SparkSession, path: str, wanted: Wanted = None) -> DataFrame:
+    """The data records of one file, under its header as it is written."""
     if not paths.exists(spark, path):
         raise FileNotFoundError(f"no file {path}")
-    if path.rpartition("/")[2].startswith(("_", ".")):
-        raise ValueError(f"Spark skips files whose names begin with an underscore or a dot; rename {path}")
+    folder, _, name = paths.qualified(spark, path).rpartition("/")
+    return read_csv_files(spark, folder, [name], wanted, as_written)
 
-    def scan(source: str) -> DataFrame:
-        file = spark.read.load(_without_globbing(path), source, lineSep="\n")
-        return file.withColumn("file_path", F.expr(percent_decoded_expr("_metadata.file_name")))
 
-    listing = scan("binaryFile")
-    is_large = not listing.where(F.col("length") > whole_file_bytes).select("length").isEmpty()
-    return _read(listing, scan("text") if is_large else None, whole_file_bytes, wanted, "upper({})".format)
+def hidden_files(spark: SparkSession, folder: str, subfolders: bool = False) -> list[str]:
+    """The relative paths of the CSV files that Spark would pass over for the first character of their names."""
+    marks, below, found = "".join(_HIDING_MARKS), "", []
+    while not below or subfolders and paths.has_match(spark, folder, f"{below}*"):
+        found += paths.matching_files(spark, folder, f"{below}[{marks}]{CSV_GLOB}")
+        found += paths.matching_files(spark, folder, below + CSV_GLOB.removeprefix("*"))
+        below += f"[^{marks}]*/"
+    return found
 
 
 def pick_columns(records: DataFrame, wanted: Iterable[str], missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -166,23 +162,38 @@ def _relative_path_expr(folder: str) -> str:
     return percent_decoded_expr(f"regexp_replace(_metadata.file_path, '{scheme_host_and_folder}', '')")
 
 
-def _without_globbing(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _scan(spark: SparkSession, patterns: Sequence[str], names: str = "*") -> DataFrame:
+    listing_tasks = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    with configured(spark, listing_tasks):
+        return spark.read.load(list(patterns), "text", lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
 
 
-def _read(
-    listing: DataFrame, lines: DataFrame | None, whole_file_bytes: int, wanted: Wanted, header_rule: HeaderRule
-) -> DataFrame:
-    small = listing.where(F.col("length") <= whole_file_bytes)
-    records = parse_files(small.selectExpr("file_path", "CAST(content AS STRING) AS file_text"), wanted, header_rule)
-    if lines is None:
-        return records
-    texts = records_from_lines(lines.where(F.col("_metadata.file_size") > whole_file_bytes), RUNAWAY_RECORD_BYTES)
-    texts = texts.withColumn("is_utf8", F.is_valid_utf8("record"))
-    headers = texts.where("record_no = 0").selectExpr("file_path", "record AS header", "is_utf8")
-    layouts = measured(_with_layout(headers, wanted, header_rule).drop("is_utf8"), "csv-headers")
+def _lines(scan: DataFrame, folder: str, escaped_names: bool) -> DataFrame:
+    name = unescaped_path_expr(_relative_path_expr(folder)) if escaped_names else _relative_path_expr(folder)
+    return scan.selectExpr(f"{name} AS file_path", "_metadata.file_block_start AS split", "value AS line")
+
+
+def _with_hidden(lines: DataFrame, folder: str, hidden: Sequence[str]) -> DataFrame:
+    """Add the lines of files that Spark will not open, by way of copies under other names."""
+    if not hidden:
+        return lines
+    spark = lines.sparkSession
+    copies = scratch_location(spark, "hidden-files")
+    copy_escaped(spark, folder, hidden, copies)
+    return lines.union(_lines(_scan(spark, [paths.without_globbing(copies)]), copies, escaped_names=True))
+
+
+def _parse(lines: DataFrame, wanted: Wanted, header_rule: HeaderRule) -> DataFrame:
+    with configured(lines.sparkSession, _SMALL_PIECES):
+        texts = records_from_lines(lines)
+    headers = texts.where("record_no = 0").selectExpr("file_path", "record AS header")
+    layouts = materialize(_with_layout(headers, wanted, header_rule), "csv-headers")
     described = lookup(texts.where("record_no > 0"), layouts, ["file_path"], spread_by=["record_no"])
-    return records.unionByName(_with_fields(described, ["file_path"]))
+    problem = f"coalesce({_fault_expr('record')}, IF(size(fields) > width, '{TOO_MANY_FIELDS}', NULL)) AS problem"
+    records = described.withColumn("fields", F.expr(csv_text.fields_expr("record")))
+    records = records.selectExpr("file_path", "record_no", "names", "places", "fields", problem)
+    faulty = layouts.selectExpr("file_path", "0L AS record_no", "header_fault AS problem").where("problem IS NOT NULL")
+    return records.unionByName(faulty, allowMissingColumns=True)
 
 
 def _with_layout(files: DataFrame, wanted: Wanted, header_rule: HeaderRule) -> DataFrame:
@@ -201,15 +212,8 @@ def _with_layout(files: DataFrame, wanted: Wanted, header_rule: HeaderRule) -> D
 
 
 def _fault_expr(record: str) -> str:
-    """SQL for what keeps a record from being read, given whether the text that it is from ``is_utf8``."""
-    # Splitting a text turns bad bytes into the replacement character, which then shows the record they were in.
+    """SQL for what keeps a record from being read."""
     return f"""
-        CASE WHEN NOT is_utf8 AND contains(make_valid_utf8({record}), '\N{REPLACEMENT CHARACTER}') THEN '{NOT_UTF8}'
+        CASE WHEN NOT is_valid_utf8({record}) THEN '{NOT_UTF8}'
              WHEN NOT {csv_text.well_quoted_expr(record)} THEN '{BROKEN_QUOTING}' END
     """
-
-
-def _with_fields(records: DataFrame, kept: Sequence[str]) -> DataFrame:
-    problem = f"coalesce(header_fault, {_fault_expr('record')}, IF(size(fields) > width, '{TOO_MANY_FIELDS}', NULL))"
-    split = records.withColumn("fields", F.expr(csv_text.fields_expr("record")))
-    return split.select(*kept, "record_no", "names", "places", "fields", F.expr(problem).alias("problem"))

@@ -1,89 +1,118 @@
-"""Finding the records of large CSV files in parallel, although fields may hold line breaks.
+"""Finding the records of CSV files of any size in parallel, although fields may hold line breaks.
 
 Spark's own reader gives such a file to one task, because a split cannot know whether it begins inside
-quotes. Here each split counts its records both ways, and the number of quotes in the file's earlier
-splits says which count holds. Only the lines of records that span several are shuffled.
+quotes. Here each split follows its lines under both assumptions, and how the file's earlier splits end
+says which one holds. Only the lines of records that span several are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.operators.lookup import lookup, measured
+from claimstar.functions import csv_text
+from claimstar.operators.lookup import measured
 from claimstar.storage.scratch import materialize
 
+# A longer record could not be held as one value. It fails the read, which names its file.
+MAX_RECORD_BYTES = 1 << 30
+
 _RECORD = ["file_path", "record_no"]
 _SPLIT = ["file_path", "split"]
+# If its split begins outside (0) or inside (1) quotes: whether a line begins and ends inside, and the records so far.
+_FOLLOWED = ", ".join(f"continues_{case} boolean, open_{case} boolean, records_{case} bigint" for case in (0, 1))
 
 
-def records_from_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Turn a text scan with a ``file_path`` column into rows of (``file_path``, ``record_no``, ``record``).
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """Turn rows of (``file_path``, ``split``, ``line``) into rows of (``file_path``, ``record_no``, ``record``).
 
-    Records are numbered from 0 in each file. One that is longer than ``max_record_bytes`` is taken for a
-    quote that was never closed: only its first line is returned, whose lone quote gets the file rejected.
+    A split's lines must follow each other in one partition. Records are numbered from 0 in each file. If a file
+    ends inside quotes, its last record is given by its first line alone, whose open quote gets the file rejected.
     """
-    numbered = _number_lines(lines)
-    pieces = numbered.where("continues OR odd = 1")
-    runaways = pieces.groupBy(*_RECORD).agg(F.sum("bytes").alias("runaway"))
-    runaways = measured(runaways.where(F.col("runaway") > max_record_bytes), "runaway-records")
-    joined = (
-        lookup(pieces, runaways, _RECORD)
-        .where("runaway IS NULL OR NOT continues")
-        .groupBy(*_RECORD)
-        .agg(F.expr("array_join(sort_array(collect_list(struct(split, line_no, line))).line, chr(10)) AS line"))
+    follow = F.arrow_udf(_follow_splits, _FOLLOWED).asNondeterministic()
+    is_filled = F.expr("line NOT IN ('', chr(13))")
+    endings = (F.expr(csv_text.ends_in_quotes_expr("line", begins_inside)) for begins_inside in (False, True))
+    followed = lines.withColumns(
+        {"line_no": F.monotonically_increasing_id(), "followed": follow(F.xxhash64(*_SPLIT), is_filled, *endings)}
     )
-    texts = numbered.where("NOT continues AND odd = 0").select(*_RECORD, "line").unionByName(joined)
-    return texts.selectExpr(*_RECORD, "IF(endswith(line, chr(13)), left(line, length(line) - 1), line) AS record")
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its ``record_no``, and say whether it ``continues`` a quoted field."""
-    located = lines.selectExpr(
-        "file_path",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        "octet_length(value) AS bytes",
-        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS odd""",
-        "value NOT IN ('', chr(13)) AS filled",
+    followed = materialize(followed.select(*_SPLIT, "line_no", "line", "followed.*"), "csv-lines")
+
+    numbered = followed.join(measured(_placed_splits(followed), "csv-splits"), _SPLIT).selectExpr(
+        "*",
+        f"{_that_holds('records')} + shift AS record_no",
+        f"{_that_holds('continues')} AS continues",
+        f"{_that_holds('open')} AS open",
     )
-    schema = f"{located.schema.toDDL()}, parity bigint, starts_0 bigint, starts_1 bigint"
-    counted = materialize(located.mapInArrow(_with_running_counts, schema), "csv-lines")
+    is_gathered = F.expr("(continues OR open) AND NOT record_no <=> unclosed")
+    gathered = numbered.where(is_gathered).groupBy(*_RECORD)
+    joined = gathered.agg(F.expr("array_join(sort_array(collect_list(struct(split, line_no, line))).line, chr(10))"))
+    texts = numbered.where(is_filled & ~is_gathered & ~F.col("continues")).select(*_RECORD, "line").union(joined)
+    without_return = "string(substr(binary(line), 1, octet_length(line) - 1))"
+    return texts.selectExpr(*_RECORD, f"IF(endswith(line, chr(13)), {without_return}, line) AS record")
+
+
+def _placed_splits(followed: DataFrame) -> DataFrame:
+    """For each split: whether it ``begins_inside`` quotes, the ``shift`` of its record numbers, and ``unclosed``.
 
-    # A split's lines of the parity called "outside" begin outside quotes, and are the ones that start records.
-    so_far = Window.partitionBy("file_path").orderBy("split")
-    splits = (
-        counted.groupBy(*_SPLIT)
+    A split either ends the same way however it begins, or passes the state on as it is, or turns it round.
+    ``unclosed`` is the number of the file's last record if that never closes its quote.
+    """
+    so_far, whole_file = "OVER (PARTITION BY file_path ORDER BY split)", "OVER (PARTITION BY file_path)"
+    last_certain = f"last(IF(open_0 = open_1, int(open_0) + turns, NULL), true) {so_far}"
+    spanned_bytes = "sum(IF(records = 0 AND begins_inside, bytes, 0)) OVER (PARTITION BY file_path, shift)"
+    too_long = "raise_error(format_string('record %d of %s is too long to be held', shift, file_path))"
+    return (
+        followed.groupBy(*_SPLIT)
         .agg(
-            F.sum("odd").alias("quotes"),
-            F.min_by("parity", "line_no").alias("first_parity"),
-            *(F.expr(f"count_if(filled AND parity = {parity}) AS records_{parity}") for parity in (0, 1)),
-            *(F.max(f"starts_{parity}").alias(f"starts_{parity}") for parity in (0, 1)),
+            *(F.max_by(f"open_{case}", "line_no").alias(f"open_{case}") for case in (0, 1)),
+            *(F.max(f"records_{case}").alias(f"records_{case}") for case in (0, 1)),
+            F.sum(F.octet_length("line")).alias("bytes"),
+        )
+        .selectExpr("*", f"sum(int(open_0 AND NOT open_1)) {so_far} AS turns")
+        .selectExpr("*", f"(coalesce({last_certain}, 0) + turns) % 2 = 1 AS ends_inside")
+        .selectExpr("*", f"lag(ends_inside, 1, false) {so_far} AS begins_inside")
+        .selectExpr("*", f"{_that_holds('records')} AS records")
+        .selectExpr(
+            "*",
+            f"sum(records) {so_far} - records - 1 AS shift",
+            f"IF(max_by(ends_inside, split) {whole_file}, sum(records) {whole_file} - 1, NULL) AS unclosed",
+        )
+        .selectExpr(
+            *_SPLIT,
+            "begins_inside",
+            "unclosed",
+            f"IF({spanned_bytes} > {MAX_RECORD_BYTES} AND NOT shift <=> unclosed, {too_long}, shift) AS shift",
         )
-        .withColumn("outside", (F.col("first_parity") + F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-        .withColumn("shift", F.sum(_that_holds("records")).over(so_far) - _that_holds("starts") - 1)
-        .select(*_SPLIT, "outside", "shift")
     )
-    position = {"record_no": _that_holds("starts") + F.col("shift"), "continues": F.expr("parity != outside")}
-    return counted.join(measured(splits, "csv-splits"), _SPLIT).withColumns(position).where("filled OR continues")
 
 
-def _that_holds(count: str) -> Column:
-    return F.expr(f"IF(outside = 0, {count}_0, {count}_1)")
+def _that_holds(column: str) -> str:
+    return f"IF(begins_inside, {column}_1, {column}_0)"
 
 
-def _with_running_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the ``parity`` of the task's quotes before each line, and its filled lines so far of either parity."""
-    quotes, starts = 0, np.zeros((2, 1), np.int64)
+def _follow_splits(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """Given each line's split, whether it is filled, and whether it ends inside quotes if it begins out and in."""
+    names, current = [column.split()[0] for column in _FOLLOWED.split(", ")], None
     for batch in batches:
-        odd, filled = (batch[name].to_numpy(zero_copy_only=False) for name in ("odd", "filled"))
-        parity = (quotes + odd.cumsum(dtype=np.int64) - odd) % 2
-        starts = starts[:, -1:] + np.cumsum([filled & (parity == 0), filled & (parity == 1)], axis=1)
-        quotes += int(odd.sum())
-        added = {"parity": parity, "starts_0": starts[0], "starts_1": starts[1]}
-        yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
+        splits, filled, opens, stays = (column.to_numpy(zero_copy_only=False) for column in batch)
+        parts = []
+        for start, stop in pairwise([0, *(np.flatnonzero(splits[1:] != splits[:-1]) + 1), len(splits)]):
+            if splits[start] != current:
+                current, state, records = splits[start], np.array([[False], [True]]), np.zeros((2, 1), np.int64)
+            after = _states_after(state, opens[start:stop], stays[start:stop])
+            before = np.hstack((state, after[:, :-1]))
+            state, records = after[:, -1:], records[:, -1:] + np.cumsum(filled[start:stop] & ~before, axis=1)
+            columns = [column[case] for case in (0, 1) for column in (before, after, records)]
+            parts.append(pa.StructArray.from_arrays(columns, names))
+        yield pa.concat_arrays(parts)
+
+
+def _states_after(first: np.ndarray, opens: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    is_turned = np.logical_xor.accumulate(opens & ~stays)
+    last_certain = np.maximum.accumulate(np.where(opens == stays, np.arange(len(opens)), -1))
+    return np.where(last_certain < 0, first, (opens ^ is_turned)[last_certain]) ^ is_turned

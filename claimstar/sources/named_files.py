@@ -1,22 +1,25 @@
-"""Writing files whose names come from the data, which Spark's own writers cannot do."""
+"""Writing, copying and hashing files by name in the tasks, which Spark's own readers and writers cannot do."""
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.storage import paths
 
+_BLOCK_BYTES = 1 << 22
+
 
 def escaped_name_expr(name: str) -> str:
     """SQL for any text as one path segment that Spark will list: ``_a/b`` gives ``~_a%2Fb``."""
@@ -42,7 +45,7 @@ def write_files(pieces: DataFrame, folder: str) -> int:
     and then given its own, so a task that is lost or run twice never shows half a file.
     """
     paths.make_folder(pieces.sparkSession, folder)
-    uri = re.sub(r"^s3[an]:", "s3:", quote(paths.qualified(pieces.sparkSession, folder), safe="/:@"))
+    uri = _arrow_uri(pieces.sparkSession, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
@@ -68,5 +71,54 @@ def restore_folder(archive: DataFrame, folder: str) -> int:
 
     Names are escaped, so none can leave the folder or be hidden from Spark.
     """
-    path = f"array_join(transform(split(file_path, '/'), segment -> {escaped_name_expr('segment')}), '/')"
-    return write_files(archive.selectExpr(f"{path} AS file_path", "file_text AS content"), folder)
+    return write_files(archive.selectExpr(_escaped_path_expr(), "file_text AS content"), folder)
+
+
+def copy_escaped(spark: SparkSession, folder: str, names: Sequence[str], target: str) -> None:
+    """Copy the files at some relative paths from one folder to another, under escaped names."""
+    uri = _arrow_uri(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch[0].to_pylist()):
+            for block in _blocks(system, f"{root}/{name}"):
+                yield pa.record_batch({"file_path": [name], "content": [block]})
+
+    blocks = _named(spark, names).mapInArrow(read, "file_path string, content binary")
+    write_files(blocks.selectExpr(_escaped_path_expr(), "content"), target)
+
+
+def describe_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """For named files of any size: ``file_path``, ``received_at``, their SHA-256 as ``content_id``, and ``bytes``."""
+    uri = _arrow_uri(spark, folder)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch[0].to_pylist()):
+            info, digest = system.get_file_info(f"{root}/{name}"), hashlib.sha256()
+            for block in _blocks(system, info.path):
+                digest.update(block)
+            row = {"file_path": name, "nanos": info.mtime_ns, "content_id": digest.hexdigest(), "bytes": info.size}
+            yield pa.RecordBatch.from_pylist([row])
+
+    described = _named(spark, names).mapInArrow(describe, "file_path string, nanos long, content_id string, bytes long")
+    changed_at = "CAST(timestamp_micros(nanos div 1000) AS TIMESTAMP_NTZ) AS received_at"
+    return described.selectExpr("file_path", changed_at, "content_id", "bytes")
+
+
+def _escaped_path_expr() -> str:
+    return f"array_join(transform(split(file_path, '/'), segment -> {escaped_name_expr('segment')}), '/') AS file_path"
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", quote(paths.qualified(spark, folder), safe="/:@"))
+
+
+def _named(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
+
+
+def _blocks(system: fs.FileSystem, path: str) -> Iterator[bytes]:
+    with system.open_input_stream(path, compression=None) as stream:
+        while block := stream.read(_BLOCK_BYTES):
+            yield block

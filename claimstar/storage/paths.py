@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -58,11 +59,32 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         system.delete(path, True)
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str = "*", files_only: bool = False) -> list[str]:
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern."""
     system, path = _open(spark, folder)
     matches = system.listStatus(path, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
-    return sorted(match.getPath().getName() for match in matches if not files_only or match.isFile())
+    return sorted(match.getPath().getName() for match in matches)
+
+
+def without_globbing(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    system, path = _open(spark, f"{without_globbing(folder)}/{pattern}")
+    return system.globStatus(path) or []
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything below a folder matches a glob pattern."""
+    return len(_matches(spark, folder, pattern)) > 0
+
+
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The relative paths of the files below a folder that match a glob pattern."""
+    found = (match.getPath().toString() for match in _matches(spark, folder, pattern) if match.isFile())
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
 
 
 def read_text(spark: SparkSession, location: str) -> str:

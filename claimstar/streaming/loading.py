@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimstar.operators.lookup import absent_from, lookup, measured
+from claimstar.operators.lookup import absent_from, lookup
 from claimstar.plans.loading.extracts import EXTRACT_LINEAGE
-from claimstar.sources.csv_files import CSV_GLOB, WHOLE_FILE_BYTES, cells, is_drop_file, parse_files
+from claimstar.sources.csv_files import CSV_GLOB, cells, hidden_files, is_drop_file, parse_texts, read_csv_files
 from claimstar.sources.extracts import read_extracts, read_table
-from claimstar.sources.named_files import percent_decoded_expr
-from claimstar.storage.scratch import materialize, materialize_with, temporary_scratch
+from claimstar.sources.named_files import describe_files, percent_decoded_expr
+from claimstar.storage.scratch import materialize, temporary_scratch
 from claimstar.storage.tables import TableSet
 from claimstar.streaming.replay import replay
 from claimstar.streaming.runtime import batch_name, start
@@ -29,6 +29,8 @@ CONTENTS = "contents"
 STAGING = "staging"
 QUARANTINE = "quarantine"
 
+FILES_PER_BATCH = 10_000
+
 
 def start_star_load(streams: Mapping[str, DataFrame], location: str, every: str | None = None) -> StreamingQuery:
     """Load streams of extracts into the warehouse at ``location``; a batch's members and facts are one commit."""
@@ -46,52 +48,88 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, location).view(NATURAL_COLUMNS, **EXTRACT_LINEAGE)
 
 
-def watch_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The CSV files that land in a folder, as the stream that :func:`start_folder_ingest` takes."""
+def start_folder_watch(
+    spark: SparkSession, folder: str, location: str, every: str | None = None, batch_files: int = FILES_PER_BATCH
+) -> StreamingQuery:
+    """Stage the records of the CSV files that land in a folder, each distinct text once.
+
+    Only names are streamed, at most ``batch_files`` at a time, and the files are read split by split whatever their
+    size. The quarantine lists the unreadable ones, which stay where they are. Spark does not notice files whose
+    names begin with an underscore or a dot; those are taken at the start and with every batch.
+    """
+
+    def read(chosen: DataFrame) -> DataFrame:
+        return read_csv_files(spark, folder, [row.file_path for row in chosen.collect()])
+
+    def take(names: list[str], batch: str | None) -> None:
+        tables, hidden = TableSet(spark, location), set(hidden_files(spark, folder))
+        if hidden and LEDGER in tables:
+            taken = tables.read(LEDGER).where(F.col("file_path").isin(hidden)).select("file_path").distinct()
+            hidden -= {row.file_path for row in taken.collect()}
+        if names or hidden:
+            _ingest(tables, batch, describe_files(spark, folder, [*names, *sorted(hidden)]), read)
+
+    take([], None)
     schema = "path string, modificationTime timestamp, length long, content binary"
-    files = spark.readStream.load(folder, "binaryFile", schema, pathGlobFilter=CSV_GLOB).selectExpr(
-        f"{percent_decoded_expr('_metadata.file_name')} AS file_path",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
-        "CAST(content AS STRING) AS file_text",
-    )
-    return {LANDING_FILES: files}
+    options = {"pathGlobFilter": CSV_GLOB, "maxFilesPerTrigger": batch_files}
+    landed = spark.readStream.load(folder, "binaryFile", schema, **options)
+    landed = landed.selectExpr(f"{percent_decoded_expr('_metadata.file_name')} AS file_path")
+
+    def take_batch(files: DataFrame, number: int) -> None:
+        take([row.file_path for row in files.collect()], batch_name(number))
+
+    return start(landed, take_batch, location, every)
 
 
 def start_folder_ingest(streams: Mapping[str, DataFrame], location: str, every: str | None = None) -> StreamingQuery:
-    """Stage the records of arriving CSV files, each distinct text once, and quarantine unreadable files."""
+    """As :func:`start_folder_watch`, for files that arrive as rows with their text, which the quarantine then keeps."""
 
-    def ingest(files: DataFrame, number: int) -> None:
+    def take_batch(files: DataFrame, number: int) -> None:
+        described = files.selectExpr(
+            "file_path", "received_at", "sha2(file_text, 256) AS content_id", "bigint(octet_length(file_text)) AS bytes"
+        )
+        texts = files.select("file_path", "file_text")
         tables = TableSet(files.sparkSession, location)
-        if batch_name(number) not in tables.batches:
-            with temporary_scratch(files.sparkSession):
-                tables.append_all(_ingested(files, tables.read(CONTENTS) if CONTENTS in tables else None))
-            tables.merge_small_folders()
-            tables.commit(batch_name(number))
-
-    return start(streams[LANDING_FILES].where(is_drop_file()), ingest, location, every)
-
-
-def _ingested(files: DataFrame, seen: DataFrame | None) -> dict[str, DataFrame]:
-    """The rows that a batch of files adds to each table."""
-    described = files.withColumns({"content_id": F.sha2("file_text", 256), "bytes": F.octet_length("file_text")})
-    ledger, has_long_text = materialize_with(described.drop("file_text"), "ledger", F.max("bytes") > WHOLE_FILE_BYTES)
-    # One file is chosen for each new text by name, so that copies are neither compared whole nor parsed.
-    chosen = ledger.groupBy("content_id").agg(F.min("file_path").alias("file_path"))
-    chosen = materialize(chosen if seen is None else absent_from(chosen, seen, "content_id"), "new-files")
-
-    records = parse_files(files.join(chosen, "file_path").select("content_id", "file_text"), spread=bool(has_long_text))
-    records = materialize(records.select("content_id", "record_no", "problem", cells().alias("cells")), "csv-records")
-    verdicts = records.groupBy("content_id").agg(F.count("*").alias("records"), F.min("problem").alias("problem"))
-    rejected = measured(verdicts.where("problem IS NOT NULL").select("content_id", "problem"), "rejected-files")
-    outcome = "CASE WHEN records IS NULL THEN 'empty' WHEN problem IS NULL THEN 'staged' ELSE 'rejected' END AS outcome"
-    return {
-        LEDGER: ledger,
-        CONTENTS: chosen.join(verdicts, "content_id", "left").selectExpr(
-            "content_id", "coalesce(records, 0) AS records", outcome
-        ),
-        STAGING: lookup(records.drop("problem"), rejected, ["content_id"], "left_anti", spread_by=["record_no"]),
-        QUARANTINE: files.join(chosen.join(rejected, "content_id"), "file_path"),
-    }
+        _ingest(tables, batch_name(number), described, lambda new: parse_texts(texts.join(new, "file_path")), texts)
+
+    return start(streams[LANDING_FILES].where(is_drop_file()), take_batch, location, every)
+
+
+def _ingest(
+    tables: TableSet,
+    batch: str | None,
+    files: DataFrame,
+    read: Callable[[DataFrame], DataFrame],
+    texts: DataFrame | None = None,
+) -> None:
+    """Commit a batch of described files, unless that has been done. ``read`` gives the records of those chosen."""
+    if batch in tables.batches:
+        return
+    with temporary_scratch(tables.spark):
+        ledger = materialize(files, "ledger")
+        # One file is chosen for each new text by name, so that copies are neither compared whole nor parsed.
+        chosen = ledger.groupBy("content_id").agg(F.min("file_path").alias("file_path"))
+        chosen = absent_from(chosen, tables.read(CONTENTS), "content_id") if CONTENTS in tables else chosen
+        chosen = materialize(chosen, "new-files")
+
+        records = read(chosen).select("file_path", "record_no", "problem", cells().alias("cells"))
+        records = materialize(records, "csv-records")
+        found = records.groupBy("file_path").agg(F.max("record_no").alias("records"), F.min("problem").alias("problem"))
+        verdicts = materialize(chosen.join(found, "file_path", "left").fillna(0, "records"), "verdicts")
+        sound = verdicts.where("problem IS NULL").select("file_path", "content_id")
+        staged = lookup(records, sound, ["file_path"], "inner", spread_by=["record_no"])
+        rejected = ledger.join(verdicts.where("problem IS NOT NULL").select("file_path", "problem"), "file_path")
+        outcome = "CASE WHEN problem IS NOT NULL THEN 'rejected' WHEN records = 0 THEN 'empty' ELSE 'staged' END"
+        tables.append_all(
+            {
+                LEDGER: ledger,
+                CONTENTS: verdicts.selectExpr("content_id", "records", f"{outcome} AS outcome"),
+                STAGING: staged.select("content_id", "record_no", "cells"),
+                QUARANTINE: rejected if texts is None else rejected.join(texts, "file_path"),
+            }
+        )
+    tables.merge_small_folders()
+    tables.commit(batch)
 
 
 def ingest_summary(spark: SparkSession, location: str) -> DataFrame:

@@ -104,22 +104,23 @@ def test_each_payment_is_passed_on_once_with_all_its_columns(spark, odd_dir):
     assert all(received[row[0]] == row for row in tuples(passed_on))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [loading.WHOLE_FILE_BYTES, 0], ids=["short texts", "long texts"])
-def test_a_watched_folder_is_staged_once_per_text(spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(loading, "WHOLE_FILE_BYTES", whole_file_bytes)
+def test_a_watched_folder_is_staged_once_per_text(spark, tmp_path):
     folder, location = tmp_path / "drop", f"{tmp_path}/out"
     deliveries = [
         {"b.csv": "Id,X\n1,a\n", "ragged.csv": "ID\n1,2\n", "notes.txt": "ID\n9\n", "old/c.csv": "ID\n8\n"},
-        {"again.CSV": "Id,X\n1,a\n", "c d.csv": "X,ID\nb,2\n"},
+        {"again.CSV": "Id,X\n1,a\n", "c d.csv": "X,ID\nb,2\n", "_late.csv": "ID\n3\n"},
+        {".title.csv": 'ID,"X\n4,d\n'},
         {},
     ]
     for files in deliveries:
-        arriving = loading.watch_folder(spark, write_files(folder, files))
-        loading.start_folder_ingest(arriving, location).awaitTermination()
+        loading.start_folder_watch(spark, write_files(folder, files), location).awaitTermination()
     tables = TableSet(spark, location)
-    assert tuples(tables.read(loading.STAGING).select("cells.ID", "cells.X")) == [("1", "a"), ("2", "b")]
-    assert tuples(tables.read(loading.QUARANTINE).select("file_path", "file_text")) == [("ragged.csv", "ID\n1,2\n")]
+    assert tuples(tables.read(loading.STAGING).select("cells.ID", "cells.X")) == [("1", "a"), ("2", "b"), ("3", None)]
+    quarantined = tuples(tables.read(loading.QUARANTINE).select("file_path", "bytes"))
+    assert quarantined == [(".title.csv", 10), ("ragged.csv", 7)]
     assert tuples(loading.ingest_summary(spark, location).select("file_path", "deliveries", "outcome")) == [
+        (".title.csv", 1, "rejected"),
+        ("_late.csv", 1, "staged"),
         ("again.CSV", 2, "staged"),
         ("c d.csv", 1, "staged"),
         ("ragged.csv", 1, "rejected"),
