@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.operators.sampling import with_random_copies
+from claimstar.plans.loading.files import REJECTED_FILES
 from claimstar.sources.csv_tables import export_csv, read_csv_export
 from claimstar.sources.extracts import read_extracts, read_table, stack, union_by_name
 from claimstar.sources.layouts import CLOSURES, EXTRACT_COLUMNS, PAYMENTS
 from claimstar.sources.synthetic import fake_extract, write_fake_extracts
 from claimstar.sources.workbooks import ConvertedSheets
+from claimstar.sources.xlsx import decode_readable_workbooks
 from claimstar.storage.scratch import materialize, scratch_location
+from claimstar.storage.tables import TableSet
 from claimstar.warehouse.conform import conform
 from claimstar.warehouse.model import NATURAL_COLUMNS, SOURCE_COLUMNS
 from claimstar.warehouse.star import LoadReport, Warehouse
@@ -30,6 +33,17 @@ def workbook_to_csv(spark: SparkSession, data_dir: str, location: str | None = N
     return convert_workbooks(sheet_rows, location or scratch_location(spark, "converted")).rows()
 
 
+def workbook_files_to_csv(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Convert binary workbooks into one CSV extract per sheet, and show each row written with its header.
+
+    Files that cannot be read are left out whole, and listed in the table ``rejected_files`` below ``reports``.
+    """
+    location = location or scratch_location(spark, "converted")
+    sheet_rows, damaged = decode_readable_workbooks(read_table(spark, data_dir, "workbook_files"))
+    TableSet(spark, f"{location}/reports").publish({REJECTED_FILES: damaged})
+    return convert_workbooks(sheet_rows, location).rows()
+
+
 def load_workbooks(
     sheet_rows: DataFrame, csv_location: str, warehouse: Warehouse, batch: str | None = None
 ) -> LoadReport:

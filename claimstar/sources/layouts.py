@@ -50,6 +50,7 @@ ALIASES = {
 }
 
 FLAT_COLUMNS = [name for name in EXTRACT_COLUMNS[CLOSURES] if name not in ("numesini", "assuresp")]
+BRANCH_COLUMNS = "load_name numesini codegara datesurv date_ouverture date_cloture date_reouverture".split()
 
 
 def _text_columns(names: list[str]) -> str:
@@ -64,6 +65,8 @@ SCHEMAS = {
     "claim_flat": f"file_name string, {_text_columns(FLAT_COLUMNS)}",
     "landing_files": "file_path string, received_at timestamp_ntz, file_text string",
     "workbook_rows": "workbook string, sheet_name string, row_no bigint, cells array<string>",
+    "workbook_files": "workbook string, content binary",
+    "branch_dates": f"row_id bigint, {_text_columns(BRANCH_COLUMNS)}",
     "stored_assure": "id bigint, nom_assure string, immatriculation string",
     "stored_date": "date_id bigint, date_valeur date",
     "stored_intermediaire": "id bigint, code_intermediaire string, nom_intermediaire string",

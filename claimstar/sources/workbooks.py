@@ -22,7 +22,7 @@ from claimstar.storage import commits
 SHEET = ["workbook", "sheet_name"]
 _ROW = [*SHEET, "row_no"]
 
-# A longer sheet goes on in further files, so that no task has to write all of it.
+# A longer sheet goes on in further files of its folder, so that no task has to write all of it.
 ROWS_PER_FILE = 100_000
 
 
@@ -52,7 +52,7 @@ class ConvertedSheets:
         return rows.selectExpr(*_ROW, picked).selectExpr(*_ROW, *csv_text.as_columns("picked", names))
 
     def write(self, location: str, rows_per_file: int = ROWS_PER_FILE) -> str:
-        """Write ``<workbook>/<sheet>.<part>.csv`` in the place of the location's earlier output.
+        """Write ``<workbook>/<sheet>/part-<number>.csv`` in the place of the location's earlier output.
 
         Every file begins with the header, and rows keep their order. Returns the folder with the files.
         """
@@ -65,7 +65,7 @@ class ConvertedSheets:
             .distinct()
             .selectExpr(*SHEET, "part", "header_row AS row_no", f"{csv_text.line_expr('header')} AS content")
         )
-        name = f"format_string('%s/%s.%06d.csv', {', '.join(map(escaped_name_expr, SHEET))}, part)"
+        name = f"format_string('%s/%s/part-%06d.csv', {', '.join(map(escaped_name_expr, SHEET))}, part)"
         file = [*SHEET, "part"]
         ordered = lines.unionByName(header_lines).repartition(*file).sortWithinPartitions(*file, "row_no")
         with commits.replacing(lines.sparkSession, location) as folder:

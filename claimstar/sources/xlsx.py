@@ -11,6 +11,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from itertools import islice
 from xml.etree import ElementTree
@@ -18,12 +19,14 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from claimstar.operators.lookup import lookup
 from claimstar.sources.layouts import SCHEMAS
 from claimstar.sources.named_files import percent_decoded_expr
+from claimstar.storage.scratch import materialize
 
 _ROW_SCHEMA = pa.schema(
     {"workbook": pa.string(), "sheet_name": pa.string(), "row_no": pa.int64(), "cells": pa.list_(pa.string())}
-)
+).append(pa.field("problem", pa.string()))
 _ROWS_PER_BATCH = 4096
 
 # The built-in number formats that show a number as a day (ECMA-376, part 1, 18.8.30).
@@ -31,10 +34,16 @@ _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 
 
 def read_workbooks(spark: SparkSession, location: str) -> DataFrame:
-    """The sheet rows of one ``.xlsx`` file or of all those in a folder, leaving out editors' lock files."""
+    """The sheet rows of one ``.xlsx`` file or of all those in a folder, leaving out editors' lock files.
+
+    Raises FileNotFoundError if there is none, as for an ``.xls`` file.
+    """
     files = spark.read.load(location, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xXmM]")
     named = files.selectExpr(f"{percent_decoded_expr('_metadata.file_name')} AS workbook", "content")
-    return decode_workbooks(named.where("NOT startswith(workbook, '~$')"))
+    workbooks = named.where("NOT startswith(workbook, '~$')")
+    if workbooks.select("workbook").isEmpty():
+        raise FileNotFoundError(f"no .xlsx or .xlsm workbook at {location}")
+    return decode_workbooks(workbooks)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -43,7 +52,20 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     Cells are text: days as year-month-day, whole numbers without a fraction, formulas as their last
     result. Empty cells are null. A damaged file fails the job with its name.
     """
-    return files.select("workbook", "content").mapInArrow(_decode_partition, SCHEMAS["workbook_rows"])
+    failure = "raise_error(workbook || ' is not a readable workbook: ' || problem)"
+    return _decoded(files).where(f"IF(problem IS NULL, true, {failure})").drop("problem")
+
+
+def decode_readable_workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As :func:`decode_workbooks`, but leave damaged files out whole, and return them too, with their ``problem``."""
+    rows = materialize(_decoded(files), "sheet-rows")
+    damaged = materialize(rows.where("problem IS NOT NULL").select("workbook", "problem"), "damaged-workbooks")
+    return lookup(rows.drop("problem"), damaged, ["workbook"], "left_anti"), damaged
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    schema = f"{SCHEMAS['workbook_rows']}, problem string"
+    return files.select("workbook", "content").mapInArrow(_decode_partition, schema)
 
 
 def _decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,9 +81,9 @@ def _decode(name: str, content: bytes) -> Iterator[tuple]:
         book = _Workbook(content)
         for sheet_name, part in book.sheets.items():
             for row_no, cells in book.rows(part):
-                yield name, sheet_name, row_no, cells
-    except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError) as error:
-        raise ValueError(f"{name} is not a readable workbook: {error!r}") from error
+                yield name, sheet_name, row_no, cells, None
+    except (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError) as error:
+        yield name, None, None, None, repr(error)
 
 
 class _Workbook:
@@ -69,20 +91,31 @@ class _Workbook:
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
-        book = self._xml("xl/workbook.xml")
-        targets = {link.get("Id"): link.get("Target") for link in self._xml("xl/_rels/workbook.xml.rels")}
+        package = self._links("") if "_rels/.rels" in self._archive.namelist() else {}
+        book_part = package.get("officeDocument", "xl/workbook.xml")
+        book, parts = self._xml(book_part), self._links(book_part)
         self.sheets = {
-            sheet.get("name"): posixpath.join("/xl", targets[link]).lstrip("/")
+            _unescaped(sheet.get("name")): parts[link]
             for sheet in book.iterfind("{*}sheets/{*}sheet")
             for attribute, link in sheet.items()
             if attribute.endswith("}id")
         }
         from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
         self._day_zero = datetime.datetime(1904, 1, 1) if from_1904 else datetime.datetime(1899, 12, 30)
-        parts = set(self._archive.namelist())
-        strings = self._elements("xl/sharedStrings.xml", "si") if "xl/sharedStrings.xml" in parts else ()
+        usual = {kind: f"xl/{kind}.xml" for kind in ("sharedStrings", "styles")}
+        parts = {kind: part for kind, part in usual.items() if part in self._archive.namelist()} | parts
+        strings = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
         self._strings = [_rich_text(item) for item in strings]
-        self._date_styles = _date_styles(self._xml("xl/styles.xml")) if "xl/styles.xml" in parts else set()
+        self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
+
+    def _links(self, part: str) -> dict[str, str]:
+        """The parts that a part refers to, by the id and by the kind of the reference."""
+        folder, name = posixpath.split(part)
+        return {
+            key: posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/")
+            for link in self._xml(posixpath.join(folder, "_rels", f"{name}.rels"))
+            for key in (link.get("Id"), link.get("Type", "").rpartition("/")[2])
+        }
 
     def rows(self, part: str) -> Iterator[tuple[int, list[str | None]]]:
         row_no = 0
@@ -141,7 +174,10 @@ def _rich_text(item: ElementTree.Element) -> str:
 
 def _unescaped(text: str) -> str:
     """Characters that XML cannot hold are written as ``_x000D_``."""
-    return re.sub("_x([0-9A-Fa-f]{4})_", lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+    if "_x" not in text:
+        return text
+    units = re.sub("_x([0-9A-Fa-f]{4})_", lambda match: chr(int(match[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def _column_number(address: str) -> int:

@@ -7,6 +7,7 @@ that a reader can see, and nothing is ever overwritten or removed. One writer at
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -46,11 +47,27 @@ def add(spark: SparkSession, location: str, version: int, record: dict) -> None:
 
 @contextmanager
 def replacing(spark: SparkSession, location: str) -> Iterator[str]:
-    """Name a new folder to write to, which replaces the location's earlier output when the block succeeds."""
-    version = latest(spark, location)[0] + 1
-    folder = f"run-{version:04d}-{uuid.uuid4().hex[:8]}"
+    """Name a new folder for CSV files, which replaces the location's earlier output when the block succeeds.
+
+    The earlier output is kept below ``_replaced``, its files ending in ``.old``, so that no reader finds a row twice.
+    """
+    version, earlier = latest(spark, location)
+    folder = f"run-{version + 1:04d}-{uuid.uuid4().hex[:8]}"
     yield f"{location}/{folder}"
-    add(spark, location, version, {"folder": folder})
+    add(spark, location, version + 1, {"folder": folder})
+    name = earlier.get("folder", "")
+    if re.fullmatch(r"run-\d+-[0-9a-f]{8}", name) and paths.exists(spark, f"{location}/{name}"):
+        _set_aside(spark, location, name)
+
+
+def _set_aside(spark: SparkSession, location: str, name: str) -> None:
+    kept, below = f"{location}/_replaced/{name}", "*"
+    paths.make_folder(spark, f"{location}/_replaced")
+    paths.move(spark, f"{location}/{name}", kept)
+    while paths.has_match(spark, kept, below):
+        for file in paths.matching_files(spark, kept, f"{below}.csv"):
+            paths.move(spark, f"{kept}/{file}", f"{kept}/{file}.old")
+        below += "/*"
 
 
 def current_folder(spark: SparkSession, location: str) -> str:

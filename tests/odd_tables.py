@@ -15,6 +15,7 @@ from pathlib import Path
 
 from claimstar.sources.layouts import CLOSURES, EXTRACT_COLUMNS, FLAT_COLUMNS
 from tests.support import day, moment, write_tables
+from tests.workbook_files import workbook
 
 NO_VALUES = [None, "", "NA", "null", "#N/A", "UNKNOWN", "UNK", "0", " ", "Null"]
 OTHER_SPELLINGS = [" 2024-01-05 ", "2024-01-05 23:59:59", "20240105", "2024-02", "05/01/2024", "13/01/2024"]
@@ -41,6 +42,7 @@ _POOLS = {
     "commentaire": TEXTS,
     "*": ["x", "y"],
 }
+BRANCH_DAYS = ["5/1/2024", "13-01-2024", "2024/01/05", "2024-01-05T10:11:12", " 5.1.2024", "05011012", "soon", "NA"]
 
 
 class _Maker:
@@ -154,6 +156,14 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         claim_flat=maker.flat_files(),
         landing_files=maker.landing_files(),
         workbook_rows=maker.workbook_rows(),
+        workbook_files=[
+            {"workbook": name, "content": content}
+            for name, content in {"a": workbook(), "copy": workbook(), "cut": workbook()[:200], "empty": b""}.items()
+        ],
+        branch_dates=[
+            {"row_id": number, "load_name": f"load {number % 9}", "datesurv": text}
+            for number, text in enumerate(BRANCH_DAYS * 9)
+        ],
         stored_date=[
             {"date_id": number, "date_valeur": day(text)}
             for number, text in [(7, "2024-01-05"), (3, "2024-01-05"), (-1, "1900-01-01"), (20240106, "1999-12-31")]

@@ -19,6 +19,7 @@ from claimstar.storage.scratch import materialize
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "bigint": pa.int64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),

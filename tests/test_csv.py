@@ -6,16 +6,19 @@ import random
 
 import pytest
 
+from claimstar.functions import csv_text
 from claimstar.functions.values import MISSING_TOKENS
+from claimstar.plans.loading.files import StrictLoadError, read_flat_file
 from claimstar.plans.quality.files import CombinedFiles
 from claimstar.session import configured
-from claimstar.sources import csv_files
+from claimstar.sources import csv_splits
 from claimstar.sources.csv_files import BROKEN_QUOTING, NOT_UTF8, TOO_MANY_FIELDS, read_csv_file, read_csv_folder
 from claimstar.sources.csv_tables import export_csv, read_csv_export
 from claimstar.sources.named_files import restore_folder
 from tests.support import csv_records, frame, ordered, tuples, write_files
 
 FIELDS = ["", "007", " x ", 'a "b"', '"', "a,b", "a\\", "one\ntwo", "\r\n\r\n", '"\n",\n', "é📎", "NA", "\n" * 40]
+BARE_QUOTES = ['jante 17" avant\n', 'a","b\nc",d"\r\n', '"x\n",y","\n"\n', 'a""b,c"\n']
 
 
 def random_file(seed: int, records: int) -> str:
@@ -24,23 +27,39 @@ def random_file(seed: int, records: int) -> str:
     for record in [["A", "b\nc", "D"], *(chance.choices(FIELDS, k=chance.randrange(4)) for _ in range(records))]:
         quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]), quoting=quoting).writerow(record)
+        text.write(chance.choice(["", "", "", *BARE_QUOTES]))
     return chance.choice(["", "\ufeff", "\ufeff\r\n", "\n\n"]) + text.getvalue()
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 300, 0], ids=["whole", "mixed", "split"])
-def test_records_equal_pythons_wherever_the_splits_fall(spark, tmp_path, whole_file_bytes):
-    files = {f"{seed}.csv": random_file(seed, records) for seed, records in enumerate([0, 3, 60, 60, 60, 200, 9, 30])}
-    files["unended.csv"] = 'A,B\n1,"x\ny"'
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
-        records = read_csv_folder(spark, write_files(tmp_path, files), whole_file_bytes=whole_file_bytes)
-        found = tuples(records.select("file_path", "record_no", "fields", "problem"))
-    assert found == ordered(
+@pytest.fixture(params=["128m", "200", "7"], ids=["whole", "split", "shredded"])
+def split_size(request, spark):
+    settings = {"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.maxPartitionNum": "9"}
+    with configured(spark, settings):
+        yield
+
+
+@pytest.fixture(scope="module")
+def files() -> dict[str, str]:
+    texts = {f"{seed}.csv": random_file(seed, records) for seed, records in enumerate([0, 3, 60, 60, 60, 200, 9, 30])}
+    tall = 'A\n"' + "x,\n" * 400 + '"\n2'
+    return texts | {"unended.csv": 'A,B\n1,"x\ny"', "return.csv": "A,B\n1,y\r", "tall.csv": tall}
+
+
+def test_records_equal_pythons_wherever_the_splits_fall(spark, tmp_path, files, split_size):
+    records = read_csv_folder(spark, write_files(tmp_path, files))
+    assert tuples(records.select("file_path", "record_no", "fields", "problem")) == ordered(
         (name, number, record, None)
         for name, text in files.items()
         for number, record in enumerate(csv_records(text)[1:], 1)
     )
 
 
+def test_a_text_in_a_cell_has_the_same_records(spark, files):
+    parsed = f"transform({csv_text.records_expr('text')}, record -> {csv_text.fields_expr('record')})"
+    found = frame(spark, "name string, text string", files.items()).selectExpr("name", parsed)
+    assert tuples(found) == ordered((name, csv_records(text)) for name, text in files.items())
+
+
 def test_values_stay_under_their_own_files_header(spark, tmp_path):
     files = {"a.csv": "ID,X\n1,a\n", "b.CSV": " x ,Id,Date clôture,X\nNA,02,d,second\nfirst\n", "c.csv": "ID\n"}
     ignored = {"notes.txt": "ID\n9\n", "a.csv.bak": "ID\n9\n", "old/a.csv": "ID\n9\n", "k=v/a.csv": "ID\n9\n"}
@@ -59,29 +78,41 @@ def test_every_missing_token_reads_as_null(spark, tmp_path):
     assert tuples(values.groupBy("column_name", "cell").count()) == [("B", "kept", len(MISSING_TOKENS))]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "split"])
-def test_faulty_files_are_rejected_whole(spark, tmp_path, whole_file_bytes):
+def test_faulty_files_are_rejected_whole(spark, tmp_path, split_size):
     files = {"good.csv": "A,B\n1\n", "long.csv": "A,B\n1,2\n7,8,\n", "open.csv": 'A,B\n1,2\n3,"x\n4,5\n'}
-    combined = CombinedFiles(read_csv_folder(spark, write_files(tmp_path, files), whole_file_bytes=whole_file_bytes))
+    files |= {"title.csv": 'A,"B\n1,2\n', "trailing.csv": 'A\n"x"y\n'}
+    combined = CombinedFiles(read_csv_folder(spark, write_files(tmp_path, files)))
     assert tuples(combined.long()) == [("good.csv", 1, "A", "1")]
-    assert tuples(combined.rejected) == [("long.csv", 2, TOO_MANY_FIELDS), ("open.csv", 2, BROKEN_QUOTING)]
+    broken = [("open.csv", 2, BROKEN_QUOTING), ("title.csv", 0, BROKEN_QUOTING), ("trailing.csv", 1, BROKEN_QUOTING)]
+    assert tuples(combined.rejected) == [("long.csv", 2, TOO_MANY_FIELDS), *broken]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "split"])
-def test_a_file_in_another_encoding_is_rejected_rather_than_garbled(spark, tmp_path, whole_file_bytes):
+def test_a_file_in_another_encoding_is_rejected_rather_than_garbled(spark, tmp_path, split_size):
     folder = write_files(tmp_path, {"good.csv": "A\nré\ufffd\n"})
     (tmp_path / "cell.csv").write_bytes("A\r\nplain\r\nréglé\r\n".encode("latin-1"))
     (tmp_path / "title.csv").write_bytes("Clôture\nplain\n".encode("latin-1"))
-    combined = CombinedFiles(read_csv_folder(spark, folder, whole_file_bytes=whole_file_bytes))
+    combined = CombinedFiles(read_csv_folder(spark, folder))
     assert tuples(combined.long()) == [("good.csv", 1, "A", "ré\ufffd")]
-    assert tuples(combined.rejected) == [("cell.csv", 2, NOT_UTF8), ("title.csv", 1, NOT_UTF8)]
+    assert tuples(combined.rejected) == [("cell.csv", 2, NOT_UTF8), ("title.csv", 0, NOT_UTF8)]
+
+
+def test_a_record_too_long_to_hold_fails_by_name_but_an_unclosed_one_is_not_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_splits, "MAX_RECORD_BYTES", 100)
+    text = 'A,B\n1,"x\n' + "2,3\n" * 500
+    write_files(tmp_path, {"unclosed.csv": text, "closed.csv": text + '"'})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        records = read_csv_file(spark, f"{tmp_path}/unclosed.csv")
+        assert tuples(records.selectExpr("size(fields)", "problem")) == [(2, BROKEN_QUOTING)]
+        with pytest.raises(Exception, match="record 1 of closed.csv is too long"):
+            read_csv_file(spark, f"{tmp_path}/closed.csv").collect()
 
 
-def test_a_quote_that_never_closes_is_not_gathered_in_one_task(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "RUNAWAY_RECORD_BYTES", 100)
-    write_files(tmp_path, {"a.csv": 'A,B\n1,"x\n' + "2,3\n" * 500})
-    records = read_csv_file(spark, f"{tmp_path}/a.csv", whole_file_bytes=0)
-    assert tuples(records.selectExpr("size(fields)", "problem")) == [(2, BROKEN_QUOTING)]
+def test_the_strict_reader_prefers_the_exact_name_and_refuses_a_broken_header(spark, tmp_path):
+    write_files(tmp_path, {"a.csv": "numpolice,NUMPOLICE,Motif\nlow,NA,\n,P2,x\n", "b.csv": 'NUMPOLICE,"MOTIF\nP3,x\n'})
+    rows = read_flat_file(spark, f"{tmp_path}/a.csv", ["numpolice", "motif"])
+    assert tuples(rows) == [("a.csv", 1, "NA", None), ("a.csv", 2, "P2", "x")]
+    with pytest.raises(StrictLoadError, match="b.csv: the header has broken quoting"):
+        read_flat_file(spark, f"{tmp_path}/b.csv", ["numpolice"])
 
 
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
@@ -92,11 +123,13 @@ def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     assert read_csv_folder(spark, write_files(tmp_path, {"empty.csv": ""})).isEmpty()
 
 
-def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path):
-    with pytest.raises(ValueError, match="_late.csv"):
-        read_csv_folder(spark, write_files(tmp_path, {"a.csv": "A\n1\n", "_late.csv": "A\n2\n"}))
-    with pytest.raises(ValueError, match="_late.csv"):
-        read_csv_file(spark, f"{tmp_path}/_late.csv")
+def test_files_that_spark_would_skip_are_read(spark, tmp_path):
+    top, below = ["a.csv", "_b.csv", ".b.CSV", ".csv"], ["old/deep/_c%41.csv"]
+    folder = write_files(tmp_path / "in [1]", dict.fromkeys([*top, *below, "_temporary/d.csv"], "A\n1\n"))
+    for subfolders, names in ((False, top), (True, top + below)):
+        records = read_csv_folder(spark, folder, subfolders=subfolders)
+        assert tuples(records.select("file_path", "fields")) == ordered((name, ["1"]) for name in names)
+    assert tuples(read_csv_file(spark, f"{folder}/_b.csv").select("file_path")) == [("_b.csv",)]
 
 
 def test_restored_files_cannot_leave_their_folder(spark, tmp_path):
@@ -109,11 +142,15 @@ def test_restored_files_cannot_leave_their_folder(spark, tmp_path):
 
 
 def test_an_export_is_plain_csv_and_a_rerun_replaces_it(spark, tmp_path):
-    rows = [(str(number), text) for number, text in enumerate([*FIELDS[1:], "x\r", "#x", "\x00", "long " * 9000])]
+    texts = [*FIELDS[1:], "x\r", "#x", "\x00", 'a\x00"b', "long " * 9000]
+    rows = [(str(number), text) for number, text in enumerate(texts)]
+    write_files(tmp_path, {"run-notes/mine.txt": "the caller's own"})
     export_csv(frame(spark, "id string, text string", [("old", "row")]), str(tmp_path))
-    folder = export_csv(frame(spark, "id string, text string", rows), str(tmp_path))
+    export_csv(frame(spark, "id string, text string", rows), str(tmp_path))
     assert tuples(read_csv_export(spark, str(tmp_path))) == ordered(rows)
 
-    files = [csv_records(path.read_bytes().decode()) for path in (tmp_path / folder).glob("*.csv")]
+    files = [csv_records(path.read_bytes().decode()) for path in tmp_path.rglob("*.csv")]
+    assert (tmp_path / "run-notes/mine.txt").exists()
+    assert any("old,row" in path.read_text() for path in tmp_path.glob("_replaced/*/*.csv.old"))
     assert {tuple(records[0]) for records in files} == {("id", "text")}
     assert ordered(record for records in files for record in records[1:]) == ordered(rows)

@@ -3,14 +3,14 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
-from claimstar.plans.loading.conversion import workbook_to_csv
+from claimstar.plans.loading.conversion import workbook_files_to_csv, workbook_to_csv
 from claimstar.sources.csv_files import read_csv_folder
 from claimstar.sources.layouts import SCHEMAS
 from claimstar.sources.workbooks import ConvertedSheets
 from claimstar.sources.xlsx import read_workbooks
-from claimstar.storage.commits import current_folder
+from claimstar.storage.tables import TableSet
 from tests.support import csv_records, frame, ordered, tuples
 from tests.workbook_files import workbook
 
@@ -39,18 +39,31 @@ def test_days_may_be_counted_from_1904(spark, tmp_path):
 
 def test_a_damaged_workbook_is_named(spark, tmp_path):
     (tmp_path / "cut.xlsx").write_bytes(workbook()[:200])
-    with pytest.raises(PythonException, match="cut.xlsx is not a readable workbook"):
+    with pytest.raises(SparkRuntimeException, match="cut.xlsx is not a readable workbook"):
         read_workbooks(spark, str(tmp_path)).count()
 
 
+def test_damaged_workbooks_are_listed_and_the_others_converted(spark, tmp_path, odd_dir):
+    shown = workbook_files_to_csv(spark, odd_dir, str(tmp_path)).where("row_no = 3").select("workbook", "cells")
+    assert tuples(shown) == [(name, ["007", "2024-01-05", "12.3", "REglE &\rclos"]) for name in ("a", "copy")]
+    listed = TableSet(spark, f"{tmp_path}/reports").read("rejected_files")
+    assert tuples(listed.select("workbook")) == [("cut",), ("empty",)]
+
+
+def test_a_workbook_of_the_old_format_is_refused_by_name(spark, tmp_path):
+    (tmp_path / "old.xls").write_bytes(b"not read")
+    with pytest.raises(FileNotFoundError, match="old.xls"):
+        read_workbooks(spark, f"{tmp_path}/old.xls")
+
+
 def test_a_long_sheet_goes_on_in_further_files_in_order(spark, tmp_path):
     rows = [("w", "long", 10 + number, [f"é{number}", "NA", "surplus"]) for number in range(25, 0, -1)]
     rows += [("w", "long", 10, ["Mnt Réserve", None]), ("w", "bare", 1, ["a"])]
     sheets = ConvertedSheets(frame(spark, SCHEMAS["workbook_rows"], rows))
     data = [[f"E{number}", ""] for number in range(1, 26)]
     assert written_files(sheets.write(str(tmp_path), rows_per_file=10)) == {
-        "w/bare.000000.csv": [["A"]],
-        **{f"w/long.{part:06d}.csv": [["MNTRSERVE", ""], *data[part * 10 : part * 10 + 10]] for part in range(3)},
+        "w/bare/part-000000.csv": [["A"]],
+        **{f"w/long/part-{part:06d}.csv": [["MNTRSERVE", ""], *data[part * 10 : part * 10 + 10]] for part in range(3)},
     }
 
 
@@ -58,6 +71,6 @@ def test_the_files_hold_the_rows_shown_and_a_rerun_replaces_them(spark, tmp_path
     workbook_to_csv(spark, sample_dir, str(tmp_path))
     shown = tuples(workbook_to_csv(spark, odd_dir, str(tmp_path)))
     expected = ordered((header or [""], [cell or "" for cell in cells] or [""]) for *_, header, cells in shown)
-    files = written_files(current_folder(spark, str(tmp_path))).values()
+    files = written_files(str(tmp_path)).values()
     assert ordered((records[0], record) for records in files for record in records[1:]) == expected
     assert read_csv_folder(spark, str(tmp_path)).count() == len(shown)
