@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions.values import quoted
 from claimstar.session import shuffle_partitions
-from claimstar.storage.scratch import materialize
+from claimstar.storage.scratch import materialize, materialize_with
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -84,11 +84,10 @@ def hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys
     # The constant at the end counts the sample itself.
     hashes = sample.selectExpr(f"posexplode(array({', '.join(map(_key_hash, key_sets))}, 0L)) AS (key_set, hash)")
     counts = hashes.groupBy("key_set", "hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-    frequent = counts.orderBy(F.desc("count")).take(len(key_sets) * halves + 1)
-    for key_set, key_hash, count in frequent:
-        filled = count * halves / frequent[0]["count"]
-        if key_set < len(key_sets) and filled > 1:
-            found[key_set].setdefault(2 ** math.ceil(math.log2(filled)), []).append(key_hash)
+    counts, sampled = materialize_with(counts, "key-counts", F.coalesce(F.max("count"), F.lit(0)))
+    hot = counts.where(f"key_set < {len(key_sets)} AND count * {halves} > {sampled}")
+    for key_set, key_hash, count in hot.collect() if sampled else ():
+        found[key_set].setdefault(2 ** math.ceil(math.log2(count * halves / sampled)), []).append(key_hash)
     return found
 
 

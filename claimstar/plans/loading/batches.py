@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.functions.values import amount, present, total_or_zero
+from claimstar.functions.values import amount, digest, present, total_or_zero
 from claimstar.operators.lookup import lookup
 from claimstar.plans.loading.extracts import load_extracts
 from claimstar.sources.extracts import read_extracts
 from claimstar.storage import paths
 from claimstar.storage.scratch import materialize, scratch_location
 from claimstar.warehouse.conform import conform, extract_rows, is_unknown
-from claimstar.warehouse.model import DATE, INSURED, MEASURES, POLICY
+from claimstar.warehouse.model import DATE, INSURED, MEASURES, POLICY, SOURCE_COLUMNS
 from claimstar.warehouse.star import LoadReport, Warehouse
 
 # The table in the warehouse that records every delivery submitted, and whether it was committed.
@@ -24,22 +24,30 @@ DELIVERIES = "deliveries"
 _DELIVERY = ["source", "section"]
 
 
+def has_bad_amount() -> Column:
+    """Whether an extract row has a measure that is neither missing nor an amount."""
+    return F.greatest(*(present(name).isNotNull() & amount(name).isNull() for name in MEASURES.values()))
+
+
 def load_deliveries(extracts: Mapping[str, DataFrame], warehouse: Warehouse, batch: str | None = None) -> LoadReport:
     """Load each delivery, an extract's rows of one day, unless it has a bad amount or is in the star already.
 
     Deliveries are judged before anything is written, and the sound ones go in together, in one commit.
-    Raises ValueError if a committed delivery comes again with another number of rows.
+    Raises ValueError if a committed delivery comes again with other rows, whatever their order.
     """
-    rows = extract_rows(extracts).withColumn("section", F.to_date("received_at").cast("string"))
-    is_bad = F.greatest(*(present(name).isNotNull() & amount(name).isNull() for name in MEASURES.values()))
-    deliveries = rows.groupBy(*_DELIVERY).agg(F.count("*").alias("rows_read"), F.count_if(is_bad).alias("bad_rows"))
+    rows = extract_rows(extracts).withColumn("section", F.col("received_on").cast("string"))
+    deliveries = rows.groupBy(*_DELIVERY).agg(
+        F.count("*").alias("rows_read"),
+        F.count_if(has_bad_amount()).alias("bad_rows"),
+        F.sum(F.xxhash64(digest(["claim", *SOURCE_COLUMNS])).cast("decimal(28,0)")).alias("digest"),
+    )
     verdicts = {"committed": F.col("bad_rows") == 0, "submitted_at": F.current_timestamp()}
     deliveries = materialize(deliveries.withColumns(verdicts), "deliveries")
 
     tables = warehouse.tables()
     if DELIVERIES in tables:
-        committed = tables.read(DELIVERIES).where("committed").selectExpr(*_DELIVERY, "rows_read AS rows_loaded")
-        if changed := deliveries.join(committed, _DELIVERY).where("rows_read != rows_loaded").first():
+        committed = tables.read(DELIVERIES).where("committed").selectExpr(*_DELIVERY, "digest AS digest_loaded")
+        if changed := deliveries.join(committed, _DELIVERY).where("digest != digest_loaded").first():
             raise ValueError(f"the delivery of {changed.source} on {changed.section} has changed since it was loaded")
         deliveries = deliveries.join(committed, _DELIVERY, "left_anti")
     sound = lookup(rows, deliveries.where("committed").select(*_DELIVERY), _DELIVERY, "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import any_day, day_spelled, iso_day, spelling_of
-from claimstar.functions.values import MISSING_TOKENS, UNKNOWN, UNKNOWN_LABEL, amount, literals, present
+from claimstar.functions.values import MISSING_TOKENS, UNKNOWN, UNKNOWN_LABEL, amount, known, literals, present
 from claimstar.operators.lookup import lookup, measured
 from claimstar.sources.extracts import stack
 from claimstar.warehouse.model import DATE, LINEAGE, MEASURES, ROLES, SOURCE_COLUMNS, TEXTS, Dimension, Role
@@ -88,8 +88,10 @@ def _member_or_unknown(role: Role) -> list[str]:
 
 def extract_rows(extracts: Mapping[str, DataFrame], aliases: Mapping[str, str] | None = None) -> DataFrame:
     """The columns of several extracts that the load reads, with their lineage and ``received_at``."""
-    stacked = stack(extracts, ["row_id", "received_at", *SOURCE_COLUMNS], aliases)
-    return stacked.withColumnsRenamed({"source_table": "source", "row_id": "row_no"})
+    columns = ["row_id", "received_at", "numesini", *SOURCE_COLUMNS]
+    stacked = stack(extracts, columns, {"sinistre": "numesini", **(aliases or {})})
+    traced = stacked.withColumns({"received_on": F.to_date("received_at"), "claim": known("numesini")}).drop("numesini")
+    return traced.withColumnsRenamed({"source_table": "source", "row_id": "row_no"})
 
 
 def with_guessed_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimstar.functions.values import digest
-from claimstar.operators.lookup import absent_from, lookup
+from claimstar.operators.lookup import absent_from, hot_keys, is_small, lookup
 from claimstar.warehouse.members import computed_id_expr, in_role
 from claimstar.warehouse.model import FACT_COLUMNS, LINEAGE, MEASURES, ROLES, TEXTS, Dimension, Role
 
@@ -16,18 +16,38 @@ from claimstar.warehouse.model import FACT_COLUMNS, LINEAGE, MEASURES, ROLES, TE
 _TELLING_COLUMNS = ("row_no", *MEASURES)
 
 
+def _joined(
+    facts: DataFrame,
+    tables: Sequence[tuple[DataFrame, Sequence[str]]],
+    spread_by: Sequence[str],
+    counted: Observation | None = None,
+) -> DataFrame:
+    """Look up several tables, each by its keys. One sample of the facts finds the hot keys for all large ones."""
+    large = [tuple(keys) for table, keys in tables if not is_small(table)]
+    hot = dict(zip(large, hot_keys(facts, large)))
+    joined = facts.observe(counted, F.count("*").alias("rows")) if counted else facts
+    for table, keys in tables:
+        joined = lookup(joined, table, keys, spread_by=spread_by, hot=hot.get(tuple(keys), {}))
+    return joined
+
+
 def look_up_ids(
-    facts: DataFrame, members: Mapping[Dimension, DataFrame], spread_by: Sequence[str] = _TELLING_COLUMNS
+    facts: DataFrame,
+    members: Mapping[Dimension, DataFrame],
+    spread_by: Sequence[str] = _TELLING_COLUMNS,
+    counted: Observation | None = None,
 ) -> DataFrame:
-    """Add the foreign key of every role of the given dimensions, null where the natural key is no member's."""
-    keyed = facts
-    for dimension, table in members.items():
-        for role in dimension.roles:
-            keyed = lookup(keyed, in_role(table, role), role.columns, sample_from=facts, spread_by=spread_by)
-    return keyed
+    """Add the foreign key of every role of the given dimensions, null where the natural key is no member's.
+
+    ``counted`` is told how many ``rows`` went into the joins.
+    """
+    tables = [(in_role(table, role), role.columns) for dimension, table in members.items() for role in dimension.roles]
+    return _joined(facts, tables, spread_by, counted)
 
 
-def with_foreign_keys(facts: DataFrame, listed: Mapping[Dimension, DataFrame]) -> DataFrame:
+def with_foreign_keys(
+    facts: DataFrame, listed: Mapping[Dimension, DataFrame], counted: Observation | None = None
+) -> DataFrame:
     """Conformed facts in the layout of the fact table. Ids are computed, except those of ``listed`` members."""
 
     def foreign_key(role: Role) -> str:
@@ -35,7 +55,7 @@ def with_foreign_keys(facts: DataFrame, listed: Mapping[Dimension, DataFrame]) -
         return f"coalesce({role.foreign_key}, {computed})" if role.dimension in listed else computed
 
     keys = (f"{foreign_key(role)} AS {role.foreign_key}" for role in ROLES)
-    return look_up_ids(facts, listed).selectExpr(*keys, *MEASURES, *TEXTS, *LINEAGE, "1L AS attempts")
+    return look_up_ids(facts, listed, counted=counted).selectExpr(*keys, *MEASURES, *TEXTS, *LINEAGE, "1L AS attempts")
 
 
 def without_conflicts(facts: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -53,15 +73,12 @@ def without_conflicts(facts: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 def with_members(facts: DataFrame, members: Mapping[Dimension, DataFrame], roles: Sequence[Role] = ROLES) -> DataFrame:
     """Add to stored facts the natural key and the label of the member in each role."""
-    shown = facts
-    for role in roles:
-        table = in_role(members[role.dimension], role, labels=True)
-        shown = lookup(shown, table, [role.foreign_key], sample_from=facts, spread_by=_TELLING_COLUMNS)
-    return shown
+    tables = [(in_role(members[role.dimension], role, labels=True), [role.foreign_key]) for role in roles]
+    return _joined(facts, tables, _TELLING_COLUMNS)
 
 
-def key_usage(facts: DataFrame) -> DataFrame:
-    """How many foreign keys point at each member: rows of (``dimension``, ``id``, ``fact_refs``), in one pass."""
+def key_usage(facts: DataFrame, *by: str) -> DataFrame:
+    """How many foreign keys point at each member, in one pass: ``dimension``, ``id``, ``by`` and ``fact_refs``."""
     pointers = ", ".join(f"struct('{role.dimension.table}' AS dimension, {role.foreign_key} AS id)" for role in ROLES)
-    pointed_at = facts.selectExpr(f"inline(array({pointers}))")
-    return pointed_at.groupBy("dimension", "id").agg(F.count("*").alias("fact_refs"))
+    pointed_at = facts.selectExpr(f"inline(array({pointers}))", *by)
+    return pointed_at.groupBy("dimension", "id", *by).agg(F.count("*").alias("fact_refs"))

@@ -20,7 +20,7 @@ from claimstar.functions.dates import calendar_attributes
 from claimstar.functions.values import UNKNOWN_LABEL
 from claimstar.operators.lookup import is_small, measured
 from claimstar.warehouse.conform import is_unknown_expr, unknown_key_exprs
-from claimstar.warehouse.model import DATE, Dimension, Role
+from claimstar.warehouse.model import DATE, DIMENSIONS, Dimension, Role
 
 HASH_BITS = 58
 SLOT_BITS = 4
@@ -43,34 +43,33 @@ def is_listed_expr() -> str:
     return f"id != {computed_id_expr()}"
 
 
+def is_unknown_entry_expr() -> str:
+    """SQL for whether a key map row is its dimension's unknown member."""
+    cases = (f"WHEN '{each.table}' THEN {is_unknown_expr(each, key_parts(each))}" for each in DIMENSIONS)
+    return f"CASE dimension {' '.join(cases)} END"
+
+
 def offered_members(facts: DataFrame, dimensions: Sequence[Dimension], order: Sequence[str]) -> DataFrame:
-    """The distinct members that conformed facts point at, and the unknown members.
+    """The distinct members that conformed facts point at, and the unknown members, in one pass.
 
     A label comes from the key's first fact in ``order``, even if it is null there.
     """
     roles = [role for dimension in dimensions for role in dimension.roles]
     unknown = [_entry(each, unknown_key_exprs(each), each.label and f"'{UNKNOWN_LABEL}'") for each in dimensions]
-    offered = facts.sparkSession.sql(f"SELECT {_inline(unknown)}")
-
-    # Most labels are absent or repeat the key. Those need no order, which spares sorting the facts.
-    ordered = [role for role in roles if role.label_source not in (None, *role.sources.values())]
-    if unordered := [role for role in roles if role not in ordered]:
-        offered = offered.union(_real_members(facts, unordered).distinct())
-    for role in ordered:
-        label = role.dimension.label
-        first_label = F.expr(f"min(struct({', '.join(order)}, {label})).{label} AS {label}")
-        offered = offered.union(_real_members(facts.groupBy(*role.columns).agg(first_label), [role]))
-    return offered
-
-
-def _real_members(facts: DataFrame, roles: Sequence[Role]) -> DataFrame:
-    """One key map row for each fact and role that does not point at the unknown member."""
+    places = [f"place_{number}" for number in range(len(order) - 1)]
 
     def member(role: Role) -> str:
-        entry = _entry(role.dimension, role.columns, role.dimension.label)
+        # Most labels are absent or repeat the key. Those need no order, so their facts collapse into one row.
+        is_ordered = role.label_source not in (None, *role.sources.values())
+        place = (f"IF({is_ordered}, {column}, NULL) AS {name}" for column, name in zip(order, [*places, "position"]))
+        entry = _entry(role.dimension, role.columns, role.dimension.label, *place)
         return f"IF({is_unknown_expr(role.dimension, role.columns)}, NULL, {entry})"
 
-    return facts.selectExpr(_inline([member(role) for role in roles])).where("dimension IS NOT NULL")
+    pointed_at = facts.selectExpr(_inline([member(role) for role in roles])).where("dimension IS NOT NULL")
+    # The least number needs no sorting, unlike the least struct, so the facts are reduced by that first.
+    labels = pointed_at.groupBy(*MEMBER, "label", *places).agg(F.min("position").alias("position"))
+    first_label = F.min(F.struct(*places, "position", "label"))["label"].alias("label")
+    return facts.sparkSession.sql(f"SELECT {_inline(unknown)}").union(labels.groupBy(*MEMBER).agg(first_label))
 
 
 def with_new_ids(offered: DataFrame, key_map: DataFrame | None, any_listed: bool) -> DataFrame:
@@ -113,7 +112,7 @@ def to_dimension(key_map: DataFrame, dimension: Dimension, *others: str) -> Data
     """One dimension's key map rows in the layout of its table, with the attributes that follow from the key."""
     rows = key_map.where(f"dimension = '{dimension.table}'").selectExpr(
         f"id AS {dimension.id}",
-        *(f"{part} AS {key}" for part, key in zip(_parts(dimension), dimension.keys)),
+        *(f"{part} AS {key}" for part, key in zip(key_parts(dimension), dimension.keys)),
         *(f"label AS {label}" for label in dimension.labels),
         *others,
     )
@@ -135,15 +134,16 @@ def in_role(table: DataFrame, role: Role, labels: bool = False) -> DataFrame:
     return table.selectExpr(f"{dimension.id} AS {role.foreign_key}", *keys, *(dimension.labels if labels else ()))
 
 
-def _parts(dimension: Dimension) -> list[str]:
+def key_parts(dimension: Dimension) -> list[str]:
+    """The columns of the key map that hold a dimension's key."""
     return ["day"] if dimension is DATE else _KEY_PARTS[1 : 1 + len(dimension.keys)]
 
 
-def _entry(dimension: Dimension, key: Sequence[str], label: str | None) -> str:
-    given = {**dict(zip(_parts(dimension), key)), "label": label}
+def _entry(dimension: Dimension, key: Sequence[str], label: str | None, *more: str) -> str:
+    given = {**dict(zip(key_parts(dimension), key)), "label": label}
     types = {"day": "DATE", "key_1": "STRING", "key_2": "STRING", "label": "STRING"}
-    fields = ", ".join(f"CAST({given.get(name) or 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
-    return f"struct('{dimension.table}' AS dimension, {fields})"
+    fields = [f"CAST({given.get(name) or 'NULL'} AS {kind}) AS {name}" for name, kind in types.items()]
+    return f"struct('{dimension.table}' AS dimension, {', '.join([*fields, *more])})"
 
 
 def _inline(entries: Sequence[str]) -> str:

@@ -90,7 +90,7 @@ FACT_COLUMNS = [*FOREIGN_KEYS, *MEASURES, *TEXTS]
 NATURAL_COLUMNS = [*(column for role in ROLES for column in role.columns), *MEASURES, *TEXTS]
 
 # Where a fact came from: an extract, file or workbook; a sheet or delivery day in it; a row in that.
-LINEAGE = {"source": "string", "section": "string", "row_no": "bigint"}
+LINEAGE = {"source": "string", "section": "string", "row_no": "bigint", "received_on": "date", "claim": "string"}
 
 DATE_SOURCES = [source for role in DATE.roles for source in role.sources.values()]
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.session import side_by_side
@@ -16,12 +15,12 @@ from claimstar.storage.scratch import scratch_location
 from claimstar.storage.tables import TableSet
 from claimstar.warehouse import members
 from claimstar.warehouse.facts import key_usage, with_foreign_keys, with_members, without_conflicts
-from claimstar.warehouse.model import DIMENSIONS, FACT_TABLE, LINEAGE, ROLES, Dimension
+from claimstar.warehouse.model import DIMENSIONS, FACT_TABLE, ROLES, Dimension
 
 log = logging.getLogger(__name__)
 
 KEY_MAP = "key_map"
-INPUT_ORDER = tuple(LINEAGE)
+INPUT_ORDER = ("source", "section", "row_no")
 
 
 @dataclass(frozen=True)
@@ -162,6 +161,15 @@ class Warehouse:
         )
 
 
+def remove_members(tables: TableSet, gone: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
+    """Take members, given as rows of (``dimension``, ``id``), out of a warehouse's tables. The caller commits."""
+    keys = {KEY_MAP: gone.select("dimension", "id")}
+    for dimension in dimensions:
+        ids = gone.where(F.col("dimension") == dimension.table).select(F.col("id").alias(dimension.id))
+        keys |= {dimension.table: ids, _listed(dimension): ids}
+    side_by_side(tables.spark, lambda table: tables.delete(table, keys[table]), keys)
+
+
 def _listed(dimension: Dimension) -> str:
     return f"listed_ids/{dimension.table}"
 
@@ -185,14 +193,16 @@ def _write_facts(
     Returns the rows read and the facts written, which are counted separately so that a loss cannot pass unseen.
     """
     listed = {dimension: tables.read(_listed(dimension)) for dimension in DIMENSIONS if _listed(dimension) in tables}
-    rows = with_foreign_keys(facts, listed)
+    counted = None if ignore_conflicts else Observation()
+    rows = with_foreign_keys(facts, listed, counted)
     if ignore_conflicts:
         rows = without_conflicts(rows, tables.read(FACT_TABLE) if FACT_TABLE in tables else None)
-    write = partial(tables.append_all, {FACT_TABLE: _of_batch(rows, batch), **others})
-    written, rows_read = side_by_side(tables.spark, lambda action: action(), [write, facts.count])
-    if written[FACT_TABLE] != rows_read and not ignore_conflicts:
-        raise RuntimeError(f"{rows_read} rows gave {written[FACT_TABLE]} facts; did the input change during the load?")
-    return rows_read, written[FACT_TABLE]
+    written = tables.append_all({FACT_TABLE: _of_batch(rows, batch), **others})[FACT_TABLE]
+    # A task that ran again before a shuffle has counted twice, so a difference is checked by counting afresh.
+    rows_read = written if counted and written and counted.get["rows"] == written else facts.count()
+    if written != rows_read and not ignore_conflicts:
+        raise RuntimeError(f"{rows_read} rows gave {written} facts; did the input change during the load?")
+    return rows_read, written
 
 
 def _absent_members(
