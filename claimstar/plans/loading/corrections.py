@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.functions.dates import known_day
+from claimstar.functions.text import comparable_name
 from claimstar.functions.values import amount, known, present
-from claimstar.operators.lookup import lookup, measured
-from claimstar.plans.loading.batches import split_by_year
+from claimstar.operators.components import connected_pieces
+from claimstar.operators.lookup import lookup
+from claimstar.operators.similarity import similar_pairs
+from claimstar.plans.loading.batches import DELIVERIES, has_bad_amount, split_by_year
 from claimstar.plans.loading.extracts import EXTRACT_LINEAGE, loaded_warehouse
 from claimstar.sources.extracts import cover_of, having, read_extracts, read_table, stack
 from claimstar.sources.layouts import OPENINGS
-from claimstar.storage.scratch import materialize_with
-from claimstar.storage.tables import KeyedTable
-from claimstar.warehouse.conform import is_unknown
-from claimstar.warehouse.model import FACT_TABLE, POLICY
-from claimstar.warehouse.star import Warehouse
+from claimstar.storage.scratch import materialize, materialize_outcome
+from claimstar.storage.tables import KeyedTable, TableSet
+from claimstar.warehouse.conform import extract_rows, is_unknown
+from claimstar.warehouse.facts import key_usage
+from claimstar.warehouse.members import is_unknown_entry_expr
+from claimstar.warehouse.model import FACT_TABLE, INSURED, POLICY
+from claimstar.warehouse.star import KEY_MAP, Warehouse, remove_members
 
 CURRENT_COVERS = "current_covers"
 
@@ -26,39 +31,36 @@ CURRENT_COVERS = "current_covers"
 def repair_unknown_policies(extracts: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Point facts with the unknown policy at their claim's policy, if the claim's rows show exactly one.
 
-    The facts must have been loaded from these extracts. Only the folders of the fact table that hold such
-    facts are written again. Returns the ``source``, ``row_no`` and ``claim`` of the facts repaired.
+    Facts carry their claim, so this is a join by claim, and only the files that hold such facts are written
+    again. Returns the ``source``, ``row_no`` and ``claim`` of the facts repaired.
     """
-    rows = stack(extracts, ["row_id", "numesini", "numpolice"], {"sinistre": "numesini"})
-    lineage = [F.col(name).alias(column) for name, column in EXTRACT_LINEAGE.items()]
-    claims = having(rows, {"claim": known("numesini")}, known("numpolice").alias("numero_police"), *lineage)
-
+    rows = stack(extracts, ["numesini", "numpolice"], {"sinistre": "numesini"})
     tables = warehouse.tables()
     policies = tables.read(POLICY.table)
+    unknown = policies.where(is_unknown(POLICY)).select("id").scalar()
     undisputed = (
-        claims.where("numero_police IS NOT NULL")
+        having(rows, {"claim": known("numesini"), "numero_police": known("numpolice")})
         .groupBy("claim")
         .agg(F.min("numero_police").alias("numero_police"), F.max("numero_police").alias("other"))
         .where("numero_police = other")
         .join(policies, "numero_police")
-        .selectExpr("claim", "id AS policy_id")
     )
-    offers = lookup(claims.drop("numero_police"), measured(undisputed, "claim-policies"), ["claim"], "inner")
+    repairs = undisputed.select("claim", unknown.alias("fk_police"), F.col("id").alias("new_id"))
+    repairs = materialize(repairs, "repairs")
+    repaired = lookup(tables.read(FACT_TABLE), repairs, ["claim", "fk_police"], "left_semi")
+    _repoint_facts(tables, repairs, "fk_police")
+    tables.commit()
+    return repaired.select("source", "row_no", "claim")
+
 
-    at_unknown = F.col("fk_police") == policies.where(is_unknown(POLICY)).select("id").scalar()
-    folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder")
-    if not tables.row_count(FACT_TABLE):
-        return offers.select("source", "row_no", "claim").limit(0)
-    needy = tables.read(FACT_TABLE).where(at_unknown).select("source", "row_no", folder)
-    repairs, folders = materialize_with(needy.join(offers, ["source", "row_no"]), "repairs", F.collect_set("folder"))
+def _repoint_facts(tables: TableSet, changes: DataFrame, foreign_key: str) -> None:
+    """Set a foreign key to ``new_id`` in the facts that agree with a change in all its other columns."""
+    keys = changes.drop("new_id")
 
-    if folders:
-        facts = tables.read(FACT_TABLE, folders)
-        matched = facts.select("*", folder).join(repairs, ["source", "row_no", "folder"], "left")
-        repaired = matched.withColumn("fk_police", F.coalesce("policy_id", "fk_police")).select(*facts.columns)
-        tables.replace(FACT_TABLE, repaired, folders)
-        tables.commit()
-    return repairs.select("source", "row_no", "claim")
+    def repointed(facts: DataFrame) -> DataFrame:
+        return lookup(facts, changes, keys.columns).withColumn(foreign_key, F.coalesce("new_id", foreign_key))
+
+    tables.update(FACT_TABLE, keys, repointed)
 
 
 def unknown_policy_backfill(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -71,6 +73,87 @@ def unknown_policy_backfill(spark: SparkSession, data_dir: str, location: str |
     return repaired.join(warehouse.view(POLICY.keys, **EXTRACT_LINEAGE), list(EXTRACT_LINEAGE))
 
 
+def withdraw_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """Take deliveries, rows of (``source``, ``received_on``), out of the star with the members that only they used.
+
+    All happens in one commit. The unknown members stay, and a withdrawn delivery may be loaded again. Returns each
+    member that a withdrawn fact pointed at, with its foreign keys removed and left, and whether it was ``deleted``.
+    """
+    tables = warehouse.tables()
+    deliveries = materialize(deliveries.select("source", "received_on").distinct(), "withdrawn-deliveries")
+    marked = lookup(tables.read(FACT_TABLE), deliveries.withColumn("withdrawn", F.lit(True)), deliveries.columns)
+    refs = key_usage(marked, "withdrawn").groupBy("dimension", "id").agg(
+        F.expr("sum(IF(withdrawn, fact_refs, 0)) AS refs_removed"),
+        F.expr("sum(IF(withdrawn, 0, fact_refs)) AS refs_left"),
+    )
+    affected = refs.where("refs_removed > 0").join(tables.read(KEY_MAP), ["dimension", "id"]).selectExpr(
+        "id",
+        "dimension",
+        "coalesce(string(day), key_1) AS member_key",
+        "key_2 AS member_key_2",
+        "refs_removed",
+        "refs_left",
+        f"refs_left = 0 AND NOT {is_unknown_entry_expr()} AS deleted",
+    )
+    affected = materialize(affected, "affected-members")
+    tables.delete(FACT_TABLE, deliveries)
+    tables.delete(DELIVERIES, deliveries.selectExpr("source", "string(received_on) AS section"))
+    remove_members(tables, affected.where("deleted"))
+    tables.commit()
+    return affected.drop("id")
+
+
+def delivery_withdrawal(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Withdraw the deliveries that hold an unreadable amount, and show what became of the members they used.
+
+    An empty warehouse is loaded with the extracts first.
+    """
+    faulty = extract_rows(read_extracts(spark, data_dir)).where(has_bad_amount())
+    return withdraw_deliveries(loaded_warehouse(spark, data_dir, location), faulty)
+
+
+def merge_insured_members(warehouse: Warehouse) -> DataFrame:
+    """Merge the insured who share a plate and whose names lead to each other in steps of at most two typing errors.
+
+    Of each group the member with the most facts survives, on a tie the one of the smallest name, and takes over the
+    others' facts in one commit. A later load that brings a merged spelling again makes it a member again.
+    Returns the members of the groups with their ``survivor_name`` and their facts before and after.
+    """
+
+    def fact_counts(facts: DataFrame, name: str) -> DataFrame:
+        return facts.groupBy(F.col("fk_assure").alias("id")).agg(F.count("*").alias(name))
+
+    def find_groups() -> DataFrame:
+        people = having(tables.read(INSURED.table), {key: known(key) for key in INSURED.keys}, "id")
+        links = similar_pairs(people, "immatriculation", "nom_assure", comparable_name("nom_assure"))
+        for end in "ab":
+            ids = people.withColumnsRenamed({"nom_assure": f"nom_assure_{end}", "id": end})
+            links = links.join(ids, ["immatriculation", f"nom_assure_{end}"])
+        linked = connected_pieces(materialize(links.select("a", "b"), "insured-links")).toDF("id", "piece")
+        linked = linked.join(people, "id").join(fact_counts(tables.read(FACT_TABLE), "facts_before"), "id", "left")
+        linked = materialize(linked.fillna(0, "facts_before"), "linked-insured")
+        best = F.expr("min(struct(-facts_before, nom_assure AS survivor_name, id AS new_id)) AS best")
+        survivors = linked.groupBy("piece").agg(best).select("piece", "best.survivor_name", "best.new_id")
+        return lookup(linked, survivors, ["piece"], spread_by=["id"])
+
+    tables = warehouse.tables()
+    groups = materialize_outcome(warehouse.spark, "insured-groups", find_groups)
+    merged = groups.where("id != new_id")
+    _repoint_facts(tables, merged.selectExpr("id AS fk_assure", "new_id"), "fk_assure")
+    remove_members(tables, merged.withColumn("dimension", F.lit(INSURED.table)), [INSURED])
+    tables.commit()
+    counted = groups.join(fact_counts(tables.read(FACT_TABLE), "facts_after"), "id", "left").fillna(0, "facts_after")
+    return counted.select("immatriculation", "nom_assure", "survivor_name", "facts_before", "facts_after")
+
+
+def insured_member_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Merge insured members that are one person under several spellings, and point their facts at the survivor.
+
+    An empty warehouse is loaded with the extracts first.
+    """
+    return merge_insured_members(loaded_warehouse(spark, data_dir, location))
+
+
 def current_covers(spark: SparkSession, location: str | None) -> KeyedTable:
     """The table of each cover's current state: that of its latest action, and on a tie the one that came first."""
     # Inverting the bits reverses the order of row ids, and unlike negation cannot overflow.

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimstar.operators.lookup import lookup
 from claimstar.session import side_by_side
 from claimstar.storage import commits, paths
 from claimstar.storage.scratch import scratch_location, write_and_measure
@@ -19,6 +20,8 @@ SMALL_FOLDER_ROWS = 1_000_000
 
 STREAM_BATCH_PREFIX = "stream batch "
 
+_FILE = "substring_index(_metadata.file_path, '/', -2) AS file"
+
 
 class TableSet:
     """The tables at a location as of its last commit, plus what has been written through this object.
@@ -41,7 +44,10 @@ class TableSet:
         return iter(sorted(self._tables))
 
     def folders(self, table: str) -> dict[str, int]:
-        """The names of a table's data folders, oldest first, with their numbers of rows."""
+        """The names of a table's data folders, oldest first, with their numbers of rows.
+
+        A folder of which only some files are still in use is listed file by file.
+        """
         return dict(self._tables[table]["folders"]) if table in self else {}
 
     def row_count(self, table: str) -> int:
@@ -83,6 +89,24 @@ class TableSet:
             del self._tables[table]["folders"][folder]
         return written
 
+    def update(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of those files that hold one of the ``keys`` through ``change``. No other file is written."""
+        if not self.row_count(table):
+            return
+        touched = lookup(self.read(table).selectExpr(*keys.columns, _FILE), keys, keys.columns, "left_semi")
+        if not (files := sorted(row.file for row in touched.select("file").distinct().collect())):
+            return
+        if whole := {file.partition("/")[0] for file in files} & self.folders(table).keys():
+            others = {name: rows for name, rows in self.folders(table).items() if name not in whole}
+            by_file = self.read(table, whole).groupBy(F.expr(_FILE)).count().collect()
+            self._tables[table]["folders"] = others | dict(sorted(by_file))
+        rows = self.read(table, files)
+        self.replace(table, change(rows).select(rows.columns), files)
+
+    def delete(self, table: str, keys: DataFrame) -> None:
+        """Take out the rows that have one of the ``keys``."""
+        self.update(table, keys, lambda rows: lookup(rows, keys, keys.columns, "left_anti"))
+
     def merge_small_folders(self) -> None:
         """Keep many small batches from leaving as many folders. Each call rewrites a bounded number of rows."""
         for table in self:
@@ -92,11 +116,12 @@ class TableSet:
 
     def unused_folders(self) -> list[str]:
         """Data folders that were replaced or never committed. They may be removed while no job is running."""
+        in_use = {(table, name.partition("/")[0]) for table in self for name in self.folders(table)}
         return [
             f"{self.location}/{table}/{name}"
             for table in self
             for name in paths.names_in(self.spark, f"{self.location}/{table}")
-            if name not in self._tables[table]["folders"]
+            if (table, name) not in in_use
         ]
 
     def commit(self, batch: str | None = None) -> None:
@@ -120,8 +145,8 @@ class TableSet:
 class KeyedTable:
     """A table with one row per key, in which the row with the greatest ``precedence`` is current.
 
-    Changes are written beside the table and applied on reading. They are folded into it once they
-    outnumber its rows, so a small batch does not rewrite a large table.
+    Changes are written beside the table and applied on reading. A folder is written again only once
+    the newer ones together have as many rows, so small batches merge with each other and not with the table.
     """
 
     def __init__(self, spark: SparkSession, location: str | None, name: str, keys: Sequence[str], precedence: Column):
@@ -136,9 +161,10 @@ class KeyedTable:
         tables = TableSet(self.spark, self.location)
         if batch in tables.batches:
             return False
-        merged_rows, *pending = list(tables.folders(self.name).values()) or [0]
-        if pending and (sum(pending) >= merged_rows or len(pending) >= MAX_UNMERGED_FOLDERS):
-            tables.replace(self.name, self._current(tables.read(self.name).unionByName(changes)))
+        names, sizes = list(tables.folders(self.name)), list(tables.folders(self.name).values())
+        outgrown = next((names[age:] for age, size in enumerate(sizes) if size <= sum(sizes[age + 1 :])), [])
+        if outgrown and (outgrown == names or len(names) > MAX_UNMERGED_FOLDERS):
+            tables.replace(self.name, self._current(tables.read(self.name, outgrown).unionByName(changes)), outgrown)
         else:
             tables.append(self.name, self._current(changes))
         tables.commit(batch)

@@ -12,7 +12,7 @@ from claimstar.sources.layouts import ALIASES, CLOSURES
 from claimstar.storage.tables import TableSet
 from claimstar.warehouse.model import AGENT, DIMENSIONS, INSURED, POLICY
 from claimstar.warehouse.star import Warehouse
-from tests.support import day, moment, ordered, sql_rows, tuples, write_files, write_tables
+from tests.support import day, frame, moment, ordered, sql_rows, tuples, write_files, write_tables
 
 FACTS = f"(SELECT source_table, row_id, {natural_fact()} FROM {ALL_EXTRACTS})"
 
@@ -76,8 +76,9 @@ def test_a_failed_delivery_leaves_nothing_and_can_be_sent_again(spark, tmp_path,
     for _ in range(2):
         shown = batches.star_load_atomic(spark, corrected, warehouse.location)
     assert tuples(shown) == [(CLOSURES, day("2024-06-01"), True, 2, 0, 2, 2)]
-    with pytest.raises(ValueError, match="has changed since it was loaded"):
-        batches.star_load_atomic(spark, write_tables(tmp_path / "3", claim_closures=first[:1] * 3), warehouse.location)
+    for name, changed in {"longer": first[:1] * 3, "as long": first[:1] * 2}.items():
+        with pytest.raises(ValueError, match="has changed since it was loaded"):
+            batches.star_load_atomic(spark, write_tables(tmp_path / name, claim_closures=changed), warehouse.location)
 
 
 def test_a_stopped_backfill_resumes_with_the_same_ids(spark, tmp_path, warehouse):
@@ -154,6 +155,40 @@ def test_repairing_policies_changes_nothing_else_and_only_once(spark, odd_dir, w
     assert corrections.repair_unknown_policies(tables, warehouse).isEmpty()
 
 
+def test_a_withdrawn_delivery_takes_only_its_own_members_and_can_come_again(spark, tmp_path, warehouse):
+    later = {"received_at": moment("2024-06-02")}
+    rows = [{"numpolice": "P1", "codegara": "G"}, {"numpolice": "P1", **later}, {"numpolice": "P2", **later}]
+    tables = read_extracts(spark, write_tables(tmp_path / "in", claim_closures=rows))
+    batches.load_deliveries(tables, warehouse)
+    staying = tuples(warehouse.facts().where("row_no = 1"))
+    second_day = frame(spark, "source string, received_on date", [(CLOSURES, day("2024-06-02"))])
+    report = corrections.withdraw_deliveries(warehouse, second_day).where("dimension IN ('dim_police', 'dim_garantie')")
+    assert tuples(report.drop("dimension", "member_key_2")) == [
+        ("P1", 1, 1, False),
+        ("P2", 1, 0, True),
+        ("UNKNOWN", 2, 0, False),
+    ]
+    assert tuples(warehouse.facts()) == staying
+    assert tuples(warehouse.tables().read("dim_police").select("numero_police")) == [("P1",), ("UNKNOWN",)]
+    assert corrections.withdraw_deliveries(warehouse, second_day).isEmpty()
+    assert batches.load_deliveries(tables, warehouse).facts_written == 2
+    assert warehouse.key_audit().where("broken_keys > 0").isEmpty()
+
+
+def test_a_chain_of_spellings_merges_into_the_commonest_and_only_once(spark, tmp_path, warehouse):
+    names = ["Rene Roux", "RENÉ ROUXXX", "RENÉ ROUXXX", "rene rouxxxxx", "rene rouxxxxx", "Zoe Blanc"]
+    rows = [{"assure": name, "immatriculation_assure": "AB-1"} for name in names]
+    data_dir = write_tables(tmp_path / "in", claim_closures=[*rows, {**rows[0], "immatriculation_assure": "CD-2"}])
+    assert tuples(corrections.insured_member_merge(spark, data_dir, warehouse.location)) == [
+        ("AB-1", names[1], names[1], 2, 5),
+        ("AB-1", names[0], names[1], 1, 0),
+        ("AB-1", names[3], names[1], 2, 0),
+    ]
+    audit = warehouse.key_audit().where("dimension = 'dim_assure'")
+    assert tuples(audit.select("members", "foreign_keys", "broken_keys")) == [(4, 7, 0)]
+    assert corrections.merge_insured_members(warehouse).isEmpty()
+
+
 def test_merging_the_openings_twice_changes_nothing(spark, odd_dir, tmp_path):
     first, second = (tuples(corrections.opening_snapshot_merge(spark, odd_dir, str(tmp_path))) for _ in range(2))
     assert first == second

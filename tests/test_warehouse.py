@@ -162,6 +162,28 @@ def test_a_keyed_table_keeps_each_keys_best_row_through_every_rewrite(spark, tmp
         assert dict(tuples(table.read())) == expected
 
 
+def test_small_merges_leave_a_keyed_tables_base_untouched(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "latest", ["key"], F.col("version"))
+    table.merge(spark.range(1000).selectExpr("id AS key", "0 AS version"))
+    base = TableSet(spark, str(tmp_path)).folders("latest")
+    for number in range(40):
+        table.merge(spark.range(number, number + 1, numPartitions=1).selectExpr("id AS key", "1 AS version"))
+    folders = TableSet(spark, str(tmp_path)).folders("latest")
+    assert base.items() < folders.items() and len(folders) <= 17
+    assert tuples(table.read().groupBy("version").count()) == [(0, 960), (1, 40)]
+
+
+def test_a_change_rewrites_only_the_files_that_it_touches(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    tables.append("numbers", spark.range(40, numPartitions=4))
+    before = set(tables.read("numbers").inputFiles())
+    for gone, untouched in (([3], 3), ([99], 3), ([4, 15], 2)):
+        tables.delete("numbers", frame(spark, "id bigint", [(number,) for number in gone]))
+        assert len(before & set(tables.read("numbers").inputFiles())) == untouched
+    assert {number for number, in tuples(tables.read("numbers"))} == set(range(40)) - {3, 4, 15}
+    assert tables.row_count("numbers") == 37 and len(tables.unused_folders()) == 1
+
+
 def test_scratch_tables_go_to_the_sessions_shared_folder(spark):
     [file, *_] = materialize(spark.range(3), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
