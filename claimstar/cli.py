@@ -25,7 +25,7 @@ from claimstar.storage import paths
 from claimstar.storage.commits import ConcurrentWriteError
 from claimstar.storage.scratch import materialize
 from claimstar.storage.tables import TableSet
-from claimstar.streaming.loading import start_folder_ingest, watch_folder
+from claimstar.streaming.loading import start_folder_watch
 from claimstar.streaming.runtime import watch_inbox
 from claimstar.warehouse.conform import conform, extract_rows
 from claimstar.warehouse.database import DatabaseStar, database_at
@@ -93,7 +93,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage the CSV files that land in a folder, each distinct text once."""
-    start_folder_ingest(watch_folder(spark, args.folder), args.location, args.every).awaitTermination()
+    start_folder_watch(spark, args.folder, args.location, args.every).awaitTermination()
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,7 +140,7 @@ def list_jobs() -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace, facts: DataFrame, **reports: DataFrame) -> None:
     if database := database_at(args.target):
-        print(DatabaseStar(spark, database).load(facts, args.batch))
+        print(DatabaseStar(spark, database).load(facts, args.batch, args.ignore_conflicts))
     else:
         warehouse = Warehouse(spark, args.target)
         print(warehouse.load(facts, args.batch, ignore_conflicts=args.ignore_conflicts, reports=reports))

@@ -28,5 +28,5 @@ def star_load_database(spark: SparkSession, data_dir: str, database: Database |
     The database assigns the ids and ignores facts that it already holds, so each distinct fact comes once.
     """
     star = DatabaseStar(spark, database or configured_database(spark))
-    star.load(conform(extract_rows(read_extracts(spark, data_dir))))
+    star.load(conform(extract_rows(read_extracts(spark, data_dir))), ignore_conflicts=True)
     return star.view()
