@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import re
 from collections.abc import Iterable
-from itertools import groupby
+from itertools import groupby, product
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -45,6 +46,16 @@ SPELLINGS = {
     "DD/MM/YYYY": Spelling(r"\d\d/\d\d/\d{4}", "concat_ws('-', substr({0}, 7), substr({0}, 4, 2), substr({0}, 1, 2))"),
 }
 
+# What a column's format may be guessed as, in order of preference. Each may have a time after it, or spaces around.
+_GUESSED_DAYS = (
+    *(mark.join(order.split()) for order in ("YYYY MM DD", "MM DD YYYY", "DD MM YYYY") for mark in ("-", "/", ".", "")),
+    "YYYY-MM",
+)
+_GUESSED_TIMES = ("", " hh:mm", " hh:mm:ss", "Thh:mm", "Thh:mm:ss")
+
+# In pieces, because Spark would take each group's name for a variable and put nothing in its place.
+_YEAR_MONTH_DAY = "'$' '{year}-$' '{month}-$' '{day}'"
+
 _IN_RANGE = f"BETWEEN DATE '{FIRST_DAY}' AND DATE '{LAST_DAY}'"
 
 
@@ -82,23 +93,41 @@ def any_day(column: str) -> Column:
     return _first_reading((_matches(text, *spellings), as_iso.format(text)) for as_iso, spellings in read_alike)
 
 
+def _guessable() -> Iterable[tuple[str, str]]:
+    """The name of each format, and a pattern that finds its ``year``, ``month`` and ``day``."""
+    for padding, day, time in product(("", " *+"), _GUESSED_DAYS, _GUESSED_TIMES):
+        if time and "DD" not in day:
+            continue
+        digits = r"\d\d?" if len(day) == len(ISO) else r"\d\d"
+        parts = {"YYYY": r"(?<year>\d{4})", "MM": f"(?<month>{digits})", "DD": f"(?<day>{digits})", ".": r"\."}
+        parts |= {"hh": r"(?:[01]\d|2[0-3])", "mm": r"[0-5]\d", "ss": r"[0-5]\d"}
+        pattern = "".join(parts.get(part, part) for part in re.findall("YYYY|MM|DD|hh|mm|ss|.", day + time))
+        no_day = "" if "DD" in day else "(?<day>)"
+        yield f"{'padded ' if padding else ''}{day}{time}", padding + pattern + no_day + padding
+
+
+def _read_as(text: str, spelling: str) -> str:
+    """SQL for the day by a guessed format. A text in another one leaves nothing between the dashes."""
+    return f"try_cast(trim(TRAILING '-' FROM regexp_replace({text}, {spelling}.pattern, {_YEAR_MONTH_DAY})) AS DATE)"
+
+
 def spelling_of(column: str) -> Column:
-    """The name of the first of the :data:`SPELLINGS` that reads the text, null if none does."""
-    text = quoted(column)
-    cases = (
-        f"WHEN {_matches(text, each)} AND try_cast({each.as_iso.format(text)} AS DATE) IS NOT NULL THEN '{name}'"
-        for name, each in SPELLINGS.items()
-    )
-    return F.expr(f"CASE {' '.join(cases)} END")
+    """The ``name`` and ``pattern`` of the first format that reads the text, null if none does.
+
+    The year may come first or last, the month before the day where that gives one, with ``-``, ``/``, ``.`` or
+    nothing between them.
+    """
+    formats = (rf"struct('{name}' AS name, r'(?s)^(?:{shape}|.*)\z' AS pattern)" for name, shape in _guessable())
+    readers = f"filter(array({', '.join(formats)}), format -> {_read_as(quoted(column), 'format')} IS NOT NULL)"
+    a_in_range, b_in_range = (f"int({_read_as(quoted(column), name)} {_IN_RANGE})" for name in "ab")
+    return F.expr(f"get(array_sort({readers}, (a, b) -> {b_in_range} - {a_in_range}), 0)")
 
 
 def day_spelled(column: str, spelling_column: str) -> Column:
-    """The day if the text has the spelling named in another column; any spelling will do where that is null."""
-    text, wanted = quoted(column), quoted(spelling_column)
-    return _first_reading(
-        (f"({wanted} = '{name}') IS NOT FALSE AND {_matches(text, spelling)}", spelling.as_iso.format(text))
-        for name, spelling in SPELLINGS.items()
-    )
+    """The day if the text has the format that another column holds. Where that is null, as :func:`any_day`."""
+    day = _read_as(quoted(column), quoted(spelling_column))
+    guessed = F.expr(f"CASE WHEN {day} {_IN_RANGE} THEN {day} END")
+    return F.when(F.col(spelling_column).isNull(), any_day(column)).otherwise(guessed)
 
 
 def iso_weekday(day: Column | str) -> Column:

@@ -37,10 +37,13 @@ AREAS: dict[str, list[Job]] = {
         dimensions.foreign_key_lookup,
         dimensions.agent_name_history,
         corrections.unknown_policy_backfill,
+        corrections.delivery_withdrawal,
+        corrections.insured_member_merge,
         corrections.opening_snapshot_merge,
     ],
     "Converting and generating": [
         conversion.workbook_to_csv,
+        conversion.workbook_files_to_csv,
         conversion.workbook_to_star,
         conversion.csv_export_round_trip,
         conversion.synthetic_extracts,
@@ -60,6 +63,7 @@ AREAS: dict[str, list[Job]] = {
         profiling.extract_column_profile,
         profiling.date_rule_comparison,
         profiling.date_format_guessing,
+        profiling.branch_date_guessing,
         profiling.load_audit_counts,
         profiling.late_arrival_report,
         consistency.claim_attribute_conflicts,

@@ -11,7 +11,7 @@ from claimstar.functions.dates import any_day, day_spelled, iso_day, known_day
 from claimstar.functions.values import literals, present
 from claimstar.operators.frequencies import most_frequent
 from claimstar.operators.repeats import first_arrivals, raw_columns
-from claimstar.sources.extracts import read_extracts, stack, union_by_name
+from claimstar.sources.extracts import read_extracts, read_table, stack, union_by_name
 from claimstar.sources.layouts import CLOSURES, OPENINGS, PAYMENTS, REOPENINGS
 from claimstar.warehouse.conform import conform, extract_rows, is_unknown, with_guessed_spellings
 from claimstar.warehouse.model import CHECKED_DATES, ROLES
@@ -94,15 +94,24 @@ def date_format_guessing(spark: SparkSession, data_dir: str) -> DataFrame:
     which is null if the value is written in another way.
     """
     rows = stack(read_extracts(spark, data_dir), ["row_id", *CHECKED_DATES]).toDF("source", "row_no", *CHECKED_DATES)
+    return _guessed_dates(rows, "source_table")
+
+
+def branch_date_guessing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the dates of each branch office's load the way that load writes them, column by column."""
+    rows = read_table(spark, data_dir, "branch_dates").withColumnsRenamed({"load_name": "source", "row_id": "row_no"})
+    return _guessed_dates(rows, "load_name")
+
+
+def _guessed_dates(rows: DataFrame, source_name: str) -> DataFrame:
     values = ", ".join(f"'{name}', {name}, {name}_spelling" for name in CHECKED_DATES)
     dates = with_guessed_spellings(rows, CHECKED_DATES).selectExpr(
-        "source AS source_table",
+        f"source AS {source_name}",
         "row_no AS row_id",
-        f"stack({len(CHECKED_DATES)}, {values}) AS (column_name, raw_text, date_format)",
-    )
-    return dates.where(present("raw_text").isNotNull()).withColumn(
-        "parsed_date", day_spelled("raw_text", "date_format")
+        f"stack({len(CHECKED_DATES)}, {values}) AS (column_name, raw_text, spelling)",
     )
+    read = {"date_format": F.col("spelling.name"), "parsed_date": day_spelled("raw_text", "spelling")}
+    return dates.where(present("raw_text").isNotNull()).withColumns(read).drop("spelling")
 
 
 def load_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:

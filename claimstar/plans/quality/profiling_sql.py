@@ -2,14 +2,12 @@
 
 from claimstar.functions.rules_sql import (
     ALL_EXTRACTS,
-    DAY_FORMATS,
     any_day,
     day,
     in_range,
     known_day,
     natural_fact,
     present,
-    spelled,
     without_repeats,
 )
 from claimstar.sources.layouts import EXTRACT_COLUMNS
@@ -36,10 +34,8 @@ SELECT source_table, column_name, coalesce(sum(n), 0)::BIGINT AS row_count,
 FROM ({_COLUMNS}) LEFT JOIN counted USING (source_table, column_name) GROUP BY ALL
 """
 
-_DATE_TEXTS = f"""(
-    SELECT source_table, row_id, column_name, raw_text
-    FROM {ALL_EXTRACTS} UNPIVOT (raw_text FOR column_name IN (datesurv, date_ouverture, date_cloture, date_reouverture))
-)"""
+_BY_DATE_COLUMN = "UNPIVOT (raw_text FOR column_name IN (datesurv, date_ouverture, date_cloture, date_reouverture))"
+_DATE_TEXTS = f"(SELECT source_table, row_id, column_name, raw_text FROM {ALL_EXTRACTS} {_BY_DATE_COLUMN})"
 
 DATE_RULE_COMPARISON_SQL = f"""
 SELECT source_table, column_name, raw_text, count(*) AS occurrences, {day("raw_text")} AS lenient_date,
@@ -47,17 +43,49 @@ SELECT source_table, column_name, raw_text, count(*) AS occurrences, {day("raw_t
 FROM {_DATE_TEXTS} WHERE raw_text != '' GROUP BY source_table, column_name, raw_text
 """
 
-_GUESSES = " ".join(f"WHEN {spelled('first_text', name)} IS NOT NULL THEN '{name}'" for name in DAY_FORMATS)
-_READINGS = " ".join(f"WHEN '{name}' THEN {in_range(spelled('raw_text', name))}" for name in DAY_FORMATS)
+_FORMATS = r"""
+SELECT padding || days || times AS date_format, (padding, day_place, time_place) AS preference,
+       replace(replace(replace(replace(replace(days || times, 'YYYY', '%Y'), 'MM', '%m'), 'DD', '%d'),
+           'hh:mm', '%H:%M'), 'ss', '%S') AS layout,
+       if(padding = '', '', ' *') AS spaces,
+       spaces || regexp_replace(replace(replace(days, '.', '\.'), 'YYYY', '\d{4}'), 'MM|DD',
+           if(len(days) = 10, '[0-9]{1,2}', '[0-9]{2}'), 'g')
+           || regexp_replace(times, 'hh|mm|ss', '[0-9]{2}', 'g') || spaces AS shape
+FROM unnest(['', 'padded ']) AS _(padding),
+     unnest(string_split('YYYY-MM-DD YYYY/MM/DD YYYY.MM.DD YYYYMMDD MM-DD-YYYY MM/DD/YYYY MM.DD.YYYY MMDDYYYY '
+         || 'DD-MM-YYYY DD/MM/YYYY DD.MM.YYYY DDMMYYYY YYYY-MM', ' ')) WITH ORDINALITY AS d(days, day_place),
+     unnest(['', ' hh:mm', ' hh:mm:ss', 'Thh:mm', 'Thh:mm:ss']) WITH ORDINALITY AS t(times, time_place)
+WHERE times = '' OR days LIKE '%DD%'
+"""
+_READ = "if(regexp_full_match(raw_text, shape), CASE layout {} END, NULL)".format(
+    " ".join(
+        f"WHEN '{mark.join(order)}{time}' THEN try_strptime(trim(raw_text), '{mark.join(order)}{time}')::DATE"
+        for order in (["%Y", "%m", "%d"], ["%m", "%d", "%Y"], ["%d", "%m", "%Y"], ["%Y", "%m"])
+        for mark in ("-", "/", ".", "")
+        for time in ("", " %H:%M", " %H:%M:%S", "T%H:%M", "T%H:%M:%S")
+    )
+)
+
 
-DATE_FORMAT_GUESSING_SQL = f"""
-WITH texts AS (
-    SELECT *, first_value(raw_text) OVER (PARTITION BY source_table, column_name ORDER BY row_id) AS first_text
-    FROM {_DATE_TEXTS} WHERE {present("raw_text")} IS NOT NULL
+def _guessed_dates(texts: str, source: str) -> str:
+    return f"""
+    WITH texts AS (FROM {texts} WHERE {present("raw_text")} IS NOT NULL), guesses AS (
+        SELECT {source}, column_name, date_format, layout, shape
+        FROM (FROM texts QUALIFY row_id = min(row_id) OVER (PARTITION BY {source}, column_name)), ({_FORMATS})
+        WHERE {_READ} IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY {source}, column_name ORDER BY {in_range(_READ)} IS NULL, preference
+        ) = 1
+    )
+    SELECT texts.*, date_format, if(date_format IS NULL, {any_day("raw_text")}, {in_range(_READ)}) AS parsed_date
+    FROM texts LEFT JOIN guesses USING ({source}, column_name)
+    """
+
+
+DATE_FORMAT_GUESSING_SQL = _guessed_dates(_DATE_TEXTS, "source_table")
+BRANCH_DATE_GUESSING_SQL = _guessed_dates(
+    f"(SELECT load_name, row_id, column_name, raw_text FROM branch_dates {_BY_DATE_COLUMN})", "load_name"
 )
-SELECT *, CASE date_format {_READINGS} ELSE {any_day("raw_text")} END AS parsed_date
-FROM (SELECT * EXCLUDE (first_text), CASE {_GUESSES} END AS date_format FROM texts)
-"""
 
 LOAD_AUDIT_COUNTS_SQL = f"""
 SELECT source_table, date_trunc('month', received_at)::DATE AS received_month, count(*) AS rows_read,

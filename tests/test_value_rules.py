@@ -67,15 +67,23 @@ def test_the_strict_rule_takes_other_spellings(spark):
 
 
 def test_a_guessed_spelling_excludes_the_others(spark):
-    assert read(spark, dates.spelling_of, ["13/01/2024", "05/01/2024", "2024-1-5", "soon"]) == {
-        "13/01/2024": "DD/MM/YYYY",
-        "05/01/2024": "MM/DD/YYYY",
-        "2024-1-5": dates.ISO,
-        "soon": None,
-    }
-    rows = [("05/01/2024", "DD/MM/YYYY"), ("2024-01-05", "DD/MM/YYYY"), ("05/01/2024", None)]
-    parsed = frame(spark, "text string, spelling string", rows).select("*", dates.day_spelled("text", "spelling"))
-    assert {row[:2]: row[2] for row in tuples(parsed)} == dict(zip(rows, [day("2024-01-05"), None, day("2024-05-01")]))
+    cases = [
+        ("13/01/2024", "DD/MM/YYYY", "05/01/2024", "2024-01-05"),
+        ("13/01/2024", "DD/MM/YYYY", "2024-01-05", None),
+        ("5/1/2024", "MM/DD/YYYY", "05/02/2024", "2024-05-02"),
+        ("05-01-2024", "MM-DD-YYYY", "12-31-2024", "2024-12-31"),
+        ("2024/01/05", "YYYY/MM/DD", "2024/2/29", "2024-02-29"),
+        ("2024-01-05T10:11:12", "YYYY-MM-DDThh:mm:ss", "2024-01-06T23:59:59", "2024-01-06"),
+        ("2024-1-5", dates.ISO, "2024-01-05 10:11:12", None),
+        (" 31.1.2024", "padded DD.MM.YYYY", "1.2.2024 ", "2024-02-01"),
+        ("2024-01", "YYYY-MM", "2024-03", "2024-03-01"),
+        ("9999-12-31", dates.ISO, "9999-12-31", None),
+        ("soon", None, "05/01/2024", "2024-05-01"),
+    ]
+    texts = frame(spark, "first string, text string", [(first, text) for first, _, text, _ in cases])
+    guessed = texts.withColumn("spelling", dates.spelling_of("first"))
+    parsed = guessed.select("first", "spelling.name", "text", dates.day_spelled("text", "spelling").cast("string"))
+    assert set(tuples(parsed)) == set(cases)
 
 
 def test_calendar_attributes_equal_pythons(spark):
