@@ -49,19 +49,19 @@ def nearest_sources(links: DataFrame, sources: DataFrame, links_per_piece: int =
     if not crossing_links:
         return reached.union(starts.join(pieces, "node", "left_anti"))
 
-    best = starts
+    # Each pass writes only the labels of the pieces that it touched. A node's best label is picked on reading.
+    labels = starts
     while True:
         reached = materialize(reached, "reached")
-        best = materialize(_nearest(best.union(reached)), "distances")
+        labels = labels.union(reached)
         across = lookup(crossings, reached, ["node"], "inner").selectExpr("neighbour", "distance + 1", "source")
-        better = (
-            _nearest(across.toDF(*best.columns))
-            .join(best.selectExpr("node", "struct(distance, source) AS known"), "node", "left")
-            .where("known IS NULL OR struct(distance, source) < known")
-        )
+        across = measured(_nearest(across.toDF(*labels.columns)), "crossing-labels")
+        known = _nearest(labels.join(across, "node", "left_semi"))
+        known = known.selectExpr("node", "struct(distance, source) AS known")
+        better = across.join(known, "node", "left").where("known IS NULL OR struct(distance, source) < known")
         offers, improvements = materialize_with(better.drop("known").join(pieces, "node"), "offers", F.count("*"))
         if not improvements:
-            return best
+            return _nearest(labels)
         active = measured(offers.select("piece").distinct(), "active-pieces")
         reached = spread(offers, lookup(inner, active, ["piece"], "left_semi"))
 
