@@ -7,6 +7,7 @@ no documents give no pieces.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 from functools import partial
 
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from claimstar.llm.corpus import has_words, read_corpus_table, spare_name
 from claimstar.llm.jaccard_join import drop_near_duplicates
 from claimstar.llm.line_dedup import remove_repeated_lines
-from claimstar.llm.packing import checksummed_pieces, pack
+from claimstar.llm.packing import checksummed_pieces, pack, sequences
 from claimstar.llm.quality_rules import keep_good_documents
 from claimstar.llm.secret_scan import redact_secrets, starter_scanner
+from claimstar.session import build_session
 from claimstar.storage.scratch import materialize_outcome
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -66,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_outcome(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, one Parquet row each")
+    args = parser.parse_args()
+    sequences(run(build_session("corpus pipeline"), args.data_dir)).write.parquet(args.output)
