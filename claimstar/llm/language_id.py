@@ -28,6 +28,8 @@ UNDETERMINED = "und"
 # Bundling multiplies a matrix of so many texts by one of so many n-grams at a time.
 _TEXTS_PER_STEP = 64
 _NGRAMS_PER_STEP = 512
+# Fewer texts go together if they are longer than this in all, since each gets a count for every n-gram of any.
+_CHARS_PER_STEP = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,9 @@ def learn_languages(docs: DataFrame, dimensions: int = DIMENSIONS, ngram_letters
         for batch in sliced(batches):
             coded = batch["lang"].dictionary_encode()
             sums = np.zeros((len(coded.dictionary), dimensions), np.int64)
-            for part in _steps(len(batch), _TEXTS_PER_STEP):
-                weights, ngrams = _weighted_ngrams(batch["text"][part].to_pylist(), dimensions, ngram_letters)
+            texts = batch["text"].to_pylist()
+            for part in _text_steps(texts):
+                weights, ngrams = _weighted_ngrams(texts[part], dimensions, ngram_letters)
                 present, groups = np.unique(coded.indices[part].to_numpy(), return_inverse=True)
                 sums[present] += _bundled(np.eye(len(present), dtype=np.float32)[groups].T @ weights, ngrams)
             yield pa.record_batch({"lang": coded.dictionary, "vector": pa.array(list(sums))})
@@ -81,7 +84,7 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
         texts = column.to_pylist()
         nearest, scores = np.full(len(texts), -1), np.zeros(len(texts))
         readable = np.flatnonzero([len(names) > 1 and any(map(str.isalpha, text)) for text in texts])
-        for rows in (readable[part] for part in _steps(len(readable), _TEXTS_PER_STEP)):
+        for rows in (readable[part] for part in _text_steps([texts[row] for row in readable])):
             own = profiles([texts[row] for row in rows], dimensions, ngram_letters)
             cosines = _unit_length(own) @ directions.value.T
             nearest[rows], scores[rows] = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
@@ -130,7 +133,8 @@ def _letters(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 def _bundled(weights: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
     negative = np.zeros((len(weights), ngrams.shape[1] * 8), np.int64)
-    for part in _steps(len(ngrams), _NGRAMS_PER_STEP):
+    for start in range(0, len(ngrams), _NGRAMS_PER_STEP):
+        part = slice(start, start + _NGRAMS_PER_STEP)
         negative += (weights[:, part] @ np.unpackbits(ngrams[part], axis=1).astype(np.float32)).astype(np.int64)
     return weights.sum(axis=1, dtype=np.int64, keepdims=True) - 2 * negative
 
@@ -139,8 +143,15 @@ def _unit_length(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
-def _steps(count: int, size: int) -> list[slice]:
-    return [slice(start, start + size) for start in range(0, count, size)]
+def _text_steps(texts: list[str]) -> Iterator[slice]:
+    start = chars = 0
+    for stop, text in enumerate(texts):
+        chars += len(text)
+        if stop > start and (chars > _CHARS_PER_STEP or stop - start == _TEXTS_PER_STEP):
+            yield slice(start, stop)
+            start, chars = stop, len(text)
+    if texts:
+        yield slice(start, len(texts))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
