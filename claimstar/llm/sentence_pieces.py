@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from claimstar.llm.corpus import read_corpus_table, sliced, text_digest, text_or_empty, tokenizer_file
 from claimstar.llm.piece_lattice import Lattice, best_states
-from claimstar.storage.scratch import materialize_outcome
+from claimstar.storage.scratch import materialize, materialize_outcome
 
 MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 16_384
@@ -53,7 +53,8 @@ def encode(
         long = texts.where(~is_short).withColumn("document", F.monotonically_increasing_id())
         added = "chunk bigint, text string, start bigint, stop bigint"
         cut = _mapped(long, model, partial(_cut, chunk_chars=chunk_chars), ["kept", "document"], added)
-        spread = cut.repartition("document", "chunk")
+        # A task that runs again may number its documents otherwise, so the numbers are written down first.
+        spread = materialize(cut, "cut-texts").repartition("document", "chunk")
         return _mapped(spread, model, _transfer, cut.columns, "matrix array<array<double>>")
 
     chunks = materialize_outcome(spark, "chunks", chunks_with_matrices)
