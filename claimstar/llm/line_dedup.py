@@ -11,36 +11,40 @@ are collapsed first, and each remaining line tries one promising neighbour befor
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimstar.llm.bucket_table import bound, bucket_of, bucket_table, maybe_among
 from claimstar.llm.corpus import has_words, read_corpus_table, rewritten, spare_name
 from claimstar.operators.lookup import HotKeys, hot_keys, lookup
 from claimstar.session import configured
 from claimstar.storage.scratch import materialize, materialize_outcome
 
 MIN_JACCARD_PERCENT = 80
-# Words are counted by hash bucket, so the table of their rarities has this many bytes at any size of corpus.
-RARITY_BUCKETS = 1 << 22
 NEIGHBOURS = 6
 # The join takes the words in this many turns, which divides the disk that its shuffle needs.
 JOIN_TURNS = 2
 # A prefix gets one more word for every so many, and must then share one more with its match.
 WORDS_PER_EXTRA = 64
 
-_PAGE = 1 << 11
+_PAIR = ("line", "other", "doc_ids")
 _SIGNATURE = ("size", "parity", "half_parity")
 # A ranked word has its level, 2 * log2(count), above the 32 bits of its hash. From 1,024 occurrences on it is common.
 _IS_COMMON = f"word >= {(20 << 32) - (1 << 31)}"
 _IS_REPEATED = f"word >= {1 << 31}"
 
 _SETTINGS = {
-    # The rarities are a subquery that depends on no row. Outside the lambda, every row would carry a copy of them.
+    # The word levels are a subquery that depends on no row. Outside the lambda, every row would carry a copy.
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     # A task's word counts then fit the faster of the two hash maps that an aggregation has.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    # Hashes are cut to 32 bits by a cast, and are of no use to a dictionary.
+    "spark.sql.ansi.enabled": "false",
+    "parquet.enable.dictionary": "false",
+    # A join whose every partition turns out this small on one side needs no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -80,12 +84,7 @@ def _without(text: Column, numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return _bound(F.split(text, "\n"), others)
-
-
-def _bound(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once, although it appears inside a lambda."""
-    return F.transform(F.array(value), use)[0]
+    return bound(F.split(text, "\n"), others)
 
 
 def _spaced(text: Column) -> Column:
@@ -97,37 +96,49 @@ def _kept_lines(texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
     """The numbers of the lines that have a word and no earlier match, for each document that has any."""
     spark = texts.sparkSession
 
-    def matched(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-        return materialize_outcome(spark, "matched-lines", lambda: _verified(pairs, lines, texts, repeated, percent))
+    def signatures() -> DataFrame:
+        hashed = materialize(_hashed(_first_copies(texts)), "hashed-lines")
+        return _with_prefixes(hashed, percent)
+
+    def settle(pairs: DataFrame) -> tuple[DataFrame, Column]:
+        """The lines that the pairs remove, and a test that keeps most lines of other documents out of a shuffle."""
+        pairs = materialize(pairs, "candidate-pairs")
+        is_involved = maybe_among(pairs.select(F.explode("doc_ids")), "involved-documents")("document.doc_id")
+        verify = partial(_verified, pairs, lines.where(is_involved), texts.where(is_involved), repeated, percent)
+        return materialize_outcome(spark, "matched-lines", verify), is_involved
+
+    lines = materialize_outcome(spark, "lines", signatures)
+    settled, is_involved = settle(_neighbour_pairs(lines, percent))
+    marked = lines.where(is_involved).join(settled.withColumn("settled", F.lit(True)), "line", "left")
+    marked = materialize(marked.fillna(False, "settled"), "marked-lines")
+    marked = marked.unionByName(lines.where(~is_involved).withColumn("settled", F.lit(False)))
+
+    turns = [materialize(_meetings(marked, percent, turn), "meetings") for turn in range(JOIN_TURNS)]
+    pairs = reduce(DataFrame.union, turns).groupBy(*_PAIR, "needed").agg(F.sum("shared").alias("shared"))
+    found, _ = settle(pairs.where("shared >= needed").select(*_PAIR))
+    kept = lines.join(settled.union(found), "line", "left_anti")
+    return kept.groupBy("document").agg(F.collect_list("number").alias("numbers"))
 
-    def settle_copies_and_neighbours() -> DataFrame:
-        every_line = materialize(_hashed_lines(texts), "hashed-lines")
-        firsts = materialize(_first_copies(every_line, _rarities(every_line), percent), "distinct-lines")
-        near = matched(_neighbour_pairs(firsts, percent), firsts).withColumn("settled", F.lit(True))
-        return firsts.join(near, "line", "left").fillna(False, "settled")
 
-    lines = materialize_outcome(spark, "lines", settle_copies_and_neighbours)
-    turns = [materialize(_meetings(lines, percent, turn), "meetings") for turn in range(JOIN_TURNS)]
-    pairs = reduce(DataFrame.union, turns).groupBy("line", "other", "needed").agg(F.sum("shared").alias("shared"))
-    found = matched(pairs.where("shared >= needed").select("line", "other"), lines)
-    kept = lines.where("NOT settled").join(found, "line", "left_anti")
-    return kept.groupBy("document").agg(F.collect_list("number").alias("numbers"))
+def _first_copies(texts: DataFrame) -> DataFrame:
+    """The first of each group of equal lines. Every task drops its own later copies before the shuffle."""
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    copy = F.row_number().over(Window.partitionBy("hash", "text").orderBy("document", "number"))
+    return lines.withColumn("hash", F.xxhash64("text")).withColumn("copy", copy).where("copy = 1")
 
 
-def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Each line with a word: a ``line`` id, its place, a digest, and the number, hashes and bitmaps of its words.
+def _hashed(lines: DataFrame) -> DataFrame:
+    """Each line's id and place, and the number, hashes and bitmaps of its words.
 
     Every word flips one of the 64 bits of ``parity``, and half of the words do the same in ``half_parity``. Words
     are made distinct before their hashes are cut to 32 bits, so two that collide then only weaken the filters.
     """
-    lines = texts.select("document", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("number", "text"))
-    distinct = "array_remove(array_distinct(transform(split(text, ' '), word -> xxhash64(word))), xxhash64(''))"
-    hashes = F.expr(f"transform({distinct}, word -> int(shiftright(word, 32)))")
-    return lines.where("trim(text) != ''").withColumn("hashes", hashes).selectExpr(
+    parts = F.transform(F.split(_spaced(F.col("text")), " "), lambda word: F.xxhash64(word))
+    hashes = F.array_remove(F.array_distinct(parts), F.xxhash64(F.lit(""))).cast("array<int>")
+    return lines.select("document", "number", hashes.alias("hashes")).selectExpr(
         "monotonically_increasing_id() AS line",
         "document",
         "number",
-        "unhex(md5(text)) AS digest",
         "size(hashes) AS size",
         "aggregate(hashes, 0L, (bits, word) -> bits ^ shiftleft(1L, word)) AS parity",
         "aggregate(hashes, 0L, (bits, word) -> IF(word < 0, bits ^ shiftleft(1L, word), bits)) AS half_parity",
@@ -135,44 +146,22 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _rarities(lines: DataFrame) -> Column:
-    """An array that tells for each hash bucket in how many lines its words occur, on a logarithmic scale.
+def _with_prefixes(lines: DataFrame, percent: int) -> DataFrame:
+    """The lines that have a word, with the ``prefix`` of their ranked words in the place of all their hashes.
 
-    Any fixed order of the words keeps the join exact, so words that share a bucket cost time at most.
+    Words are counted over all lines, by hash bucket. Any fixed order keeps the join exact, so words that share a
+    bucket cost time at most.
     """
-    words = lines.selectExpr("explode(hashes) AS word")
-    counts = words.groupBy(F.expr(f"word & {RARITY_BUCKETS - 1} AS bucket")).count().where("count > 1")
-    levels = counts.selectExpr("bucket", "array(tinyint(2 * log2(count))) AS levels")
-    pages = levels.groupBy(F.expr(f"bucket - bucket % {_PAGE} AS first")).agg(_laid_out(f"bucket % {_PAGE}", _PAGE))
-    return materialize(pages.agg(_laid_out("first", RARITY_BUCKETS)), "word-rarities").scalar()
-
-
-def _laid_out(position: str, length: int) -> Column:
-    """An aggregate that puts each row's ``levels`` at its position in an array of zeros."""
-
-    def filled(parts: Column) -> Column:
-        def after_gap(part: Column, index: Column) -> Column:
-            before = F.get(parts, index - 1)
-            gap = part["position"] - F.coalesce(before["position"] + F.size(before["levels"]), F.lit(0))
-            return F.concat(F.array_repeat(F.lit(0).cast("tinyint"), gap), part["levels"])
-
-        return F.flatten(F.transform(parts, after_gap))
-
-    parts = f"sort_array(collect_list(struct({position} AS position, levels)))"
-    end = f"array(struct({length} AS position, CAST(array() AS array<tinyint>) AS levels))"
-    return _bound(F.expr(f"concat({parts}, {end})"), filled).alias("levels")
-
-
-def _first_copies(every_line: DataFrame, rarities: Column, percent: int) -> DataFrame:
-    """The first of each group of equal lines, with the ``prefix`` of its ranked words."""
+    counts = lines.selectExpr("explode(hashes) AS word").groupBy(bucket_of(F.col("word")).alias("bucket")).count()
+    level_of = bucket_table(counts.selectExpr("bucket", "2 * log2(count) AS value"), "word-levels")
 
     def ranked(word: Column) -> Column:
-        return F.shiftleft(rarities[word.bitwiseAND(RARITY_BUCKETS - 1)].cast("bigint"), 32) + word
+        # Never null in fact. Knowing so, Spark sorts the array without boxing its elements.
+        return F.coalesce(F.shiftleft(level_of(word).cast("bigint"), 32) + word, F.lit(0))
 
     length = F.expr(f"int(size * {100 - percent}L div 100 + 1 + size div {WORDS_PER_EXTRA})")
-    lines = every_line.withColumn("prefix", F.slice(F.sort_array(F.transform("hashes", ranked)), 1, length))
-    copy = F.row_number().over(Window.partitionBy("digest").orderBy("document", "number"))
-    return lines.drop("hashes").withColumn("copy", copy).where("copy = 1").drop("digest", "copy")
+    prefix = F.slice(F.sort_array(F.transform("hashes", ranked)), 1, length)
+    return lines.where("size > 0").withColumn("prefix", prefix).drop("hashes")
 
 
 def _least_difference(a: str, b: str) -> str:
@@ -188,22 +177,28 @@ def _may_match(a: str, b: str, percent: int) -> str:
 
 
 def _neighbour_pairs(lines: DataFrame, percent: int) -> DataFrame:
-    """Pair each line with the closest of the last few lines before it whose prefix ends in the same word.
+    """Pair each line with the closest of the last few lines before it that are filed under one of its keys.
 
-    The lines are cut into even ranges first, so that no word's lines have to be sorted by one task.
+    Its keys are the common words of its prefix, on which it could meet many lines, or else the prefix's ending. The
+    lines are cut into even ranges first, so that no key's lines have to be sorted by one task.
     """
-    order = ["word", "doc_id", "line"]
-    keyed = lines.select(F.element_at("prefix", -1).alias("word"), "document.doc_id", "line", *_SIGNATURE)
-    keyed = keyed.where(_IS_REPEATED).repartitionByRange(*order).withColumn("range", F.spark_partition_id())
-    keyed = keyed.withColumn("own", F.struct("line", *_SIGNATURE))
-    in_order = Window.partitionBy("range", "word").orderBy(*order)
+    ending = "array(xxhash64(word, try_element_at(prefix, -2)))"
+    keys = f"explode(IF({_IS_COMMON}, filter(prefix, word -> {_IS_COMMON}), {ending})) AS key"
+    keyed = lines.withColumn("word", F.element_at("prefix", -1))
+    keyed = keyed.selectExpr(keys, "document.doc_id", "line", *_SIGNATURE)
+    keyed = keyed.repartitionByRange("key", "doc_id", "line").withColumn("range", F.spark_partition_id())
+    alike = Window.partitionBy("key", "range")
+    keyed = keyed.withColumn("alike", F.count("*").over(alike)).where("alike > 1")
+    keyed = keyed.withColumn("own", F.struct("line", "doc_id", *_SIGNATURE))
+    in_order = alike.orderBy("doc_id", "line")
     before = {f"before_{back}": F.lag("own", back).over(in_order) for back in range(1, NEIGHBOURS + 1)}
     offers = (
-        f"IF({_may_match('own', name, percent)}, struct({_least_difference('own', name)} AS gap, {name}.line), NULL)"
+        f"IF({_may_match('own', name, percent)}, struct({_least_difference('own', name)}, {name} AS other), NULL)"
         for name in before
     )
-    pairs = keyed.withColumns(before).selectExpr("line", f"least({', '.join(offers)}).line AS other")
-    return pairs.where("other IS NOT NULL")
+    offered = keyed.withColumns(before).selectExpr("line", "doc_id", f"explode(array({', '.join(offers)})) AS offer")
+    closest = offered.where("offer IS NOT NULL").groupBy("line", "doc_id").agg(F.min("offer")["other"].alias("best"))
+    return closest.selectExpr("line", "best.line AS other", "array(doc_id, best.doc_id) AS doc_ids")
 
 
 def _meetings(lines: DataFrame, percent: int, turn: int) -> DataFrame:
@@ -229,14 +224,13 @@ def _meetings(lines: DataFrame, percent: int, turn: int) -> DataFrame:
         AND (a.size > b.size OR a.size = b.size AND a.line > b.line)
         AND least(a.size - a.place, b.size - b.place) > {overlap("a.size", "b.size")} - {needed}
         AND (a.settled AND (b.settled OR a.doc_id > b.doc_id) OR b.settled AND b.doc_id > a.doc_id) IS NOT TRUE"""
-    met = probes.alias("a").join(indexed.withColumn("word", F.expr(keys)).alias("b").hint("merge"), F.expr(condition))
-    pairs = met.selectExpr("a.line", "b.line AS other", f"{needed} AS needed")
-    return pairs.groupBy("line", "other", "needed").agg(F.count("*").alias("shared"))
+    met = probes.alias("a").join(indexed.withColumn("word", F.expr(keys)).alias("b"), F.expr(condition))
+    pairs = met.selectExpr("a.line", "b.line AS other", "array(a.doc_id, b.doc_id) AS doc_ids", f"{needed} AS needed")
+    return pairs.groupBy(*_PAIR, "needed").agg(F.count("*").alias("shared"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
     """The later ``line`` of those pairs whose words are in fact similar."""
-    pairs = materialize(pairs, "candidate-pairs")
     ends = pairs.selectExpr("explode(array(line, other)) AS line").distinct()
     wanted = lines.join(ends, "line", "left_semi").groupBy("document")
     wanted = materialize(wanted.agg(F.collect_list(F.struct("number", "line")).alias("wanted")), "wanted-lines")
@@ -245,7 +239,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, repeated: Ho
         return F.transform("wanted", lambda one: one.withField("text", _spaced(all_lines[one["number"]])))
 
     holders = lookup(texts, wanted, ["document"], "inner", hot=repeated)
-    spelt = holders.select("document", F.inline(_bound(F.split("text", "\n"), picked))).distinct()
+    spelt = holders.select("document", F.inline(bound(F.split("text", "\n"), picked))).distinct()
     spelt = materialize(spelt.selectExpr("line", "struct(document, number, line) AS place", "text"), "spelt-lines")
     others = spelt.toDF("other", "other_place", "other_text")
     both = lookup(pairs, spelt, ["line"], "inner", spread_by=["other"])
