@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,6 @@ from claimstar.storage.scratch import materialize, materialize_outcome
 
 MIN_JACCARD_PERCENT = 80
 NEIGHBOURS = 6
-# The join takes the words in this many turns, which divides the disk that its shuffle needs.
-JOIN_TURNS = 2
 # A prefix gets one more word for every so many, and must then share one more with its match.
 WORDS_PER_EXTRA = 64
 
@@ -65,26 +64,30 @@ def remove_repeated_lines(
     key, numbers = spare_name(docs, "document"), spare_name(docs, "numbers")
     identity = F.struct(F.col("doc_id").isNull().alias("is_last"), F.col("doc_id"), F.xxhash64("text").alias("hash"))
     texts = docs.select(identity.alias("document"), F.col("text").cast("string").alias("text"))
-    [repeated] = hot_keys(texts, [["document"]])
+    [repeated_ids] = hot_keys(docs, [["doc_id"]])
+    [repeated] = hot_keys(texts, [["document"]]) if repeated_ids else [{}]
     with configured(docs.sparkSession, _SETTINGS):
         kept = materialize_outcome(docs.sparkSession, "kept-lines", lambda: _kept_lines(texts, repeated, percent))
     marked = lookup(docs.withColumn(key, identity), kept.toDF(key, numbers), [key], hot=repeated)
-    marked = marked.withColumn(removed, F.array_except(_lines_with_words(), F.coalesce(numbers, F.array())))
-    text = F.when(F.size(removed) == 0, F.col("text")).otherwise(_without(F.col("text"), F.col(removed)))
-    return rewritten(marked, text).drop(key, numbers)
+    marked = marked.withColumn(numbers, _cleaned(F.coalesce(numbers, F.array())))
+    marked = marked.withColumn(removed, F.coalesce(F.col(numbers)["removed"], F.array()))
+    return rewritten(marked, F.coalesce(F.col(numbers)["text"], "text")).drop(key, numbers)
 
 
-def _lines_with_words() -> Column:
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    return F.array_compact(F.transform(lines, lambda line, number: F.when(has_words(line), number)))
+def _cleaned(kept: Column) -> Column:
+    """The lines with a word that are not ``kept``, as ``removed``, and if there are any the ``text`` without them."""
 
+    def clean(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
 
-def _without(text: Column, numbers: Column) -> Column:
-    def others(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+        def without(removed: Column) -> Column:
+            others = F.transform(F.array_except(numbers, removed), lambda number: lines[number])
+            text = F.when(F.size(removed) > 0, F.concat_ws("\n", others))
+            return F.struct(removed.alias("removed"), text.alias("text"))
 
-    return bound(F.split(text, "\n"), others)
+        return bound(F.filter(F.array_except(numbers, kept), lambda number: has_words(lines[number])), without)
+
+    return bound(F.split("text", "\n"), clean)
 
 
 def _spaced(text: Column) -> Column:
@@ -96,10 +99,6 @@ def _kept_lines(texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
     """The numbers of the lines that have a word and no earlier match, for each document that has any."""
     spark = texts.sparkSession
 
-    def signatures() -> DataFrame:
-        hashed = materialize(_hashed(_first_copies(texts)), "hashed-lines")
-        return _with_prefixes(hashed, percent)
-
     def settle(pairs: DataFrame) -> tuple[DataFrame, Column]:
         """The lines that the pairs remove, and a test that keeps most lines of other documents out of a shuffle."""
         pairs = materialize(pairs, "candidate-pairs")
@@ -107,17 +106,22 @@ def _kept_lines(texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
         verify = partial(_verified, pairs, lines.where(is_involved), texts.where(is_involved), repeated, percent)
         return materialize_outcome(spark, "matched-lines", verify), is_involved
 
-    lines = materialize_outcome(spark, "lines", signatures)
+    hashed = _hashed(_first_copies(texts)).persist(StorageLevel.DISK_ONLY)
+    try:
+        lines = materialize(_signatures(hashed, percent), "lines")
+    finally:
+        hashed.unpersist(blocking=True)
+
     settled, is_involved = settle(_neighbour_pairs(lines, percent))
     marked = lines.where(is_involved).join(settled.withColumn("settled", F.lit(True)), "line", "left")
     marked = materialize(marked.fillna(False, "settled"), "marked-lines")
     marked = marked.unionByName(lines.where(~is_involved).withColumn("settled", F.lit(False)))
 
-    turns = [materialize(_meetings(marked, percent, turn), "meetings") for turn in range(JOIN_TURNS)]
-    pairs = reduce(DataFrame.union, turns).groupBy(*_PAIR, "needed").agg(F.sum("shared").alias("shared"))
-    found, _ = settle(pairs.where("shared >= needed").select(*_PAIR))
-    kept = lines.join(settled.union(found), "line", "left_anti")
-    return kept.groupBy("document").agg(F.collect_list("number").alias("numbers"))
+    found, is_candidate = settle(_candidate_pairs(marked, percent))
+    places, may_go = lines.select("line", "document", "number"), is_involved | is_candidate
+    kept = places.where(may_go).join(settled.union(found), "line", "left_anti").union(places.where(~may_go))
+    # A task has about one line of a document, so there is nothing to gather before the shuffle.
+    return kept.repartition("document").groupBy("document").agg(F.collect_list("number").alias("numbers"))
 
 
 def _first_copies(texts: DataFrame) -> DataFrame:
@@ -128,29 +132,21 @@ def _first_copies(texts: DataFrame) -> DataFrame:
 
 
 def _hashed(lines: DataFrame) -> DataFrame:
-    """Each line's id and place, and the number, hashes and bitmaps of its words.
+    """Each line's place and the ``hashes`` of its distinct words.
 
-    Every word flips one of the 64 bits of ``parity``, and half of the words do the same in ``half_parity``. Words
-    are made distinct before their hashes are cut to 32 bits, so two that collide then only weaken the filters.
+    Words are made distinct before their hashes are cut to 32 bits, so two that collide then only weaken the filters.
     """
     parts = F.transform(F.split(_spaced(F.col("text")), " "), lambda word: F.xxhash64(word))
     hashes = F.array_remove(F.array_distinct(parts), F.xxhash64(F.lit(""))).cast("array<int>")
-    return lines.select("document", "number", hashes.alias("hashes")).selectExpr(
-        "monotonically_increasing_id() AS line",
-        "document",
-        "number",
-        "size(hashes) AS size",
-        "aggregate(hashes, 0L, (bits, word) -> bits ^ shiftleft(1L, word)) AS parity",
-        "aggregate(hashes, 0L, (bits, word) -> IF(word < 0, bits ^ shiftleft(1L, word), bits)) AS half_parity",
-        "hashes",
-    )
+    return lines.select("document", "number", hashes.alias("hashes"))
 
 
-def _with_prefixes(lines: DataFrame, percent: int) -> DataFrame:
-    """The lines that have a word, with the ``prefix`` of their ranked words in the place of all their hashes.
+def _signatures(lines: DataFrame, percent: int) -> DataFrame:
+    """For each line that has a word: an id, its place, its ``size``, two bitmaps, and its ``prefix`` of ranked words.
 
     Words are counted over all lines, by hash bucket. Any fixed order keeps the join exact, so words that share a
-    bucket cost time at most.
+    bucket cost time at most. Every word flips one of the 64 bits of ``parity``, and half of the words do the same
+    in ``half_parity``.
     """
     counts = lines.selectExpr("explode(hashes) AS word").groupBy(bucket_of(F.col("word")).alias("bucket")).count()
     level_of = bucket_table(counts.selectExpr("bucket", "2 * log2(count) AS value"), "word-levels")
@@ -159,9 +155,16 @@ def _with_prefixes(lines: DataFrame, percent: int) -> DataFrame:
         # Never null in fact. Knowing so, Spark sorts the array without boxing its elements.
         return F.coalesce(F.shiftleft(level_of(word).cast("bigint"), 32) + word, F.lit(0))
 
-    length = F.expr(f"int(size * {100 - percent}L div 100 + 1 + size div {WORDS_PER_EXTRA})")
-    prefix = F.slice(F.sort_array(F.transform("hashes", ranked)), 1, length)
-    return lines.where("size > 0").withColumn("prefix", prefix).drop("hashes")
+    length = F.expr(f"int(size(hashes) * {100 - percent}L div 100 + 1 + size(hashes) div {WORDS_PER_EXTRA})")
+    return lines.where("size(hashes) > 0").select(
+        F.monotonically_increasing_id().alias("line"),
+        "document",
+        "number",
+        F.size("hashes").alias("size"),
+        F.expr("aggregate(hashes, 0L, (bits, word) -> bits ^ shiftleft(1L, word)) AS parity"),
+        F.expr("aggregate(hashes, 0L, (bits, word) -> IF(word < 0, bits ^ shiftleft(1L, word), bits)) AS half_parity"),
+        F.slice(F.sort_array(F.transform("hashes", ranked)), 1, length).alias("prefix"),
+    )
 
 
 def _least_difference(a: str, b: str) -> str:
@@ -196,37 +199,40 @@ def _neighbour_pairs(lines: DataFrame, percent: int) -> DataFrame:
         f"IF({_may_match('own', name, percent)}, struct({_least_difference('own', name)}, {name} AS other), NULL)"
         for name in before
     )
-    offered = keyed.withColumns(before).selectExpr("line", "doc_id", f"explode(array({', '.join(offers)})) AS offer")
+    offered = keyed.withColumns(before).selectExpr("line", "doc_id", f"least({', '.join(offers)}) AS offer")
     closest = offered.where("offer IS NOT NULL").groupBy("line", "doc_id").agg(F.min("offer")["other"].alias("best"))
     return closest.selectExpr("line", "best.line AS other", "array(doc_id, best.doc_id) AS doc_ids")
 
 
-def _meetings(lines: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs of a line and an ``other`` that is no longer, which pass all filters on some of this turn's words.
+def _candidate_pairs(lines: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a line and an ``other`` that is no longer, which pass all filters on enough words of their prefixes.
 
-    ``shared`` counts those words; a match has at least ``needed`` of them over all turns. Pairs whose later line
-    is settled are of no use. On a common word two settled lines do not even meet, since they differ in the key.
+    Pairs whose later line is settled are of no use. On a common word two settled lines do not even meet, since a
+    settled line looks under another key, where only unsettled ones are filed.
     """
 
     def overlap(size: str, other_size: str) -> str:
         return f"((({size} + {other_size}) * {percent}L + {99 + percent}) div {100 + percent})"
 
-    placed_words = "posexplode(prefix) AS (place, word)"
-    postings = lines.selectExpr("line", "document.doc_id", "settled", *_SIGNATURE, placed_words)
-    postings = postings.where(f"pmod(word, {JOIN_TURNS}) = {turn} AND {_IS_REPEATED}")
-    probes = postings.withColumn("word", F.expr(f"IF(settled AND {_IS_COMMON}, ~word, word)"))
+    # A posting tells how many words are ``left`` from this one on, as a negative number if its line is settled.
+    postings = lines.selectExpr("*", "posexplode(prefix) AS (place, word)").where(_IS_REPEATED)
+    columns = ["line", "document.doc_id", *_SIGNATURE, "IF(settled, place - size, size - place) AS left"]
+    key, other_key = "word & 4294967295", "~word & 4294967295"
+    probes = postings.selectExpr(f"IF(settled AND {_IS_COMMON}, {other_key}, {key}) AS key", *columns)
     # Against lines at least as long as itself, a line needs only a shorter prefix.
     indexed = postings.where(f"size - place >= {overlap('size', 'size')} - size div {WORDS_PER_EXTRA}")
-    keys = f"explode(IF(NOT settled AND {_IS_COMMON}, array(word, ~word), array(word)))"
+    keys = f"IF(NOT settled AND {_IS_COMMON}, array({key}, {other_key}), array({key}))"
+    indexed = indexed.selectExpr(f"explode({keys}) AS key", *columns)
 
     needed = f"least(1 + b.size div {WORDS_PER_EXTRA}, {overlap('a.size', 'b.size')})"
-    condition = f"""a.word = b.word AND {_may_match("a", "b", percent)}
+    condition = f"""a.key = b.key AND {_may_match("a", "b", percent)}
         AND (a.size > b.size OR a.size = b.size AND a.line > b.line)
-        AND least(a.size - a.place, b.size - b.place) > {overlap("a.size", "b.size")} - {needed}
-        AND (a.settled AND (b.settled OR a.doc_id > b.doc_id) OR b.settled AND b.doc_id > a.doc_id) IS NOT TRUE"""
-    met = probes.alias("a").join(indexed.withColumn("word", F.expr(keys)).alias("b"), F.expr(condition))
+        AND least(abs(a.left), abs(b.left)) > {overlap("a.size", "b.size")} - {needed}
+        AND (a.left < 0 AND (b.left < 0 OR a.doc_id > b.doc_id) OR b.left < 0 AND b.doc_id > a.doc_id) IS NOT TRUE"""
+    # A merge walks a word's lines in one run of memory, which is twice as fast here as following a hash chain.
+    met = probes.alias("a").join(indexed.alias("b").hint("merge"), F.expr(condition))
     pairs = met.selectExpr("a.line", "b.line AS other", "array(a.doc_id, b.doc_id) AS doc_ids", f"{needed} AS needed")
-    return pairs.groupBy(*_PAIR, "needed").agg(F.count("*").alias("shared"))
+    return pairs.groupBy(*_PAIR, "needed").count().where("count >= needed").select(*_PAIR)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
@@ -245,10 +251,10 @@ def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, repeated: Ho
     both = lookup(pairs, spelt, ["line"], "inner", spread_by=["other"])
     sets = lookup(both, others, ["other"], "inner", sample_from=pairs, spread_by=["line"]).selectExpr(
         "greatest(place, other_place) AS later",
-        "array_except(split(text, ' '), array('')) AS ours",
-        "array_except(split(other_text, ' '), array('')) AS theirs",
+        "array_remove(array_distinct(split(text, ' ')), '') AS ours",
+        "array_remove(array_distinct(split(other_text, ' ')), '') AS theirs",
     )
-    is_similar = f"size(array_intersect(ours, theirs)) * {100 + percent}L >= (size(ours) + size(theirs)) * {percent}L"
+    is_similar = f"(size(ours) + size(theirs)) * 100L >= size(array_union(ours, theirs)) * {100 + percent}L"
     return sets.groupBy("later").agg(F.expr(f"bool_or({is_similar}) AS matches")).where("matches").select("later.line")
 
 
