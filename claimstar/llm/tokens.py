@@ -18,9 +18,10 @@ from claimstar.llm.corpus import sliced, text_or_empty
 from claimstar.llm.words import bounds_of, split_words
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
 
+_SEPARATOR = "^"
 _PROBE = " It's  2 o'clock,\n\tΟΔΟΣ é ́ ...\r\n\x0b\x0cend "
 
 
@@ -33,13 +34,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library on the machine that submits the job.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+    encoder = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in sliced(batches):
-            encoder = encoder or _Encoder(definition.value)
-            ids, bounds = encoder.encode(batch["text"])
+            if "loaded" not in encoder.value:
+                encoder.value["loaded"] = _Encoder(encoder.value["definition"])
+            ids, bounds = encoder.value["loaded"].encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
@@ -86,18 +88,22 @@ class _Encoder:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known.clear()
         words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
+        encoded = list(map(self._known.get, words))
+        new = [place for place, ids in enumerate(encoded) if ids is None]
         for start in range(0, len(new), WORDS_PER_CALL):
             some = new[start : start + WORDS_PER_CALL]
-            self._known.update(zip(some, self._together(some)))
-        return pa.array(list(map(self._known.get, words)), pa.large_binary())
+            for place, ids in zip(some, self._together([words[place] for place in some])):
+                encoded[place] = self._known[words[place]] = ids
+        return pa.array(encoded, pa.large_binary())
 
     def _together(self, words: list[str]) -> list[bytes]:
-        """One call for many words costs less than a call for each."""
-        [encoding] = self._tokenizer.encode_batch([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+        """One text of many words costs half as much as a text for each. It is cut again at a separating word."""
+        joined, separator = self._each([f" {_SEPARATOR} ".join(words), _SEPARATOR])
+        cuts = np.flatnonzero(np.isin(np.frombuffer(joined, ID_TYPE), np.frombuffer(separator, ID_TYPE)))
+        if len(cuts) != len(words) - 1:
+            return self._each(words)
+        stops = (cuts * ID_TYPE.itemsize).tolist()
+        return [joined[start + len(separator) : stop] for start, stop in pairwise([-len(separator), *stops, None])]
 
     def _each(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

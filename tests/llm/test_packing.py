@@ -49,18 +49,20 @@ def gapless_loads(places) -> list[int]:
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_library(spark, name):
-    texts = [*ODD_TEXTS, "a<|endoftext|>b it's 'S", "a " * 15, "a " * 16, "x" * 5000, prose(random.Random(0), 3000)]
+    texts = [*ODD_TEXTS, "a<|endoftext|>b it's 'S", "2 ^ 3", "a " * 15, "a " * 16]
+    texts += ["x" * 5000, prose(random.Random(0), 3000)]
     rows = [*enumerate(texts), (None, "no id"), (3, "one")]
-    assert tuples(token_pieces(documents(spark, rows), tokenizer_file(name), 16, 1)) == ordered(plain_pieces(rows, name, 16))
+    pieces = token_pieces(documents(spark, rows), tokenizer_file(name), 16, 1)
+    assert tuples(pieces) == ordered(plain_pieces(rows, name, 16))
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 32), max_size=120), st.integers(32, 70))
 def test_the_plan_fills_sequences_as_one_piece_at_a_time_would(lengths, capacity):
     places = [
-        (step.first_sequence + rank // step.per_sequence, step.first_offset + rank % step.per_sequence * step.length, step.length)
-        for step in best_fit_plan(Counter(lengths), capacity)
-        for rank in range(step.end_rank - step.first_rank)
+        (first_sequence + rank // each, first_offset + rank % each * length, length)
+        for length, first, end, first_sequence, each, first_offset in best_fit_plan(Counter(lengths), capacity)
+        for rank in range(end - first)
     ]
     assert sorted(length for *_, length in places) == sorted(lengths)
     assert gapless_loads(places) == plain_loads(lengths, capacity)
