@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimstar.operators.components import connected_pieces
 from claimstar.operators.lookup import lookup, measured
 from claimstar.session import shuffle_partitions
-from claimstar.storage.scratch import materialize, materialize_with
+from claimstar.storage.scratch import materialize, materialize_outcome, materialize_with
 
 LINKS_PER_PIECE = 200_000
 
@@ -27,7 +27,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame, links_per_piece: int =
 
     ``links`` are undirected rows of (``a``, ``b``). Of two equally near sources the smaller counts.
     """
-    pieces = materialize(connected_pieces(links, links_per_piece), "pieces")
+    pieces = materialize_outcome(links.sparkSession, "pieces", lambda: connected_pieces(links, links_per_piece))
     placed = lookup(links, pieces.toDF("a", "piece"), ["a"], spread_by=["b"])
     placed = lookup(placed, pieces.toDF("b", "other_piece"), ["b"], sample_from=links, spread_by=["a"])
     placed, (all_links, crossing_links) = materialize_with(

@@ -13,7 +13,7 @@ from claimstar.operators.pagerank import two_sided_pagerank
 from claimstar.operators.repeats import first_arrivals
 from claimstar.sources.extracts import having, read_table
 from claimstar.sources.layouts import OPENINGS, PAYMENTS
-from claimstar.storage.scratch import materialize
+from claimstar.storage.scratch import materialize, materialize_outcome
 
 # Phone, identity number and plate.
 LINKING_COLUMNS = ("tele", "cin", "immatriculation_assure")
@@ -45,8 +45,8 @@ def policy_links(openings: DataFrame) -> DataFrame:
 def policy_link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group policies connected through shared phones, identity numbers or plates, to reveal households and rings."""
     openings = read_table(spark, data_dir, OPENINGS)
-    linked = connected_pieces(policy_links(openings)).where(F.col("node").startswith(_POLICY_PREFIX))
-    linked = materialize(linked, "linked-policies")
+    is_policy = F.col("node").startswith(_POLICY_PREFIX)
+    linked = materialize_outcome(spark, "linked", lambda: connected_pieces(policy_links(openings)).where(is_policy))
     clusters = linked.groupBy("piece").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     return (
         _policy_nodes(openings)
