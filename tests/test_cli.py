@@ -45,7 +45,9 @@ def test_convert_then_load(run, spark, tmp_path):
 
 def test_a_file_is_loaded_into_a_database(run, tmp_path):
     write_files(tmp_path, {"flat.csv": "NUMPOLICE\nP1\nP1\nP2\n"})
-    assert "rows_read=3, facts_written=2" in run("load-file", tmp_path / "flat.csv", f"sqlite:{tmp_path}/star.db")
+    load = ["load-file", tmp_path / "flat.csv", f"sqlite:{tmp_path}/star.db"]
+    assert "rows_read=3, facts_written=2" in run(*load, "--ignore-conflicts")
+    assert "rows_read=3, facts_written=3" in run(*load)
 
 
 def test_faults_end_with_a_message_and_status_one(run, tmp_path):

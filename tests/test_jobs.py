@@ -4,8 +4,10 @@ import importlib
 import importlib.util
 import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimstar.jobs import JOBS
 from claimstar.plans.analysis.summaries import calendar_rollup
@@ -22,6 +24,7 @@ def sql_of(name: str) -> str | None:
 
 STATED_IN_SQL = [name for name in JOBS if sql_of(name)]
 READING_A_FOLDER = ["star_load_folder", "csv_folder_scan"]
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 
 
 def run_jobs(spark, names, data_dir: str, broadcast_limit: str = "10MB") -> dict[str, Future]:
@@ -44,7 +47,15 @@ def selected(request, test: str) -> list[str]:
 
 @pytest.fixture(scope="module")
 def on_sample(request, spark, sample_dir):
-    return run_jobs(spark, selected(request, "test_sample_tables_give_what_sql_gives"), sample_dir)
+    """The jobs' results. On the way, the plan of every table that they write is checked."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, path, **options):
+        assert not re.search(UNSCALABLE, writer._df._jdf.queryExecution().sparkPlan().toString()), path
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        return run_jobs(spark, selected(request, "test_sample_tables_give_what_sql_gives"), sample_dir)
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +72,7 @@ def on_nothing(request, spark, empty_dir):
 def test_sample_tables_give_what_sql_gives(name, on_sample, sample_dir):
     rows, plan = on_sample[name].result()
     assert_same_rows(rows, run_sql(sql_of(name), sample_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(UNSCALABLE, plan)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
