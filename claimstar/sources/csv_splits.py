@@ -59,7 +59,7 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
 def _placed_splits(followed: DataFrame) -> DataFrame:
     """For each split: whether it ``begins_inside`` quotes, the ``shift`` of its record numbers, and ``unclosed``.
 
-    A split either ends the same way however it begins, or passes the state on as it is, or turns it round.
+    A split either ends the same way however it begins, or passes the state on as it is, or reverses it.
     ``unclosed`` is the number of the file's last record if that never closes its quote.
     """
     so_far, whole_file = "OVER (PARTITION BY file_path ORDER BY split)", "OVER (PARTITION BY file_path)"

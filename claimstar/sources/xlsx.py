@@ -109,7 +109,7 @@ class _Workbook:
         self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
 
     def _links(self, part: str) -> dict[str, str]:
-        """The parts that a part refers to, by the id and by the kind of the reference."""
+        """The parts that a part refers to, by the id and by the kind of the link."""
         folder, name = posixpath.split(part)
         return {
             key: posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -101,13 +101,12 @@ def distinct_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Unlike an aggregation, Spark's streaming deduplication has no step before the shuffle, and would send all
     copies of a row to one task. So each Arrow batch of some thousand rows first gives up all but one of them.
+    Only the keys go to Python for that.
     """
-    keys = list(keys)
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table({**{key: batch[key] for key in keys}, "_place": np.arange(len(batch))})
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_place", "min")])
-            yield batch.take(firsts["_place_min"].to_numpy())
+    def is_first(*columns: pa.Array) -> pa.Array:
+        places = np.arange(len(columns[0]))
+        firsts = pa.table([*columns, places], [*keys, "_place"]).group_by(list(keys)).aggregate([("_place", "min")])
+        return pa.array(np.isin(places, firsts["_place_min"]))
 
-    return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates(keys)
+    return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(*keys)).dropDuplicates(list(keys))
