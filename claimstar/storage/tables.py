@@ -110,7 +110,7 @@ class TableSet:
     def merge_small_folders(self) -> None:
         """Keep many small batches from leaving as many folders. Each call rewrites a bounded number of rows."""
         for table in self:
-            small = [name for name, rows in self.folders(table).items() if rows < SMALL_FOLDER_ROWS]
+            small = [name for name, rows in self.folders(table).items() if rows < SMALL_FOLDER_ROWS and "/" not in name]
             if len(small) > MAX_UNMERGED_FOLDERS:
                 self.replace(table, self.read(table, small).hint("rebalance"), small)
 
