@@ -1,13 +1,16 @@
 """The exact Jaccard join of documents on their word shingles, and the groups of near duplicates that it links.
 
-Equal texts become one set. Sets that may have a partner are put in tiles of bounded size, together with the others
-that have the same commonest shingle in their prefix. Each tile meets itself, and two tiles meet with those of their
-sets that share a prefix shingle, so every similar pair meets exactly once. Signature trees do the join of a meeting.
-It gives back only each set's number of links and one set that it is connected to, never the pairs.
+Equal texts become one set, and one set stands for all that differ only in shingles which no other text has, as the
+pages of a template do. Sets that may have a partner are put in tiles of bounded size, together with the others that
+have the same commonest shingle in their prefix. Each tile meets itself, and two tiles meet with those of their sets
+that share a prefix shingle, so every similar pair meets exactly once. Signature trees do the join of a meeting. It
+gives back only each set's number of links and one set that it is connected to, never the pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,13 +22,16 @@ from claimstar.llm.shingle_sets import shingle_sets
 from claimstar.llm.signature_tree import Level, similar_sets, token_bitmaps
 from claimstar.operators.components import connected_pieces
 from claimstar.operators.lookup import lookup
-from claimstar.storage.scratch import materialize, materialize_outcome
+from claimstar.session import shuffle_partitions
+from claimstar.storage.scratch import materialize, materialize_outcome, materialize_with
 
 SHINGLE_WORDS = 5
 MIN_JACCARD_PERCENT = 75
 # A larger cluster is dealt over several tiles, which meet each other.
 TILE_SHINGLES = 1 << 18
 TILE_SETS = 1 << 10
+# So is a cluster with more than one shuffle partition's share of all pairs, down to tiles of this many sets.
+SMALLEST_TILE_SETS = 96
 
 
 def similarity_classes(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_JACCARD_PERCENT) -> DataFrame:
@@ -100,12 +106,35 @@ def _tiled(sets: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "shingle"))["shingle"].alias("anchor"))
     )
     anchored = materialize(anchored, "anchored-sets")
-    clusters = anchored.groupBy("anchor").agg(F.expr(f"sum(weight) div {TILE_SHINGLES} + 1 AS tiles"))
+    clusters = anchored.groupBy("anchor").agg(F.sum("weight").alias("weight"), F.count("*").alias("sets"))
+    clusters, all_pairs = materialize_with(clusters, "clusters", F.sum(F.pow("sets", 2) / 2))
+    fair_sets = max(math.sqrt((all_pairs or 0) / shuffle_partitions(sets.sparkSession)), SMALLEST_TILE_SETS)
+    tile_count = f"greatest(weight div {TILE_SHINGLES} + 1, sets div {int(fair_sets)}) AS tiles"
+    clusters = clusters.selectExpr("anchor", tile_count)
     tiles = lookup(anchored, clusters, ["anchor"], spread_by=["set_id"])
     return sets.join(tiles.selectExpr("set_id", "xxhash64(anchor, pmod(xxhash64(set_id), tiles)) AS tile"), "set_id")
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Rows that connect a set to a ``root_id``, and whose ``links`` add up to its links with other texts.
+
+    Sets of equal size with the same shared shingles are of one kind: they link with the same sets, and either all
+    with each other or none.
+    """
+    sets = sets.withColumn("kind", F.struct("size", F.unhex(F.sha2("shared", 256))))
+    is_alike = f"octet_length(shared) div 8 * {100 + percent} >= size * {2 * percent} AS is_alike"
+    members = materialize(sets.selectExpr("set_id", "copies", "kind", is_alike), "set-kinds")
+    kinds = members.groupBy("kind").agg(F.min("set_id").alias("first"), F.sum("copies").alias("all_copies"))
+    firsts = sets.drop("copies").join(kinds.selectExpr("first AS set_id", "all_copies AS copies"), "set_id")
+    met = materialize(_meetings(firsts, percent), "meetings")
+    outside = met.groupBy(F.col("set_id").alias("first")).agg(F.sum("links").alias("outside"))
+    counted = lookup(members, kinds.join(outside, "first", "left"), ["kind"], spread_by=["set_id"]).selectExpr(
+        "set_id", "first AS root_id", "coalesce(outside, 0) + IF(is_alike, all_copies - copies, 0) AS links"
+    )
+    return counted.where("links > 0").union(met.withColumn("links", F.lit(0)))
+
+
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     """For each meeting of tiles and each set that links there: the documents it ``links`` with, and a ``root_id``."""
     sets = materialize(_tiled(sets.select("set_id", "copies", "size", "shared", "prefix")), "tiled-sets")
     postings = sets.selectExpr("set_id", "explode(prefix) AS shingle")

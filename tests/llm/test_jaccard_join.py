@@ -79,6 +79,8 @@ def test_groups_chains_and_odd_rows_equal_brute_force(spark, at_scale, monkeypat
         *chain,
         *(edited(chance, popular, chance.randint(0, 6)) for _ in range(150)),
         *(f"{prose(chance, chance.randint(1, 60))}\n{passage}" for _ in range(60)),
+        *(f"{prose(chance, own_words)} {passage}" for own_words in (1, 20, 26) for _ in range(4)),
+        passage,
         *("a b c d e f g", "A B C D E F G H", "p q r s t u", "p q r s t u v"),
         *("two words", "TWO\nwords", "x " * 9, "x " * 5),
     ]
@@ -87,6 +89,12 @@ def test_groups_chains_and_odd_rows_equal_brute_force(spark, at_scale, monkeypat
     assert tuples(similarity_classes(documents(spark, rows))) == brute_force(rows)
 
 
+def test_the_pages_of_a_template_are_joined_as_one(spark):
+    template = prose(random.Random(0), 40)
+    pages = spark.range(60_000).selectExpr("id AS doc_id", f"'{template} page' || id AS text")
+    assert tuples(similarity_classes(pages).groupBy("component_id", "n_links").count()) == [(0, 59_999, 60_000)]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(random.Random(0), 300_000)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text)]
