@@ -20,14 +20,19 @@ from pyspark.sql import functions as F
 from claimstar.llm.bucket_table import bound, bucket_of, bucket_table, maybe_among
 from claimstar.llm.corpus import has_words, read_corpus_table, rewritten, spare_name
 from claimstar.operators.lookup import HotKeys, hot_keys, lookup
-from claimstar.session import configured
+from claimstar.session import configured, shuffle_partitions
 from claimstar.storage.scratch import materialize, materialize_outcome
 
 MIN_JACCARD_PERCENT = 80
 NEIGHBOURS = 6
+# The join takes the words in this many turns, which divides the disk that its shuffle needs.
+JOIN_TURNS = 2
 # A prefix gets one more word for every so many, and must then share one more with its match.
 WORDS_PER_EXTRA = 64
 
+_PARITY_BITS = 64
+_DOCUMENT = ("doc_id", "variant")
+_PLACE = (*_DOCUMENT, "number")
 _PAIR = ("line", "other", "doc_ids")
 _SIGNATURE = ("size", "parity", "half_parity")
 # A ranked word has its level, 2 * log2(count), above the 32 bits of its hash. From 1,024 occurrences on it is common.
@@ -38,12 +43,14 @@ _SETTINGS = {
     # The word levels are a subquery that depends on no row. Outside the lambda, every row would carry a copy.
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     # A task's word counts then fit the faster of the two hash maps that an aggregation has.
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
     # Hashes are cut to 32 bits by a cast, and are of no use to a dictionary.
     "spark.sql.ansi.enabled": "false",
     "parquet.enable.dictionary": "false",
     # A join whose every partition turns out this small on one side needs no sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The line numbers of so many documents fit in memory with ease. Spark would begin to sort after 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 
 
@@ -62,10 +69,12 @@ def remove_repeated_lines(
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     key, numbers = spare_name(docs, "document"), spare_name(docs, "numbers")
-    identity = F.struct(F.col("doc_id").isNull().alias("is_last"), F.col("doc_id"), F.xxhash64("text").alias("hash"))
+    # Only where ids repeat does it take the text to tell documents apart, and can one document be a hot key.
+    ids_repeat = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    identity = F.struct("doc_id", (F.xxhash64("text") if ids_repeat else F.lit(0)).alias("variant"))
     texts = docs.select(identity.alias("document"), F.col("text").cast("string").alias("text"))
-    [repeated_ids] = hot_keys(docs, [["doc_id"]])
-    [repeated] = hot_keys(texts, [["document"]]) if repeated_ids else [{}]
+    texts = texts.select("document.*", "document", "text")
+    [repeated] = hot_keys(texts, [["document"]]) if ids_repeat else [{}]
     with configured(docs.sparkSession, _SETTINGS):
         kept = materialize_outcome(docs.sparkSession, "kept-lines", lambda: _kept_lines(texts, repeated, percent))
     marked = lookup(docs.withColumn(key, identity), kept.toDF(key, numbers), [key], hot=repeated)
@@ -92,7 +101,10 @@ def _cleaned(kept: Column) -> Column:
 
 def _spaced(text: Column) -> Column:
     """Lower case, with all white space but the line feed as spaces. A split at one character needs no pattern."""
-    return F.lower(reduce(lambda plain, space: F.replace(plain, F.lit(space), F.lit(" ")), "\t\x0b\x0c\r", text))
+    others = [F.lit(space) for space in "\t\x0b\x0c\r"]
+    replaced = reduce(lambda plain, space: F.replace(plain, space, F.lit(" ")), others, text)
+    # Looking for a character takes a third of the time that replacing none takes.
+    return F.lower(F.when(F.greatest(*map(text.contains, others)), replaced).otherwise(text))
 
 
 def _kept_lines(texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
@@ -102,7 +114,7 @@ def _kept_lines(texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
     def settle(pairs: DataFrame) -> tuple[DataFrame, Column]:
         """The lines that the pairs remove, and a test that keeps most lines of other documents out of a shuffle."""
         pairs = materialize(pairs, "candidate-pairs")
-        is_involved = maybe_among(pairs.select(F.explode("doc_ids")), "involved-documents")("document.doc_id")
+        is_involved = maybe_among(pairs.select(F.explode("doc_ids")), "involved-documents")("doc_id")
         verify = partial(_verified, pairs, lines.where(is_involved), texts.where(is_involved), repeated, percent)
         return materialize_outcome(spark, "matched-lines", verify), is_involved
 
@@ -117,17 +129,21 @@ def _kept_lines(texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
     marked = materialize(marked.fillna(False, "settled"), "marked-lines")
     marked = marked.unionByName(lines.where(~is_involved).withColumn("settled", F.lit(False)))
 
-    found, is_candidate = settle(_candidate_pairs(marked, percent))
-    places, may_go = lines.select("line", "document", "number"), is_involved | is_candidate
+    turns = [materialize(_meetings(marked, percent, turn), "meetings") for turn in range(JOIN_TURNS)]
+    met = reduce(DataFrame.union, turns).groupBy(*_PAIR, "needed").agg(F.sum("count").alias("shared"))
+    found, is_candidate = settle(met.where("shared >= needed").select(*_PAIR))
+
+    places, may_go = lines.select("line", *_PLACE), is_involved | is_candidate
     kept = places.where(may_go).join(settled.union(found), "line", "left_anti").union(places.where(~may_go))
     # A task has about one line of a document, so there is nothing to gather before the shuffle.
-    return kept.repartition("document").groupBy("document").agg(F.collect_list("number").alias("numbers"))
+    gathered = kept.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(F.collect_list("number").alias("numbers"))
+    return gathered.select(F.struct(*_DOCUMENT).alias("document"), "numbers")
 
 
 def _first_copies(texts: DataFrame) -> DataFrame:
     """The first of each group of equal lines. Every task drops its own later copies before the shuffle."""
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    copy = F.row_number().over(Window.partitionBy("hash", "text").orderBy("document", "number"))
+    lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    copy = F.row_number().over(Window.partitionBy("hash", "text").orderBy(*map(F.asc_nulls_last, _PLACE)))
     return lines.withColumn("hash", F.xxhash64("text")).withColumn("copy", copy).where("copy = 1")
 
 
@@ -138,17 +154,20 @@ def _hashed(lines: DataFrame) -> DataFrame:
     """
     parts = F.transform(F.split(_spaced(F.col("text")), " "), lambda word: F.xxhash64(word))
     hashes = F.array_remove(F.array_distinct(parts), F.xxhash64(F.lit(""))).cast("array<int>")
-    return lines.select("document", "number", hashes.alias("hashes"))
+    return lines.select(*_PLACE, hashes.alias("hashes"))
 
 
 def _signatures(lines: DataFrame, percent: int) -> DataFrame:
     """For each line that has a word: an id, its place, its ``size``, two bitmaps, and its ``prefix`` of ranked words.
 
     Words are counted over all lines, by hash bucket. Any fixed order keeps the join exact, so words that share a
-    bucket cost time at most. Every word flips one of the 64 bits of ``parity``, and half of the words do the same
-    in ``half_parity``.
+    bucket cost time at most. Every word flips one of the 64 bits of ``parity``, and in a long line half of the words
+    do the same in ``half_parity``. ``ending`` stands for the last two words of a prefix that has no common one.
     """
-    counts = lines.selectExpr("explode(hashes) AS word").groupBy(bucket_of(F.col("word")).alias("bucket")).count()
+    # Every task hands on nearly all buckets, however few its lines, so the tasks are made few.
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(lines.sparkSession) // 8)
+    words = lines.coalesce(tasks).selectExpr("explode(hashes) AS word")
+    counts = words.groupBy(bucket_of(F.col("word")).alias("bucket")).count()
     level_of = bucket_table(counts.selectExpr("bucket", "2 * log2(count) AS value"), "word-levels")
 
     def ranked(word: Column) -> Column:
@@ -156,20 +175,23 @@ def _signatures(lines: DataFrame, percent: int) -> DataFrame:
         return F.coalesce(F.shiftleft(level_of(word).cast("bigint"), 32) + word, F.lit(0))
 
     length = F.expr(f"int(size(hashes) * {100 - percent}L div 100 + 1 + size(hashes) div {WORDS_PER_EXTRA})")
-    return lines.where("size(hashes) > 0").select(
+    flipped = "bits ^ shiftleft(1L, word)"
+    half_parity = F.expr(f"aggregate(hashes, 0L, (bits, word) -> IF(word < 0, {flipped}, bits))")
+    signatures = lines.where("size(hashes) > 0").select(
         F.monotonically_increasing_id().alias("line"),
-        "document",
-        "number",
+        *_PLACE,
         F.size("hashes").alias("size"),
-        F.expr("aggregate(hashes, 0L, (bits, word) -> bits ^ shiftleft(1L, word)) AS parity"),
-        F.expr("aggregate(hashes, 0L, (bits, word) -> IF(word < 0, bits ^ shiftleft(1L, word), bits)) AS half_parity"),
+        F.expr(f"aggregate(hashes, 0L, (bits, word) -> {flipped}) AS parity"),
+        F.when(F.size("hashes") > _PARITY_BITS, half_parity).alias("half_parity"),
         F.slice(F.sort_array(F.transform("hashes", ranked)), 1, length).alias("prefix"),
     )
+    ending = f"IF({_IS_COMMON}, NULL, xxhash64(word, try_element_at(prefix, -2))) AS ending"
+    return signatures.withColumn("word", F.element_at("prefix", -1)).selectExpr("* EXCEPT (word)", ending)
 
 
 def _least_difference(a: str, b: str) -> str:
     """A lower bound on the number of words that only one of two lines has."""
-    half = f"{a}.half_parity ^ {b}.half_parity"
+    half = f"coalesce({a}.half_parity ^ {b}.half_parity, 0L)"
     return f"(bit_count({half}) + bit_count({half} ^ {a}.parity ^ {b}.parity))"
 
 
@@ -182,18 +204,17 @@ def _may_match(a: str, b: str, percent: int) -> str:
 def _neighbour_pairs(lines: DataFrame, percent: int) -> DataFrame:
     """Pair each line with the closest of the last few lines before it that are filed under one of its keys.
 
-    Its keys are the common words of its prefix, on which it could meet many lines, or else the prefix's ending. The
-    lines are cut into even ranges first, so that no key's lines have to be sorted by one task.
+    A prefix without common words has one key, its ending, which few lines can share. Otherwise each common word is a
+    key, and the lines are cut into even ranges, so that no word's lines have to be sorted by one task.
     """
-    ending = "array(xxhash64(word, try_element_at(prefix, -2)))"
-    keys = f"explode(IF({_IS_COMMON}, filter(prefix, word -> {_IS_COMMON}), {ending})) AS key"
-    keyed = lines.withColumn("word", F.element_at("prefix", -1))
-    keyed = keyed.selectExpr(keys, "document.doc_id", "line", *_SIGNATURE)
-    keyed = keyed.repartitionByRange("key", "doc_id", "line").withColumn("range", F.spark_partition_id())
+    columns = ["doc_id", "line", *_SIGNATURE]
+    by_ending = lines.where("ending IS NOT NULL").selectExpr("ending AS key", *columns, "0 AS range")
+    common_words = f"explode(filter(prefix, word -> {_IS_COMMON})) AS key"
+    by_word = materialize(lines.where("ending IS NULL").selectExpr(common_words, *columns), "common-words")
+    by_word = by_word.repartitionByRange("key", "doc_id", "line").withColumn("range", F.spark_partition_id())
     alike = Window.partitionBy("key", "range")
-    keyed = keyed.withColumn("alike", F.count("*").over(alike)).where("alike > 1")
-    keyed = keyed.withColumn("own", F.struct("line", "doc_id", *_SIGNATURE))
-    in_order = alike.orderBy("doc_id", "line")
+    keyed = by_ending.union(by_word).withColumn("alike", F.count("*").over(alike)).where("alike > 1")
+    keyed, in_order = keyed.withColumn("own", F.struct(*columns)), alike.orderBy("doc_id", "line")
     before = {f"before_{back}": F.lag("own", back).over(in_order) for back in range(1, NEIGHBOURS + 1)}
     offers = (
         f"IF({_may_match('own', name, percent)}, struct({_least_difference('own', name)}, {name} AS other), NULL)"
@@ -204,19 +225,20 @@ def _neighbour_pairs(lines: DataFrame, percent: int) -> DataFrame:
     return closest.selectExpr("line", "best.line AS other", "array(doc_id, best.doc_id) AS doc_ids")
 
 
-def _candidate_pairs(lines: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a line and an ``other`` that is no longer, which pass all filters on enough words of their prefixes.
+def _meetings(lines: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of a line and an ``other`` that is no longer, which pass all filters on a ``count`` of this turn's words.
 
-    Pairs whose later line is settled are of no use. On a common word two settled lines do not even meet, since a
-    settled line looks under another key, where only unsettled ones are filed.
+    Over all turns, a match has at least ``needed`` such words. Pairs whose later line is settled are of no use. On
+    a common word two settled lines do not even meet, since they look under a key where only unsettled ones are filed.
     """
 
     def overlap(size: str, other_size: str) -> str:
         return f"((({size} + {other_size}) * {percent}L + {99 + percent}) div {100 + percent})"
 
     # A posting tells how many words are ``left`` from this one on, as a negative number if its line is settled.
-    postings = lines.selectExpr("*", "posexplode(prefix) AS (place, word)").where(_IS_REPEATED)
-    columns = ["line", "document.doc_id", *_SIGNATURE, "IF(settled, place - size, size - place) AS left"]
+    postings = lines.selectExpr("*", "posexplode(prefix) AS (place, word)")
+    postings = postings.where(f"pmod(word, {JOIN_TURNS}) = {turn} AND {_IS_REPEATED}")
+    columns = ["line", "doc_id", *_SIGNATURE, "IF(settled, place - size, size - place) AS left"]
     key, other_key = "word & 4294967295", "~word & 4294967295"
     probes = postings.selectExpr(f"IF(settled AND {_IS_COMMON}, {other_key}, {key}) AS key", *columns)
     # Against lines at least as long as itself, a line needs only a shorter prefix.
@@ -232,30 +254,34 @@ def _candidate_pairs(lines: DataFrame, percent: int) -> DataFrame:
     # A merge walks a word's lines in one run of memory, which is twice as fast here as following a hash chain.
     met = probes.alias("a").join(indexed.alias("b").hint("merge"), F.expr(condition))
     pairs = met.selectExpr("a.line", "b.line AS other", "array(a.doc_id, b.doc_id) AS doc_ids", f"{needed} AS needed")
-    return pairs.groupBy(*_PAIR, "needed").count().where("count >= needed").select(*_PAIR)
+    return pairs.groupBy(*_PAIR, "needed").count()
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, repeated: HotKeys, percent: int) -> DataFrame:
     """The later ``line`` of those pairs whose words are in fact similar."""
     ends = pairs.selectExpr("explode(array(line, other)) AS line").distinct()
-    wanted = lines.join(ends, "line", "left_semi").groupBy("document")
+    wanted = lines.join(ends, "line", "left_semi").groupBy(F.struct(*_DOCUMENT).alias("document"))
     wanted = materialize(wanted.agg(F.collect_list(F.struct("number", "line")).alias("wanted")), "wanted-lines")
 
     def picked(all_lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("text", _spaced(all_lines[one["number"]])))
 
     holders = lookup(texts, wanted, ["document"], "inner", hot=repeated)
-    spelt = holders.select("document", F.inline(bound(F.split("text", "\n"), picked))).distinct()
-    spelt = materialize(spelt.selectExpr("line", "struct(document, number, line) AS place", "text"), "spelt-lines")
+    spelt = holders.select(*_DOCUMENT, F.inline(bound(F.split("text", "\n"), picked))).distinct()
+    place = F.struct(F.col("doc_id").isNull().alias("is_last"), *_PLACE, "line").alias("place")
+    spelt = materialize(spelt.select("line", place, "text"), "spelt-lines")
     others = spelt.toDF("other", "other_place", "other_text")
-    both = lookup(pairs, spelt, ["line"], "inner", spread_by=["other"])
-    sets = lookup(both, others, ["other"], "inner", sample_from=pairs, spread_by=["line"]).selectExpr(
-        "greatest(place, other_place) AS later",
-        "array_remove(array_distinct(split(text, ' ')), '') AS ours",
-        "array_remove(array_distinct(split(other_text, ' ')), '') AS theirs",
+    hot_lines, hot_others = hot_keys(pairs, [["line"], ["other"]])
+    both = lookup(pairs, spelt, ["line"], "inner", spread_by=["other"], hot=hot_lines)
+    # The added space gives both lines the empty word, which is then taken off both counts.
+    sets = lookup(both, others, ["other"], "inner", spread_by=["line"], hot=hot_others).selectExpr(
+        "greatest(place, other_place).line AS line",
+        "split(text || ' ', ' ') AS ours",
+        "split(other_text || ' ', ' ') AS theirs",
     )
-    is_similar = f"(size(ours) + size(theirs)) * 100L >= size(array_union(ours, theirs)) * {100 + percent}L"
-    return sets.groupBy("later").agg(F.expr(f"bool_or({is_similar}) AS matches")).where("matches").select("later.line")
+    shared, either = (f"(size({operation}(ours, theirs)) - 1)" for operation in ("array_intersect", "array_union"))
+    matches = F.expr(f"bool_or({shared} * 100L >= {either} * {percent}L) AS matches")
+    return sets.groupBy("line").agg(matches).where("matches").select("line")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
