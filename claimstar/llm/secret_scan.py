@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from claimstar.llm.corpus import measured_by, read_corpus_table, rewritten, spare_name, text_or_empty
 from claimstar.llm.secret_candidates import CONTEXT_CHARS, FEATURES, Dictionary, features, find_candidates
 from claimstar.llm.starter_findings import starter_findings
-from claimstar.storage.scratch import materialize_with, scratch_location
+from claimstar.storage.scratch import materialize, materialize_with, scratch_location
 
 DICTIONARY_WORDS = 20_000
 MIN_WORD_COUNT = 3
@@ -86,7 +87,12 @@ def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> Dictiona
     """The commonest words of ASCII letters in all texts, ties to the first in the alphabet."""
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"(?<![\p{L}\d])[a-z]{3,20}+(?![\p{L}\d])"), 0)
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").count().where(F.col("count") >= MIN_WORD_COUNT)
-    return Dictionary(row.word for row in counts.orderBy(F.desc("count"), "word").take(size))
+    # Every task would hand in its own top words. A histogram of the counts tells which words cannot make it.
+    counts = materialize(counts.withColumn("level", F.floor(8 * F.log2("count"))), "word-counts")
+    histogram = sorted(counts.groupBy("level").count().collect(), reverse=True)
+    reached = zip(histogram, accumulate(words for _, words in histogram))
+    common = counts.where(F.col("level") >= next((level for (level, _), words in reached if words >= size), 0))
+    return Dictionary(row.word for row in common.orderBy(F.desc("count"), "word").take(size))
 
 
 def finding_features(findings: DataFrame, dictionary: Dictionary) -> DataFrame:
