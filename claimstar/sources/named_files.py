@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
 import re
 import uuid
@@ -16,7 +17,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimstar.operators.ordered import running_totals
 from claimstar.storage import paths
+from claimstar.storage.scratch import materialize, scratch_location
+
+# So many pieces of a file that follow each other are written by one task.
+PIECES_PER_RUN = 1 << 10
 
 _BLOCK_BYTES = 1 << 22
 
@@ -66,6 +72,41 @@ def write_files(pieces: DataFrame, folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
+def write_large_files(pieces: DataFrame, label: str) -> str:
+    """Write rows of (``file_path``, ``number``, ``content``) as files in a new scratch folder, and return that.
+
+    A file holds its pieces in the order of their numbers, which must differ. The sizes of the runs of pieces say
+    where each run starts, so many tasks write into one file at once, and one that runs again writes the same bytes.
+    That takes a mounted file system. Other storage can only be written from front to back, by one task for a file.
+    """
+    spark, run = pieces.sparkSession, ["file_path", "run"]
+    folder = scratch_location(spark, label)
+    if not folder.startswith("file:"):
+        write_files(pieces.repartition("file_path").sortWithinPartitions("file_path", "number"), folder)
+        return folder
+
+    def write_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (name, start), parts in groupby(rows, itemgetter(0, 1)):
+            path = f"{folder.removeprefix('file:')}/{name}"
+            os.makedirs(posixpath.dirname(path), exist_ok=True)
+            # Opening it by name would empty the file of what other tasks have written.
+            with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb", buffering=1 << 16) as stream:
+                stream.seek(start)
+                stream.writelines(map(itemgetter(2), parts))
+            yield pa.record_batch({"start": [start]})
+
+    paths.make_folder(spark, folder)
+    columns = ["file_path", "number", f"number div {PIECES_PER_RUN} AS run", "binary(content) AS content"]
+    pieces = materialize(pieces.selectExpr(*columns), "file-pieces")
+    sizes = materialize(pieces.groupBy(*run).agg(F.sum(F.octet_length("content")).alias("bytes")), "run-sizes")
+    ends = running_totals(sizes, ["file_path"], ["run"], {"reached": F.col("bytes")})
+    placed = pieces.join(ends.selectExpr(*run, "reached - bytes AS start"), run)
+    ordered = placed.repartition(*run).sortWithinPartitions(*run, "number").select("file_path", "start", "content")
+    ordered.mapInArrow(write_runs, "start long").count()
+    return folder
+
+
 def restore_folder(archive: DataFrame, folder: str) -> int:
     """Put an archived drop folder, one row of (``file_path``, ``file_text``) per file, back on storage.
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from pathlib import Path
 
 import pytest
 
@@ -14,7 +15,7 @@ from claimstar.session import configured
 from claimstar.sources import csv_splits
 from claimstar.sources.csv_files import BROKEN_QUOTING, NOT_UTF8, TOO_MANY_FIELDS, read_csv_file, read_csv_folder
 from claimstar.sources.csv_tables import export_csv, read_csv_export
-from claimstar.sources.named_files import restore_folder
+from claimstar.sources.named_files import restore_folder, write_large_files
 from tests.support import csv_records, frame, ordered, tuples, write_files
 
 FIELDS = ["", "007", " x ", 'a "b"', '"', "a,b", "a\\", "one\ntwo", "\r\n\r\n", '"\n",\n', "é📎", "NA", "\n" * 40]
@@ -154,3 +155,14 @@ def test_an_export_is_plain_csv_and_a_rerun_replaces_it(spark, tmp_path):
     assert any("old,row" in path.read_text() for path in tmp_path.glob("_replaced/*/*.csv.old"))
     assert {tuple(records[0]) for records in files} == {("id", "text")}
     assert ordered(record for records in files for record in records[1:]) == ordered(rows)
+
+
+def test_a_file_that_many_tasks_write_has_its_pieces_in_order(spark, at_scale):
+    chance = random.Random(0)
+    files = {"large.csv": chance.choices(FIELDS, k=5000), "100% é/small.csv": ["A\n", "1\n"], "empty.csv": [""]}
+    rows = [(name, 3 * number, piece) for name, pieces in files.items() for number, piece in enumerate(pieces)]
+    chance.shuffle(rows)
+    location = write_large_files(frame(spark, "file_path string, number bigint, content string", rows), "files")
+    folder = Path(location.removeprefix("file:"))
+    written = {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    assert written == {name: "".join(pieces).encode() for name, pieces in files.items()}
