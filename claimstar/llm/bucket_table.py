@@ -13,6 +13,8 @@ from claimstar.storage.scratch import materialize
 BUCKETS = 1 << 20
 
 _PAGE = 1 << 10
+# Laying out is slow for each part, so the neighbouring buckets that fit one bigint first become one part.
+_RUN = 8
 
 
 def bucket_of(hashed: Column) -> Column:
@@ -22,8 +24,14 @@ def bucket_of(hashed: Column) -> Column:
 
 def bucket_table(rows: DataFrame, label: str) -> Callable[[Column], Column]:
     """Lay out rows of a distinct ``bucket`` and a small ``value``, with 0 elsewhere. Returns the lookup by hash."""
-    cells = rows.selectExpr("bucket", "array(tinyint(value)) AS values")
-    pages = cells.groupBy(F.expr(f"bucket - bucket % {_PAGE} AS first")).agg(_laid_out(f"bucket % {_PAGE}", _PAGE))
+    cells = rows.selectExpr(
+        f"bucket - bucket % {_PAGE} AS first",
+        f"bucket % {_PAGE} - bucket % {_RUN} AS start",
+        f"shiftleft(tinyint(value) & 255L, 8 * int(bucket % {_RUN})) AS bits",
+    )
+    runs = cells.repartition("first").groupBy("first", "start").agg(F.bit_or("bits").alias("bits"))
+    values = (F.shiftright(F.shiftleft("bits", 56 - 8 * place), 56).cast("tinyint") for place in range(_RUN))
+    pages = runs.withColumn("values", F.array(*values)).groupBy("first").agg(_laid_out("start", _PAGE))
     table = materialize(pages.agg(_laid_out("first", BUCKETS)), label)
     return lambda hashed: table.scalar()[bucket_of(hashed)]
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimstar.llm import line_dedup as line_removal
+from claimstar.llm.bucket_table import BUCKETS, bucket_table
 from claimstar.llm.corpus import read_corpus_table
 from claimstar.llm.line_dedup import line_dedup, remove_repeated_lines
 from claimstar.storage.scratch import materialize
@@ -93,6 +94,33 @@ def test_only_a_group_with_more_pairs_than_lines_tries_neighbours_first(spark, w
     assert written["candidate-pairs"] == [39, 30]
 
 
+def test_without_common_words_no_pass_is_made_for_them_and_texts_are_not_sorted(spark, at_scale, written):
+    template = " ".join(f"word{number}" for number in range(20))
+    lines = [f"{template} own{number}" for number in range(5)] + [f"single{number}" for number in range(200)]
+    rows = list(enumerate(lines))
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert tuples(cleaned) == brute_force(rows, 80)
+    assert not {"common-words", "meetings"} & set(written)
+    assert "Sort" not in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_line_with_very_many_candidates_is_verified_like_any_other(spark, at_scale):
+    place = "named_struct('is_last', false, 'doc_id', id, 'variant', 0, 'number', 3) AS place"
+    text = "IF(id IN (7, 8, 5000), 'a b c d e', 'a b c own' || id || ' more' || id) AS text"
+    spelt = spark.range(5001).selectExpr("id AS line", place, "5 AS size", text)
+    pairs = spark.range(5000).selectExpr("id AS line", "5000L AS other", "array(id, 5000L) AS doc_ids")
+    for some in (pairs, pairs.where("line < 9")):
+        assert tuples(line_removal._verified(some, spelt, 80)) == [(5000, 5000, 0, 3)]
+        assert not tuples(line_removal._verified(some.where("line NOT IN (7, 8)"), spelt, 80))
+
+
+def test_a_bucket_table_gives_back_each_value_and_zero_elsewhere(spark):
+    values = {0: 127, 1: -1, 6: -128, 7: -2, 8: 5, 1023: 9, 1024: 1, BUCKETS - 1: 64}
+    value_of = bucket_table(spark.createDataFrame(list(values.items()), "bucket int, value int"), "values")
+    found = spark.range(BUCKETS).select("id", value_of(F.col("id").cast("int")).alias("value")).where("value != 0")
+    assert dict(tuples(found)) == values
+
+
 def test_a_removed_line_still_removes_later_ones_and_columns_survive(spark):
     docs = documents(spark, [(2, "a b c d e f\nA  B\tc d\r"), (1, "a b c d\n\na b c d e\na b c")])
     docs = docs.withColumns({name: F.lit(7) for name in ("n_chars", "document", "numbers", "line", "removed_lines")})
